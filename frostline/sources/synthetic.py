@@ -1,0 +1,124 @@
+"""Made-up sensors and readings, to try the jobs out and to load-test a cluster.
+
+The rows depend only on the seed, not on the number of executors or partitions.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from frostline.functions.draws import DEFAULT_SEED, choice, draw, uuid4
+from frostline.functions.instants import DAY, format_instant, second_of
+from frostline.model import HUMIDITY, QUANTITIES, REPORTING_INTERVAL_SECONDS, TEMPERATURE, Quantity
+from frostline.sources.exports import Exports
+from frostline.sources.landing import deliver, land_if_absent, publish
+from frostline.sources.topics import Topic
+
+DEFAULT_SENSOR_COUNT = 10
+DEFAULT_LOCATIONS = tuple(f"warehouse-{letter}" for letter in "ABCDE")
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """The ticks at which sensors report: from ``start`` (UTC) for ``days``, the end excluded."""
+
+    start: datetime = datetime(2024, 1, 15)
+    days: int = 7
+    interval_seconds: int = REPORTING_INTERVAL_SECONDS
+
+    def __post_init__(self) -> None:
+        if self.interval_seconds <= 0 or self.tick_count <= 0:
+            raise ValueError("a schedule needs a positive interval and at least one tick")
+
+    @property
+    def tick_count(self) -> int:
+        """How many ticks there are."""
+        return self.days * DAY // self.interval_seconds
+
+    def second_at(self, tick: Column) -> Column:
+        """The instant of a tick, which is counted from 0."""
+        return tick.cast("long") * self.interval_seconds + second_of(self.start)
+
+    def tick_at(self, second: Column) -> Column:
+        """The number of the last tick at or before an instant."""
+        return F.floor((second - second_of(self.start)) / self.interval_seconds)
+
+
+def synthetic_sensors(
+    spark: SparkSession,
+    count: int = DEFAULT_SENSOR_COUNT,
+    locations: Sequence[str] = DEFAULT_LOCATIONS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """A registry of ``count`` sensors from ``sensor-001`` on, each with a drawn place and type."""
+    sensor_types = [quantity.sensor_type for quantity in QUANTITIES]
+    return spark.range(1, count + 1).select(
+        F.format_string("sensor-%03d", "id").alias("sensor_id"),
+        choice(locations, seed, "location", "id").alias("location"),
+        choice(sensor_types, seed, "type", "id").alias("sensor_type"),
+    )
+
+
+def synthetic_readings(
+    sensors: DataFrame, schedule: Schedule = Schedule(), seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """One reading per listed sensor id and tick, drawn from the normal range in hundredths.
+
+    A sensor that is ever listed as a temperature sensor reads Celsius, any other humidity. Give
+    each wave its own seed, or its reading ids repeat those of the last.
+    """
+    keys = ("sensor_id", "tick")
+
+    def value_of(quantity: Quantity) -> Column:
+        low, high = int(quantity.low * 100), int(quantity.high * 100)
+        return (F.pmod(draw(seed, "value", *keys), F.lit(high - low + 1)) + low) / 100
+
+    is_temperature = F.col("is_temperature")
+    return (
+        sensors.where(F.col("sensor_id").isNotNull())
+        .groupBy("sensor_id")
+        .agg(F.bool_or(F.col("sensor_type") == TEMPERATURE.sensor_type).alias("is_temperature"))
+        # A fixed number, since Spark would size the tasks by the few rows before they multiply.
+        .repartition(sensors.sparkSession.sparkContext.defaultParallelism, "sensor_id")
+        .withColumn("tick", F.explode(F.sequence(F.lit(0), F.lit(schedule.tick_count - 1))))
+        .select(
+            uuid4(seed, "reading", *keys).alias("reading_id"),
+            "sensor_id",
+            format_instant(schedule.second_at(F.col("tick"))).alias("timestamp"),
+            F.when(is_temperature, value_of(TEMPERATURE))
+            .otherwise(value_of(HUMIDITY))
+            .alias("value"),
+            F.when(is_temperature, TEMPERATURE.unit).otherwise(HUMIDITY.unit).alias("unit"),
+        )
+    )
+
+
+def seed_batch(
+    sensors: DataFrame, target: Exports, schedule: Schedule = Schedule(), seed: int = DEFAULT_SEED
+) -> dict[str, int]:
+    """Replaces the batch job's inputs with ``sensors`` and made-up readings for them."""
+    return deliver(sensors, synthetic_readings(sensors, schedule, seed), target)
+
+
+def seed_stream(
+    sensors: DataFrame,
+    target: Exports,
+    topic: Topic,
+    schedule: Schedule = Schedule(),
+    seed: int = DEFAULT_SEED,
+) -> int:
+    """Publishes a wave of made-up readings; returns how many.
+
+    ``sensors`` is used only if ``target`` has no registry yet. The readings always follow the
+    stored one, so that their units fit the types that the streaming job will join them to.
+    """
+    land_if_absent(sensors, target.path("sensors"))
+    return publish(synthetic_readings(target.sensors, schedule, seed), topic)
+
+
+def generate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A week of made-up readings for the real fleet, to load-test the jobs at its size."""
+    return synthetic_readings(Exports(spark, data_dir).sensors)
