@@ -3,9 +3,9 @@
 import logging
 from datetime import datetime
 
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -145,12 +145,11 @@ def score_faults(
         # The forest draws its samples by position, so the rows get a fixed one.
         tasks = readings.sparkSession.sparkContext.defaultParallelism
         fixed = training.repartition(tasks, "sensor_id").sortWithinPartitions("sensor_id")
-        forest = RandomForestClassifier(numTrees=100, maxDepth=5, minInstancesPerNode=3, seed=seed)
-        scored = (
-            forest.fit(fixed)
-            .transform(labelled)
-            .withColumn("fault_score", vector_to_array("probability")[1])
+        # On labels of 0 and 1, a regression forest's prediction is the share of faulty sensors.
+        forest = RandomForestRegressor(
+            predictionCol="fault_score", numTrees=100, maxDepth=5, minInstancesPerNode=3, seed=seed
         )
+        scored = forest.fit(fixed).transform(labelled)
     return scored.select("sensor_id", "role", "label", "fault_score")
 
 

@@ -1,8 +1,8 @@
 -- Views that the DuckDB statements of all jobs share. Only those that a statement uses are read.
 WITH payloads AS (
     SELECT msg_partition, msg_offset, msg_time, value AS payload,
-           CASE WHEN try(json_type(decode(value))) = 'OBJECT' THEN try(decode(value)) END AS object
-    FROM reading_messages
+           CASE WHEN json_valid(text) AND regexp_matches(text, '^\s*\{') THEN text END AS object
+    FROM (SELECT *, decode(value, 'replace') AS text FROM reading_messages)
 ),
 messages AS (
     SELECT msg_partition, msg_offset, msg_time,
