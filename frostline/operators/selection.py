@@ -15,15 +15,24 @@ def decoded(messages: DataFrame) -> DataFrame:
     return messages.select(*envelope, unpack_once(decode_reading(F.col("value"))))
 
 
-def timed(readings: DataFrame) -> DataFrame:
-    """Readings with a sensor id and a valid timestamp, given as ``second`` since 1970."""
+def with_second(readings: DataFrame) -> DataFrame:
+    """Readings with a valid timestamp, given as ``second`` since 1970.
+
+    Parsing is the costliest part of most scans. The optimizer would repeat it in every filter
+    on ``second``, but does not move a filter below the generator that makes its column.
+    """
     return (
-        readings.where(F.col("sensor_id").isNotNull() & F.col("timestamp").rlike(STANDARD_FORM))
-        .withColumn("second", parse_zoned(F.col("timestamp")))
+        readings.where(F.col("timestamp").rlike(STANDARD_FORM))
+        .withColumn("second", F.explode(F.array(parse_zoned(F.col("timestamp")))))
         .where(F.col("second").isNotNull())
     )
 
 
+def timed(readings: DataFrame) -> DataFrame:
+    """Readings with a sensor id and a valid timestamp, given as ``second`` since 1970."""
+    return with_second(readings.where(F.col("sensor_id").isNotNull()))
+
+
 def measured(readings: DataFrame, *quantities: Quantity) -> DataFrame:
     """Readings with a sensor id and a finite value, in the unit of any given quantity."""
     finite = readings.where(F.col("sensor_id").isNotNull() & is_finite(F.col("value")))

@@ -17,11 +17,10 @@ from frostline.functions.instants import (
     as_timestamp,
     epoch_micros,
     floor_to,
-    parse_instant,
 )
 from frostline.functions.values import is_finite
 from frostline.model import READING_SCHEMA, TEMPERATURE
-from frostline.operators.selection import decoded, placements, temperatures, with_hour
+from frostline.operators.selection import decoded, placements, temperatures, with_hour, with_second
 from frostline.streaming.feed import BATCH_ID, Feed
 from frostline.streaming.replay import Replay
 from frostline.streaming.sinks import append_batch, batched_table, merge_by_day, reused
@@ -122,12 +121,8 @@ def track_sliding_maximum(feed: Feed, sensors: DataFrame) -> StreamingQuery:
             fresh = _window_partials(batch.where(is_timely), sensors)
             merge_by_day(feed.database, SLIDING_MAXIMUM, batch_id, fresh, _combine_windows)
 
-    usable = (
-        decoded(feed.messages())
-        .where((F.col("unit") == TEMPERATURE.unit) & is_finite(F.col("value")))
-        .withColumn("second", parse_instant(F.col("timestamp")))
-        .where(F.col("second").isNotNull())
-    )
+    is_temperature = (F.col("unit") == TEMPERATURE.unit) & is_finite(F.col("value"))
+    usable = with_second(decoded(feed.messages()).where(is_temperature))
     checkpoint = feed.open_tables(SLIDING_MAXIMUM, UNTIMELY_READINGS)
     return feed.for_each_batch(usable, checkpoint, update)
 
