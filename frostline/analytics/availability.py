@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from frostline.functions.instants import MINUTE, as_timestamp, floor_to, format_instant, second_of
+from frostline.functions.instants import MINUTE, as_timestamp, floor_to, second_of
 from frostline.model import MAX_SILENCE_SECONDS
 from frostline.operators.selection import timed
+from frostline.schedule import Schedule
 from frostline.sources.exports import Exports
-from frostline.sources.synthetic import Schedule
+from frostline.sources.scratch import task_count
 
 # The week that the reports on a data folder cover, unless they are given another.
 REPORTING_WEEK = Schedule(start=datetime(2025, 3, 25))
@@ -87,26 +88,30 @@ def schedule_grid(readings: DataFrame, sensors: DataFrame, schedule: Schedule) -
     unfolds into itself and the empty ticks that follow it.
     """
     registered = registered_ids(sensors)
-    ticks = (
+    tick, filled = F.col("tick"), F.col("filled")
+    arrivals = (
         timed(readings)
-        .select("sensor_id", schedule.tick_at(F.col("second")).alias("filled"), F.lit(1).alias("rows"))
-        .where(F.col("filled").between(0, schedule.tick_count - 1))
+        .select("sensor_id", schedule.tick_at(F.col("second")).alias("filled"))
+        .where(filled.between(0, schedule.tick_count - 1))
+        .withColumn("rows", F.lit(1))
     )
-    first_ticks = registered.select("sensor_id", F.lit(0).alias("filled"), F.lit(0).alias("rows"))
-    next_filled = F.lead("filled", default=schedule.tick_count).over(
-        Window.partitionBy("sensor_id").orderBy("filled")
+    first_ticks = registered.withColumns({"filled": F.lit(0), "rows": F.lit(0)})
+    next_filled = F.lead(filled, default=schedule.tick_count).over(
+        Window.partitionBy("sensor_id").orderBy(filled)
     )
     return (
-        ticks.unionByName(first_ticks)
-        .groupBy("sensor_id", "filled")
+        arrivals.unionByName(first_ticks)
+        .groupBy("sensor_id", filled)
         .agg(F.sum("rows").alias("rows"))
+        # Left to itself, Spark would size the tasks by the few rows before they unfold.
+        .repartition(task_count(readings.sparkSession), "sensor_id")
         .join(registered, "sensor_id", "left_semi")
         .withColumn("next_filled", next_filled)
-        .withColumn("number", F.explode(F.sequence("filled", F.col("next_filled") - 1)))
+        .withColumn("tick", F.explode(F.sequence(filled, F.col("next_filled") - 1)))
         .select(
             "sensor_id",
-            format_instant(schedule.second_at(F.col("number"))).alias("tick"),
-            F.when(F.col("number") == F.col("filled"), F.col("rows")).otherwise(0).alias("reading_count"),
+            schedule.timestamp_of(tick).alias("tick"),
+            F.when(tick == filled, F.col("rows")).otherwise(0).alias("reading_count"),
         )
     )
 

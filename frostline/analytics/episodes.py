@@ -16,6 +16,7 @@ from frostline.operators.selection import (
     timed,
 )
 from frostline.sources.exports import Exports
+from frostline.sources.scratch import materialize
 
 
 def excursions(readings: DataFrame) -> DataFrame:
@@ -33,6 +34,7 @@ def excursions(readings: DataFrame) -> DataFrame:
         value=F.col("value"),
         keep=F.col("state") != NORMAL,
     )
+    extreme = F.when(F.col("state") == ABOVE, F.col("greatest")).otherwise(F.col("least"))
     return runs.select(
         "sensor_id",
         as_timestamp(F.col("first_at")).alias("started_at"),
@@ -40,7 +42,7 @@ def excursions(readings: DataFrame) -> DataFrame:
         as_timestamp(F.col("next_at")).alias("ended_at"),
         F.col("state").alias("direction"),
         F.col("row_count").alias("point_count"),
-        F.when(F.col("state") == ABOVE, F.col("greatest")).otherwise(F.col("least")).alias("extreme"),
+        extreme.alias("extreme"),
     )
 
 
@@ -81,10 +83,11 @@ def incidents(readings: DataFrame, sensors: DataFrame, gap: int = MAX_SILENCE_SE
         )
         .join(placements(located(sensors)), "sensor_id")
     )
+    per_sensor = materialize(per_sensor, "warm-slots")
     slots = per_sensor.groupBy("location", "slot").agg(
         F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
     )
-    starts = with_session_start(slots, ["location"], gap).select("location", "slot", "session_start")
+    starts = with_session_start(slots, ["location"], gap).drop("first_at", "last_at")
     return (
         per_sensor.join(starts, ["location", "slot"])
         .groupBy("location", as_timestamp(F.col("session_start")).alias("started_at"))

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frostline.functions.climate import degradation_rate, dew_point, kinetic_temperature
-from frostline.functions.instants import DAY, MINUTE, as_day, as_timestamp, floor_to
+from frostline.functions.instants import MINUTE, as_day, as_timestamp, midnights_between
 from frostline.model import HUMIDITY, QUANTITIES, TEMPERATURE, Quantity
 from frostline.operators.joins import join_lookup
-from frostline.operators.ordered import join_as_of
+from frostline.operators.ordered import running
 from frostline.operators.quantiles import exact_median
 from frostline.operators.selection import (
     located,
@@ -79,7 +79,8 @@ def temperature_rollup(readings: DataFrame, sensors: DataFrame) -> DataFrame:
             F.max("value").alias("greatest"),
         )
     )
-    level = F.get(F.array(*map(F.lit, ("location_day", "location", "day", "all"))), F.grouping_id().cast("int"))
+    levels = F.lit(["location_day", "location", "day", "all"])
+    level = F.get(levels, F.grouping_id().cast("int"))
     statistics = {
         "reading_count": F.sum("readings"),
         "min_temperature": F.min("least"),
@@ -177,34 +178,46 @@ def with_latest_humidity(
 
     Of several humidity readings at that instant the greatest counts. The search runs once per
     location and second, however many readings share them, and is joined back to the readings.
+    It sorts one day at a time; a humidity that is still recent at midnight is copied to the next.
     """
     placed = join_lookup(
         timed(measured(readings, *QUANTITIES)),
         typed_placements(located(sensors)).drop("sensor_type"),
         ["sensor_id", "unit"],
     )
-    is_humidity = F.col("unit") == HUMIDITY.unit
-    warmth = placed.where(F.col("unit") == TEMPERATURE.unit)
-    humidity = placed.where(is_humidity).groupBy("location", "second").agg(F.max("value").alias("value"))
+    second, midnight, humidity = F.col("second"), F.col("midnight"), F.col("humidity")
+    is_temperature = F.col("unit") == TEMPERATURE.unit
+    so_far = running(Window.partitionBy("location", midnight).orderBy(second))
+    recent_until = F.when(humidity.isNull(), second).otherwise(second + max_age)
     matches = (
-        join_as_of(
-            warmth.select("location", "second").distinct(),
-            humidity,
-            keys=["location"],
-            at="second",
-            bucket=floor_to(F.col("second"), DAY),
+        placed.groupBy("location", second)
+        .agg(
+            F.max(F.when(~is_temperature, F.col("value"))).alias("humidity"),
+            F.bool_or(is_temperature).alias("is_needed"),
+        )
+        .withColumn("midnight", F.explode(midnights_between(second, recent_until)))
+        .withColumns(
+            {
+                "humidity_at": F.max(F.when(humidity.isNotNull(), second)).over(so_far),
+                "humidity": F.last(humidity, ignorenulls=True).over(so_far),
+            }
         )
-        .where(F.col("second") - F.col("latest.second") <= max_age)
+        .where(F.col("is_needed") & (second >= midnight))
+        .where(second - F.col("humidity_at") <= max_age)
     )
     # Both sides are shuffled for this join alone, so adaptive execution can split a busy second.
-    return warmth.join(matches, ["location", "second"], "left").select(
-        "location",
-        "reading_id",
-        "sensor_id",
-        as_timestamp(F.col("second")).alias("measured_at"),
-        F.col("value").alias("temperature"),
-        as_timestamp(F.col("latest.second")).alias("humidity_at"),
-        F.col("latest.value").alias("humidity"),
+    return (
+        placed.where(is_temperature)
+        .join(matches, ["location", "second"], "left")
+        .select(
+            "location",
+            "reading_id",
+            "sensor_id",
+            as_timestamp(second).alias("measured_at"),
+            F.col("value").alias("temperature"),
+            as_timestamp(F.col("humidity_at")).alias("humidity_at"),
+            "humidity",
+        )
     )
 
 

@@ -7,7 +7,15 @@ than a bounded stretch of one sensor's points in a task.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from frostline.functions.instants import DAY, HOUR, MINUTE, as_day, as_timestamp, floor_to
+from frostline.functions.instants import (
+    DAY,
+    HOUR,
+    MINUTE,
+    as_day,
+    as_timestamp,
+    floor_to,
+    midnights_between,
+)
 from frostline.functions.values import ABOVE, BELOW, NORMAL, range_state
 from frostline.model import REPORTING_INTERVAL_SECONDS
 from frostline.operators.ordered import BUCKET, IS_OWN, preceding, running, with_carry
@@ -74,7 +82,8 @@ def exponential_smoothing(readings: DataFrame, half_life: int = HALF_LIFE_SECOND
     trail = F.sum("step").over(running(inside)) / decay(bucket_end - second)
     local = (
         points(temperatures(readings))
-        .withColumn("bucket", floor_to(second, width))
+        # A null check on the bucket would make the two uses of this table differ, and run it twice.
+        .withColumn("bucket", F.coalesce(floor_to(second, width), F.lit(0)))
         .withColumn("step", step)
         .withColumn("local", value - F.coalesce(trail, F.lit(0.0)))
     )
@@ -87,7 +96,8 @@ def exponential_smoothing(readings: DataFrame, half_life: int = HALF_LIFE_SECOND
         smoothed = bucket["local"] + left_over(state, bucket["first_value"], bucket["second"])
         return F.struct(bucket["second"].alias("second"), smoothed.alias("smoothed"))
 
-    remembered = Window.partitionBy("sensor_id").orderBy("bucket").rowsBetween(-_BUCKETS_REMEMBERED, -1)
+    buckets = Window.partitionBy("sensor_id").orderBy("bucket")
+    remembered = buckets.rowsBetween(-_BUCKETS_REMEMBERED, -1)
     history = F.collect_list(F.struct("second", "local", "first_value")).over(remembered)
     no_state = F.lit(None).cast("STRUCT<second: BIGINT, smoothed: DOUBLE>")
     handovers = (
@@ -151,13 +161,13 @@ def resample(
 
 
 def held_points(readings: DataFrame, hold: int = REPORTING_INTERVAL_SECONDS) -> DataFrame:
-    """Points with ``held``, the seconds of the UTC day starting at ``midnight`` that they stand for.
+    """Points with ``held``, the seconds that they stand for in the UTC day from ``midnight``.
 
     A value holds until the sensor's next point, but for ``hold`` seconds at most. A point that
     may reach past midnight is copied into the next day, so each day can be sorted on its own.
     """
     second, midnight = F.col("second"), F.col("midnight")
-    days = F.sequence(floor_to(second, DAY), floor_to(second + hold - 1, DAY), F.lit(DAY).cast("long"))
+    days = midnights_between(second, second + hold - 1)
     next_point = F.lead(second).over(Window.partitionBy("sensor_id", midnight).orderBy(second))
     held = F.least(next_point, second + hold, midnight + DAY) - F.greatest(second, midnight)
     return (

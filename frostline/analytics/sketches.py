@@ -68,14 +68,17 @@ def distinct_counts_by_day(sketches: DataFrame) -> DataFrame:
 
     The running union reads one small row per calendar day, however large the fleet is.
     """
-    to_date = running(Window.orderBy("day"))
+
+    def to_date(name: str) -> Column:
+        return F.hll_union_agg(name).over(running(Window.orderBy("day")))
+
     return sketches.select(
         "day",
         "row_count",
         F.hll_sketch_estimate("reading_ids").alias("distinct_readings"),
         F.hll_sketch_estimate("sensor_ids").alias("distinct_sensors"),
-        F.hll_sketch_estimate(F.hll_union_agg("reading_ids").over(to_date)).alias("readings_to_date"),
-        F.hll_sketch_estimate(F.hll_union_agg("sensor_ids").over(to_date)).alias("sensors_to_date"),
+        F.hll_sketch_estimate(to_date("reading_ids")).alias("readings_to_date"),
+        F.hll_sketch_estimate(to_date("sensor_ids")).alias("sensors_to_date"),
     )
 
 
@@ -111,7 +114,7 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_daily_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores a sketch per day; returns estimated distinct readings and sensors, daily and to date."""
+    """Stores a sketch per day; estimates distinct readings and sensors, daily and to date."""
     database = Database.scratch(spark)
     database.replace(DAILY_SKETCHES, daily_sketches(Exports(spark, data_dir).readings))
     return distinct_counts_by_day(database.read(DAILY_SKETCHES))

@@ -15,6 +15,7 @@ from frostline.functions.draws import DEFAULT_SEED
 from frostline.jobs import JOBS
 from frostline.plans.audit import audit_database, preview_database, stored_tables
 from frostline.plans.batch import run_batch_job, run_batch_sql_job
+from frostline.schedule import Schedule
 from frostline.sources import synthetic
 from frostline.sources.database import Database
 from frostline.sources.exports import Exports
@@ -30,7 +31,7 @@ def seed_batch(options: Options) -> None:
     synthetic.seed_batch(
         synthetic.synthetic_sensors(spark, options.sensors, seed=options.seed),
         Exports(spark, options.data_dir),
-        synthetic.Schedule(days=options.days),
+        Schedule(days=options.days),
         options.seed,
     )
 
@@ -42,7 +43,7 @@ def seed_stream(options: Options) -> None:
         synthetic.synthetic_sensors(spark, options.sensors, seed=options.seed),
         Exports(spark, options.data_dir),
         _topic(options),
-        synthetic.Schedule(days=options.days),
+        Schedule(days=options.days),
         options.seed,
     )
 
@@ -111,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
 
     seeding = argparse.ArgumentParser(add_help=False)
     seeding.add_argument("--sensors", type=int, default=synthetic.DEFAULT_SENSOR_COUNT)
-    seeding.add_argument("--days", type=int, default=synthetic.Schedule().days)
+    seeding.add_argument("--days", type=int, default=Schedule().days)
     seeding.add_argument("--seed", type=int, default=DEFAULT_SEED, help="give each wave its own")
 
     topic = argparse.ArgumentParser(add_help=False)

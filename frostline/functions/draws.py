@@ -33,4 +33,12 @@ def choice(options: Sequence[str], seed: int, purpose: str, *keys: Column | str)
 def uuid4(seed: int, purpose: str, *keys: Column | str) -> Column:
     """A lower-case version 4 UUID."""
     digits = F.md5(F.concat_ws(":", F.lit(seed), F.lit(purpose), *keys))
-    return F.regexp_replace(digits, r"(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-4$3-8$4-$5")
+    version, variant = F.lit("4"), F.lit("8")
+    return F.concat_ws(
+        "-",
+        digits.substr(1, 8),
+        digits.substr(9, 4),
+        F.concat(version, digits.substr(14, 3)),
+        F.concat(variant, digits.substr(18, 3)),
+        digits.substr(21, 12),
+    )

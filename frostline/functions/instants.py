@@ -51,6 +51,11 @@ def floor_to(instant: Column, width: int) -> Column:
     return instant - F.pmod(instant, F.lit(width))
 
 
+def midnights_between(first: Column, last: Column) -> Column:
+    """An array with the first second of each UTC day that the stretch touches."""
+    return F.sequence(floor_to(first, DAY), floor_to(last, DAY), F.lit(DAY).cast("long"))
+
+
 def as_timestamp(second: Column) -> Column:
     """An instant as a UTC ``TIMESTAMP_NTZ``."""
     return F.timestamp_add("SECOND", second, _epoch())

@@ -105,7 +105,8 @@ def _solve_iteratively(series: DataFrame) -> DataFrame:
     def total(state: DataFrame, *terms: Column) -> list[float]:
         return list(state.agg(*map(F.sum, terms)).first())
 
-    cells = series.select(*_SENSOR, F.inline(F.arrays_zip("hours", "values")).alias("hour", "value"))
+    hourly_values = F.inline(F.arrays_zip("hours", "values")).alias("hour", "value")
+    cells = series.select(*_SENSOR, hourly_values)
     state = materialize(
         series.select(*_SENSOR, "hours", F.size("hours").cast("long").alias("hour_count"))
         .join(_summed_deviations(cells, "residual"), _SENSOR)
@@ -117,7 +118,8 @@ def _solve_iteratively(series: DataFrame) -> DataFrame:
         squared_error, progress = total(state, residual * residual, residual * preconditioned)
         if squared_error <= BIAS_TOLERANCE**2:
             return state.select(*_SENSOR, "hour_count", "bias")
-        state = state.withColumn("direction", preconditioned + progress / previous_progress * direction)
+        momentum = progress / previous_progress
+        state = state.withColumn("direction", preconditioned + momentum * direction)
         probe = state.select(*_SENSOR, F.explode("hours").alias("hour"), direction.alias("value"))
         state = materialize(state.join(_summed_deviations(probe, "pull"), _SENSOR), "solver-state")
         response = F.col("pull") + direction

@@ -36,7 +36,9 @@ def behaviour(readings: DataFrame, min_readings: int = MIN_READINGS) -> DataFram
     )
 
 
-def with_cluster(points: DataFrame, count: int = CLUSTER_COUNT, seed: int = DEFAULT_SEED) -> DataFrame:
+def with_cluster(
+    points: DataFrame, count: int = CLUSTER_COUNT, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Adds ``cluster``, a k-means split by ``level`` and ``spread``, numbered by rising level.
 
     A single k-means run often stalls far from the best split when a few sensors lie far out. So
@@ -92,7 +94,7 @@ def _nearest(centres: list[Point]) -> Column:
 
 
 def _refine(points: DataFrame, centres: list[Point], count: int) -> list[Point]:
-    """Lloyd's steps until the split settles; returns its centres, ordered by their clusters' means."""
+    """Lloyd's steps until the split settles; returns its centres in order of cluster means."""
     for _ in range(_MAX_STEPS):
         gap = F.array_min(_distances(centres))
         clusters = (

@@ -43,7 +43,7 @@ _JUMP = 0.15
 
 
 def latest_verdicts(inspections: DataFrame, test_from: datetime) -> DataFrame:
-    """Per sensor, its last decided verdict as ``label``, and its ``role`` by that verdict's date."""
+    """Per sensor, its last decided verdict as ``label``, and its ``role`` by the date of that."""
     is_held_out = F.col("last.inspected_at") >= as_timestamp(F.lit(second_of(test_from)))
     return (
         inspections.dropna(subset=["sensor_id", "faulty"])
@@ -63,28 +63,40 @@ def _share(condition: Column) -> Column:
 
 def _in_ranges(difference: Column) -> Column:
     """A difference as a share of its unit's normal range, so that both types look alike."""
-    widths = {each.unit: each.high - each.low for each in (TEMPERATURE, HUMIDITY)}
     is_humidity = F.col("unit") == HUMIDITY.unit
-    return difference / F.when(is_humidity, widths[HUMIDITY.unit]).otherwise(widths[TEMPERATURE.unit])
+    return difference / F.when(is_humidity, HUMIDITY.width).otherwise(TEMPERATURE.width)
 
 
 def fault_features(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Per registered sensor with readings, the signs of the usual faults: missing values, error
     codes, a frozen or a noisy value, dropouts, and drift away from its neighbours."""
-    value = F.col("value")
+    is_error_code = F.col("value").isin(*ERROR_CODES)
     contents = readings.groupBy("sensor_id").agg(
         F.count("*").alias("reading_count"),
-        _share(~is_finite(value)).alias("missing_share"),
-        _share(value.isin(*ERROR_CODES)).alias("error_code_share"),
+        _share(~is_finite(F.col("value"))).alias("missing_share"),
+        _share(is_error_code).alias("error_code_share"),
     )
+    real = measured(readings).where(~is_error_code)
+    # Six decimals hide the order in which sums were added, so equal input gives equal trees.
+    rounded = (F.round(F.nanvl(name, F.lit(0.0)), 6).alias(name) for name in FEATURES)
+    return (
+        contents.join(registered_ids(sensors), "sensor_id")
+        .join(_step_features(real), "sensor_id", "left")
+        .join(_neighbour_features(real, sensors), "sensor_id", "left")
+        .select("sensor_id", *rounded)
+        .fillna(0.0)
+    )
+
 
-    real = measured(readings).where(~value.isin(*ERROR_CODES))
+def _step_features(readings: DataFrame) -> DataFrame:
+    """How a sensor's value moves from one reporting interval to the next."""
+    value, step = F.col("value"), F.col("step")
+    slot = floor_to(F.col("second"), REPORTING_INTERVAL_SECONDS)
     series = Window.partitionBy("sensor_id", "unit").orderBy("slot")
-    step = F.col("step")
-    steps = (
-        timed(real)
-        .groupBy("sensor_id", "unit", floor_to(F.col("second"), REPORTING_INTERVAL_SECONDS).alias("slot"))
-        .agg(F.max_by(value, "second").alias("value"))
+    return (
+        timed(readings)
+        .groupBy("sensor_id", "unit", slot.alias("slot"))
+        .agg(F.max(value).alias("value"))
         .withColumns(
             {
                 "step": _in_ranges(F.abs(value - F.lag(value).over(series))),
@@ -101,23 +113,18 @@ def fault_features(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         )
     )
 
+
+def _neighbour_features(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """How far a sensor lies from what its neighbours suggest, and how fast it moves away."""
     surprise = _in_ranges(F.col("level") - F.col("expected"))
-    trends = (
-        hourly_baselines(real, sensors)
+    return (
+        hourly_baselines(readings, sensors)
         .groupBy("sensor_id")
         .agg(
             F.avg(F.abs(surprise)).alias("misfit"),
             F.abs(F.regr_slope(surprise, F.col("hour") / DAY)).alias("drift"),
         )
     )
-    return (
-        contents.join(registered_ids(sensors), "sensor_id")
-        .join(steps, "sensor_id", "left")
-        .join(trends, "sensor_id", "left")
-        # Six decimals hide the order in which sums were added, so the same input gives the same trees.
-        .select("sensor_id", *(F.round(F.nanvl(name, F.lit(0.0)), 6).alias(name) for name in FEATURES))
-        .fillna(0.0)
-    )
 
 
 def score_faults(

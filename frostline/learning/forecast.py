@@ -59,7 +59,8 @@ class Forecast:
 
 def hourly_temperatures(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """The median ``temperature`` of each named location's readings per UTC clock ``hour``."""
-    placed = join_lookup(with_hour(temperatures(readings)), placements(located(sensors)), ["sensor_id"])
+    places = placements(located(sensors))
+    placed = join_lookup(with_hour(temperatures(readings)), places, ["sensor_id"])
     return exact_median(placed, ["location", "hour"], "value", "temperature").drop("value_count")
 
 
@@ -102,11 +103,14 @@ def _examples(hourly: DataFrame) -> DataFrame:
     def same_hour_before(lead: int) -> Column:
         return F.array(*(after(lead * HOUR - day * DAY) for day in range(1, _SEASON_DAYS + 1)))
 
-    leads = range(1, HORIZON_HOURS + 1)
-    targets = (
-        F.struct(F.lit(lead).alias("lead"), after(lead * HOUR).alias("actual"), same_hour_before(lead).alias("then"))
-        for lead in leads
-    )
+    def target(lead: int) -> Column:
+        return F.struct(
+            F.lit(lead).alias("lead"),
+            after(lead * HOUR).alias("actual"),
+            same_hour_before(lead).alias("then"),
+        )
+
+    targets = map(target, range(1, HORIZON_HOURS + 1))
     usual, usual_now = _median_of(F.col("then")), _median_of(F.col("earlier_days"))
     return (
         hourly.withColumns(
@@ -131,7 +135,8 @@ def _examples(hourly: DataFrame) -> DataFrame:
 def _median_of(values: Column) -> Column:
     known = F.sort_array(F.array_compact(values))
     middle = (F.size(known) - 1) / 2
-    return (F.get(known, F.floor(middle).cast("int")) + F.get(known, F.ceil(middle).cast("int"))) / 2
+    lower, upper = (F.get(known, nearest(middle).cast("int")) for nearest in (F.floor, F.ceil))
+    return (lower + upper) / 2
 
 
 def _predicted_change(weights: np.ndarray) -> Column:

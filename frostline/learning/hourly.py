@@ -7,8 +7,9 @@ from frostline.operators.selection import located, placements, temperatures, wit
 
 
 def sensor_hours(readings: DataFrame, summary: Column) -> DataFrame:
-    """Per ``sensor_id`` and UTC clock ``hour``, the ``summary`` of its temperatures as ``value``."""
-    return with_hour(temperatures(readings)).groupBy("sensor_id", "hour").agg(summary.alias("value"))
+    """Per ``sensor_id`` and UTC clock ``hour``, a ``summary`` of its temperatures as ``value``."""
+    by_hour = with_hour(temperatures(readings)).groupBy("sensor_id", "hour")
+    return by_hour.agg(summary.alias("value"))
 
 
 def hourly_series(readings: DataFrame, sensors: DataFrame, summary: Column) -> DataFrame:

@@ -56,7 +56,8 @@ def tile_roots(tile: pd.DataFrame, min_correlation: float, min_hours: int) -> pd
         joined = np.unique(np.append(roots[columns[links]], roots[row]))
         if len(joined) > 1:
             roots[np.isin(roots, joined)] = joined[0]
-    return tile[["location", "sensor_id", "blocks"]].assign(root=tile["sensor_id"].to_numpy()[roots])
+    root_ids = tile["sensor_id"].to_numpy()[roots]
+    return tile[["location", "sensor_id", "blocks"]].assign(root=root_ids)
 
 
 def _correlated(
@@ -67,7 +68,7 @@ def _correlated(
     min_correlation: float,
     min_hours: int,
 ) -> np.ndarray:
-    """Which rows of ``x`` correlate with which of ``y``, each pair over the hours that it shares."""
+    """Which rows of ``x`` correlate with which of ``y``, each pair over its shared hours."""
     shared = has_x @ has_y.T
     count = np.maximum(shared, 1)
     sum_x, sum_y = x @ has_y.T, has_x @ y.T

@@ -1,6 +1,6 @@
-"""What a sensor should read, given its own level, its warehouse's daily cycle and its neighbours."""
+"""What a sensor should read, given its level, its warehouse's daily cycle and its neighbours."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frostline.functions.instants import DAY, HOUR, floor_to, parse_instant
@@ -20,43 +20,72 @@ _SKETCH_ACCURACY = 1_000
 
 def hourly_baselines(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Per ``sensor_id``, ``unit`` and ``hour``: the ``level`` that it read, the ``expected`` one,
-    the ``wobble`` of its readings within the hour, and the ``site`` that it was compared in.
+    the ``wobble`` of its readings within the hour, the ``site`` that it was compared in, and the
+    ``trend`` per second that is usual there at that time of day.
 
-    Expected is the sensor's own median plus the swing of its site: the mean of what the other
-    sensors show in that hour and, with the weight of one more sensor, what is usual at that time
-    of day. The site is the sensor's first location by name, or else the sensor alone.
+    Expected is the sensor's own median plus the swing of its site: what the other sensors show
+    in that hour and, with the weight of one more sensor, what is usual at that time of day. The
+    site is the sensor's first location by name, or else the sensor alone.
     """
+    hours = materialize(_hourly_swings(readings, sensors), "sensor-hours")
+    keys = ["site", "unit", "hour"]
+    swings = materialize(_site_swings(hours), "site-swings")
+    expected = (F.col("usual") + F.col("site_swing")).alias("expected")
+    return join_lookup(hours, swings, keys).select(
+        "sensor_id", *keys, "level", "wobble", "trend", expected
+    )
+
+
+def _hourly_swings(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Per sensor, unit and hour: its ``level``, and its ``swing`` from its ``usual`` one."""
     count, total = F.count("*"), F.sum("value")
     # Without its extremes, an hour's mean ignores a single spike.
     trimmed = F.when(count > 2, (total - F.min("value") - F.max("value")) / (count - 2))
     homes = located(sensors).groupBy("sensor_id").agg(F.min("location").alias("location"))
-    own = Window.partitionBy("sensor_id", "unit")
-    site = F.struct("location", F.when(F.col("location").isNull(), F.col("sensor_id")).alias("alone"))
-    hours = materialize(
+    alone = F.when(F.col("location").isNull(), F.col("sensor_id")).alias("alone")
+    return (
         with_hour(timed(measured(readings).where(F.col("unit").isNotNull())))
         .groupBy("sensor_id", "unit", "hour")
         .agg(F.coalesce(trimmed, total / count).alias("level"), F.stddev("value").alias("wobble"))
         .join(homes, "sensor_id", "left")
-        .withColumns({"usual": F.median("level").over(own), "site": site})
+        .withColumn("site", F.struct("location", alone))
+        .withColumn("usual", F.median("level").over(Window.partitionBy("sensor_id", "unit")))
         .withColumn("swing", F.col("level") - F.col("usual"))
-        .withColumn("time_of_day", F.pmod("hour", F.lit(DAY)))
-        .drop("location"),
-        "sensor-hours",
+        .drop("location")
     )
-    # The median swing stands in for each neighbour, so that one broken sensor misleads no other.
-    typical = F.percentile_approx("swing", 0.5, _SKETCH_ACCURACY)
-    cycle = hours.groupBy("site", "unit", "time_of_day").agg(typical.alias("cycle"))
-    together = hours.groupBy("site", "unit", "hour").agg(typical.alias("shared"), count.alias("reporting"))
+
+
+def _site_swings(hours: DataFrame) -> DataFrame:
+    """Per site, unit and hour: the ``site_swing`` that its sensors should show, and ``trend``."""
+    cycle = F.col("cycle")
+    same_time_of_day = Window.partitionBy("site", "unit", F.pmod("hour", F.lit(DAY)))
+    series = Window.partitionBy("site", "unit").orderBy("hour")
+    rise_before = cycle - F.max(cycle).over(series.rangeBetween(-HOUR, -HOUR))
+    rise_after = F.max(cycle).over(series.rangeBetween(HOUR, HOUR)) - cycle
+    # The gentler of the two slopes, so that a sudden step does not tilt the hours beside it.
+    rise = F.signum(rise_before) * F.least(F.abs(rise_before), F.abs(rise_after))
     # Of fewer than three sensors, the median may be the broken one.
     neighbours = F.when(F.col("reporting") >= 3, F.col("reporting") - 1).otherwise(0)
-    swing = (neighbours * F.col("shared") + F.col("cycle")) / (neighbours + 1)
     return (
-        hours.join(together, ["site", "unit", "hour"])
-        .join(cycle, ["site", "unit", "time_of_day"])
-        .select("sensor_id", "unit", "hour", "site", "level", "wobble", (F.col("usual") + swing).alias("expected"))
+        hours.groupBy("site", "unit", "hour")
+        # The median stands in for each neighbour, so that one broken sensor misleads no other.
+        .agg(_rough_median(F.col("swing")).alias("shared"), F.count("*").alias("reporting"))
+        .repartition("site", "unit")
+        .withColumn("cycle", F.median("shared").over(same_time_of_day))
+        .select(
+            "site",
+            "unit",
+            "hour",
+            ((neighbours * F.col("shared") + cycle) / (neighbours + 1)).alias("site_swing"),
+            F.when(rise_before * rise_after > 0, rise / HOUR).otherwise(0.0).alias("trend"),
+        )
     )
 
 
+def _rough_median(value: Column) -> Column:
+    return F.percentile_approx(value, 0.5, _SKETCH_ACCURACY)
+
+
 def with_anomaly_score(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Every reading with its ``expected`` value and an ``anomaly_score``: how many of its site's
     typical errors it lies from that. Above 6 is worth a look.
@@ -65,20 +94,27 @@ def with_anomaly_score(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     warming alone. The score is null without a sensor, a unit, a valid time or a finite value.
     """
     baselines = materialize(hourly_baselines(readings, sensors), "baselines")
-    hourly_error = F.percentile_approx(F.abs(F.col("level") - F.col("expected")), 0.5, _SKETCH_ACCURACY)
-    wobble = F.coalesce(F.percentile_approx("wobble", 0.5, _SKETCH_ACCURACY), F.lit(0.0))
+    hourly_error = _rough_median(F.abs(F.col("level") - F.col("expected")))
+    wobble = F.coalesce(_rough_median(F.col("wobble")), F.lit(0.0))
     scatter = F.greatest(F.hypot(hourly_error / _MEDIAN_TO_DEVIATION, wobble), F.lit(MIN_SCATTER))
-    scatters = baselines.groupBy("site", "unit").agg(scatter.alias("scatter"))
+    scatters = materialize(
+        baselines.groupBy("site", "unit").agg(scatter.alias("scatter")), "scatters"
+    )
     keys = ["sensor_id", "unit", "hour"]
     lookup = materialize(
-        join_lookup(baselines, scatters, ["site", "unit"]).select(*keys, "expected", "scatter"),
+        join_lookup(baselines, scatters, ["site", "unit"]).select(
+            *keys, "expected", "trend", "scatter"
+        ),
         "expectations",
     )
-    value = F.col("value")
-    score = F.when(is_finite(value), F.abs(value - F.col("expected")) / F.col("scatter"))
-    by_hour = readings.withColumn("hour", floor_to(parse_instant(F.col("timestamp")), HOUR))
+    value, second = F.col("value"), F.col("second")
+    by_hour = readings.withColumn("second", parse_instant(F.col("timestamp"))).withColumn(
+        "hour", floor_to(second, HOUR)
+    )
+    expected = F.col("expected") + F.col("trend") * (second - F.col("hour") - HOUR / 2)
+    score = F.when(is_finite(value), F.abs(value - expected) / F.col("scatter"))
     return join_lookup(by_hour, lookup, keys, "left").select(
-        *READING_COLUMNS, "expected", score.alias("anomaly_score")
+        *READING_COLUMNS, expected.alias("expected"), score.alias("anomaly_score")
     )
 
 

@@ -47,7 +47,8 @@ def find_zones(
         join_lookup(series, sizes, ["location"])
         .withColumn("block", F.pmod(F.xxhash64("sensor_id"), "blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"row_block": F.least(block, partner), "column_block": F.greatest(block, partner)})
+        .withColumn("row_block", F.least(block, partner))
+        .withColumn("column_block", F.greatest(block, partner))
         .groupBy("location", "row_block", "column_block")
         .applyInPandas(roots_in, "location STRING, sensor_id STRING, blocks BIGINT, root STRING"),
         "tile-roots",
@@ -64,7 +65,7 @@ def find_zones(
 
 
 def _merge_tiles(reached: DataFrame) -> DataFrame:
-    edges = reached.select("location", F.col("sensor_id").alias("node"), F.col("root").alias("neighbour"))
+    edges = reached.select("location", "sensor_id", "root").toDF("location", "node", "neighbour")
     roots = connected_components(edges, ["location"]).withColumnRenamed("node", "sensor_id")
     return (
         reached.select("location", "sensor_id")

@@ -30,6 +30,11 @@ class Quantity:
     low: float
     high: float
 
+    @property
+    def width(self) -> float:
+        """How wide the normal range is."""
+        return self.high - self.low
+
 
 TEMPERATURE = Quantity("temperature", "°C", -5.0, 10.0)
 HUMIDITY = Quantity("humidity", "%RH", 30.0, 70.0)

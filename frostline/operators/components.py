@@ -19,7 +19,9 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     node, neighbour, root = F.col("node"), F.col("neighbour"), F.col("root")
     by_node = [*keys, "node"]
     edges = edges.where(node != neighbour).select(
-        *keys, F.greatest(node, neighbour).alias("node"), F.least(node, neighbour).alias("neighbour")
+        *keys,
+        F.greatest(node, neighbour).alias("node"),
+        F.least(node, neighbour).alias("neighbour"),
     )
     while True:
         edges = materialize(edges.distinct(), "edges")

@@ -76,7 +76,8 @@ def join_salted(
 
 def _sampled_loads(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     tasks = F.count("*") / SAMPLE_FRACTION / ROWS_PER_TASK
-    return facts.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(*keys).agg(tasks.alias("tasks"))
+    sampled = facts.select(*keys).sample(SAMPLE_FRACTION, seed=0)
+    return sampled.groupBy(*keys).agg(tasks.alias("tasks"))
 
 
 def _busiest(loads: DataFrame, keys: Sequence[str]) -> DataFrame | None:

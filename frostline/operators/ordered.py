@@ -34,13 +34,14 @@ def with_carry(rows: DataFrame, keys: Sequence[str], bucket: Column, rank: Colum
     are never carried. ``IS_OWN`` is false for the copies.
     """
     fields = [name for name in rows.columns if name not in keys]
-    ranked = F.when(rank.isNotNull(), F.struct(rank.alias("_rank"), *fields))
     earlier = preceding(Window.partitionBy(*keys).orderBy(BUCKET))
+    best = F.when(F.col("_rank").isNotNull(), F.struct("_rank", *fields))
     own = rows.withColumn(BUCKET, bucket)
     carried = (
         own.groupBy(*keys, BUCKET)
-        .agg(F.max(ranked).alias("_best"))
-        .withColumn("_best", F.max("_best").over(earlier))
+        # Field by field, numbers are aggregated in a hash table; a struct would need a sort.
+        .agg(F.max(rank).alias("_rank"), *(F.max_by(name, rank).alias(name) for name in fields))
+        .withColumn("_best", F.max(best).over(earlier))
         .where(F.col("_best").isNotNull())
         .select(*keys, BUCKET, *(f"_best.{name}" for name in fields), F.lit(False).alias(IS_OWN))
     )
@@ -53,8 +54,9 @@ def with_previous(
     """Adds ``previous``, a struct of the row before in its series; null for the first."""
     fields = [name for name in rows.columns if name not in keys]
     inside = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
     return (
-        with_carry(rows, keys, bucket, rank=F.struct(*order))
+        with_carry(rows, keys, bucket, rank)
         .withColumn("previous", F.lag(F.struct(*fields)).over(inside))
         .where(IS_OWN)
         .drop(BUCKET, IS_OWN)

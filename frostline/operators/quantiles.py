@@ -53,8 +53,8 @@ def _values_at_ranks(
     histogram = (
         rows.groupBy(*keys, value)
         .agg(F.count("*").alias("_copies"))
-        .withColumn("_band", band)
-        .repartition(*keys, "_band")
+        # A null check on the band would make the two uses of this table differ, and run it twice.
+        .withColumn("_band", F.coalesce(band, F.lit(0)))
     )
     positions = {name: rank(F.col("value_count")) for name, rank in ranks.items()}
 

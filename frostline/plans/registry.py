@@ -105,15 +105,20 @@ def max_temperature_as_placed(
     """
     events = materialize(_effective_changes(changes), "sensor-changes")
     day = floor_to(F.col("at"), _DAY_MICROS)
-    changed_days = events.select("sensor_id", day.alias("day"), F.lit(True).alias("changed"))
+    changed_days = events.select("sensor_id", day.alias("day")).distinct()
 
     # On a day without a change all of a sensor's readings share one placement, so they are
     # summed up before the shuffle and looked up once.
     moments = timed(readings).select("sensor_id", (F.col("second") * MICROS).alias("at"), "value")
-    totals = (
-        join_lookup(moments.withColumn("day", day), changed_days.distinct(), ["sensor_id", "day"], "left")
-        .groupBy("sensor_id", F.when(F.col("changed"), F.col("at")).otherwise(F.col("day")).alias("at"))
-        .agg(F.count("*").alias("reading_count"), F.max("value").alias("max_temperature"))
+    marked = join_lookup(
+        moments.withColumn("day", day),
+        changed_days.withColumn("changed", F.lit(True)),
+        ["sensor_id", "day"],
+        "left",
+    )
+    looked_up_at = F.when(F.col("changed"), F.col("at")).otherwise(F.col("day"))
+    totals = marked.groupBy("sensor_id", looked_up_at.alias("at")).agg(
+        F.count("*").alias("reading_count"), F.max("value").alias("max_temperature")
     )
     combined = (
         F.sum("reading_count").alias("reading_count"),

@@ -1,6 +1,6 @@
 """Fair, repeatable random picks for manual checks."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frostline.functions.draws import DEFAULT_SEED, draw, uniform
@@ -24,19 +24,21 @@ def sample_per_sensor(
     identified = readings.where(F.col("sensor_id").isNotNull())
     copies = F.col("copies")
 
-    def wait_for(copy):
+    def wait_for(copy: Column) -> Column:
         fraction = uniform(seed, "sample", *READING_COLUMNS, copy)
         return -F.log1p(-fraction) / (copies - copy + 1)
 
-    arrival = F.aggregate(
-        F.sequence(F.lit(1), F.col("copy")), F.lit(0.0), lambda total, copy: total + wait_for(copy)
+    drawn_copies = F.sequence(F.lit(1), F.least(copies, F.lit(size)).cast("int"))
+    waits = F.transform(F.sequence(F.lit(1), F.col("copy")), wait_for)
+    arrival = F.when(F.col("copy") == 1, wait_for(F.col("copy"))).otherwise(
+        F.aggregate(waits, F.lit(0.0), lambda total, wait: total + wait)
     )
     earliest = Window.partitionBy("sensor_id").orderBy("arrival", *READING_COLUMNS)
     chosen = (
         identified.groupBy(*READING_COLUMNS)
         # Grouping by value drops the sign of a zero; the aggregate gives it back.
         .agg(F.count("*").alias("copies"), F.min("value").alias("own_value"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)).cast("int"))))
+        .withColumn("copy", F.explode(drawn_copies))
         .withColumn("arrival", arrival)
         .withColumn("place", F.row_number().over(earliest))
         .where(F.col("place") <= size)

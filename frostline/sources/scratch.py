@@ -23,6 +23,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/frostline/{purpose}-{uuid.uuid4().hex}"
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over before it merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Computes ``rows`` once into the shared folder and reads them from there.
 

@@ -4,49 +4,22 @@ The rows depend only on the seed, not on the number of executors or partitions.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions.draws import DEFAULT_SEED, choice, draw, uuid4
-from frostline.functions.instants import DAY, format_instant, second_of
-from frostline.model import HUMIDITY, QUANTITIES, REPORTING_INTERVAL_SECONDS, TEMPERATURE, Quantity
+from frostline.model import HUMIDITY, QUANTITIES, TEMPERATURE, Quantity
+from frostline.schedule import Schedule
 from frostline.sources.exports import Exports
 from frostline.sources.landing import deliver, land_if_absent, publish
+from frostline.sources.scratch import task_count
 from frostline.sources.topics import Topic
 
 DEFAULT_SENSOR_COUNT = 10
 DEFAULT_LOCATIONS = tuple(f"warehouse-{letter}" for letter in "ABCDE")
 
 
-@dataclass(frozen=True)
-class Schedule:
-    """The ticks at which sensors report: from ``start`` (UTC) for ``days``, the end excluded."""
-
-    start: datetime = datetime(2024, 1, 15)
-    days: int = 7
-    interval_seconds: int = REPORTING_INTERVAL_SECONDS
-
-    def __post_init__(self) -> None:
-        if self.interval_seconds <= 0 or self.tick_count <= 0:
-            raise ValueError("a schedule needs a positive interval and at least one tick")
-
-    @property
-    def tick_count(self) -> int:
-        """How many ticks there are."""
-        return self.days * DAY // self.interval_seconds
-
-    def second_at(self, tick: Column) -> Column:
-        """The instant of a tick, which is counted from 0."""
-        return tick.cast("long") * self.interval_seconds + second_of(self.start)
-
-    def tick_at(self, second: Column) -> Column:
-        """The number of the last tick at or before an instant."""
-        return F.floor((second - second_of(self.start)) / self.interval_seconds)
-
-
 def synthetic_sensors(
     spark: SparkSession,
     count: int = DEFAULT_SENSOR_COUNT,
@@ -77,17 +50,18 @@ def synthetic_readings(
         return (F.pmod(draw(seed, "value", *keys), F.lit(high - low + 1)) + low) / 100
 
     is_temperature = F.col("is_temperature")
+    # Left to itself, Spark would size the tasks by the few rows before they multiply.
+    tasks = task_count(sensors.sparkSession)
     return (
         sensors.where(F.col("sensor_id").isNotNull())
         .groupBy("sensor_id")
         .agg(F.bool_or(F.col("sensor_type") == TEMPERATURE.sensor_type).alias("is_temperature"))
-        # A fixed number, since Spark would size the tasks by the few rows before they multiply.
-        .repartition(sensors.sparkSession.sparkContext.defaultParallelism, "sensor_id")
+        .repartition(tasks)
         .withColumn("tick", F.explode(F.sequence(F.lit(0), F.lit(schedule.tick_count - 1))))
         .select(
             uuid4(seed, "reading", *keys).alias("reading_id"),
             "sensor_id",
-            format_instant(schedule.second_at(F.col("tick"))).alias("timestamp"),
+            schedule.timestamp_of(F.col("tick")).alias("timestamp"),
             F.when(is_temperature, value_of(TEMPERATURE))
             .otherwise(value_of(HUMIDITY))
             .alias("value"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions.instants import in_utc
 from frostline.model import MESSAGE_SCHEMA
+from frostline.operators.joins import join_lookup
 from frostline.sources.files import holds_data, make_folder
 
 # monotonically_increasing_id keeps the row's number within its partition in the low 33 bits.
@@ -119,11 +120,11 @@ class FileTopic:
             "value",
         )
         if holds_data(spark, self.folder):
-            # One row per partition, and so per task of an earlier delivery.
-            ends = self.read(spark).groupBy("msg_partition").agg(F.max("msg_offset").alias("end"))
+            offset = F.col("msg_offset")
+            ends = self.read(spark).groupBy("msg_partition").agg((F.max(offset) + 1).alias("end"))
             messages = (
-                messages.join(F.broadcast(ends), "msg_partition", "left")
-                .withColumn("msg_offset", F.col("msg_offset") + F.ifnull(F.col("end") + 1, F.lit(0)))
+                join_lookup(messages, ends, ["msg_partition"], "left")
+                .withColumn("msg_offset", offset + F.coalesce("end", F.lit(0)))
                 .drop("end")
             )
         self.store(messages)

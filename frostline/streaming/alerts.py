@@ -109,20 +109,13 @@ def raise_silence_alerts(
             if now is None:
                 return
             with reused(_quiet_stretches(before, batch, sensors, start, now, limit)) as stretches:
-                last_at = F.col("last_at")
-                alerts = stretches.where(F.col("silent") & ~F.col("alerted")).select(
-                    "sensor_id",
-                    F.when(F.col("heard"), micros_as_timestamp(last_at)).alias("last_heard_at"),
-                    micros_as_timestamp(last_at + limit).alias("alert_at"),
-                )
-                append_batch(feed.database, SILENCE_ALERTS, batch_id, alerts)
-                after = stretches.where("ongoing").select(
-                    "sensor_id", last_at, "heard", (F.col("alerted") | F.col("silent")).alias("alerted")
-                )
-                save_state(feed.database, SILENCE_STATES, batch_id, after)
+                append_batch(feed.database, SILENCE_ALERTS, batch_id, _new_alerts(stretches, limit))
+                save_state(feed.database, SILENCE_STATES, batch_id, _ongoing(stretches))
 
     signs = decoded(feed.messages()).select(
-        "sensor_id", epoch_micros(F.col("msg_time")).alias("arrived"), F.lit(True).alias("is_message")
+        "sensor_id",
+        epoch_micros(F.col("msg_time")).alias("arrived"),
+        F.lit(True).alias("is_message"),
     )
     if feed.every:
         heartbeat = feed.spark.readStream.format("rate").option("numPartitions", 1).load()
@@ -159,6 +152,22 @@ def _quiet_stretches(
     )
 
 
+def _new_alerts(stretches: DataFrame, limit: int) -> DataFrame:
+    last_at = F.col("last_at")
+    return stretches.where(F.col("silent") & ~F.col("alerted")).select(
+        "sensor_id",
+        F.when(F.col("heard"), micros_as_timestamp(last_at)).alias("last_heard_at"),
+        micros_as_timestamp(last_at + limit).alias("alert_at"),
+    )
+
+
+def _ongoing(stretches: DataFrame) -> DataFrame:
+    alerted = F.col("alerted") | F.col("silent")
+    return stretches.where("ongoing").select(
+        "sensor_id", "last_at", "heard", alerted.alias("alerted")
+    )
+
+
 def stream_range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replays the topic; returns an alert for each time a sensor left or re-entered its range."""
     return Replay(spark, data_dir).run(raise_range_alerts).read(RANGE_ALERTS).drop(BATCH_ID)

@@ -1,4 +1,4 @@
-"""How a streaming job runs: its topic, its tables, and the saved progress that ties them together."""
+"""How a streaming job runs: its topic, its tables, and the saved progress between them."""
 
 import hashlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -21,7 +21,7 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 
 class ProgressLost(RuntimeError):
-    """A job's tables hold rows, but the progress that says which messages they came from is gone."""
+    """A job's tables hold rows, but the record of which messages they came from is gone."""
 
 
 @dataclass(frozen=True)

@@ -30,7 +30,8 @@ COMPLETE_READINGS = batched_table(
 QUARANTINED_MESSAGES = batched_table(
     "quarantined_messages",
     "Messages that failed a check, with their original bytes",
-    "msg_partition BIGINT, msg_offset BIGINT, msg_time TIMESTAMP_NTZ, reason STRING, payload BINARY",
+    "msg_partition BIGINT, msg_offset BIGINT, msg_time TIMESTAMP_NTZ, "
+    "reason STRING, payload BINARY",
     BATCH_ID,
 )
 UNIQUE_READINGS = batched_table(
@@ -148,7 +149,8 @@ def backfill_and_follow(feed: Feed, history: DataFrame) -> StreamingQuery:
         loaded = database.read(BACKFILLED_READINGS).where(F.col(BATCH_ID) == _HISTORY_BATCH)
         with reused(batch):
             # The batch is the small side: its ids sift the history, which need not be shuffled.
-            sifted = join_lookup(ids_of(loaded), ids_of(batch).distinct(), ["reading_id"], "left_semi")
+            arrived = ids_of(batch).distinct()
+            sifted = join_lookup(ids_of(loaded), arrived, ["reading_id"], "left_semi")
             with reused(sifted.distinct()) as overlap:
                 fresh = join_lookup(batch, overlap, ["reading_id"], "left_anti")
                 fresh = fresh.withColumn("source", F.lit("topic"))

@@ -63,7 +63,8 @@ def pair_warm_with_humidity(
             F.col("day").between(as_day(first / MICROS), as_day(last / MICROS))
             & arrived.between(first, last)
         )
-        append_batch(feed.database, WARM_HUMIDITY_PAIRS, batch_id, _new_pairs(nearby, batch_id, within))
+        pairs = _new_pairs(nearby, batch_id, within)
+        append_batch(feed.database, WARM_HUMIDITY_PAIRS, batch_id, pairs)
 
     relevant = (
         measured(decoded(feed.messages()), *QUANTITIES)

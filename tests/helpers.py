@@ -8,7 +8,10 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from frostline import model
 from frostline.sources.reports import literal_table
@@ -55,6 +58,34 @@ def messages_of(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return literal_table(spark, model.MESSAGE_SCHEMA, rows)
 
 
+def write_rows(path: Path, columns: str, rows: Sequence[Sequence]) -> str:
+    """Replaces the Parquet file at ``path`` with ``rows``, and returns the path."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    return str(path)
+
+
+def read_rows(data_dir: str, table: str) -> list[tuple]:
+    """The rows of an input table, read without Spark."""
+    return tuples(pq.read_table(Path(data_dir) / f"{table}.parquet"))
+
+
+def instant_of(text: str | None) -> datetime | None:
+    """The time of a valid timestamp, worked out without Spark; None for any other text."""
+    try:
+        parsed = datetime.strptime(text or "", "%Y-%m-%dT%H:%M:%SZ")
+    except ValueError:
+        return None
+    return parsed if parsed.isoformat() + "Z" == text else None
+
+
+def is_temperature(reading: Sequence) -> bool:
+    """Whether a reading has a sensor and a finite Celsius value."""
+    _, sensor_id, _, value, unit = reading
+    return sensor_id is not None and unit == "°C" and value is not None and math.isfinite(value)
+
+
 def duckdb_rows(statement: str, data_dir: str) -> pa.Table:
     """Runs a statement in DuckDB, with a view for each table of the data folder."""
     with duckdb.connect() as connection:
