@@ -1,13 +1,13 @@
-"""Whether sensors report when they should, whatever they report."""
+"""Whether sensors report when they should, and when a whole location went unwatched."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from frostline.functions.instants import MINUTE, as_timestamp, floor_to, second_of
-from frostline.model import MAX_SILENCE_SECONDS
-from frostline.operators.selection import timed
+from frostline.functions.instants import DAY, MINUTE, as_timestamp, floor_to, second_of
+from frostline.model import MAX_SILENCE_SECONDS, TEMPERATURE
+from frostline.operators.selection import located, measured, placements, timed
 from frostline.schedule import Schedule
 from frostline.sources.exports import Exports
 from frostline.sources.scratch import task_count
@@ -53,6 +53,44 @@ def gaps(readings: DataFrame, longer_than: int = MAX_SILENCE_SECONDS) -> DataFra
     )
 
 
+def blind_spots(
+    readings: DataFrame,
+    sensors: DataFrame,
+    period: Schedule,
+    longer_than: int = MAX_SILENCE_SECONDS,
+) -> DataFrame:
+    """The stretches of ``period``, longer than ``longer_than`` seconds, in which none of a named
+    location's temperature sensors gave a temperature, so that nothing is known about its goods.
+
+    The period's two ends count as readings. A location that was connected late, fell silent or
+    never reported is therefore blind from the start, to the end, or throughout.
+    """
+    start = second_of(period.start)
+    end = start + period.days * DAY
+    first_at, last_at = F.col("first_at"), F.col("last_at")
+    places = placements(located(sensors))
+    heard = (
+        reporting_spans(measured(readings, TEMPERATURE), longer_than)
+        .where((last_at >= start) & (first_at <= end))
+        .join(places, "sensor_id")
+        .select("location", first_at, last_at)
+    )
+    ends = places.select("location", F.explode(F.lit([start, end])).alias("first_at"))
+    blind_from = F.lag(last_at).over(Window.partitionBy("location").orderBy(first_at))
+    return (
+        heard.unionByName(ends.withColumn("last_at", first_at))
+        .groupBy("location", floor_to(first_at, longer_than).alias("slot"))
+        .agg(F.min(first_at).alias("first_at"), F.max(last_at).alias("last_at"))
+        .select(
+            "location",
+            as_timestamp(blind_from).alias("blind_from"),
+            as_timestamp(first_at).alias("blind_until"),
+            (first_at - blind_from).alias("blind_seconds"),
+        )
+        .where(F.col("blind_seconds") > longer_than)
+    )
+
+
 def last_seen(
     readings: DataFrame,
     sensors: DataFrame,
@@ -121,6 +159,14 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps(Exports(spark, data_dir).readings)
 
 
+def location_blind_spots(
+    spark: SparkSession, data_dir: str, week: Schedule = REPORTING_WEEK
+) -> DataFrame:
+    """The stretches of the week in which no sensor gave a warehouse's temperature."""
+    exports = Exports(spark, data_dir)
+    return blind_spots(exports.readings, exports.sensors, week)
+
+
 def sensor_last_seen(
     spark: SparkSession, data_dir: str, report_time: datetime = REPORT_TIME
 ) -> DataFrame:
@@ -130,8 +176,8 @@ def sensor_last_seen(
 
 
 def reading_schedule_grid(
-    spark: SparkSession, data_dir: str, schedule: Schedule = REPORTING_WEEK
+    spark: SparkSession, data_dir: str, week: Schedule = REPORTING_WEEK
 ) -> DataFrame:
     """Every registered sensor at every ten-minute tick of the week, with its reading count."""
     exports = Exports(spark, data_dir)
-    return schedule_grid(exports.readings, exports.sensors, schedule)
+    return schedule_grid(exports.readings, exports.sensors, week)

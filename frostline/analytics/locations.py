@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions.climate import degradation_rate, dew_point, kinetic_temperature
 from frostline.functions.instants import MINUTE, as_day, as_timestamp, midnights_between
-from frostline.model import HUMIDITY, QUANTITIES, TEMPERATURE, Quantity
+from frostline.model import HUMIDITY, PLAUSIBLE_CELSIUS, QUANTITIES, TEMPERATURE, Quantity
 from frostline.operators.joins import join_lookup
 from frostline.operators.ordered import running
 from frostline.operators.quantiles import exact_median
@@ -25,8 +25,6 @@ from frostline.operators.selection import (
 )
 from frostline.sources.exports import Exports
 
-# Beyond these bounds a Celsius value is an error code, which would swamp an exponential mean.
-PLAUSIBLE_CELSIUS = (-100.0, 100.0)
 HUMIDITY_MAX_AGE_SECONDS = 30 * MINUTE
 
 
@@ -121,7 +119,8 @@ def daily_kinetic_temperature(readings: DataFrame, sensors: DataFrame) -> DataFr
     """The mean kinetic temperature per location and UTC day, beside the plain mean.
 
     It is the constant temperature that would have aged the goods as much as the day really did.
-    Warm spells weigh more than cold ones, so it is never below the mean.
+    Warm spells weigh more than cold ones, so it is never below the mean. Implausible values are
+    left out, as a single one would swamp it.
     """
     per_sensor = (
         temperatures(readings)

@@ -8,22 +8,36 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from pathlib import PurePath
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from frostline.functions.draws import DEFAULT_SEED
-from frostline.jobs import JOBS
+from frostline.jobs import FOLLOWERS, JOBS, UPDATES
 from frostline.plans.audit import audit_database, preview_database, stored_tables
 from frostline.plans.batch import run_batch_job, run_batch_sql_job
 from frostline.schedule import Schedule
 from frostline.sources import synthetic
-from frostline.sources.database import Database
+from frostline.sources.database import Database, quote_name
 from frostline.sources.exports import Exports
 from frostline.sources.topics import FileTopic, KafkaTopic, Topic
+from frostline.streaming.feed import Feed
 from frostline.streaming.warehouse import run_stream_job, run_stream_sql_job
 
+log = logging.getLogger(__name__)
+
 Options = argparse.Namespace
 
+# Which table of the data folder a job gets for a parameter of each name.
+INPUT_TABLES = {
+    "sensors": "sensors",
+    "changes": "sensor_changes",
+    "readings": "readings",
+    "export": "readings",
+    "history": "readings",
+}
+
 
 def seed_batch(options: Options) -> None:
     """Replace the batch job's inputs with made-up sensors and readings."""
@@ -50,21 +64,18 @@ def seed_stream(options: Options) -> None:
 
 def batch(options: Options) -> None:
     """Store both exports and derive the maximum temperature per location."""
-    spark = _session()
-    exports = Exports(spark, options.data_dir)
+    exports = Exports(_session(), options.data_dir)
     job = run_batch_sql_job if options.sql else run_batch_job
-    database = Database.open(spark, options.database, options.location)
-    job(database, exports.path("sensors"), exports.path("readings"), options.refresh)
+    job(_database(options), exports.path("sensors"), exports.path("readings"), options.refresh)
 
 
 def stream(options: Options) -> None:
     """Append the topic's new messages and bring the maximum temperatures up to date."""
-    spark = _session()
     job = run_stream_sql_job if options.sql else run_stream_job
     job(
         _topic(options),
-        Exports(spark, options.data_dir).path("sensors"),
-        Database.open(spark, options.database, options.location),
+        Exports(_session(), options.data_dir).path("sensors"),
+        _database(options),
         options.progress_dir,
         options.refresh,
         options.full_refresh,
@@ -74,15 +85,45 @@ def stream(options: Options) -> None:
 def audit(options: Options) -> None:
     """Show a database's tables with their comments, row counts and a few rows."""
     spark = _session()
+    if not spark.catalog.databaseExists(quote_name(options.database)):
+        raise SystemExit(f"there is no database {options.database} in this session's catalog")
     table_count = len(stored_tables(spark, options.database))
     audit_database(spark, options.database).show(table_count, truncate=False)
     preview = preview_database(spark, options.database, options.rows)
     preview.show(table_count * options.rows, truncate=False)
 
 
+def update(options: Options) -> None:
+    """Bring a database's tables up to date from the exports in a data folder."""
+    job = UPDATES[options.job]
+    name = _taken_by(job, export_name=PurePath(options.data_dir).name)
+    job(_database(options), **_inputs(job, options), **name)
+
+
+def follow(options: Options) -> None:
+    """Run one streaming job on the topic, until it has caught up or, with --every, for good."""
+    job = FOLLOWERS[options.job]
+    feed = Feed(
+        _topic(options),
+        _database(options),
+        options.progress_dir,
+        options.every,
+        options.full_refresh,
+    )
+    settings = _taken_by(job, accept_loss=options.accept_loss)
+    job(feed, **_inputs(job, options), **settings).awaitTermination()
+
+
 def run(options: Options) -> None:
     """Run one job on a data folder, and store its result or show the start of it."""
-    result = JOBS[options.job](_session(), options.data_dir)
+    job, time = JOBS[options.job], options.time
+    settings = _taken_by(job, seed=options.seed)
+    if time:
+        dated = _taken_by(job, report_time=time, cutoff=time, test_from=time, week=Schedule(time))
+        if not dated:
+            raise SystemExit(f"{options.job} takes no --time")
+        settings |= dated
+    result = job(_session(), options.data_dir, **settings)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -90,16 +131,39 @@ def run(options: Options) -> None:
 
 
 def jobs(_options: Options) -> None:
-    """List the jobs that the run command knows."""
-    for name, job in JOBS.items():
-        summary = inspect.getdoc(job).split("\n\n")[0].replace("\n", " ")
-        print(f"{name}: {summary}")
+    """List the jobs that the run, update and follow commands know."""
+    for command, known in (("run", JOBS), ("update", UPDATES), ("follow", FOLLOWERS)):
+        for name, job in known.items():
+            summary = inspect.getdoc(job).split("\n\n")[0].replace("\n", " ")
+            print(f"{command} {name}: {summary}")
 
 
 def _session() -> SparkSession:
     return SparkSession.builder.appName("frostline").getOrCreate()
 
 
+def _database(options: Options) -> Database:
+    spark = _session()
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning(
+            "The catalog ends with this process, so no later command will find these tables. "
+            "Set spark.sql.catalogImplementation=hive to keep them."
+        )
+    return Database.open(spark, options.database, options.location)
+
+
+def _taken_by(job: Callable, **offered: object) -> dict[str, object]:
+    """Those of the ``offered`` arguments that ``job`` has a parameter for."""
+    parameters = inspect.signature(job).parameters
+    return {name: value for name, value in offered.items() if name in parameters}
+
+
+def _inputs(job: Callable, options: Options) -> dict[str, DataFrame]:
+    exports = Exports(_session(), options.data_dir)
+    tables = _taken_by(job, **INPUT_TABLES)
+    return {name: getattr(exports, table) for name, table in tables.items()}
+
+
 def _topic(options: Options) -> Topic:
     if options.brokers:
         return KafkaTopic(options.brokers, options.topic)
@@ -124,8 +188,16 @@ def _parser() -> argparse.ArgumentParser:
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--database", required=True, help="created if it is missing")
     tables.add_argument("--location", help="where a new database keeps its files")
-    tables.add_argument("--sql", action="store_true", help="use the SQL definitions")
-    tables.add_argument("--refresh", nargs="+", metavar="TABLE", help="refresh only these tables")
+
+    core = argparse.ArgumentParser(add_help=False)
+    core.add_argument("--sql", action="store_true", help="use the SQL definitions")
+    core.add_argument("--refresh", nargs="+", metavar="TABLE", help="refresh only these tables")
+
+    progress = argparse.ArgumentParser(add_help=False)
+    progress.add_argument("--progress-dir", required=True, help="shared folder for checkpoints")
+    progress.add_argument(
+        "--full-refresh", action="store_true", help="start again from what the topic still holds"
+    )
 
     parser = argparse.ArgumentParser(prog="frostline", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -138,18 +210,27 @@ def _parser() -> argparse.ArgumentParser:
 
     add(seed_batch, data, seeding)
     add(seed_stream, data, seeding, topic)
-    add(batch, data, tables)
-    streaming = add(stream, data, tables, topic)
-    streaming.add_argument("--progress-dir", required=True, help="shared folder for checkpoints")
-    streaming.add_argument(
-        "--full-refresh", action="store_true", help="start again from what the topic still holds"
-    )
+    add(batch, data, tables, core)
+    add(stream, data, tables, core, topic, progress)
     auditing = add(audit)
     auditing.add_argument("--database", required=True)
     auditing.add_argument("--rows", type=int, default=2, help="rows to show of each table")
+    add(update, data, tables).add_argument("job", choices=UPDATES, metavar="JOB")
+    following = add(follow, data, tables, topic, progress)
+    following.add_argument("job", choices=FOLLOWERS, metavar="JOB")
+    following.add_argument("--every", help="keep running, with a batch every '1 minute', say")
+    following.add_argument(
+        "--accept-loss", action="store_true", help="go on although messages expired unread"
+    )
     running = add(run, data)
     running.add_argument("job", choices=JOBS, metavar="JOB")
     running.add_argument("--output", help="new Parquet folder for the result")
+    running.add_argument("--seed", type=int, default=DEFAULT_SEED, help="for jobs that draw lots")
+    running.add_argument(
+        "--time",
+        type=datetime.fromisoformat,
+        help="the UTC time of a report, or the start of its week, forecast or held-out verdicts",
+    )
     add(jobs)
     return parser
 

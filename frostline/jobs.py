@@ -1,7 +1,8 @@
-"""The jobs that need nothing but a data folder, by name.
+"""The library's jobs by name, as the command line offers them.
 
-Each takes a session and the folder, and returns its result as a DataFrame. Tables that it keeps
-on the way go to a new database in the cluster's shared folder.
+``JOBS`` need nothing but a session and a data folder, and return their result as a DataFrame.
+Tables that they keep on the way go to a new database in the cluster's shared folder. ``UPDATES``
+and ``FOLLOWERS`` do the same work on a database that lasts, from an export or from a live topic.
 """
 
 from collections.abc import Callable
@@ -12,7 +13,7 @@ from frostline.analytics import availability, episodes, locations, series, sketc
 from frostline.learning import calibration, clustering, faults, forecast, neighbours, zones
 from frostline.plans import audit, batch, daily, enrichment, registry, upserts
 from frostline.plans import rehearsals as batch_rehearsals
-from frostline.quality import cleaning, profiling, registry_checks, sampling, topic_checks
+from frostline.quality import cleaning, maxima, profiling, registry_checks, sampling, topic_checks
 from frostline.sources import landing, synthetic
 from frostline.streaming import (
     alerts,
@@ -75,6 +76,7 @@ QUALITY = (
     cleaning.assign_missing_reading_ids,
     profiling.profile_readings,
     profiling.outlier_readings,
+    maxima.trusted_max_temperature,
     registry_checks.repair_sensor_ids,
     registry_checks.sensor_type_audit,
     registry_checks.sensor_export_diff,
@@ -89,6 +91,7 @@ ANALYTICS = (
     availability.reading_schedule_grid,
     availability.sensor_last_seen,
     availability.reporting_gaps,
+    availability.location_blind_spots,
     locations.location_climate_statistics,
     locations.daily_temperature_rollup,
     locations.warmest_sensors_per_location,
@@ -116,7 +119,33 @@ LEARNING = (
     neighbours.score_reading_anomalies,
 )
 
-JOBS: dict[str, Job] = {
-    job.__name__: job
-    for job in (*DELIVERY, *BATCH_TABLES, *STREAMING, *QUALITY, *ANALYTICS, *LEARNING)
-}
+
+def _by_name(*jobs: Callable) -> dict[str, Callable]:
+    return {job.__name__: job for job in jobs}
+
+
+JOBS: dict[str, Job] = _by_name(
+    *DELIVERY, *BATCH_TABLES, *STREAMING, *QUALITY, *ANALYTICS, *LEARNING
+)
+UPDATES = _by_name(
+    upserts.merge_export,
+    registry.apply_changes,
+    daily.update_daily_maximum,
+    cleaning.store_validated,
+    cleaning.store_with_ids,
+)
+FOLLOWERS = _by_name(
+    ingestion.ingest_readings,
+    ingestion.ingest_enriched,
+    ingestion.ingest_with_quarantine,
+    ingestion.ingest_without_redeliveries,
+    ingestion.backfill_and_follow,
+    continuity.ingest_without_gaps,
+    windows.track_hourly_temperature,
+    windows.track_sliding_maximum,
+    sensor_state.track_latest_readings,
+    sensor_state.track_sessions,
+    alerts.raise_range_alerts,
+    alerts.raise_silence_alerts,
+    pairing.pair_warm_with_humidity,
+)

@@ -14,7 +14,7 @@ from frostline.functions.draws import DEFAULT_SEED
 from frostline.functions.instants import DAY, HOUR, as_timestamp, floor_to, second_of
 from frostline.functions.values import is_finite
 from frostline.learning.neighbours import hourly_baselines
-from frostline.model import HUMIDITY, REPORTING_INTERVAL_SECONDS, TEMPERATURE
+from frostline.model import ERROR_CODES, HUMIDITY, REPORTING_INTERVAL_SECONDS, TEMPERATURE
 from frostline.operators.selection import measured, timed
 from frostline.sources.exports import Exports
 from frostline.sources.scratch import materialize
@@ -24,8 +24,6 @@ log = logging.getLogger(__name__)
 # Verdicts from this time on are held out, unless a job is given another.
 TEST_FROM = datetime(2025, 4, 7)
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
-# What common probes report instead of a value when they are disconnected, reset or saturated.
-ERROR_CODES = (-127.0, 85.0, 327.67)
 
 FEATURES = (
     "reading_count",

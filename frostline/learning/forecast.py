@@ -34,6 +34,8 @@ _REWEIGHTING_STEPS = 5
 # data towards repeating the last temperature.
 _ERROR_FLOOR = 0.1
 _RIDGE = 10.0
+# Differences count as this many degrees at most, so that a corrupt value cannot overflow the sums.
+_MAX_DIFFERENCE = 10_000.0
 
 
 @dataclass(frozen=True)
@@ -128,10 +130,15 @@ def _examples(hourly: DataFrame) -> DataFrame:
                 "change": F.col("actual") - now,
             }
         )
-        .select("location", "hour", "lead", "temperature", *_FEATURES, "change")
+        .select("location", "hour", "lead", "temperature", *map(_bounded, [*_FEATURES, "change"]))
     )
 
 
+def _bounded(name: str) -> Column:
+    limit = F.lit(_MAX_DIFFERENCE)
+    return F.when(F.col(name).isNotNull(), F.greatest(F.least(name, limit), -limit)).alias(name)
+
+
 def _median_of(values: Column) -> Column:
     known = F.sort_array(F.array_compact(values))
     middle = (F.size(known) - 1) / 2
@@ -163,7 +170,7 @@ def _fit(examples: DataFrame) -> np.ndarray:
             for (row, column), total in zip(pairs, totals, strict=True):
                 products[row, column] = products[column, row] = total
             system = products[:size, :size] + _RIDGE * np.eye(size)
-            weights[lead - 1] = np.linalg.solve(system, products[:size, size])
+            weights[lead - 1] = np.linalg.lstsq(system, products[:size, size], rcond=None)[0]
     return weights
 
 

@@ -44,9 +44,6 @@ def tile_roots(tile: pd.DataFrame, min_correlation: float, min_hours: int) -> pd
     values, present = hourly_matrix(tile)
     rows = np.flatnonzero(tile["block"] == tile["row_block"])
     columns = np.flatnonzero(tile["block"] == tile["column_block"])
-    # Shifted by one of its own values, a constant series is exactly zero.
-    first_values = values[np.arange(len(tile)), present.argmax(axis=1)]
-    values = (values - first_values[:, None]) * present
     linked = _correlated(
         values[rows], present[rows], values[columns], present[columns], min_correlation, min_hours
     )
@@ -71,17 +68,31 @@ def _correlated(
     """Which rows of ``x`` correlate with which of ``y``, each pair over its shared hours."""
     shared = has_x @ has_y.T
     count = np.maximum(shared, 1)
-    sum_x, sum_y = x @ has_y.T, has_x @ y.T
-    squares_x, squares_y = (x * x) @ has_y.T, has_x @ (y * y).T
-    spread_x, spread_y = squares_x - sum_x**2 / count, squares_y - sum_y**2 / count
-    covariance = x @ y.T - sum_x * sum_y / count
-
-    possible = (shared >= min_hours) & (squares_x > 0) & (squares_y > 0)
-    linked = possible & (covariance >= min_correlation * np.sqrt(np.abs(spread_x * spread_y)))
-    doubtful = (spread_x < _ILL_CONDITIONED * squares_x) | (spread_y < _ILL_CONDITIONED * squares_y)
-    for row, column in zip(*np.nonzero(possible & doubtful), strict=True):
+    # A sum that overflows makes its pairs doubtful, and those are worked out one by one.
+    with np.errstate(over="ignore", invalid="ignore"):
+        left, right = _shifted(x, has_x), _shifted(y, has_y)
+        sum_x, sum_y = left @ has_y.T, has_x @ right.T
+        squares_x, squares_y = (left * left) @ has_y.T, has_x @ (right * right).T
+        spread_x, spread_y = squares_x - sum_x**2 / count, squares_y - sum_y**2 / count
+        covariance = left @ right.T - sum_x * sum_y / count
+        linked = covariance >= min_correlation * np.sqrt(spread_x) * np.sqrt(spread_y)
+    sure = (spread_x > _ILL_CONDITIONED * squares_x) & (spread_y > _ILL_CONDITIONED * squares_y)
+
+    possible = (shared >= min_hours) & (squares_x != 0) & (squares_y != 0)
+    for row, column in zip(*np.nonzero(possible & ~sure), strict=True):
         both = (has_x[row] * has_y[column]) > 0
-        left, right = x[row, both], y[column, both]
-        varies = np.ptp(left) > 0 and np.ptp(right) > 0
-        linked[row, column] = varies and np.corrcoef(left, right)[0, 1] >= min_correlation
-    return linked
+        linked[row, column] = _correlation(x[row, both], y[column, both]) >= min_correlation
+    return possible & linked
+
+
+def _shifted(values: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """Each row less its own first value, which makes a constant series exactly zero."""
+    first_values = values[np.arange(len(values)), present.argmax(axis=1)]
+    return (values - first_values[:, None]) * present
+
+
+def _correlation(x: np.ndarray, y: np.ndarray) -> float:
+    """Pearson's correlation of values of any size; NaN if either series is constant."""
+    if x.min() == x.max() or y.min() == y.max():
+        return np.nan
+    return np.corrcoef(x / np.abs(x).max(), y / np.abs(y).max())[0, 1]

@@ -20,6 +20,11 @@ REPORTING_INTERVAL_SECONDS = 600
 # A sensor may be half an interval late before it counts as having missed a report.
 MAX_SILENCE_SECONDS = 900
 
+# What common probes report instead of a value when they are disconnected, reset or saturated.
+ERROR_CODES = (-127.0, 85.0, 327.67)
+# No warehouse reaches a temperature beyond these bounds.
+PLAUSIBLE_CELSIUS = (-100.0, 100.0)
+
 
 @dataclass(frozen=True)
 class Quantity:

@@ -41,7 +41,7 @@ def run_batch_job(
         FACT_READINGS: partial(load, FACT_READINGS, readings_path),
         WAREHOUSE_TEMPERATURE: partial(rebuild_temperatures, database),
     }
-    refresh_in_order(steps, refresh)
+    refresh_in_order(database.spark, steps, refresh)
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,8 @@ def run_batch_sql_job(
         copy_of_export(FACT_READINGS, readings_path),
         SqlDataset(WAREHOUSE_TEMPERATURE, maxima),
     ]
-    refresh_in_order({each.table: partial(each.store, database) for each in datasets}, refresh)
+    steps = {each.table: partial(each.store, database) for each in datasets}
+    refresh_in_order(database.spark, steps, refresh)
 
 
 def loaded_database(exports: Exports) -> Database:

@@ -1,6 +1,6 @@
 """Tables and folders that are laid out by UTC day, so that a job touches only the days it needs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions.instants import as_day, as_timestamp, parse_instant
@@ -18,9 +18,14 @@ DAILY_MAXIMUM = Table(
 )
 
 
-def distinct_days(rows: DataFrame) -> list:
-    """The values of the ``day`` column, which the calendar bounds, to prune partitions with."""
-    return [row.day for row in rows.select("day").distinct().collect()]
+def is_day_of(rows: DataFrame) -> Column:
+    """Whether ``day`` is one of the days in ``rows``, as a filter that skips other partitions.
+
+    The calendar bounds how many days are fetched. They travel as numbers, because the JVM refuses
+    some of the early Python dates that a wrong clock can produce.
+    """
+    numbers = rows.select(F.unix_date("day")).distinct().collect()
+    return F.col("day").isin([F.date_from_unix_date(F.lit(number)) for (number,) in numbers])
 
 
 def daily_maxima(readings: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -43,7 +48,7 @@ def update_daily_maximum(database: Database, export: DataFrame, sensors: DataFra
     """
     database.create(DAILY_MAXIMUM)
     fresh = materialize(daily_maxima(export, sensors), "daily-maxima")
-    stored = database.read(DAILY_MAXIMUM).where(F.col("day").isin(distinct_days(fresh)))
+    stored = database.read(DAILY_MAXIMUM).where(is_day_of(fresh))
     merged = (
         stored.unionByName(fresh)
         .groupBy("location", "day")

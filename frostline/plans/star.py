@@ -1,8 +1,10 @@
 """The three core tables, which the batch and the streaming jobs both maintain."""
 
 from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.model import READING_SCHEMA, SENSOR_SCHEMA
@@ -39,16 +41,22 @@ def rebuild_temperatures(database: Database) -> None:
 
 
 def refresh_in_order(
-    steps: Mapping[Table, Callable[[], object]], only: Collection[str] | None
+    spark: SparkSession, steps: Mapping[Table, Callable[[], object]], only: Collection[str] | None
 ) -> None:
-    """Runs each table's step in turn, or just those of the tables named in ``only``.
+    """Runs each table's step, or just those of the tables named in ``only``.
 
-    A failing step ends the run, so nothing is derived from an input that failed to refresh.
+    The registry and the readings do not depend on each other, so they load side by side. The
+    maxima follow only if both succeeded, so nothing is derived from an input that failed.
     """
     known = [table.name for table in steps]
     unknown = sorted(set(only or ()) - set(known))
     if unknown:
         raise ValueError(f"cannot refresh {unknown}; this job's tables are {known}")
-    for table, step in steps.items():
-        if only is None or table.name in only:
-            step()
+    chosen = {table: step for table, step in steps.items() if only is None or table.name in only}
+    derive = chosen.pop(WAREHOUSE_TEMPERATURE, None)
+    with ThreadPoolExecutor() as pool:
+        loads = [pool.submit(inheritable_thread_target(spark)(step)) for step in chosen.values()]
+    for load in loads:
+        load.result()
+    if derive:
+        derive()

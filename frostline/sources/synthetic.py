@@ -93,6 +93,6 @@ def seed_stream(
     return publish(synthetic_readings(target.sensors, schedule, seed), topic)
 
 
-def generate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def generate_readings(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A week of made-up readings for the real fleet, to load-test the jobs at its size."""
-    return synthetic_readings(Exports(spark, data_dir).sensors)
+    return synthetic_readings(Exports(spark, data_dir).sensors, seed=seed)

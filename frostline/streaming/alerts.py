@@ -27,7 +27,7 @@ RANGE_ALERTS = batched_table(
 )
 RANGE_STATES = batched_table(
     "range_states",
-    "Whether each sensor's last temperature was above, below or in the normal range",
+    "Whether each sensor that has raised an alert is now above, below or in the normal range",
     "sensor_id STRING, state STRING",
 )
 SILENCE_ALERTS = batched_table(
@@ -60,10 +60,9 @@ def raise_range_alerts(feed: Feed) -> StreamingQuery:
         before = state_before(feed.database, RANGE_STATES, batch_id)
         if before is None:
             return
+        before = before.withColumn("arrived", F.lit(_BEFORE_ANY_MESSAGE))
         with reused(batch):
-            series = batch.unionByName(
-                before.withColumn("arrived", F.lit(_BEFORE_ANY_MESSAGE)), allowMissingColumns=True
-            )
+            series = batch.unionByName(before, allowMissingColumns=True)
             alerts = (
                 with_previous(series, ["sensor_id"], order, bucket)
                 .withColumn("old_state", F.coalesce("previous.state", F.lit(NORMAL)))
@@ -72,9 +71,18 @@ def raise_range_alerts(feed: Feed) -> StreamingQuery:
                 .withColumn("msg_time", micros_as_timestamp(F.col("arrived")))
             )
             append_batch(feed.database, RANGE_ALERTS, batch_id, alerts)
-            last_state = F.max_by("state", F.struct(*order)).alias("state")
-            after = series.groupBy("sensor_id").agg(last_state)
-            save_state(feed.database, RANGE_STATES, batch_id, after)
+        # Only an alert changes a state, so the batch need not be gone through again.
+        changes = (
+            feed.database.read(RANGE_ALERTS)
+            .where(F.col(BATCH_ID) == batch_id)
+            .withColumns({"state": F.col("new_state"), "arrived": epoch_micros(F.col("msg_time"))})
+        )
+        after = (
+            changes.unionByName(before, allowMissingColumns=True)
+            .groupBy("sensor_id")
+            .agg(F.max_by("state", F.struct(*order)).alias("state"))
+        )
+        save_state(feed.database, RANGE_STATES, batch_id, after)
 
     judged = measured(decoded(feed.messages()), TEMPERATURE).select(
         "sensor_id",

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.plans.daily import distinct_days
+from frostline.plans.daily import is_day_of
 from frostline.sources.database import Database, Table
 from frostline.streaming.feed import BATCH_ID
 
@@ -63,7 +63,7 @@ def merge_by_day(
     and no message is too late.
     """
     with reused(fresh):
-        stored = database.read(table).where(F.col("day").isin(distinct_days(fresh)))
-        done = distinct_days(stored.where(F.col(BATCH_ID) >= batch_id))
-        pending = stored.drop(BATCH_ID).unionByName(fresh).where(~F.col("day").isin(done))
+        stored = database.read(table).where(is_day_of(fresh))
+        is_done = is_day_of(stored.where(F.col(BATCH_ID) >= batch_id))
+        pending = stored.drop(BATCH_ID).unionByName(fresh).where(~is_done)
         database.overwrite_partitions(table, _stamped(combine(pending), batch_id))

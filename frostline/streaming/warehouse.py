@@ -51,7 +51,7 @@ def run_stream_job(
         FACT_READINGS: partial(ingest_readings, feed),
         WAREHOUSE_TEMPERATURE: partial(rebuild_temperatures, database),
     }
-    refresh_in_order(steps, refresh)
+    refresh_in_order(database.spark, steps, refresh)
 
 
 def run_stream_sql_job(
@@ -69,7 +69,7 @@ def run_stream_sql_job(
         FACT_READINGS: partial(ingest_readings, feed),
         WAREHOUSE_TEMPERATURE: partial(track_running_maxima, feed),
     }
-    refresh_in_order(steps, refresh)
+    refresh_in_order(database.spark, steps, refresh)
 
 
 def track_running_maxima(feed: Feed) -> StreamingQuery:

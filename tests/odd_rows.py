@@ -62,7 +62,13 @@ BAD_TIMESTAMPS = [
     "2025-03-25T00:00:00Z\n",
     "2025-3-25T00:00:00Z",
 ]
-FAR_TIMESTAMPS = ["1969-12-31T23:59:59Z", "1970-01-01T00:00:00Z", "2036-02-29T06:28:16Z"]
+FAR_TIMESTAMPS = [
+    "0001-01-01T00:00:00Z",
+    "1582-10-10T12:00:00Z",
+    "1969-12-31T23:59:59Z",
+    "1970-01-01T00:00:00Z",
+    "2036-02-29T06:28:16Z",
+]
 BROKEN_PAYLOADS = [
     None,
     b"",

@@ -1,13 +1,16 @@
 """The command line, from seeding a folder to auditing the tables."""
 
+import inspect
 import re
 
 import pytest
 
+from frostline import cli
 from frostline.cli import main
-from frostline.jobs import JOBS
-from frostline.plans.star import WAREHOUSE_TEMPERATURE
-from tests.helpers import assert_same_rows, duckdb_rows
+from frostline.jobs import FOLLOWERS, JOBS, UPDATES
+from frostline.plans.star import FACT_READINGS, WAREHOUSE_TEMPERATURE
+from frostline.streaming.ingestion import ENRICHED_READINGS
+from tests.helpers import assert_same_rows, duckdb_rows, moment
 
 MAXIMA_SQL = """
     SELECT location, max(value) AS max_temperature FROM readings JOIN sensors USING (sensor_id)
@@ -47,10 +50,50 @@ def test_a_job_stores_its_result(spark, odd_dir, tmp_path):
     assert_same_rows(spark.read.parquet(output), JOBS["plan_spot_checks"](spark, odd_dir))
 
 
+def test_a_report_takes_its_time_from_the_command_line(spark, odd_dir, tmp_path):
+    output, time = str(tmp_path / "result"), moment(86_400)
+    arguments = ["--data-dir", odd_dir, "--output", output, "--time", time.isoformat()]
+    main(["run", "sensor_last_seen", *arguments])
+    assert_same_rows(spark.read.parquet(output), JOBS["sensor_last_seen"](spark, odd_dir, time))
+    with pytest.raises(SystemExit, match="takes no --time"):
+        main(["run", "reporting_gaps", *arguments])
+
+
+def test_a_later_export_is_merged_into_the_stored_readings(database, tmp_path):
+    first, later = (["--data-dir", str(tmp_path / name)] for name in ("first", "later"))
+    main(["seed-batch", *first, "--days", "1"])
+    main(["seed-batch", *later, "--days", "2"])
+    main(["batch", *first, "--database", database.name])
+    main(["update", "merge_export", *later, "--database", database.name])
+    assert_same_rows(database.read(FACT_READINGS), duckdb_rows("FROM readings", later[1]))
+
+
+def test_a_follower_resumes_in_its_database(database, tmp_path):
+    places = ["--data-dir", str(tmp_path), "--topic-dir", str(tmp_path / "topic")]
+    tables = ["--database", database.name, "--progress-dir", str(tmp_path / "progress")]
+    main(["seed-stream", *places, "--days", "1"])
+    for _ in range(2):
+        main(["follow", "ingest_enriched", *places, *tables])
+    assert database.read(ENRICHED_READINGS).count() == 1_440
+
+
+@pytest.mark.parametrize("job", [*UPDATES.values(), *FOLLOWERS.values()])
+def test_the_command_line_supplies_all_that_a_job_requires(job):
+    _, *parameters = inspect.signature(job).parameters.values()
+    required = {each.name for each in parameters if each.default is each.empty}
+    assert required <= {*cli.INPUT_TABLES, "export_name"}
+
+
 def test_every_job_is_listed_with_what_it_does(capsys):
     main(["jobs"])
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
-    assert listed.keys() == JOBS.keys() and all(listed.values())
+    names = [entry.split()[1] for entry in listed]
+    assert names == [*JOBS, *UPDATES, *FOLLOWERS] and all(listed.values())
+
+
+def test_an_audit_says_so_if_the_database_is_missing(spark):
+    with pytest.raises(SystemExit, match="no database absent"):
+        main(["audit", "--database", "absent"])
 
 
 def test_a_stream_needs_a_topic():

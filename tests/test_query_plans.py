@@ -17,6 +17,8 @@ SCAN_LIMITS = {
     "reading_lateness": 1,
     "reading_schedule_grid": 1,
     "reporting_gaps": 1,
+    "location_blind_spots": 1,
+    "trusted_max_temperature": 1,
     "daily_temperature_rollup": 1,
     "temperature_excursions": 1,
     "stuck_sensor_runs": 1,

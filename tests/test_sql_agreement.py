@@ -52,9 +52,11 @@ STATEMENTS = {
     "topic_offset_gaps": ("quality", "offset_gaps"),
     "reading_lateness": ("quality", "lateness_per_sensor"),
     "outlier_readings": ("quality", "outlier_readings"),
+    "trusted_max_temperature": ("quality", "trusted_maxima"),
     "reading_schedule_grid": ("analytics", "schedule_grid"),
     "sensor_last_seen": ("analytics", "last_seen"),
     "reporting_gaps": ("analytics", "reporting_gaps"),
+    "location_blind_spots": ("analytics", "blind_spots"),
     "location_climate_statistics": ("analytics", "climate_statistics"),
     "daily_temperature_rollup": ("analytics", "temperature_rollup"),
     "warmest_sensors_per_location": ("analytics", "warmest_sensors"),
