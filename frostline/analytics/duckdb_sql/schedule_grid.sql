@@ -8,5 +8,6 @@ counts AS (
     FROM dated_readings
     GROUP BY ALL
 )
-SELECT sensor_id, strftime(slot, '%Y-%m-%dT%H:%M:%SZ') AS tick, coalesce(readings, 0) AS reading_count
+SELECT sensor_id, strftime(slot, '%Y-%m-%dT%H:%M:%SZ') AS tick,
+       coalesce(readings, 0) AS reading_count
 FROM grid LEFT JOIN counts USING (sensor_id, slot)

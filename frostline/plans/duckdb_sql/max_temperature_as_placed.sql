@@ -8,7 +8,8 @@ matched AS (
     ASOF LEFT JOIN effective AS c ON r.sensor_id = c.sensor_id AND r.instant >= c.changed_at
 ),
 placed AS (
-    SELECT location, value FROM matched WHERE change_type <> 'delete' AND sensor_type = 'temperature'
+    SELECT location, value FROM matched
+    WHERE change_type <> 'delete' AND sensor_type = 'temperature'
     UNION ALL
     SELECT placements.location, value FROM matched JOIN placements USING (sensor_id)
     WHERE change_type IS NULL

@@ -91,7 +91,8 @@ class Feed:
                 raise
 
         writer = self._writer(rows, checkpoint).outputMode(output_mode).foreachBatch(watched)
-        with _settings_applied(self.spark, settings or {}):
+        # A query copies the session's settings as it starts, so they can be put back at once.
+        with settings_applied(self.spark, settings or {}):
             query = writer.start()
         try:
             return self._wait(query)
@@ -151,8 +152,8 @@ class Feed:
 
 
 @contextmanager
-def _settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they can be put back at once."""
+def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Changes some of the session's settings, and puts them back afterwards."""
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)

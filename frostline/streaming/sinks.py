@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from frostline.plans.daily import is_day_of
 from frostline.sources.database import Database, Table
-from frostline.streaming.feed import BATCH_ID
+from frostline.streaming.feed import BATCH_ID, settings_applied
+
+# Without this, a small batch would be kept, and then written, in as many pieces as the largest.
+_MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def batched_table(name: str, comment: str, columns: str, *partition_by: str) -> Table:
@@ -23,8 +26,10 @@ def batched_table(name: str, comment: str, columns: str, *partition_by: str) ->
 @contextmanager
 def reused(rows: DataFrame) -> Iterator[DataFrame]:
     """Keeps ``rows`` for several uses within one batch, and frees them afterwards."""
+    with settings_applied(rows.sparkSession, _MERGE_SMALL_PARTITIONS):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -11,6 +11,7 @@ from frostline.sources.database import Database
 from frostline.sources.topics import FileTopic
 from frostline.streaming import alerts, continuity, ingestion, pairing, sensor_state, windows
 from frostline.streaming.feed import BATCH_ID, Feed
+from frostline.streaming.sinks import reused
 from tests.helpers import (
     assert_same_rows,
     celsius,
@@ -214,3 +215,9 @@ def test_a_running_job_alerts_although_the_whole_topic_is_quiet(spark, feed):
         query.stop()
     raised = feed.database.read(alerts.SILENCE_ALERTS).select("sensor_id", "last_heard_at")
     assert tuples(raised) == [("t", now)]
+
+
+def test_a_small_batch_is_kept_in_one_piece(spark):
+    with reused(spark.range(1_000).selectExpr("id % 100").distinct()) as kept:
+        assert kept.count() == 100
+        assert kept.selectExpr("spark_partition_id()").distinct().count() == 1
