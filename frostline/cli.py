@@ -9,7 +9,6 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from pathlib import PurePath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -96,7 +95,7 @@ def audit(options: Options) -> None:
 def update(options: Options) -> None:
     """Bring a database's tables up to date from the exports in a data folder."""
     job = UPDATES[options.job]
-    name = _taken_by(job, export_name=PurePath(options.data_dir).name)
+    name = _taken_by(job, export_name=options.export_name or options.data_dir)
     job(_database(options), **_inputs(job, options), **name)
 
 
@@ -215,7 +214,11 @@ def _parser() -> argparse.ArgumentParser:
     auditing = add(audit)
     auditing.add_argument("--database", required=True)
     auditing.add_argument("--rows", type=int, default=2, help="rows to show of each table")
-    add(update, data, tables).add_argument("job", choices=UPDATES, metavar="JOB")
+    updating = add(update, data, tables)
+    updating.add_argument("job", choices=UPDATES, metavar="JOB")
+    updating.add_argument(
+        "--export-name", help="files the export's rejected rows; by default the folder's path"
+    )
     following = add(follow, data, tables, topic, progress)
     following.add_argument("job", choices=FOLLOWERS, metavar="JOB")
     following.add_argument("--every", help="keep running, with a batch every '1 minute', say")

@@ -8,9 +8,11 @@ import pytest
 from frostline import cli
 from frostline.cli import main
 from frostline.jobs import FOLLOWERS, JOBS, UPDATES
+from frostline.model import READING_SCHEMA
 from frostline.plans.star import FACT_READINGS, WAREHOUSE_TEMPERATURE
+from frostline.plans.upserts import REJECTED_READINGS
 from frostline.streaming.ingestion import ENRICHED_READINGS
-from tests.helpers import assert_same_rows, duckdb_rows, moment
+from tests.helpers import assert_same_rows, duckdb_rows, moment, write_rows
 
 MAXIMA_SQL = """
     SELECT location, max(value) AS max_temperature FROM readings JOIN sensors USING (sensor_id)
@@ -68,6 +70,18 @@ def test_a_later_export_is_merged_into_the_stored_readings(database, tmp_path):
     assert_same_rows(database.read(FACT_READINGS), duckdb_rows("FROM readings", later[1]))
 
 
+def test_exports_in_folders_of_one_name_keep_their_own_rejected_rows(database, tmp_path):
+    database.create(FACT_READINGS)
+    rejected = []
+    for day in ("monday", "tuesday"):
+        folder, row = tmp_path / day / "export", (None, day, None, 1.0, "°C")
+        folder.mkdir(parents=True)
+        write_rows(folder / "readings.parquet", READING_SCHEMA, [row])
+        main(["update", "merge_export", "--data-dir", str(folder), "--database", database.name])
+        rejected.append((*row, str(folder)))
+    assert_same_rows(database.read(REJECTED_READINGS), rejected)
+
+
 def test_a_follower_resumes_in_its_database(database, tmp_path):
     places = ["--data-dir", str(tmp_path), "--topic-dir", str(tmp_path / "topic")]
     tables = ["--database", database.name, "--progress-dir", str(tmp_path / "progress")]
