@@ -8,12 +8,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import AtomicType, NumericType
+
+from frostline.sources.scratch import materialize
 
-BROADCAST_BYTES = 64 * 1024 * 1024
 ROWS_PER_TASK = 1_000_000
 SAMPLE_FRACTION = 0.01
-MAX_SALTED_KEYS = 1_000
 BLIND_WAYS = 16
 
 _ROW_OVERHEAD_BYTES = 32
@@ -25,28 +25,34 @@ def join_lookup(
 ) -> DataFrame:
     """Joins ``facts`` to ``lookup`` on equal ``keys`` without piling a hot key into one task.
 
-    The lookup is measured first and broadcast only if it is below ``BROADCAST_BYTES``. Beyond
-    that the join shuffles, and the hot keys are salted. ``how`` is inner, left, left_semi or
-    left_anti. The lookup is computed twice, so store one that is costly to derive.
+    The lookup is measured first and broadcast only if it is within the session's
+    ``spark.sql.autoBroadcastJoinThreshold``. Beyond that the join shuffles, and the hot keys are
+    salted. ``how`` is inner, left, left_semi or left_anti. The lookup, and for a shuffle the keys
+    of the facts, are computed twice, so store what is costly to derive.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join keeps only rows of the facts, which '{how}' does not")
     if can_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    # A stream cannot be sampled ahead of time. The partition number also parts identical rows.
-    loads = None if facts.isStreaming else _sampled_loads(facts, keys)
-    return join_salted(facts, lookup, keys, how, loads, spread_by=F.spark_partition_id())
+    return join_salted(facts, lookup, keys, how, _sampled_loads(facts, keys), row_hash(facts))
 
 
 def can_broadcast(lookup: DataFrame) -> bool:
-    """Whether the session allows broadcasts and the rows, uncompressed, are small enough."""
-    if lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    """Whether the rows, uncompressed, are within the session's limit for a broadcast."""
+    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if limit <= 0:
         return False
     row_bytes = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_OVERHEAD_BYTES * len(lookup.columns))
     for field in lookup.schema:
         if not isinstance(field.dataType, NumericType):
             row_bytes += F.coalesce(F.octet_length(lookup[field.name].cast("string")), F.lit(0))
-    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A number that parts the rows of one partition by content, and equal rows by partition."""
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    return F.xxhash64(F.spark_partition_id(), *(rows[name] for name in plain))
 
 
 def join_salted(
@@ -54,22 +60,31 @@ def join_salted(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str,
-    loads: DataFrame | None,
+    loads: DataFrame,
     spread_by: Column,
 ) -> DataFrame:
     """A shuffle join that spreads a busy key's facts over several tasks and repeats its lookup
     rows for each.
 
-    ``loads`` gives per key the number of ``tasks`` that its work would fill. It only steers the
-    work: a key that is not among the busiest is still joined, unsalted. Without it every key is
-    spread. ``spread_by`` picks a row's task and must come out the same when a task is retried.
+    ``loads`` gives per key, null included, the number of ``tasks`` that its work would fill.
+    Every key above one task is split, however many there are. ``spread_by`` picks a row's task.
     """
-    if loads is None:
-        facts, lookup = (side.withColumn("_ways", F.lit(BLIND_WAYS)) for side in (facts, lookup))
+    ways = F.ceil("tasks").cast("int").alias("_ways")
+    # Stored, so that both sides of the join see the same list.
+    hot = materialize(loads.where("tasks > 1").select(F.struct(*keys).alias("_key"), ways), "hot")
+    if hot.isEmpty():
+        return facts.join(lookup, list(keys), how)
+
+    facts = facts.withColumn("_spread", spread_by)
+    if can_broadcast(hot):
+        facts, lookup = (_with_ways(side, F.broadcast(hot), keys) for side in (facts, lookup))
     else:
-        hot = _busiest(loads, keys)
-        facts, lookup = (_with_ways(side, hot, keys) for side in (facts, lookup))
-    salted = facts.withColumn("_salt", F.pmod(spread_by, F.col("_ways")).cast("int"))
+        # The facts meet so long a list by a shuffle, in which every key is spread unmeasured.
+        lanes = hot.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(BLIND_WAYS - 1))))
+        laned = facts.withColumn("_lane", F.pmod("_spread", F.lit(BLIND_WAYS)).cast("int"))
+        facts = _with_ways(laned, lanes, keys, "_lane").drop("_lane")
+        lookup = _with_ways(lookup, hot, keys)
+    salted = facts.withColumn("_salt", F.pmod("_spread", "_ways").cast("int")).drop("_spread")
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
     return salted.drop("_ways").join(repeated.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
 
@@ -80,24 +95,10 @@ def _sampled_loads(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sampled.groupBy(*keys).agg(tasks.alias("tasks"))
 
 
-def _busiest(loads: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """At most ``MAX_SALTED_KEYS`` keys, null included, that need more than one task; None if no
-    key does. They are fetched, so that both sides of the join see the same list."""
-    busiest = (
-        loads.where(F.col("tasks") > 1)
-        .orderBy(F.desc("tasks"))
-        .limit(MAX_SALTED_KEYS)
-        .select(F.struct(*keys).alias("_hot_key"), F.ceil("tasks").cast("int").alias("_ways"))
-    )
-    fetched = busiest.toArrow()
-    return loads.sparkSession.createDataFrame(fetched, busiest.schema) if len(fetched) else None
-
-
-def _with_ways(rows: DataFrame, hot: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    if hot is None:
-        return rows.withColumn("_ways", F.lit(1))
+def _with_ways(rows: DataFrame, hot: DataFrame, keys: Sequence[str], *also: str) -> DataFrame:
     return (
-        rows.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
+        rows.withColumn("_key", F.struct(*keys))
+        .join(hot, ["_key", *also], "left")
         .withColumn("_ways", F.coalesce("_ways", F.lit(1)))
-        .drop("_hot_key")
+        .drop("_key")
     )

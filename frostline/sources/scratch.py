@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may lack one."""
@@ -28,12 +32,24 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Computes ``rows`` once into the shared folder and reads them from there.
 
     This cuts the lineage in a way that survives lost executors, and gives Spark the real size
     to plan later joins with.
     """
     folder = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Lets Spark free each write's shuffle files when it ends, not at some later garbage
+    collection. A job of several large passes then needs the disk of its largest pass only."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
