@@ -1,6 +1,7 @@
 """Small NumPy and Arrow idioms for the code that runs inside tasks."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -38,10 +39,13 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
 def number_distinct(values: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Numbers equal values alike, from 0 in order of appearance. Returns each value's number and
     each number's first position. The rows of a byte matrix count as values."""
-    if isinstance(values, np.ndarray) and values.ndim == 2:
-        buffers = [None, pa.py_buffer(np.ascontiguousarray(values).reshape(-1))]
-        values = pa.Array.from_buffers(pa.binary(values.shape[1]), len(values), buffers)
-    numbers = pc.dictionary_encode(values).indices.to_numpy()
+    if isinstance(values, np.ndarray) and values.ndim == 1:
+        numbers = pd.factorize(values, size_hint=len(values))[0]
+    else:
+        if isinstance(values, np.ndarray):
+            buffers = [None, pa.py_buffer(np.ascontiguousarray(values).reshape(-1))]
+            values = pa.Array.from_buffers(pa.binary(values.shape[1]), len(values), buffers)
+        numbers = pc.dictionary_encode(values).indices.to_numpy()
     return numbers, np.flatnonzero(run_heads(np.maximum.accumulate(numbers)))
 
 

@@ -17,12 +17,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.llm.arrays import binary_array, binary_parts, offsets_of
+from frostline.llm.arrays import binary_array, binary_parts, number_distinct, offsets_of
 from frostline.llm.texts import slices
 from frostline.sources.scratch import materialize, releasing_shuffles
 
 BLOCK_BYTES = 4 << 20
-_ANSWERS = "block long, shard int, answers binary, found long"
+_ADDRESS = "block long, topic long, shard long"
 
 Arrays = dict[str, np.ndarray]
 
@@ -38,9 +38,13 @@ class Question:
     details: Callable[[], Arrays]
 
 
-# Given a block's arrays, it yields one question per pass, receives one integer per key for each,
-# and returns the block's result. Every pass runs it anew from the start, so it must be repeatable.
-Dialogue = Callable[[Arrays], Generator[Question, np.ndarray, pa.Table]]
+# A block yields the questions of one pass at a time, receives one integer per key for each, and
+# returns its result. Every pass runs the dialogue anew from the start, so it must be repeatable.
+Talk = Generator[Sequence[Question], Sequence[np.ndarray], pa.Table]
+Dialogue = Callable[[Arrays], Talk]
+# A shard gets all its keys, in any order, and their details. It returns an integer per key, and one
+# more number of its own choice; see ``Blocks.found``.
+Answer = Callable[..., tuple[np.ndarray, int]]
 
 
 @dataclass(frozen=True)
@@ -77,36 +81,35 @@ class Blocks:
         size = stored.agg(F.sum("size")).first()[0] or 0
         return cls(stored, size, shards=size // size_per_shard + 1)
 
-    def ask(
-        self, dialogue: Dialogue, answer: Callable[..., np.ndarray], details: Sequence[str]
-    ) -> "Blocks":
-        """Sends out the dialogue's next question and stores the answers.
-
-        ``answer`` gets all keys of a shard and their ``details``, and returns an integer and a
-        number of its own choice; see ``found``. It must not depend on the order of the keys.
-        """
+    def ask(self, dialogue: Dialogue, details: Sequence[str], *answer: Answer) -> "Blocks":
+        """Sends out the dialogue's next questions, one for each ``answer``, and stores the replies."""
         shards, columns = self.shards, ["keys", *details]
 
-        def send(block: int, question: Question) -> pa.Table:
+        def parcels_of(block: int, topic: int, question: Question) -> pa.Table:
             order, targets, bounds = _route(question.keys, shards)
             arrays = {"keys": question.keys} | question.details()
             address = {
                 "block": np.full(len(targets), block),
-                "shard": targets.astype(np.int32),
+                "topic": np.full(len(targets), topic),
+                "shard": targets.astype(np.int64),
                 "count": np.diff(bounds),
             }
             return pa.table(address | {c: _pack(arrays[c][order], bounds) for c in columns})
 
+        def send(block: int, questions: Sequence[Question]) -> pa.Table:
+            return pa.concat_tables(parcels_of(block, *pair) for pair in enumerate(questions))
+
         def reply(parcels: pa.Table) -> pa.Table:
             bounds = offsets_of(parcels["count"].to_numpy())
             keys, *others = (_contents(parcels[name]) for name in columns)
-            values, found = answer(keys.view(np.uint64), *others)
-            address = {name: parcels[name] for name in ("block", "shard")}
+            values, found = answer[parcels["topic"][0].as_py()](keys.view(np.uint64), *others)
+            address = {name: parcels[name] for name in ("block", "topic", "shard")}
             found = np.where(np.arange(len(parcels)) == 0, found, 0)
             return pa.table(address | {"answers": _pack(values, bounds), "found": found})
 
-        schema = "block long, shard int, count long, " + ", ".join(f"{c} binary" for c in columns)
-        replies = self._visit(dialogue, send, schema).groupBy("shard").applyInArrow(reply, _ANSWERS)
+        schema = f"{_ADDRESS}, count long, " + ", ".join(f"{name} binary" for name in columns)
+        parcels = self._visit(dialogue, send, schema).groupBy("topic", "shard")
+        replies = parcels.applyInArrow(reply, f"{_ADDRESS}, answers binary, found long")
         with releasing_shuffles(self.stored.sparkSession):
             answers = materialize(replies, "answers", compression="zstd")
         return Blocks(self.stored, self.size, shards, (*self.answers, answers))
@@ -123,15 +126,19 @@ class Blocks:
     def _visit(self, dialogue: Dialogue, finish: Callable, schema: str) -> DataFrame:
         shards, passes = self.shards, len(self.answers)
 
+        def unpack(mail: pa.Table, turn: int, topic: int, question: Question) -> np.ndarray:
+            wanted = (mail["turn"].to_numpy() == turn) & (mail["topic"].to_numpy() == topic)
+            answers = integers(_contents(mail.filter(wanted).sort_by("shard")["answers"]))
+            values = np.empty(len(question.keys), np.int64)
+            values[_route(question.keys, shards)[0]] = answers
+            return values
+
         def visit(block: pa.Table, mail: pa.Table | None) -> pa.Table:
             talk = dialogue(_thaw(block["content"][0].as_buffer()))
             try:
                 outcome = next(talk)
                 for turn in range(passes):
-                    parcels = mail.filter(mail["turn"].to_numpy() == turn).sort_by("shard")
-                    values = np.empty(len(outcome.keys), np.int64)
-                    values[_route(outcome.keys, shards)[0]] = integers(_contents(parcels["answers"]))
-                    outcome = talk.send(values)
+                    outcome = talk.send([unpack(mail, turn, *pair) for pair in enumerate(outcome)])
             except StopIteration as end:
                 outcome = end.value
             return finish(block["block"][0].as_py(), outcome)
@@ -145,7 +152,7 @@ class Blocks:
         if not passes:
             return blocks.mapInArrow(visit_unanswered, schema)
         first, *later = (
-            answers.select("block", "shard", "answers", F.lit(turn).alias("turn"))
+            answers.drop("found").withColumn("turn", F.lit(turn))
             for turn, answers in enumerate(self.answers)
         )
         for answers in later:
@@ -156,9 +163,8 @@ class Blocks:
 def add_up(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, int]:
     """The answer that gives each key the sum of its weights in all blocks, and finds the number
     of distinct keys whose sum is positive."""
-    distinct = pa.array(keys).dictionary_encode()
-    numbers = distinct.indices.to_numpy()
-    totals = np.zeros(len(distinct.dictionary), np.int64)
+    numbers, first = number_distinct(keys)
+    totals = np.zeros(len(first), np.int64)
     np.add.at(totals, numbers, integers(weights))
     return totals[numbers], int(np.count_nonzero(totals > 0))
 
@@ -178,9 +184,9 @@ def integers(packed: np.ndarray) -> np.ndarray:
 
 def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One byte string per parcel. Signed integers, mostly small, become zigzag varints."""
+    values, bounds = values.reshape(-1), bounds * int(np.prod(values.shape[1:]))
     if values.dtype != np.int64:
-        width = values.itemsize * int(np.prod(values.shape[1:]))
-        return binary_array(values.reshape(-1).view(np.uint8), bounds * width)
+        return binary_array(values.view(np.uint8), bounds * values.itemsize)
     rest = (values << 1 ^ values >> 63).view(np.uint64)
     sizes = np.ones(len(rest), np.int64)
     for bits in range(7, int(rest.max(initial=0)).bit_length(), 7):

@@ -12,7 +12,6 @@ neighbouring windows, which therefore travel together as one snippet of text.
 Hashes only route the snippets. Every match is made by comparing bytes.
 """
 
-from collections.abc import Generator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,7 +35,7 @@ from frostline.llm.arrays import (
     span_lists,
     spread,
 )
-from frostline.llm.blocks import BLOCK_BYTES, Arrays, Blocks, Question, add_up, integers
+from frostline.llm.blocks import BLOCK_BYTES, Arrays, Blocks, Question, Talk, add_up, integers
 from frostline.llm.corpus import read_table
 from frostline.llm.deep_shallow import sort_suffixes
 from frostline.llm.texts import utf8
@@ -70,8 +69,8 @@ def remove_repeated_substrings(
     rows = docs.select(F.col("doc_id").cast("long"), utf8(F.col("text")).alias("text"))
     return (
         Blocks.store(rows, _encode, block_bytes, size_per_shard=block_bytes)
-        .ask(method.dialogue, add_up, ["weights"])
-        .ask(method.dialogue, method.find_earlier, ["snippets", "owners"])
+        .ask(method.dialogue, ["weights"], add_up)
+        .ask(method.dialogue, ["snippets", "owners"], method.find_earlier)
         .conclude(method.dialogue, _RESULT)
     )
 
@@ -104,12 +103,12 @@ class _Deduplicator:
         """The bytes of a snippet, in whole 8-byte words."""
         return -(-(self.length + self.reach) // 8) * 8
 
-    def dialogue(self, block: Arrays) -> Generator[Question, np.ndarray, pa.Table]:
+    def dialogue(self, block: Arrays) -> Talk:
         """One block's side of the three steps."""
         data, offsets = np.r_[block["data"], np.zeros(self.width, np.uint8)], block["offsets"]
         starts, counts, minimizers = self._runs(data, offsets)
         bucket, first = number_distinct(minimizers)
-        sizes = yield Question(minimizers[first], lambda: {"weights": np.bincount(bucket)})
+        (sizes,) = yield [Question(minimizers[first], lambda: {"weights": np.bincount(bucket)})]
 
         shared = np.flatnonzero(sizes[bucket] > 1)
         is_hot = sizes[bucket[shared]] > self.hot_bucket
@@ -124,7 +123,7 @@ class _Deduplicator:
         snippets = self._snippets(data, starts[run] + skip, np.where(alone, 1, counts[run]))
         keys = minimizers[run]
         keys[alone] = _hash_rows(snippets[alone])
-        found = yield Question(keys, lambda: {"snippets": snippets, "owners": owners[asker]})
+        (found,) = yield [Question(keys, lambda: {"snippets": snippets, "owners": owners[asker]})]
 
         earlier = np.zeros(len(first), np.int64)
         np.bitwise_or.at(earlier, asker, found << skip)

@@ -13,7 +13,6 @@ picks the blend. A word is scored in the longest kept context that precedes it.
 All counts cover the whole training set and stay spread over the cluster; see ``blocks``.
 """
 
-from collections.abc import Generator
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.llm.arrays import group_sums, number_distinct, offsets_of, scramble
-from frostline.llm.blocks import BLOCK_BYTES, Arrays, Blocks, Question, add_up
+from frostline.llm.blocks import BLOCK_BYTES, Arrays, Blocks, Question, Talk, add_up, integers
 from frostline.llm.corpus import is_held_out, read_table
 from frostline.llm.texts import Words, utf8
 
@@ -69,11 +68,11 @@ def score_with_suffix_tree(
     )
     blocks = Blocks.store(rows, _encode, block_bytes, size_per_shard=block_bytes // 8)
     tree = partial(_Tree, max_depth, min_count, min_gain_bits, blocks.size)
-    blocks = blocks.ask(tree(0).dialogue, add_up, ["weights"])
-    dialogue = tree(blocks.found).dialogue
+    blocks = blocks.ask(tree(0).dialogue, ["weights"], add_up)
+    tree = tree(blocks.found)
     for _ in range(max_depth + 1):
-        blocks = blocks.ask(dialogue, add_up, ["weights"])
-    return blocks.conclude(dialogue, _RESULT)
+        blocks = blocks.ask(tree.dialogue, ["weights"], add_up, tree.test_contexts)
+    return blocks.conclude(tree.dialogue, _RESULT)
 
 
 def _encode(rows: pa.RecordBatch) -> tuple[Arrays, int]:
@@ -125,14 +124,14 @@ class _Tree:
     train_tokens: int
     vocabulary_size: int
 
-    def dialogue(self, block: Arrays) -> Generator[Question, np.ndarray, pa.Table]:
+    def dialogue(self, block: Arrays) -> Talk:
         """Asks for the word counts, and then per level for its counts together with the gains of
         the level above."""
         tokens = block["token_bytes"].T.copy().view(np.uint32).reshape(-1).astype(np.int32)
         offsets, is_train = offsets_of(block["sizes"]), np.repeat(block["train"], block["sizes"])
         hashes = block["hashes"]
         root = _Level(tokens, hashes, np.bincount(tokens[is_train], minlength=len(hashes)))
-        root.counts = yield Question(hashes, lambda: {"weights": root.local_counts})
+        (root.counts,) = yield [Question(hashes, lambda: {"weights": root.local_counts})]
         total = self.train_tokens + 0.5 * (self.vocabulary_size + 1)
         root.probability = (root.counts + 0.5) / total
         root.left_out = np.maximum(root.counts - 0.5, 0.5) / max(total - 1, 0.5)
@@ -142,18 +141,24 @@ class _Tree:
             tested, upper = levels[-1], levels[-2] if depth > 1 else None
             grown = self._grow(tested, root, depth, offsets, is_train)
             contexts, member = _distinct_contexts(tested, upper)
-            # A gain's key must not be taken for that of a gram.
-            gain_keys = scramble(~contexts[:, None] + np.arange(len(BLENDS), dtype=np.uint64))
-            totals = yield Question(
-                np.r_[grown.keys, gain_keys.reshape(-1)],
-                lambda: {"weights": np.r_[grown.local_counts, _gains(tested, upper, member)]},
-            )
-            grown.counts, gains = np.split(totals, [len(grown.keys)])
+            grown.counts, verdicts = yield [
+                Question(grown.keys, lambda: {"weights": grown.local_counts}),
+                Question(contexts, lambda: {"weights": _gains(tested, upper, member)}),
+            ]
             if upper is not None:
-                self._blend(tested, upper, member, gains.reshape(-1, len(BLENDS)))
+                _blend(tested, upper, np.r_[0, BLENDS][verdicts][member])
             levels.append(grown)
         return self._scores(block, levels[:-1], offsets)
 
+    def test_contexts(self, keys: np.ndarray, gains: np.ndarray) -> tuple[np.ndarray, int]:
+        """The divergence test: each context's best blend, numbered from 1, or 0 if it fails."""
+        numbers, first = number_distinct(keys)
+        totals = np.zeros((len(BLENDS), len(first)), np.int64)
+        for total, parts in zip(totals, integers(gains).reshape(-1, len(BLENDS)).T):
+            np.add.at(total, numbers, parts)
+        passes = totals.max(axis=0) >= self.min_gain_bits * _PARTS_PER_BIT
+        return np.where(passes, totals.argmax(axis=0) + 1, 0)[numbers], 0
+
     def _grow(
         self, upper: _Level, root: _Level, depth: int, offsets: np.ndarray, is_train: np.ndarray
     ) -> _Level:
@@ -170,20 +175,6 @@ class _Tree:
         local_counts = np.bincount(numbers[is_train[places]], minlength=len(first))
         return _Level(at, keys, local_counts, context=before[first], parent=upper.at[first])
 
-    def _blend(self, level: _Level, upper: _Level, member: np.ndarray, gains: np.ndarray) -> None:
-        """Gives each context its best blend, or none of its own counts if it fails the test."""
-        passes = gains.max(axis=1) >= self.min_gain_bits * _PARTS_PER_BIT
-        blend = np.where(passes, BLENDS[gains.argmax(axis=1)], 0)[member]
-        seen = upper.counts[level.context]
-        level.is_kept = passes[member]
-        level.probability = (
-            blend * level.counts / seen + (1 - blend) * upper.probability[level.parent]
-        )
-        level.left_out = (
-            blend * np.maximum(level.counts - 1, 0) / (seen - 1)
-            + (1 - blend) * upper.left_out[level.parent]
-        )
-
     def _scores(self, block: Arrays, levels: list[_Level], offsets: np.ndarray) -> pa.Table:
         root = levels[0]
         base = np.log10(root.probability)[root.at]
@@ -218,12 +209,24 @@ def _distinct_contexts(level: _Level, upper: _Level | None) -> tuple[np.ndarray,
 def _gains(level: _Level, upper: _Level | None, member: np.ndarray) -> np.ndarray:
     """Per context and blend, what this block's training tokens gain over the parent."""
     if not len(member):
-        return np.zeros(0, np.int64)
-    ratio = np.maximum(level.counts - 1, 0) / (upper.counts[level.context] - 1)
-    ratio /= upper.left_out[level.parent]
+        return np.zeros((0, len(BLENDS)), np.int64)
+    ratio = _left_out_share(level, upper) / upper.left_out[level.parent]
     parts = (np.rint(_PARTS_PER_BIT * np.log2(blend * ratio + (1 - blend))) for blend in BLENDS)
     sums = [np.bincount(member, part * level.local_counts) for part in parts]
-    return np.column_stack(sums).astype(np.int64).reshape(-1)
+    return np.column_stack(sums).astype(np.int64)
+
+
+def _blend(level: _Level, upper: _Level, blend: np.ndarray) -> None:
+    """Gives each gram its probability, from the weight of its context's own counts."""
+    own, inherited = blend / upper.counts[level.context], 1 - blend
+    level.is_kept = blend > 0
+    level.probability = own * level.counts + inherited * upper.probability[level.parent]
+    level.left_out = blend * _left_out_share(level, upper) + inherited * upper.left_out[level.parent]
+
+
+def _left_out_share(level: _Level, upper: _Level) -> np.ndarray:
+    """Each gram's share of its context's other occurrences."""
+    return np.maximum(level.counts - 1, 0) / (upper.counts[level.context] - 1)
 
 
 def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
