@@ -32,7 +32,7 @@ _SHARDS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _MANIFEST = (
     "shard int, first_doc_id long, last_doc_id long, documents long, tokens long, shard_start long"
 )
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 6 << 20
 
 
 @dataclass(frozen=True)
@@ -108,7 +108,8 @@ class TokenFiles:
                     written += len(ids)
 
         order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-        rows = docs.select(F.col("doc_id").cast("long"), utf8(F.col("text")).alias("text"))
+        text = utf8(F.make_valid_utf8("text")).alias("text")
+        rows = docs.select(F.col("doc_id").cast("long"), text)
         encoded = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         files = cls(spark, str(folder).rstrip("/"))
         with releasing_shuffles(spark):

@@ -7,28 +7,34 @@ pieces are common words, whose ids a worker remembers. Any other tokenizer gets
 
 import json
 import os
+import string
 from dataclasses import dataclass, field
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from frostline.llm.arrays import binary_array, binary_parts, offsets_of
+from frostline.llm.texts import slices
 
 _PUNCTUATION = b",.!?;:"
-_REMEMBERED_PIECES = 1_000_000
-_PIECES_AT_ONCE = 5_000
-_LONGEST_REMEMBERED = 64
+_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+_REMEMBERED_BYTES = 48 << 20
+_PIECES_PER_RUN = 100
+_BYTES_PER_CALL = 1 << 15
 
 _OTHER, _LETTER, _MARK, _SPACE, _BREAK, _VISIBLE = range(6)
-_KIND_OF = bytes(
-    _LETTER
-    if bytes([byte]).isalpha()
-    else _MARK
-    if byte in _PUNCTUATION
-    else {32: _SPACE, 10: _BREAK}.get(byte, _VISIBLE if 32 < byte < 127 else _OTHER)
-    for byte in range(256)
-)
+_KINDS = {
+    **dict.fromkeys(range(33, 127), _VISIBLE),
+    **dict.fromkeys(string.ascii_letters.encode(), _LETTER),
+    **dict.fromkeys(_PUNCTUATION, _MARK),
+    ord(" "): _SPACE,
+    ord("\n"): _BREAK,
+}
+_KIND_OF = bytes(_KINDS.get(byte, _OTHER) for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -39,53 +45,80 @@ class Encoder:
     state: dict = field(default_factory=dict)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of UTF-8 byte strings, without special tokens but for ``end_id`` after each.
-        Returns all ids in one array, and each text's count."""
+        """The ids of valid UTF-8 byte strings, without special tokens but for ``end_id`` after
+        each. Returns all ids in one array, and each text's count."""
         if not self.state:
             self._load()
         data, offsets = binary_parts(texts)
-        is_cut = np.r_[_sure_splits(data) if self.state["splits"] else np.zeros(len(data), bool), True]
+        is_cut = self._splits(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._ids_of(pieces.dictionary.to_pylist()), pa.binary())
-        packed, bounds = binary_parts(encoded.take(pieces.indices))
+        packed, bounds = binary_parts(self._recall(pieces.dictionary).take(pieces.indices))
         ends = bounds[np.searchsorted(cuts, offsets)] // 4
         return np.insert(packed.view(np.int32), ends[1:], end_id), np.diff(ends) + 1
 
     def _load(self) -> None:
         # Spark runs one task per core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splits = _splits_by_pattern(json.loads(self.definition))
-        self.state.update(tokenizer=tokenizer, splits=splits, known={})
-
-    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        """Each piece's ids as packed 32-bit integers."""
-        known = self.state["known"]
-        found = list(map(known.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for begin in range(0, len(missing), _PIECES_AT_ONCE):
-            places = missing[begin : begin + _PIECES_AT_ONCE]
-            texts = [pieces[place].decode(errors="replace") for place in places]
+        nothing = pa.array([], pa.binary())
+        self.state.update(tokenizer=tokenizer, pieces=nothing, ids=nothing, token_bytes=None)
+        if _splits_by_pattern(json.loads(self.definition)):
+            # A byte-level vocabulary spells each byte as one character.
+            sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+            for number, token in tokenizer.get_added_tokens_decoder().items():
+                sizes[number] = len(token.content.encode())
+            self.state["token_bytes"] = np.bincount(list(sizes), list(sizes.values())).astype(int)
+
+    def _splits(self, data: np.ndarray) -> np.ndarray:
+        """Marks each place, the end included, at which the text may be cut."""
+        may_cut = self.state["token_bytes"] is not None
+        return np.r_[_sure_splits(data) if may_cut else np.zeros(len(data), bool), True]
+
+    def _recall(self, pieces: pa.Array) -> pa.Array:
+        """Each distinct piece's ids as packed 32-bit integers, from memory where possible."""
+        known, known_ids = self.state["pieces"], self.state["ids"]
+        place = pc.index_in(known, pieces).fill_null(len(pieces)).to_numpy()
+        entry = np.full(len(pieces) + 1, -1)
+        entry[place] = np.arange(len(known))
+        entry = entry[:-1]
+        missing = np.flatnonzero(entry < 0)
+        # Pieces that begin with a space go together, as they can be joined again.
+        missing = missing[np.argsort(pc.starts_with(pieces.take(missing), " "), kind="stable")]
+        entry[missing] = len(known) + np.arange(len(missing))
+        new = pieces.take(missing)
+        ids = pa.concat_arrays([known_ids, self._encode_pieces(new)])
+        if known.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self.state.update(pieces=pa.concat_arrays([known, new]), ids=ids)
+        return ids.take(entry)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """A call costs the library as much as a word does, so it gets runs of joined pieces."""
+        data, offsets = binary_parts(pieces)
+        opens_run = ~self._splits(data)[offsets]
+        opens_run[::_PIECES_PER_RUN] = opens_run[-1] = True
+        runs = binary_array(data, offsets[opens_run]).cast(pa.string())
+        ids, counts = [np.zeros(0, np.int32)], []
+        for part in slices(runs, _BYTES_PER_CALL):
+            texts = runs[part].to_pylist()
             encodings = self.state["tokenizer"].encode_batch_fast(texts, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            packed = np.fromiter(chain.from_iterable(ids), np.int32).view(np.uint8)
-            bounds = 4 * offsets_of(np.fromiter(map(len, ids), np.int64))
-            for place, piece_ids in zip(places, binary_array(packed, bounds).to_pylist()):
-                found[place] = piece_ids
-                if len(known) < _REMEMBERED_PIECES and len(pieces[place]) <= _LONGEST_REMEMBERED:
-                    known[pieces[place]] = piece_ids
-        return found
+            found = [encoding.ids for encoding in encodings]
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32))
+            counts += map(len, found)
+        ids, token_bytes = np.concatenate(ids), self.state["token_bytes"]
+        if token_bytes is None:
+            bounds = offsets_of(np.array(counts, np.int64))
+        else:
+            bounds = np.searchsorted(offsets_of(token_bytes[ids]), offsets)
+        return binary_array(ids.view(np.uint8), 4 * bounds)
 
 
 def _splits_by_pattern(definition: dict) -> bool:
     """Whether nothing but the byte-level pattern decides where this tokenizer splits a text."""
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     reaches_across = any(
         token["lstrip"]
         or token["rstrip"]
@@ -94,11 +127,13 @@ def _splits_by_pattern(definition: dict) -> bool:
         for token in definition.get("added_tokens", [])
     )
     return (
-        splitter.get("type") == "ByteLevel"
+        model.get("type") == "BPE"
+        and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
+        and not any(model.get(option) for option in _MODEL_OPTIONS)
+        and set(ByteLevel.alphabet()) <= set(model["vocab"])
         and not reaches_across
     )
 
