@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from frostline.llm.corpus import read_table, word_count
 from frostline.operators.joins import join_lookup
 from frostline.operators.ordered import preceding, running
-from frostline.sources.scratch import materialize, task_count
+from frostline.sources.scratch import materialize
 
 # A prime above any quota, so that multiplying by it permutes a source's blocks.
 _PRIME = 2_147_483_647
@@ -52,8 +52,8 @@ class Recipe:
 class Mix:
     """``sources`` has per ``source`` its ``source_size``, ``target`` and ``quota`` of blocks.
 
-    ``draws`` has one row each time that a document is taken, in shuffled order within partitions
-    that hold whole shards: the input ``row`` as a struct, its ``epoch``, its ``shard``, and the
+    ``draws`` has one row each time that a document is taken, in shuffled order, with one
+    partition per shard: the input ``row`` as a struct, its ``epoch``, its ``shard``, and the
     ``share`` of it that is needed. That is 1 but for the document at which a source's target ends.
     """
 
@@ -119,8 +119,8 @@ def mix_sources(
     )
     draws = (
         join_lookup(taken, dealt, ["key", "position"])
-        .repartition(max(shards, task_count(docs.sparkSession)), "shard")
-        .sortWithinPartitions("shard", F.xxhash64("rank", "epoch"))
+        .repartitionById(shards, "shard")
+        .sortWithinPartitions(F.xxhash64("rank", "epoch"))
         .select("row", "epoch", "shard", "share")
     )
     return Mix(sources.select("key.source", "source_size", "target", "quota"), draws)

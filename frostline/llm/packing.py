@@ -83,10 +83,11 @@ def pack_documents(
 
     payload = ", text binary" if with_text else ""
     pieces = rows.mapInArrow(cut, f"{_PIECE}, salt long{payload}")
-    pool = F.pmod(F.xxhash64("doc_id", "cluster", "piece", "salt"), F.lit(pools))
+    pool = F.pmod(F.xxhash64("doc_id", "cluster", "piece", "salt"), F.lit(pools)).cast("int")
     packed = (
         pieces.withColumn("pool", pool)
         .drop("salt")
+        .repartitionById(pools, "pool")
         .groupBy("pool")
         .applyInArrow(pack, f"sequence_id long, offset int, {_PIECE}{payload}")
     )
