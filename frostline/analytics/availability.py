@@ -1,6 +1,6 @@
 """Whether sensors report when they should, and when a whole location went unwatched."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,6 +38,15 @@ def reporting_spans(readings: DataFrame, width: int) -> DataFrame:
     )
 
 
+def written_between(readings: DataFrame, first: int, last: int) -> DataFrame:
+    """At least the readings with a valid timestamp from second ``first`` to ``last``.
+
+    Such timestamps sort as text, and a range of text lets Parquet skip the other weeks unread.
+    """
+    bounds = (datetime(1970, 1, 1) + timedelta(seconds=second) for second in (first, last))
+    return readings.where(F.col("timestamp").between(*(f"{b.isoformat()}Z" for b in bounds)))
+
+
 def gaps(readings: DataFrame, longer_than: int = MAX_SILENCE_SECONDS) -> DataFrame:
     """The pauses of more than ``longer_than`` seconds between a sensor's consecutive readings."""
     gap_start = F.lag("last_at").over(Window.partitionBy("sensor_id").orderBy("first_at"))
@@ -69,6 +78,7 @@ def blind_spots(
     end = start + period.days * DAY
     first_at, last_at = F.col("first_at"), F.col("last_at")
     places = placements(located(sensors))
+    readings = written_between(readings, start - longer_than, end + longer_than)
     heard = (
         reporting_spans(measured(readings, TEMPERATURE), longer_than)
         .where((last_at >= start) & (first_at <= end))
@@ -127,8 +137,9 @@ def schedule_grid(readings: DataFrame, sensors: DataFrame, schedule: Schedule) -
     """
     registered = registered_ids(sensors)
     tick, filled = F.col("tick"), F.col("filled")
+    start = second_of(schedule.start)
     arrivals = (
-        timed(readings)
+        timed(written_between(readings, start, start + schedule.days * DAY))
         .select("sensor_id", schedule.tick_at(F.col("second")).alias("filled"))
         .where(filled.between(0, schedule.tick_count - 1))
         .withColumn("rows", F.lit(1))

@@ -24,6 +24,7 @@ from frostline.operators.selection import (
     with_hour,
 )
 from frostline.sources.exports import Exports
+from frostline.sources.scratch import materialize
 
 HUMIDITY_MAX_AGE_SECONDS = 30 * MINUTE
 
@@ -204,19 +205,15 @@ def with_latest_humidity(
         .where(F.col("is_needed") & (second >= midnight))
         .where(second - F.col("humidity_at") <= max_age)
     )
-    # Both sides are shuffled for this join alone, so adaptive execution can split a busy second.
-    return (
-        placed.where(is_temperature)
-        .join(matches, ["location", "second"], "left")
-        .select(
-            "location",
-            "reading_id",
-            "sensor_id",
-            as_timestamp(second).alias("measured_at"),
-            F.col("value").alias("temperature"),
-            as_timestamp(F.col("humidity_at")).alias("humidity_at"),
-            "humidity",
-        )
+    matches = materialize(matches.select("location", second, "humidity_at", humidity), "humidity")
+    return join_lookup(placed.where(is_temperature), matches, ["location", "second"], "left").select(
+        "location",
+        "reading_id",
+        "sensor_id",
+        as_timestamp(second).alias("measured_at"),
+        F.col("value").alias("temperature"),
+        as_timestamp(F.col("humidity_at")).alias("humidity_at"),
+        "humidity",
     )
 
 

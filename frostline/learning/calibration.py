@@ -4,21 +4,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions.instants import DAY, HOUR
-from frostline.learning.hourly import hourly_series, sensor_hours
-from frostline.learning.kernels import solve_biases
+from frostline.functions.values import is_finite
+from frostline.learning.hourly import sensor_hours, shared_series, with_block
+from frostline.learning.kernels import solve_block
 from frostline.operators.joins import join_lookup
 from frostline.operators.quantiles import exact_median
 from frostline.operators.selection import located, placements
+from frostline.sources.database import Database, Table
 from frostline.sources.exports import Exports
 from frostline.sources.scratch import materialize
 
-# A location is solved in one task only if both its matrices stay within this many cells.
-MAX_CELLS_PER_TASK = 4_000_000
+SENSORS_PER_BLOCK = 1_000
 BIAS_TOLERANCE = 1e-3
-MAX_SOLVER_STEPS = 1_000
 
 _SENSOR = ["location", "sensor_id"]
-_BIAS_SCHEMA = "location STRING, sensor_id STRING, hour_count BIGINT, bias DOUBLE"
+# A location with larger sums is solved in larger units, so that no square can overflow.
+_LARGEST_SUM = 1e9
+_SOLVER_STATE = Table("solver_state", "The vectors of the current step, one row per sensor")
 
 
 def estimate_drift(
@@ -50,7 +52,7 @@ def estimate_drift(
 
 
 def estimate_biases(
-    readings: DataFrame, sensors: DataFrame, max_cells: int = MAX_CELLS_PER_TASK
+    readings: DataFrame, sensors: DataFrame, block_size: int = SENSORS_PER_BLOCK
 ) -> DataFrame:
     """Each sensor's constant error, fitted jointly with its location's true level in each hour.
 
@@ -58,77 +60,62 @@ def estimate_biases(
     makes the answer unique: a location's biases add up to 0. Comparing plain means instead would
     blame a sensor for the hours in which it happened to report.
 
-    Locations of ordinary size are solved directly, one per task. Larger ones stay spread over
-    the cluster and are solved by conjugate gradients.
+    The solver is conjugate gradients, preconditioned by an exact solve of each block of about
+    ``block_size`` sensors; if every location is one block, one step is enough. No eigenvalue of
+    the system is below 1, so the residual's length bounds every bias's error, and the steps go on
+    until that is within ``BIAS_TOLERANCE``. The cells are stored once, the vectors are columns of a
+    table with a row per sensor, and only sums leave the cluster.
     """
-    series = materialize(hourly_series(readings, sensors, F.avg("value")), "hourly-series")
-    sensor_count = F.count_distinct("sensor_id")
-    cells = sensor_count * F.greatest(sensor_count, F.count_distinct("hour"))
-    oversized = materialize(
-        series.select(*_SENSOR, F.explode("hours").alias("hour"))
-        .groupBy("location")
-        .agg(cells.alias("cells"))
-        .where(F.col("cells") > max_cells)
-        .select("location"),
-        "large-locations",
-    )
-    if oversized.isEmpty():
-        return _solve_directly(series)
-    ordinary = join_lookup(series, oversized, ["location"], "left_anti")
-    large = join_lookup(series, oversized, ["location"], "left_semi")
-    return _solve_directly(ordinary).unionByName(_solve_iteratively(large))
-
+    series = materialize(shared_series(readings, sensors, F.avg("value")), "hourly-series")
+    bias, residual, direction = F.col("bias"), F.col("residual"), F.col("direction")
+    correction, response = F.col("correction"), F.col("pull") + direction
+    workspace = Database.scratch(readings.sparkSession)
 
-def _solve_directly(series: DataFrame) -> DataFrame:
-    return series.groupBy("location").applyInPandas(solve_biases, _BIAS_SCHEMA)
+    def stored(state: DataFrame) -> DataFrame:
+        workspace.replace(_SOLVER_STATE, state)
+        return workspace.read(_SOLVER_STATE)
 
+    def total(state: DataFrame, term: Column) -> float:
+        return state.agg(F.sum(term)).first()[0] or 0.0
 
-def _summed_deviations(cells: DataFrame, name: str) -> DataFrame:
-    """Per sensor, the sum over its hours of ``value`` minus that hour's mean in the location."""
-    levels = cells.groupBy("location", "hour").agg(F.avg("value").alias("level"))
-    return (
-        cells.join(levels, ["location", "hour"])
-        .groupBy(*_SENSOR)
-        .agg(F.sum(F.col("value") - F.col("level")).alias(name))
+    sums = _with_summed_deviations(series, F.col("values"), "residual")
+    sums = stored(sums.select(*_SENSOR, "hour_count", residual))
+    units = sums.groupBy("location").agg(
+        F.greatest(F.max(F.abs(residual)) / _LARGEST_SUM, F.lit(1.0)).alias("unit")
     )
+    in_units = F.when(is_finite(F.col("unit")), residual / F.col("unit")).otherwise(0.0)
+    state = join_lookup(with_block(sums, block_size).drop("blocks"), units, ["location"])
+    state = stored(state.withColumns({"residual": in_units, "bias": F.lit(0.0), "direction": F.lit(0.0)}))
 
-
-def _solve_iteratively(series: DataFrame) -> DataFrame:
-    """Preconditioned conjugate gradients on the system that ``solve_biases`` builds.
-
-    No eigenvalue of the system is below 1, so the length of the residual bounds every bias's
-    error. The vectors are columns of a table with a row per sensor; only sums leave the cluster.
-    """
-    bias, residual, direction = F.col("bias"), F.col("residual"), F.col("direction")
-    preconditioned = residual / (F.col("hour_count") + 1)
-
-    def total(state: DataFrame, *terms: Column) -> list[float]:
-        return list(state.agg(*map(F.sum, terms)).first())
-
-    hourly_values = F.inline(F.arrays_zip("hours", "values")).alias("hour", "value")
-    cells = series.select(*_SENSOR, hourly_values)
-    state = materialize(
-        series.select(*_SENSOR, "hours", F.size("hours").cast("long").alias("hour_count"))
-        .join(_summed_deviations(cells, "residual"), _SENSOR)
-        .withColumns({"bias": F.lit(0.0), "direction": F.lit(0.0)}),
-        "solver-state",
-    )
     previous_progress = float("inf")
-    for _ in range(MAX_SOLVER_STEPS):
-        squared_error, progress = total(state, residual * residual, residual * preconditioned)
-        if squared_error <= BIAS_TOLERANCE**2:
-            return state.select(*_SENSOR, "hour_count", "bias")
-        momentum = progress / previous_progress
-        state = state.withColumn("direction", preconditioned + momentum * direction)
-        probe = state.select(*_SENSOR, F.explode("hours").alias("hour"), direction.alias("value"))
-        state = materialize(state.join(_summed_deviations(probe, "pull"), _SENSOR), "solver-state")
-        response = F.col("pull") + direction
-        step = progress / total(state, direction * response)[0]
+    while total(state, residual * residual) > BIAS_TOLERANCE**2:
+        blocks = state.join(series.select(*_SENSOR, "hours", "company"), _SENSOR)
+        schema = state.withColumn("correction", residual).schema
+        state = stored(blocks.groupBy("location", "block").applyInPandas(solve_block, schema))
+        progress = total(state, residual * correction)
+        state = state.withColumn("direction", correction + progress / previous_progress * direction)
+        probe = state.join(series.select(*_SENSOR, "hours"), _SENSOR)
+        in_each_hour = F.array_repeat(direction, F.size("hours"))
+        state = stored(_with_summed_deviations(probe, in_each_hour, "pull").drop("hours"))
+        step = progress / total(state, direction * response)
         state = state.withColumns(
             {"bias": bias + step * direction, "residual": residual - step * response}
-        ).drop("pull")
+        ).drop("correction", "pull")
         previous_progress = progress
-    raise RuntimeError(f"the biases did not settle within {MAX_SOLVER_STEPS} steps")
+    return state.select(*_SENSOR, "hour_count", (bias * F.col("unit")).alias("bias"))
+
+
+def _with_summed_deviations(series: DataFrame, values: Column, name: str) -> DataFrame:
+    """Adds per sensor the sum over its ``hours`` of its value minus the location's mean then."""
+    hourly = F.inline(F.arrays_zip("hours", values.alias("values"))).alias("hour", "value")
+    cells = series.select(*_SENSOR, hourly)
+    levels = cells.groupBy("location", "hour").agg(F.avg("value").alias("level"))
+    sums = (
+        cells.join(levels, ["location", "hour"])
+        .groupBy(*_SENSOR)
+        .agg(F.sum(F.col("value") - F.col("level")).alias(name))
+    )
+    return series.join(sums, _SENSOR, "left").withColumn(name, F.coalesce(name, F.lit(0.0)))
 
 
 def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:

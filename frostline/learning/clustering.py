@@ -18,7 +18,7 @@ MIN_READINGS = 12
 
 _GROUPS_PER_CLUSTER = 16
 _RESTARTS = 50
-_MAX_STEPS = 100
+_MAX_STEPS = 1_000
 # The search ends once fewer than this share of the sensors would change cluster.
 _SETTLED_SHARE = 0.005
 
@@ -116,9 +116,9 @@ def _refine(points: DataFrame, centres: list[Point], count: int) -> list[Point]:
         centres = [centres[cluster.number] for cluster in clusters]
         moving = points.where(_nearest(centres) != _nearest(means)).count()
         if moving <= _SETTLED_SHARE * sum(cluster.size for cluster in clusters):
-            break
+            return centres
         centres = means
-    return centres
+    raise RuntimeError(f"the clusters did not settle within {_MAX_STEPS} steps")
 
 
 def cluster_sensor_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:

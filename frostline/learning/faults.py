@@ -21,6 +21,8 @@ from frostline.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+_TRAINING_TASKS = 8
+
 # Verdicts from this time on are held out, unless a job is given another.
 TEST_FROM = datetime(2025, 4, 7)
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
@@ -148,8 +150,7 @@ def score_faults(
         scored = labelled.withColumn("fault_score", F.lit((faulty + 1) / (examples + 2)))
     else:
         # The forest draws its samples by position, so the rows get a fixed one.
-        tasks = readings.sparkSession.sparkContext.defaultParallelism
-        fixed = training.repartition(tasks, "sensor_id").sortWithinPartitions("sensor_id")
+        fixed = training.repartition(_TRAINING_TASKS, "sensor_id").sortWithinPartitions("sensor_id")
         # On labels of 0 and 1, a regression forest's prediction is the share of faulty sensors.
         forest = RandomForestRegressor(
             predictionCol="fault_score", numTrees=100, maxDepth=5, minInstancesPerNode=3, seed=seed
@@ -163,7 +164,9 @@ def held_out_auc(scores: DataFrame) -> float | None:
     held_out = scores.where(F.col("role") == TEST)
     if held_out.select("label").distinct().count() < 2:
         return None
-    return BinaryClassificationEvaluator(rawPredictionCol="fault_score").evaluate(held_out)
+    return BinaryClassificationEvaluator(rawPredictionCol="fault_score", numBins=0).evaluate(
+        held_out
+    )
 
 
 def classify_faulty_sensors(

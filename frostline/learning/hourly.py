@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from frostline.operators.joins import join_lookup
 from frostline.operators.selection import located, placements, temperatures, with_hour
+from frostline.sources.scratch import materialize
 
 
 def sensor_hours(readings: DataFrame, summary: Column) -> DataFrame:
@@ -12,18 +14,36 @@ def sensor_hours(readings: DataFrame, summary: Column) -> DataFrame:
     return by_hour.agg(summary.alias("value"))
 
 
-def hourly_series(readings: DataFrame, sensors: DataFrame, summary: Column) -> DataFrame:
-    """One row per named location and temperature sensor there that has readings, with the
-    parallel arrays ``hours`` and ``values``. The calendar bounds their length."""
+def shared_series(readings: DataFrame, sensors: DataFrame, summary: Column) -> DataFrame:
+    """One row per named location and temperature sensor there that has readings.
+
+    The parallel arrays ``hours``, ``values`` and ``company`` cover the hours that it shares with
+    others, and say how many sensors have each. ``hour_count`` also counts the hours that it has
+    alone, as a wrong clock makes them: those compare it with nobody, and are left out.
+    """
+    cells = materialize(
+        sensor_hours(readings, summary).join(placements(located(sensors)), "sensor_id"),
+        "sensor-hours",
+    )
+    company = cells.groupBy("location", "hour").agg(F.count("*").alias("company"))
+    shared = F.when(F.col("company") > 1, F.struct("hour", "value", "company"))
     return (
-        sensor_hours(readings, summary)
-        .groupBy("sensor_id")
-        .agg(F.sort_array(F.collect_list(F.struct("hour", "value"))).alias("series"))
-        .join(placements(located(sensors)), "sensor_id")
+        join_lookup(cells, company, ["location", "hour"])
+        .groupBy("location", "sensor_id")
+        .agg(F.count("*").alias("hour_count"), F.sort_array(F.collect_list(shared)).alias("series"))
         .select(
             "location",
             "sensor_id",
+            "hour_count",
             F.col("series.hour").alias("hours"),
             F.col("series.value").alias("values"),
+            F.col("series.company").alias("company"),
         )
     )
+
+
+def with_block(series: DataFrame, block_size: int) -> DataFrame:
+    """Adds each location's number of ``blocks`` of about so many sensors, and the row's ``block``."""
+    sizes = series.groupBy("location").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    block = F.pmod(F.xxhash64("sensor_id"), "blocks")
+    return join_lookup(series, sizes, ["location"]).withColumn("block", block)

@@ -1,6 +1,8 @@
 """The dense linear algebra that runs inside a task, on a group whose size Spark has bounded."""
 
 import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -11,28 +13,51 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Below this share of the sum of squares, a variance from sums has lost too many digits to trust.
 _ILL_CONDITIONED = 1e-4
+_HOURS_AT_ONCE = 256
+_CELLS_AT_ONCE = 1 << 20
 
 
-def hourly_matrix(sensors: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """From the array columns ``hours`` and ``values``, a sensor-by-hour matrix with 0 where a
-    sensor has no value, and a matrix of 1 where it has."""
-    hours, column = np.unique(np.concatenate(sensors["hours"].tolist()), return_inverse=True)
-    row = np.repeat(np.arange(len(sensors)), sensors["hours"].map(len))
-    values, present = np.zeros((2, len(sensors), len(hours)))
-    values[row, column] = np.concatenate(sensors["values"].tolist())
-    present[row, column] = 1.0
-    return values, present
+@dataclass(frozen=True)
+class _Cells:
+    """The hourly values of some sensors, sensor by sensor, with the hours numbered from 0."""
 
+    sensor_count: int
+    row: np.ndarray
+    column: np.ndarray
 
-def solve_biases(sensors: pd.DataFrame) -> pd.DataFrame:
-    """The biases of one location's sensors, from the normal equations with the levels removed."""
-    values, present = hourly_matrix(sensors)
-    hour_counts, sensor_counts = present.sum(axis=1), present.sum(axis=0)
-    system = np.diag(hour_counts + 1) - (present / sensor_counts) @ present.T
-    deviations = (values - values.sum(axis=0) / sensor_counts) * present
-    return sensors[["location", "sensor_id"]].assign(
-        hour_count=hour_counts.astype("int64"), bias=np.linalg.solve(system, deviations.sum(axis=1))
-    )
+    @classmethod
+    def of(cls, sensors: pd.DataFrame) -> "_Cells":
+        """From the array column ``hours``."""
+        _, column = np.unique(_joined(sensors["hours"]), return_inverse=True)
+        row = np.repeat(np.arange(len(sensors)), sensors["hours"].map(len))
+        return cls(len(sensors), row, column)
+
+    def matrices(self, *values: np.ndarray) -> Iterator[np.ndarray]:
+        """For a few hours at a time, a sensor-by-hour matrix of each kind of value, 0 where the
+        sensor has none. So memory does not grow with the number of hours."""
+        order = np.argsort(self.column, kind="stable")
+        stretch, place = np.divmod(self.column[order], _HOURS_AT_ONCE)
+        bounds = np.flatnonzero(np.diff(stretch, prepend=-1, append=-1)) if len(order) else []
+        for first, last in zip(bounds, bounds[1:]):
+            cells = order[first:last]
+            dense = np.zeros((len(values), self.sensor_count, place[last - 1] + 1))
+            dense[:, self.row[cells], place[first:last]] = [kind[cells] for kind in values]
+            yield dense
+
+
+def _joined(arrays: pd.Series) -> np.ndarray:
+    return np.concatenate(arrays.tolist())
+
+
+def solve_block(sensors: pd.DataFrame) -> pd.DataFrame:
+    """The ``correction`` that would remove each ``residual`` if only these sensors' biases could
+    change, from the normal equations with the hourly levels eliminated."""
+    cells = _Cells.of(sensors)
+    system = np.diag(sensors["hours"].map(len).to_numpy() + 1.0)
+    for (weights,) in cells.matrices(_joined(sensors["company"]) ** -0.5):
+        system -= weights @ weights.T
+    correction = np.linalg.solve(system, sensors["residual"].to_numpy())
+    return sensors.drop(columns=["hours", "company"]).assign(correction=correction)
 
 
 def tile_roots(tile: pd.DataFrame, min_correlation: float, min_hours: int) -> pd.DataFrame:
@@ -41,12 +66,9 @@ def tile_roots(tile: pd.DataFrame, min_correlation: float, min_hours: int) -> pd
     A tile compares its ``block`` named in ``row_block`` with that in ``column_block``.
     """
     tile = tile.sort_values("sensor_id", ignore_index=True)
-    values, present = hourly_matrix(tile)
     rows = np.flatnonzero(tile["block"] == tile["row_block"])
     columns = np.flatnonzero(tile["block"] == tile["column_block"])
-    linked = _correlated(
-        values[rows], present[rows], values[columns], present[columns], min_correlation, min_hours
-    )
+    linked = _correlated(tile, rows, columns, min_correlation, min_hours)
 
     roots = np.arange(len(tile))
     for row, links in zip(rows, linked, strict=True):
@@ -58,41 +80,57 @@ def tile_roots(tile: pd.DataFrame, min_correlation: float, min_hours: int) -> pd
 
 
 def _correlated(
-    x: np.ndarray,
-    has_x: np.ndarray,
-    y: np.ndarray,
-    has_y: np.ndarray,
-    min_correlation: float,
-    min_hours: int,
+    tile: pd.DataFrame, rows: np.ndarray, columns: np.ndarray, min_correlation: float, min_hours: int
 ) -> np.ndarray:
-    """Which rows of ``x`` correlate with which of ``y``, each pair over its shared hours."""
-    shared = has_x @ has_y.T
-    count = np.maximum(shared, 1)
-    # A sum that overflows makes its pairs doubtful, and those are worked out one by one.
+    """Which of the sensors ``rows`` correlate with which ``columns``, over each pair's shared hours."""
+    cells, values = _Cells.of(tile), _joined(tile["values"])
+    # Less its median, a constant series is exactly zero, and an error code moves nothing.
+    medians = pd.Series(values).groupby(cells.row).quantile(0.5, interpolation="lower")
+    sums = np.zeros((6, len(rows), len(columns)))
+    # A sum that overflows makes its pairs doubtful, and those are worked out again.
     with np.errstate(over="ignore", invalid="ignore"):
-        left, right = _shifted(x, has_x), _shifted(y, has_y)
-        sum_x, sum_y = left @ has_y.T, has_x @ right.T
-        squares_x, squares_y = (left * left) @ has_y.T, has_x @ (right * right).T
+        centred = values - medians.reindex(cells.row).to_numpy()
+        for matrix, present in cells.matrices(centred, np.ones(len(values))):
+            x, has_x, y, has_y = matrix[rows], present[rows], matrix[columns], present[columns]
+            factors = ((has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y))
+            for total, (left, right) in zip(sums, factors, strict=True):
+                total += left @ right.T
+        shared, sum_x, sum_y, squares_x, squares_y, products = sums
+        count = np.maximum(shared, 1)
         spread_x, spread_y = squares_x - sum_x**2 / count, squares_y - sum_y**2 / count
-        covariance = left @ right.T - sum_x * sum_y / count
+        covariance = products - sum_x * sum_y / count
         linked = covariance >= min_correlation * np.sqrt(spread_x) * np.sqrt(spread_y)
     sure = (spread_x > _ILL_CONDITIONED * squares_x) & (spread_y > _ILL_CONDITIONED * squares_y)
 
-    possible = (shared >= min_hours) & (squares_x != 0) & (squares_y != 0)
-    for row, column in zip(*np.nonzero(possible & ~sure), strict=True):
-        both = (has_x[row] * has_y[column]) > 0
-        linked[row, column] = _correlation(x[row, both], y[column, both]) >= min_correlation
+    possible = (shared >= max(min_hours, 1)) & (squares_x != 0) & (squares_y != 0)
+    left, right = np.nonzero(possible & ~sure)
+    step = _CELLS_AT_ONCE // (tile["hours"].map(len).max() + 1) + 1
+    for begin in range(0, len(left), step):
+        pairs = left[begin : begin + step], right[begin : begin + step]
+        correlations = _correlations(cells, values, rows[pairs[0]], columns[pairs[1]])
+        linked[pairs] = correlations >= min_correlation
     return possible & linked
 
 
-def _shifted(values: np.ndarray, present: np.ndarray) -> np.ndarray:
-    """Each row less its own first value, which makes a constant series exactly zero."""
-    first_values = values[np.arange(len(values)), present.argmax(axis=1)]
-    return (values - first_values[:, None]) * present
-
-
-def _correlation(x: np.ndarray, y: np.ndarray) -> float:
-    """Pearson's correlation of values of any size; NaN if either series is constant."""
-    if x.min() == x.max() or y.min() == y.max():
-        return np.nan
-    return np.corrcoef(x / np.abs(x).max(), y / np.abs(y).max())[0, 1]
+def _correlations(cells: _Cells, values: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Pearson's correlation of pairs of sensors that share an hour, for values of any size; NaN
+    where either is constant."""
+    first = np.searchsorted(cells.row, np.arange(cells.sensor_count + 1))
+    sizes = np.diff(first)[left]
+    pair = np.repeat(np.arange(len(left)), sizes)
+    own = np.arange(len(pair)) + np.repeat(first[left] - np.cumsum(sizes) + sizes, sizes)
+    keys, wanted = cells.row << 32 | cells.column, right[pair] << 32 | cells.column[own]
+    other = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    both = keys[other] == wanted
+    pair = pair[both]
+    starts = np.searchsorted(pair, np.arange(len(left)))
+
+    def standardized(series: np.ndarray) -> np.ndarray:
+        series = series / np.maximum.reduceat(np.abs(series), starts)[pair]
+        series -= series[starts][pair]
+        series -= (np.add.reduceat(series, starts) / np.bincount(pair))[pair]
+        return series / np.sqrt(np.add.reduceat(series * series, starts))[pair]
+
+    with np.errstate(invalid="ignore", divide="ignore"):
+        x, y = standardized(values[own[both]]), standardized(values[other[both]])
+    return np.add.reduceat(x * y, starts)

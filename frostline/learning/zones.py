@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.learning.hourly import hourly_series
+from frostline.learning.hourly import shared_series, with_block
 from frostline.learning.kernels import tile_roots
 from frostline.operators.components import connected_components
 from frostline.operators.joins import join_lookup
@@ -36,16 +36,14 @@ def find_zones(
     there. For a location of one block that is the answer, and for larger ones those rows are the
     edges of a sparse graph with the same components.
     """
-    series = materialize(hourly_series(readings, sensors, F.max("value")), "hourly-series")
-    sizes = series.groupBy("location").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    series = materialize(shared_series(readings, sensors, F.max("value")), "hourly-series")
     block, partner = F.col("block"), F.col("partner")
 
     def roots_in(tile: pd.DataFrame) -> pd.DataFrame:
         return tile_roots(tile, min_correlation, min_hours)
 
     reached = materialize(
-        join_lookup(series, sizes, ["location"])
-        .withColumn("block", F.pmod(F.xxhash64("sensor_id"), "blocks"))
+        with_block(series.drop("company"), block_size)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("row_block", F.least(block, partner))
         .withColumn("column_block", F.greatest(block, partner))

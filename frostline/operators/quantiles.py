@@ -1,8 +1,9 @@
 """Exact quantiles per group that never hold a group's values in one place.
 
 Spark's ``percentile`` and ``median`` keep all of a group's distinct values in one task's memory.
-Here the values are counted per narrow band. The band counts tell in which band a rank lies, and
-only that band is sorted.
+Here the distinct values of all groups are cut into bands of about equal length, by Spark's range
+partitioning, so a flood of close values spans many. The band counts tell in which band a rank lies,
+and only that band is sorted.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,13 +12,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.operators.ordered import running
-
-# Bands widen with the logarithm of the value: about 2% each, and under 70,000 for all doubles.
-_BANDS_PER_DOUBLING = 32
+from frostline.sources.scratch import materialize
 
 Rank = Callable[[Column], Column]
 
 
+def value_histogram(
+    rows: DataFrame, keys: Sequence[str], value: str, copies: Column | None = None
+) -> DataFrame:
+    """Stores each group's distinct values with their number of ``copies`` and their ``band``.
+
+    Every row counts once, or ``copies`` times. Within a group, bands rise with the values.
+    """
+    count = F.count("*") if copies is None else F.sum(copies)
+    counts = rows.groupBy(*keys, value).agg(count.alias("copies"))
+    banded = counts.repartitionByRange(*keys, value).withColumn("band", F.spark_partition_id())
+    return materialize(banded, "histogram")
+
+
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]
 ) -> DataFrame:
@@ -28,34 +40,34 @@ def exact_quantiles(
         name: lambda count, share=share: F.greatest(F.ceil(count * share), F.lit(1))
         for name, share in shares.items()
     }
-    return _values_at_ranks(rows, keys, value, ranks)
+    return _values_at_ranks(value_histogram(rows, keys, value), keys, value, ranks)
 
 
 def exact_median(
     rows: DataFrame, keys: Sequence[str], value: str, name: str = "median"
 ) -> DataFrame:
     """Per group, ``value_count`` and the median: the mean of the middle two for an even count."""
+    return histogram_median(value_histogram(rows, keys, value), keys, value, name)
+
+
+def histogram_median(
+    histogram: DataFrame, keys: Sequence[str], value: str, name: str = "median"
+) -> DataFrame:
+    """As :func:`exact_median`, from the result of :func:`value_histogram`."""
     ranks = {
         "_lower": lambda count: F.ceil(count / 2),
         "_upper": lambda count: F.floor(count / 2) + 1,
     }
     median = F.col("_lower") / 2 + F.col("_upper") / 2
-    return _values_at_ranks(rows, keys, value, ranks).select(
+    return _values_at_ranks(histogram, keys, value, ranks).select(
         *keys, "value_count", median.alias(name)
     )
 
 
 def _values_at_ranks(
-    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Rank]
+    histogram: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Rank]
 ) -> DataFrame:
     """Per group, the value at each rank, counted from 1 and given as a function of its size."""
-    band = F.floor(F.signum(value) * F.log2(F.abs(value) + 1) * _BANDS_PER_DOUBLING)
-    histogram = (
-        rows.groupBy(*keys, value)
-        .agg(F.count("*").alias("_copies"))
-        # A null check on the band would make the two uses of this table differ, and run it twice.
-        .withColumn("_band", F.coalesce(band, F.lit(0)))
-    )
     positions = {name: rank(F.col("value_count")) for name, rank in ranks.items()}
 
     group = Window.partitionBy(*keys)
@@ -65,21 +77,21 @@ def _values_at_ranks(
         True,
     )
     wanted_bands = (
-        histogram.groupBy(*keys, "_band")
-        .agg(F.sum("_copies").alias("_size"))
+        histogram.groupBy(*keys, "band")
+        .agg(F.sum("copies").alias("_size"))
         .withColumns(
             {
                 "value_count": F.sum(size).over(group),
-                "_below": F.sum(size).over(running(group.orderBy("_band"))) - size,
+                "_below": F.sum(size).over(running(group.orderBy("band"))) - size,
             }
         )
         .where(holds_a_rank)
     )
 
-    inside = running(Window.partitionBy(*keys, "_band").orderBy(value))
+    inside = running(Window.partitionBy(*keys, "band").orderBy(value))
     return (
-        histogram.join(wanted_bands, [*keys, "_band"])
-        .withColumn("_reached", below + F.sum("_copies").over(inside))
+        histogram.join(wanted_bands, [*keys, "band"])
+        .withColumn("_reached", below + F.sum("copies").over(inside))
         .groupBy(*keys, "value_count")
         .agg(
             *(

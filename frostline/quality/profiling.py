@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from frostline.model import READING_COLUMNS
 from frostline.operators.joins import join_lookup
-from frostline.operators.quantiles import exact_median
+from frostline.operators.quantiles import histogram_median, value_histogram
 from frostline.operators.selection import measured
 from frostline.sources.exports import Exports
 from frostline.sources.reports import literal_table
@@ -66,11 +66,13 @@ def find_outliers(readings: DataFrame, threshold: float = OUTLIER_SCORE) -> Data
     """
     keys = ["sensor_id", "unit"]
     usable = measured(readings).where(F.col("unit").isNotNull())
-    medians = materialize(exact_median(usable, keys, "value").drop("value_count"), "medians")
+    histogram = value_histogram(usable, keys, "value")
+    medians = materialize(histogram_median(histogram, keys, "value").drop("value_count"), "medians")
 
     deviation = F.col("value") - F.col("median")
-    distances = join_lookup(usable, medians, keys).select(*keys, F.abs(deviation).alias("distance"))
-    scales = exact_median(distances, keys, "distance", "mad").where(F.col("mad") > 0)
+    distances = join_lookup(histogram, medians, keys).withColumn("distance", F.abs(deviation))
+    distances = value_histogram(distances, keys, "distance", F.col("copies"))
+    scales = histogram_median(distances, keys, "distance", "mad").where(F.col("mad") > 0)
     baselines = materialize(medians.join(scales.drop("value_count"), keys), "baselines")
     return (
         join_lookup(usable, baselines, keys)

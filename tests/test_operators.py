@@ -13,7 +13,7 @@ from frostline.functions.instants import floor_to
 from frostline.operators import joins
 from frostline.operators.components import connected_components
 from frostline.operators.ordered import find_runs, join_as_of, with_previous, with_session_start
-from frostline.operators.quantiles import exact_median, exact_quantiles
+from frostline.operators.quantiles import exact_median, exact_quantiles, value_histogram
 from frostline.sources.reports import literal_table
 from tests.helpers import assert_same_rows, tuples
 
@@ -52,27 +52,38 @@ def test_salted_join_equals_a_plain_one(spark, how):
     assert_same_rows(lookup_join(spark, how), plain_join(how))
 
 
-@pytest.mark.usefixtures("without_broadcasts", "tiny_tasks")
-def test_keys_beyond_the_salted_ones_are_still_joined(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 1)
-    assert_same_rows(lookup_join(spark, "left"), plain_join("left"))
-
-
-@pytest.mark.usefixtures("without_broadcasts", "tiny_tasks")
-def test_a_hot_key_is_spread_over_several_tasks(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        facts = spark.range(0, 600, 1, 6).select(F.lit("hot").alias("key"))
-        joined = joins.join_lookup(facts, literal_table(spark, "key STRING", [("hot",)]), ["key"])
-        assert len(set(tuples(joined.select(F.spark_partition_id())))) >= 3
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
-def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
-    assert joins.can_broadcast(literal_table(spark, "text STRING", [("short",)]))
-    assert not joins.can_broadcast(literal_table(spark, "text STRING", [("long" * 300,)]))
+@pytest.mark.parametrize("threshold", ["-1", "100k"])
+@pytest.mark.parametrize("hot_keys", [1, 1_200])
+@pytest.mark.usefixtures("tiny_tasks")
+def test_every_hot_key_of_one_partition_is_spread_over_several_tasks(spark, hot_keys, threshold):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    facts = session.range(0, 400 * hot_keys, 1, 1).withColumn("key", F.col("id") % hot_keys)
+    joined = joins.join_lookup(facts, session.range(50_000).toDF("key"), ["key"])
+    tasks = joined.select("key", F.spark_partition_id().alias("task")).groupBy("key")
+    spread = tuples(tasks.agg(F.count("*"), F.count_distinct("task")))
+    assert len(spread) == hot_keys
+    assert all(rows == 400 and task_count >= 3 for _, rows, task_count in spread)
+
+
+@pytest.mark.parametrize(("threshold", "fitting"), [("1000", 1), ("0", 0), ("-1", 0), ("1m", 2)])
+def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, threshold, fitting):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    lookups = (literal_table(session, "text STRING", [(text,)]) for text in ("short", "long" * 300))
+    assert [joins.can_broadcast(lookup) for lookup in lookups] == [fitting > 0, fitting > 1]
+
+
+def test_a_flood_of_close_values_is_sorted_in_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    flood = session.range(80_001).select(F.lit("hot").alias("key"), (4 + F.col("id") / 1e9).alias("value"))
+    bands = tuples(value_histogram(flood, ["key"], "value").groupBy("band").count())
+    assert len(bands) >= 4 and max(count for _, count in bands) < 30_000
+    assert tuples(exact_median(flood, ["key"], "value")) == [("hot", 80_001, 4 + 40_000 / 1e9)]
 
 
 def test_a_lookup_join_refuses_to_keep_lookup_rows(spark):

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from frostline.jobs import JOBS
+from frostline.operators import joins
 from frostline.plans.star import max_temperature_by_location
 from frostline.sources.exports import Exports
 
-# How often each job may scan its largest input.
+# How often the final plan of each job may scan its largest input.
 SCAN_LIMITS = {
     "enrich_readings": 1,
     "standardize_readings": 1,
@@ -26,8 +27,9 @@ SCAN_LIMITS = {
     "smoothed_temperature": 1,
     "resample_temperature": 1,
     "daily_time_in_range": 1,
-    "location_climate_statistics": 2,
-    "humidity_at_temperature_reading": 2,
+    "outlier_readings": 1,
+    "location_climate_statistics": 1,
+    "humidity_at_temperature_reading": 1,
 }
 
 
@@ -64,6 +66,22 @@ def test_a_job_stays_in_the_jvm_and_within_its_scans(planner, odd_dir, capsys, j
     assert 1 <= len(scans) <= SCAN_LIMITS[job]
 
 
+def test_a_registry_too_large_to_broadcast_is_joined_by_a_salted_shuffle(
+    planner, odd_dir, capsys, monkeypatch
+):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    plan = plan_of(JOBS["enrich_readings"](planner, odd_dir), capsys)
+    assert "Broadcast" not in plan and re.search(r"hashpartitioning\(sensor_id#\d+, _salt", plan)
+
+
+@pytest.mark.parametrize("job", ["reading_schedule_grid", "location_blind_spots"])
+def test_a_report_on_one_week_lets_parquet_skip_the_others(planner, odd_dir, capsys, job):
+    filters = re.findall(r"PushedFilters: \[(.*?)\]", plan_of(JOBS[job](planner, odd_dir), capsys))
+    assert any("GreaterThanOrEqual(timestamp,2025-03-2" in pushed for pushed in filters)
+    assert any("LessThanOrEqual(timestamp,2025-04-01" in pushed for pushed in filters)
+
+
 def test_payloads_and_timestamps_are_parsed_once(planner, odd_dir, capsys):
     plan = plan_of(JOBS["reading_lateness"](planner, odd_dir), capsys)
     assert plan.count("from_json(") == plan.count("as timestamp)") == 1
