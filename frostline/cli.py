@@ -1,4 +1,4 @@
-"""The command line: seed a data folder, run the main jobs, audit their tables, or run any job.
+"""The command line: deliver inputs, run the main jobs, audit their tables, or run any job.
 
 Spark's own settings, such as the master, the catalog and the Kafka package, come from
 ``spark-submit`` or ``spark-defaults.conf``.
@@ -16,16 +16,16 @@ from frostline.functions.draws import DEFAULT_SEED
 from frostline.jobs import FOLLOWERS, JOBS, UPDATES
 from frostline.plans.audit import audit_database, preview_database, stored_tables
 from frostline.plans.batch import run_batch_job, run_batch_sql_job
+from frostline.plans.compliance import run_compliance_job
 from frostline.schedule import Schedule
-from frostline.sources import synthetic
-from frostline.sources.database import Database, quote_name
+from frostline.sources import landing
+from frostline.sources.database import Database
 from frostline.sources.exports import Exports
+from frostline.sources.files import names_in
 from frostline.sources.topics import FileTopic, KafkaTopic, Topic
 from frostline.streaming.feed import Feed
 from frostline.streaming.warehouse import run_stream_job, run_stream_sql_job
 
-log = logging.getLogger(__name__)
-
 Options = argparse.Namespace
 
 # Which table of the data folder a job gets for a parameter of each name.
@@ -38,27 +38,15 @@ INPUT_TABLES = {
 }
 
 
-def seed_batch(options: Options) -> None:
-    """Replace the batch job's inputs with made-up sensors and readings."""
-    spark = _session()
-    synthetic.seed_batch(
-        synthetic.synthetic_sensors(spark, options.sensors, seed=options.seed),
-        Exports(spark, options.data_dir),
-        Schedule(days=options.days),
-        options.seed,
-    )
+def land(options: Options) -> None:
+    """Deliver a folder's two exports as the batch job's inputs in another folder."""
+    source = Exports(_session(), options.data_dir)
+    landing.deliver(source.sensors, source.readings, Exports(source.spark, options.to))
 
 
-def seed_stream(options: Options) -> None:
-    """Publish a wave of made-up readings, for made-up sensors unless a registry exists."""
-    spark = _session()
-    synthetic.seed_stream(
-        synthetic.synthetic_sensors(spark, options.sensors, seed=options.seed),
-        Exports(spark, options.data_dir),
-        _topic(options),
-        Schedule(days=options.days),
-        options.seed,
-    )
+def publish(options: Options) -> None:
+    """Publish a folder's readings to the topic, one JSON message each."""
+    landing.publish(Exports(_session(), options.data_dir).readings, _topic(options))
 
 
 def batch(options: Options) -> None:
@@ -84,8 +72,9 @@ def stream(options: Options) -> None:
 def audit(options: Options) -> None:
     """Show a database's tables with their comments, row counts and a few rows."""
     spark = _session()
-    if not spark.catalog.databaseExists(quote_name(options.database)):
-        raise SystemExit(f"there is no database {options.database} in this session's catalog")
+    if not options.location and not Database.is_known(spark, options.database):
+        raise SystemExit(f"there is no database {options.database} in this session's warehouse")
+    _database(options)
     table_count = len(stored_tables(spark, options.database))
     audit_database(spark, options.database).show(table_count, truncate=False)
     preview = preview_database(spark, options.database, options.rows)
@@ -95,8 +84,10 @@ def audit(options: Options) -> None:
 def update(options: Options) -> None:
     """Bring a database's tables up to date from the exports in a data folder."""
     job = UPDATES[options.job]
-    name = _taken_by(job, export_name=options.export_name or options.data_dir)
-    job(_database(options), **_inputs(job, options), **name)
+    settings = _taken_by(job, export_name=options.export_name or options.data_dir, cutoff=options.time)
+    if None in settings.values():
+        raise SystemExit(f"{options.job} needs a --time")
+    job(_database(options), **_inputs(job, options), **settings)
 
 
 def follow(options: Options) -> None:
@@ -109,8 +100,24 @@ def follow(options: Options) -> None:
         options.every,
         options.full_refresh,
     )
-    settings = _taken_by(job, accept_loss=options.accept_loss)
-    job(feed, **_inputs(job, options), **settings).awaitTermination()
+    # Given the registry's path, a job reads it anew for each batch.
+    settings = _taken_by(
+        job,
+        sensors=Exports(feed.spark, options.data_dir).path("sensors"),
+        accept_loss=options.accept_loss,
+        added_fields=dict(options.add_field),
+    )
+    job(feed, **_inputs(job, options) | settings).awaitTermination()
+
+
+def report(options: Options) -> None:
+    """Merge the exports and the topic into curated temperatures, and judge each warehouse's days."""
+    exports = Exports(_session(), options.data_dir)
+    feed = Feed(_topic(options), _database(options), options.progress_dir, None, options.full_refresh)
+    files = [exports.readings]
+    if names_in(exports.spark, exports.path("readings_next")):
+        files.insert(0, exports.next_readings)
+    run_compliance_job(feed, files, exports.sensors, exports.sensor_changes)
 
 
 def run(options: Options) -> None:
@@ -142,13 +149,7 @@ def _session() -> SparkSession:
 
 
 def _database(options: Options) -> Database:
-    spark = _session()
-    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        log.warning(
-            "The catalog ends with this process, so no later command will find these tables. "
-            "Set spark.sql.catalogImplementation=hive to keep them."
-        )
-    return Database.open(spark, options.database, options.location)
+    return Database.open(_session(), options.database, options.location)
 
 
 def _taken_by(job: Callable, **offered: object) -> dict[str, object]:
@@ -164,29 +165,43 @@ def _inputs(job: Callable, options: Options) -> dict[str, DataFrame]:
 
 
 def _topic(options: Options) -> Topic:
+    settings = dict(options.option)
     if options.brokers:
-        return KafkaTopic(options.brokers, options.topic)
-    return FileTopic(options.topic_dir)
+        return KafkaTopic(options.brokers, options.topic, not options.accept_loss, settings)
+    return FileTopic(options.topic_dir, settings)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not key or not equals:
+        raise argparse.ArgumentTypeError(f"'{text}' is not KEY=VALUE")
+    return key, value
 
 
 def _parser() -> argparse.ArgumentParser:
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data-dir", required=True, help="folder with one <table>.parquet per input")
 
-    seeding = argparse.ArgumentParser(add_help=False)
-    seeding.add_argument("--sensors", type=int, default=synthetic.DEFAULT_SENSOR_COUNT)
-    seeding.add_argument("--days", type=int, default=Schedule().days)
-    seeding.add_argument("--seed", type=int, default=DEFAULT_SEED, help="give each wave its own")
-
     topic = argparse.ArgumentParser(add_help=False)
     place = topic.add_mutually_exclusive_group(required=True)
     place.add_argument("--brokers", help="Kafka's bootstrap servers")
     place.add_argument("--topic-dir", help="folder that stands in for a broker")
     topic.add_argument("--topic", default=KafkaTopic.name, help="the topic's name on the brokers")
+    topic.add_argument(
+        "--option",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a setting for Spark's connector, such as maxOffsetsPerTrigger or minPartitions",
+    )
+    topic.add_argument(
+        "--accept-loss", action="store_true", help="go on although messages expired unread"
+    )
 
     tables = argparse.ArgumentParser(add_help=False)
-    tables.add_argument("--database", required=True, help="created if it is missing")
-    tables.add_argument("--location", help="where a new database keeps its files")
+    tables.add_argument("--database", required=True, help="the name of the database")
+    tables.add_argument("--location", help="its folder, if new and not in Spark's warehouse")
 
     core = argparse.ArgumentParser(add_help=False)
     core.add_argument("--sql", action="store_true", help="use the SQL definitions")
@@ -202,28 +217,33 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def add(action: Callable[[Options], None], *shared) -> argparse.ArgumentParser:
-        name = action.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=action.__doc__, parents=shared)
+        command = commands.add_parser(action.__name__, help=action.__doc__, parents=shared)
         command.set_defaults(action=action)
         return command
 
-    add(seed_batch, data, seeding)
-    add(seed_stream, data, seeding, topic)
+    add(land, data).add_argument("--to", required=True, help="the batch job's data folder")
+    add(publish, data, topic)
     add(batch, data, tables, core)
     add(stream, data, tables, core, topic, progress)
-    auditing = add(audit)
-    auditing.add_argument("--database", required=True)
+    add(report, data, tables, topic, progress)
+    auditing = add(audit, tables)
     auditing.add_argument("--rows", type=int, default=2, help="rows to show of each table")
     updating = add(update, data, tables)
     updating.add_argument("job", choices=UPDATES, metavar="JOB")
     updating.add_argument(
         "--export-name", help="files the export's rejected rows; by default the folder's path"
     )
+    updating.add_argument("--time", type=datetime.fromisoformat, help="the UTC retention cutoff")
     following = add(follow, data, tables, topic, progress)
     following.add_argument("job", choices=FOLLOWERS, metavar="JOB")
     following.add_argument("--every", help="keep running, with a batch every '1 minute', say")
     following.add_argument(
-        "--accept-loss", action="store_true", help="go on although messages expired unread"
+        "--add-field",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=TYPE",
+        help="a further payload field for ingest_readings to store from now on",
     )
     running = add(run, data)
     running.add_argument("job", choices=JOBS, metavar="JOB")

@@ -4,8 +4,6 @@
 instead, so they come out the same on any cluster and after any task retry.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,23 +20,3 @@ def uniform(seed: int, purpose: str, *keys: Column | str) -> Column:
     """A number from 0 up to, but not including, 1."""
     bits = F.shiftrightunsigned(draw(seed, purpose, *keys), 64 - _FRACTION_BITS)
     return bits / float(2**_FRACTION_BITS)
-
-
-def choice(options: Sequence[str], seed: int, purpose: str, *keys: Column | str) -> Column:
-    """One of ``options``, each equally likely."""
-    position = F.pmod(draw(seed, purpose, *keys), F.lit(len(options))).cast("int")
-    return F.get(F.array(*map(F.lit, options)), position)
-
-
-def uuid4(seed: int, purpose: str, *keys: Column | str) -> Column:
-    """A lower-case version 4 UUID."""
-    digits = F.md5(F.concat_ws(":", F.lit(seed), F.lit(purpose), *keys))
-    version, variant = F.lit("4"), F.lit("8")
-    return F.concat_ws(
-        "-",
-        digits.substr(1, 8),
-        digits.substr(9, 4),
-        F.concat(version, digits.substr(14, 3)),
-        F.concat(variant, digits.substr(18, 3)),
-        digits.substr(21, 12),
-    )

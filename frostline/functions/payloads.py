@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from frostline.model import READING_COLUMNS, READING_SCHEMA
 
@@ -22,7 +23,12 @@ def decode_reading(payload: Column) -> Column:
     A field that is missing or has the wrong type is null, and a payload that is not one JSON
     object gives five nulls, so no message can fail a job.
     """
-    return F.from_json(payload_text(payload), READING_SCHEMA)
+    return decode_fields(payload, READING_SCHEMA)
+
+
+def decode_fields(payload: Column, schema: str | StructType) -> Column:
+    """As :func:`decode_reading`, for any list of fields."""
+    return F.from_json(payload_text(payload), schema)
 
 
 def inspect_reading(payload: Column) -> Column:

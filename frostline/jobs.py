@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from frostline.analytics import availability, episodes, locations, series, sketches
 from frostline.learning import calibration, clustering, faults, forecast, neighbours, zones
-from frostline.plans import audit, batch, daily, enrichment, registry, upserts
+from frostline.plans import audit, batch, compliance, daily, enrichment, registry, retention, upserts
 from frostline.plans import rehearsals as batch_rehearsals
 from frostline.quality import cleaning, maxima, profiling, registry_checks, sampling, topic_checks
-from frostline.sources import landing, synthetic
+from frostline.sources import landing
 from frostline.streaming import (
     alerts,
     continuity,
@@ -32,7 +32,6 @@ DELIVERY = (
     landing.land_batch_files,
     landing.land_sensors_if_absent,
     landing.publish_readings,
-    synthetic.generate_readings,
 )
 BATCH_TABLES = (
     batch.batch_warehouse_temperature,
@@ -49,6 +48,8 @@ BATCH_TABLES = (
     registry.max_temperature_by_placement,
     daily.incremental_daily_maximum,
     daily.archive_readings_by_day,
+    retention.retire_old_readings,
+    compliance.daily_compliance_report,
 )
 STREAMING = (
     warehouse.stream_warehouse_temperature,
@@ -56,7 +57,9 @@ STREAMING = (
     stream_rehearsals.stream_history_after_expiry,
     stream_rehearsals.stream_full_refresh,
     stream_rehearsals.stream_refresh_after_sensor_move,
+    stream_rehearsals.resume_and_audit_across_processes,
     ingestion.stream_ingest_readings,
+    ingestion.stream_add_payload_fields,
     ingestion.stream_enrich_readings,
     ingestion.stream_quarantine_messages,
     ingestion.stream_drop_redeliveries,
@@ -131,6 +134,8 @@ UPDATES = _by_name(
     upserts.merge_export,
     registry.apply_changes,
     daily.update_daily_maximum,
+    retention.append_export,
+    retention.retire_readings,
     cleaning.store_validated,
     cleaning.store_with_ids,
 )

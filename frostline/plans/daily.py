@@ -1,12 +1,15 @@
 """Tables and folders that are laid out by UTC day, so that a job touches only the days it needs."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions.instants import as_day, as_timestamp, parse_instant
 from frostline.model import READING_SCHEMA
 from frostline.operators.selection import placements, timed
-from frostline.sources.database import Database, Table
+from frostline.plans.star import FACT_READINGS
+from frostline.sources.database import Database, Table, is_in_partitions, partitions_in
 from frostline.sources.exports import Exports
 from frostline.sources.scratch import materialize, new_folder
 
@@ -16,16 +19,28 @@ DAILY_MAXIMUM = Table(
     "location STRING, max_temperature DOUBLE, day DATE",
     partition_by=("day",),
 )
+READINGS_BY_DAY = replace(FACT_READINGS, columns=f"{READING_SCHEMA}, day DATE", partition_by=("day",))
 
 
-def is_day_of(rows: DataFrame) -> Column:
-    """Whether ``day`` is one of the days in ``rows``, as a filter that skips other partitions.
+def with_day(readings: DataFrame) -> DataFrame:
+    """Adds the ``day`` with which a timestamp begins; 1970-01-01 if it begins with none."""
+    written = F.substring("timestamp", 1, 10)
+    day = F.when(written.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"), written.try_cast("date"))
+    return readings.withColumn("day", F.coalesce(day, F.date_from_unix_date(F.lit(0))))
 
-    The calendar bounds how many days are fetched. They travel as numbers, because the JVM refuses
-    some of the early Python dates that a wrong clock can produce.
-    """
-    numbers = rows.select(F.unix_date("day")).distinct().collect()
-    return F.col("day").isin([F.date_from_unix_date(F.lit(number)) for (number,) in numbers])
+
+def store_by_day(database: Database, readings: DataFrame) -> None:
+    """Replaces ``fact_readings`` with the readings, in one partition per day."""
+    every_day = database.partitions(READINGS_BY_DAY)
+    database.commit(database.stage_partitions(READINGS_BY_DAY, with_day(readings), every_day))
+
+
+def lay_out_by_day(database: Database) -> DataFrame:
+    """The stored readings with their ``day``. If the batch job left them in one piece, they are
+    first rewritten by day, once."""
+    if not database.is_partitioned(READINGS_BY_DAY):
+        store_by_day(database, database.read(FACT_READINGS))
+    return database.read(READINGS_BY_DAY)
 
 
 def daily_maxima(readings: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -43,18 +58,19 @@ def daily_maxima(readings: DataFrame, sensors: DataFrame) -> DataFrame:
 def update_daily_maximum(database: Database, export: DataFrame, sensors: DataFrame) -> None:
     """Raises the stored daily maxima by a new export, without reading any earlier export.
 
-    Only the days that the export has readings for are read and rewritten. A maximum does not
-    care how often it sees a value, so applying an export twice is harmless.
+    Only the days that the export has readings for are read and rewritten, and they change in one
+    step. A maximum does not care how often it sees a value, so a rerun is harmless.
     """
     database.create(DAILY_MAXIMUM)
     fresh = materialize(daily_maxima(export, sensors), "daily-maxima")
-    stored = database.read(DAILY_MAXIMUM).where(is_day_of(fresh))
+    days = partitions_in(fresh, DAILY_MAXIMUM)
+    stored = database.read(DAILY_MAXIMUM).where(is_in_partitions(DAILY_MAXIMUM, days))
     merged = (
         stored.unionByName(fresh)
         .groupBy("location", "day")
         .agg(F.max("max_temperature").alias("max_temperature"))
     )
-    database.overwrite_partitions(DAILY_MAXIMUM, merged)
+    database.commit(database.stage_partitions(DAILY_MAXIMUM, merged))
 
 
 def write_archive(readings: DataFrame, folder: str) -> None:

@@ -41,7 +41,7 @@ def _last_change_per(changes: DataFrame, *keys: str) -> DataFrame:
     return changes.groupBy(*keys).agg(last.alias("last")).select(*keys, "last.*")
 
 
-def _effective_changes(changes: DataFrame) -> DataFrame:
+def effective_changes(changes: DataFrame) -> DataFrame:
     """One change per sensor and moment, which is given as ``at`` in microseconds."""
     return _last_change_per(changes, "sensor_id", "changed_at").select(
         "sensor_id",
@@ -79,7 +79,7 @@ def placement_history(changes: DataFrame) -> DataFrame:
     starts no new row; a return after a delete does.
     """
     stretches = find_runs(
-        _effective_changes(changes),
+        effective_changes(changes),
         keys=["sensor_id"],
         at="at",
         bucket=floor_to(F.col("at"), _DAY_MICROS),
@@ -103,7 +103,7 @@ def max_temperature_as_placed(
     Until a sensor's first change, the registry export says where it is. Readings of a sensor
     that is deleted, or is no temperature sensor at that moment, drop out.
     """
-    events = materialize(_effective_changes(changes), "sensor-changes")
+    events = materialize(effective_changes(changes), "sensor-changes")
     day = floor_to(F.col("at"), _DAY_MICROS)
     changed_days = events.select("sensor_id", day.alias("day")).distinct()
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from frostline.functions.values import is_filled
 from frostline.model import READING_COLUMNS, READING_SCHEMA
 from frostline.operators.joins import join_lookup
-from frostline.plans.star import FACT_READINGS
-from frostline.sources.database import Database, Table
+from frostline.plans.daily import READINGS_BY_DAY, lay_out_by_day, store_by_day, with_day
+from frostline.sources.database import Database, Table, is_in_partitions, partitions_in
 from frostline.sources.exports import Exports
 from frostline.sources.scratch import materialize
 
@@ -48,7 +48,8 @@ def deduplicate(readings: DataFrame) -> DataFrame:
 def merge_export(database: Database, export: DataFrame, export_name: str) -> None:
     """Merges an export into the stored readings: each of its ids replaces all rows with that id.
 
-    Rows without an id go to ``rejected_readings`` under ``export_name``. The readings change in
+    Rows without an id go to ``rejected_readings`` under ``export_name``. Of the stored readings only
+    the ids are searched, and only the days that gain or lose a row are written anew. They change in
     one step at the very end, and merging the same export again changes neither table.
     """
     rejected = export.where(~is_filled(F.col("reading_id")))
@@ -57,11 +58,13 @@ def merge_export(database: Database, export: DataFrame, export_name: str) -> Non
         REJECTED_READINGS, rejected.withColumn("export_name", F.lit(export_name))
     )
 
-    incoming = materialize(best_row_per_id(export).drop("copies"), "incoming-readings")
-    untouched = join_lookup(
-        database.read(FACT_READINGS), incoming.select("reading_id"), ["reading_id"], "left_anti"
-    )
-    database.replace(FACT_READINGS, untouched.unionByName(incoming))
+    table, stored = READINGS_BY_DAY, lay_out_by_day(database)
+    incoming = materialize(with_day(best_row_per_id(export).drop("copies")), "incoming-readings")
+    ids = incoming.select("reading_id")
+    outgoing = join_lookup(stored.select("reading_id", "day"), ids, ["reading_id"], "left_semi")
+    days = partitions_in(outgoing.select("day").union(incoming.select("day")), table)
+    staying = join_lookup(stored.where(is_in_partitions(table, days)), ids, ["reading_id"], "left_anti")
+    database.commit(database.stage_partitions(table, staying.unionByName(incoming), days))
 
 
 def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +75,6 @@ def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the readings, merges the later export into them by id, and returns the table."""
     exports, database = Exports(spark, data_dir), Database.scratch(spark)
-    database.replace(FACT_READINGS, exports.readings)
+    store_by_day(database, exports.readings)
     merge_export(database, exports.next_readings, "readings_next")
-    return database.read(FACT_READINGS)
+    return database.read(READINGS_BY_DAY).drop("day")

@@ -12,15 +12,20 @@ from frostline.functions.instants import (
     parse_zoned,
 )
 from frostline.functions.values import is_filled, is_finite
-from frostline.model import HUMIDITY, READING_COLUMNS, TEMPERATURE
+from frostline.model import HUMIDITY, READING_COLUMNS, READING_SCHEMA, TEMPERATURE
 from frostline.operators.joins import join_lookup
 from frostline.sources.database import Database, Table
 from frostline.sources.exports import Exports
 
 OK = "ok"
-VALID_READINGS = Table("valid_readings", "Readings that passed every check")
+VALID_READINGS = Table(
+    "valid_readings", "Readings that passed every check", READING_SCHEMA, family="judged_readings"
+)
 QUARANTINED_READINGS = Table(
-    "quarantined_readings", "Readings that failed a check, with the first that they failed"
+    "quarantined_readings",
+    "Readings that failed a check, with the first that they failed",
+    f"{READING_SCHEMA}, verdict STRING",
+    family=VALID_READINGS.family,
 )
 IDENTIFIED_READINGS = Table(
     "identified_readings", "Readings with an id each, newly made where one was missing"
@@ -68,10 +73,12 @@ def with_verdict(readings: DataFrame, sensors: DataFrame) -> DataFrame:
 
 
 def store_validated(database: Database, readings: DataFrame, sensors: DataFrame) -> None:
-    """Replaces ``valid_readings`` and ``quarantined_readings``; each reading goes to one."""
-    judged = with_verdict(readings, sensors)
-    database.replace(VALID_READINGS, judged.where(F.col("verdict") == OK).drop("verdict"))
-    database.replace(QUARANTINED_READINGS, judged.where(F.col("verdict") != OK))
+    """Replaces ``valid_readings`` and ``quarantined_readings``; each reading goes to one.
+
+    The readings are read once, and both tables change in the same step.
+    """
+    judged, is_valid = with_verdict(readings, sensors), F.col("verdict") == OK
+    database.commit(*database.stage_split(judged, is_valid, VALID_READINGS, QUARANTINED_READINGS))
 
 
 def standard_timestamp(text: Column) -> Column:

@@ -1,18 +1,30 @@
-"""Catalog tables on plain Parquet, written so that a failed job leaves the last good rows."""
+"""Catalog tables on plain Parquet, written so that a failed job leaves the last good rows.
+
+Rows are never overwritten where readers look. A table, or one of its partitions, alternates
+between two folders: new rows go to the idle one, and then a small note beside the tables is saved
+that names it as current. That one write is the commit. The catalog follows the notes, so a new
+process finds the tables of an earlier one without a metastore.
+"""
 
-import json
 import logging
 import uuid
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from frostline.sources.files import Note, make_folder, names_in
+from frostline.sources.reports import literal_table
 from frostline.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
 TABLE_ID = "frostline.table_id"
-_SLOTS = ("blue", "green")
+_OTHER_SLOT = {"blue": "green", "green": "blue", None: "blue"}
 
 
 def quote_name(name: str) -> str:
@@ -24,114 +36,338 @@ def _quote_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _declaration(schema: StructType) -> str:
+    return ", ".join(f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in schema)
+
+
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``columns`` is needed only if it must exist before it has rows."""
+    """A stored table. ``columns`` is needed only if it must exist before it has rows.
+
+    Tables of one ``family``, by default their own name, share a note and can change together.
+    """
 
     name: str
     comment: str
     columns: str | None = None
     partition_by: tuple[str, ...] = ()
+    family: str | None = None
+
+
+@dataclass(frozen=True)
+class _Entry:
+    """What a note says about a table. ``parts`` has the current slot of each swapped partition."""
+
+    comment: str
+    columns: str
+    folder: str
+    slot: str
+    partition_by: Sequence[str] = field(default_factory=list)
+    parts: Mapping[str, str] | None = None
+    properties: Mapping[str, str] = field(default_factory=lambda: {TABLE_ID: uuid.uuid4().hex})
+    dropped: bool = False
+
+
+class Change(NamedTuple):
+    """Rows that have been written for a table, and that a commit will make current."""
+
+    table: Table
+    entry: _Entry
+
+
+# The entry that the catalog was last brought in line with, by application, database and table.
+_registered: dict[tuple[str, str, str], _Entry] = {}
 
 
 @dataclass(frozen=True)
 class Database:
-    """A database in the session's catalog. Each of its tables has one writer at a time."""
+    """A database in the session's catalog. Each family of tables has one writer at a time."""
 
     spark: SparkSession
     name: str
 
     @classmethod
     def open(cls, spark: SparkSession, name: str, location: str | None = None) -> "Database":
-        """The database ``name``, created at ``location`` or the catalog's default if missing."""
+        """The database ``name`` with the tables that earlier processes left in it.
+
+        If the catalog lacks it, it is looked for, or created, at ``location``. That is remembered
+        in the session's warehouse folder, which is also where it lies by default.
+        """
+        pointer = _pointer(spark, name)
+        version, remembered = pointer.read()
+        database = cls.at(spark, name, location or remembered.get("folder"))
+        if remembered.get("folder") != database.folder:
+            pointer.write(version + 1, {"folder": database.folder})
+        return database
+
+    @classmethod
+    def at(cls, spark: SparkSession, name: str, location: str | None) -> "Database":
+        """As :meth:`open`, but the location is neither looked up nor remembered."""
         place = f" LOCATION {_quote_text(str(location))}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(name)}{place}")
-        return cls(spark, name)
+        database = cls(spark, name)
+        notes = names_in(spark, f"{database.folder}/_tables")
+        for family in {note.rsplit(".", 2)[0] for note in notes if note.endswith(".json")}:
+            database._entries(family)
+        return database
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Database":
-        """A new, empty database in the cluster's shared folder."""
-        return cls.open(spark, f"frostline_{uuid.uuid4().hex}", new_folder(spark, "database"))
+    def scratch(cls, spark: SparkSession, location: str | None = None) -> "Database":
+        """A database under a new name, by default empty and in the cluster's shared folder."""
+        name = f"frostline_{uuid.uuid4().hex}"
+        return cls.at(spark, name, location or new_folder(spark, "database"))
+
+    @staticmethod
+    def is_known(spark: SparkSession, name: str) -> bool:
+        """Whether the catalog has the database, or an earlier process has opened it."""
+        return spark.catalog.databaseExists(quote_name(name)) or _pointer(spark, name).read()[0] > 0
+
+    @cached_property
+    def folder(self) -> str:
+        """Where the database keeps its files."""
+        return self.spark.catalog.getDatabase(quote_name(self.name)).locationUri.rstrip("/")
 
     def qualified(self, table: Table) -> str:
         """The table's full name, ready for use in SQL."""
-        return f"{quote_name(self.name)}.{quote_name(table.name)}"
+        return self._qualify(table.name)
 
     def exists(self, table: Table) -> bool:
-        """Whether the catalog knows the table."""
-        return self.spark.catalog.tableExists(self.qualified(table))
+        """Whether the table is there."""
+        return bool(self._current(table)) or self.spark.catalog.tableExists(self.qualified(table))
 
     def read(self, table: Table) -> DataFrame:
-        """The table's current rows, including those that a stream or another session wrote."""
+        """The table's current rows, including those that a stream or another process wrote."""
+        self._current(table)
         self.spark.catalog.refreshTable(self.qualified(table))
         return self.spark.table(self.qualified(table))
 
-    def properties(self, table: Table) -> dict[str, str]:
+    def location(self, table: Table) -> str:
+        """The table's current folder."""
+        return f"{self.folder}/{self._current(table).folder}"
+
+    def properties(self, table: Table) -> Mapping[str, str]:
         """The table's properties. ``TABLE_ID`` changes whenever the table is created anew."""
-        return self._describe(table).get("table_properties", {})
+        entry = self._current(table)
+        return entry.properties if entry else {}
 
     def set_property(self, table: Table, key: str, value: str) -> None:
         """Sets one table property."""
-        setting = f"{_quote_text(key)} = {_quote_text(value)}"
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ({setting})")
+        self.commit(Change(table, self._current(table)), properties={key: value})
 
     def create(self, table: Table) -> None:
         """Creates an empty table from its declared columns, unless it exists."""
-        layout = ""
-        if table.partition_by:
-            partitions = ", ".join(map(quote_name, table.partition_by))
-            layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partitions})"
-        self._register(table, table.columns, layout)
+        if not self.exists(table):
+            self.commit(self._stage_empty(table))
+
+    def add_columns(self, table: Table, columns: str) -> None:
+        """Adds those of the declared ``columns`` that the table lacks. Stored rows read as null
+        there, and no file is rewritten. A column that it has must keep its type."""
+        entry = self._current(table)
+        schema = StructType.fromDDL(entry.columns)
+        types = {column.name.lower(): column.dataType for column in schema}
+        for column in StructType.fromDDL(columns):
+            if column.name.lower() not in types:
+                schema.add(column)
+            elif types[column.name.lower()] != column.dataType:
+                raise ValueError(f"{table.name} has a column {column.name} of another type")
+        self.commit(Change(table, replace(entry, columns=_declaration(schema))))
 
     def drop(self, table: Table) -> None:
         """Takes the table out of the catalog, if it is there."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+        if entry := self._current(table):
+            self.commit(Change(table, replace(entry, dropped=True)))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Makes ``rows`` the table's whole content, creating the table if need be.
+        """Makes ``rows``, which may be derived from the table itself, its whole content."""
+        self.commit(self.stage(table, rows))
+
+    def stage(self, table: Table, rows: DataFrame) -> Change:
+        """Writes ``rows`` to the table's idle folder, as its whole content to be."""
+        entry = self._successor(table, _declaration(rows.schema), table.name)
+        rows.write.mode("overwrite").parquet(f"{self.folder}/{entry.folder}")
+        return Change(table, entry)
+
+    def stage_split(
+        self, rows: DataFrame, is_first: Column, first: Table, second: Table
+    ) -> tuple[Change, Change]:
+        """Stages two tables of one family in a single pass. Each takes its declared columns."""
+        entry = self._successor(first, first.columns, first.family)
+        writer = rows.withColumn("is_first", is_first).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").partitionBy("is_first").parquet(
+            f"{self.folder}/{entry.folder}"
+        )
 
-        Overwriting in place would destroy the old rows before the new ones exist. Instead the
-        table alternates between two folders: the rows go to the idle one, and a single catalog
-        call then switches over. So ``rows`` may be derived from the table itself, a failed write
-        changes nothing and needs no clean-up, and running readers can finish on the old folder.
+        def change(table: Table, side: str) -> Change:
+            folder = f"{entry.folder}/is_first={side}"
+            make_folder(self.spark, f"{self.folder}/{folder}")
+            own = self._successor(table, table.columns, table.family)
+            return Change(table, replace(own, folder=folder, slot=entry.slot))
+
+        return change(first, "true"), change(second, "false")
+
+    def stage_partitions(
+        self, table: Table, rows: DataFrame, emptied: Collection[str] = ()
+    ) -> Change:
+        """Writes ``rows`` as the content to be of the partitions that they fall into.
+
+        The table has one partition column, a non-null date or integer. The partitions whose values,
+        as text, are in ``emptied`` go unless they get rows. All others keep their files. A table
+        that was stored in another layout is replaced whole.
         """
-        current = self._describe(table) if self.exists(table) else {"location": ""}
-        active = [slot for slot in _SLOTS if current["location"].endswith(f"{table.name}.{slot}")]
-        idle = next(slot for slot in _SLOTS if slot not in active)
-        folder = f"{self.spark.catalog.getDatabase(quote_name(self.name)).locationUri}"
-        folder += f"/{table.name}.{idle}"
-        rows.write.mode("overwrite").parquet(folder)
+        (column,), entry = table.partition_by, self._current(table)
+        if not self.is_partitioned(table):
+            entry = self._stage_empty(table).entry
+        parts, value, written = dict(entry.parts or {}), F.col(column).cast("string"), Observation()
+        blue = ",".join(part for part, slot in parts.items() if slot == "blue")
+        idle = F.when(F.array_contains(F.split(F.lit(blue), ","), value), "green").otherwise("blue")
+        (
+            rows.select(*StructType.fromDDL(entry.columns).names, idle.alias("slot"))
+            .observe(written, F.collect_set(value).alias("parts"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("slot", column)
+            .parquet(f"{self.folder}/{entry.folder}")
+        )
+        filled = {part: _OTHER_SLOT[parts.get(part)] for part in written.get.get("parts") or ()}
+        parts = {part: slot for part, slot in parts.items() if part not in emptied} | filled
+        return Change(table, replace(entry, parts=parts))
 
-        name = self.qualified(table)
-        if active and self.spark.table(name).dtypes == rows.dtypes:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote_text(folder)}")
-            if current.get("comment") != table.comment:
-                self.spark.sql(f"COMMENT ON TABLE {name} IS {_quote_text(table.comment)}")
-        else:
-            if current["location"]:
-                self.drop(table)
-            columns = ", ".join(f"{quote_name(column)} {kind}" for column, kind in rows.dtypes)
-            self._register(table, columns, f"LOCATION {_quote_text(folder)}")
-        log.info("Replaced %s", name)
+    def partitions(self, table: Table) -> list[str]:
+        """The values, as text, of the partitions that :meth:`stage_partitions` has filled."""
+        entry = self._current(table)
+        return sorted(entry.parts or ()) if entry else []
+
+    def is_partitioned(self, table: Table) -> bool:
+        """Whether the table is stored with the partitions that it declares."""
+        entry = self._current(table)
+        return bool(entry) and tuple(entry.partition_by) == table.partition_by
+
+    def commit(self, *changes: Change, properties: Mapping[str, str] | None = None) -> None:
+        """Makes changes to tables of one family current, and sets ``properties``, in one step."""
+        (family,) = {change.table.family or change.table.name for change in changes}
+        note = self._note(family)
+        version, content = note.read()
+        for table, entry in changes:
+            entry = replace(entry, properties={**entry.properties, **(properties or {})})
+            content[table.name] = asdict(entry)
+        note.write(version + 1, content)
+        for table, _ in changes:
+            self._register(table.name, _Entry(**content[table.name]))
+            log.info("Committed %s", self.qualified(table))
 
     def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replaces the partitions that ``rows`` has rows for, and touches no other.
+        """Replaces, in place, the partitions that ``rows`` has rows for.
 
-        Spark swaps them in only after every task has succeeded, so ``rows`` may be derived from
-        the table itself.
+        A crash can lose such a partition, so this is only for rows that a rerun brings again.
         """
         if not table.partition_by:
             raise ValueError(f"table {table.name} has no partitions")
         name = self.qualified(table)
         rows.select(self.spark.table(name).columns).write.insertInto(name, overwrite=True)
 
-    def _register(self, table: Table, columns: str, layout: str) -> None:
+    def _qualify(self, name: str) -> str:
+        return f"{quote_name(self.name)}.{quote_name(name)}"
+
+    def _note(self, family: str) -> Note:
+        return Note(self.spark, f"{self.folder}/_tables/{family}")
+
+    def _entries(self, family: str) -> dict[str, _Entry]:
+        """A family's entries, with the catalog brought in line with them."""
+        entries = {name: _Entry(**saved) for name, saved in self._note(family).read()[1].items()}
+        for name, entry in entries.items():
+            self._register(name, entry)
+        return entries
+
+    def _current(self, table: Table) -> _Entry | None:
+        entry = self._entries(table.family or table.name).get(table.name)
+        return entry if entry and not entry.dropped else None
+
+    def _successor(self, table: Table, columns: str, stem: str) -> _Entry:
+        """An entry in the idle folder. It is still the same table if only its rows differ."""
+        before = self._entries(table.family or table.name).get(table.name)
+        slot = _OTHER_SLOT[before.slot if before else None]
+        entry = _Entry(table.comment, columns, f"{stem}.{slot}", slot)
+        is_same = before and not before.dropped and before.columns == columns
+        return replace(entry, properties=before.properties) if is_same else entry
+
+    def _stage_empty(self, table: Table) -> Change:
+        columns = _declaration(StructType.fromDDL(table.columns))
+        entry = self._successor(table, columns, table.name)
+        folder = f"{self.folder}/{entry.folder}"
+        if names_in(self.spark, folder):
+            writer = literal_table(self.spark, columns).write.partitionBy(*table.partition_by)
+            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+        make_folder(self.spark, folder)
+        return Change(table, replace(entry, partition_by=list(table.partition_by)))
+
+    def _register(self, name: str, entry: _Entry) -> None:
+        key = (self.spark.sparkContext.applicationId, self.name, name)
+        if _registered.get(key) == entry:
+            return
+        # Should this be cut short, the next call starts from scratch.
+        before = _registered.pop(key, None)
+        table, folder = self._qualify(name), f"{self.folder}/{entry.folder}"
+        moved = {"folder": entry.folder, "slot": entry.slot} if not entry.partition_by else {}
+        kept = {"parts": entry.parts, "properties": entry.properties}
+        if before is None or replace(before, **moved, **kept) != entry:
+            self._declare(table, entry, folder)
+            before = None
+        elif before.folder != entry.folder:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quote_text(folder)}")
+        if entry.parts is not None and not entry.dropped:
+            self._point_partitions(table, entry, before and before.parts or {}, folder)
+        _registered[key] = entry
+
+    def _declare(self, table: str, entry: _Entry, folder: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        if entry.dropped:
+            return
+        layout = ""
+        if entry.partition_by:
+            partitions = ", ".join(map(quote_name, entry.partition_by))
+            layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partitions})"
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns}) USING parquet "
-            f"{layout} COMMENT {_quote_text(table.comment)} "
-            f"TBLPROPERTIES ('{TABLE_ID}' = '{uuid.uuid4().hex}')"
+            f"CREATE TABLE {table} ({entry.columns}) USING parquet {layout} "
+            f"LOCATION {_quote_text(folder)} COMMENT {_quote_text(entry.comment)}"
         )
+        if entry.partition_by and entry.parts is None and names_in(self.spark, folder):
+            self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+
+    def _point_partitions(
+        self, table: str, entry: _Entry, before: Mapping[str, str], folder: str
+    ) -> None:
+        (column,) = entry.partition_by
+
+        def partition(part: str) -> str:
+            return f"PARTITION ({quote_name(column)} = {_quote_text(part)})"
+
+        def location(part: str) -> str:
+            return "LOCATION " + _quote_text(f"{folder}/slot={entry.parts[part]}/{column}={part}")
+
+        if gone := [partition(part) for part in before if part not in entry.parts]:
+            self.spark.sql(f"ALTER TABLE {table} DROP {', '.join(gone)}")
+        if new := [f"{partition(p)} {location(p)}" for p in entry.parts if p not in before]:
+            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(new)}")
+        for part, slot in entry.parts.items():
+            if before.get(part, slot) != slot:
+                self.spark.sql(f"ALTER TABLE {table} {partition(part)} SET {location(part)}")
+
+
+def _pointer(spark: SparkSession, name: str) -> Note:
+    return Note(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/_frostline/{name.lower()}")
+
+
+def partitions_in(rows: DataFrame, table: Table) -> list[str]:
+    """The values, as text, that ``rows`` has in the table's partition column.
+
+    For days and hours, the calendar bounds how many are fetched.
+    """
+    values = rows.select(F.col(table.partition_by[0]).cast("string")).distinct()
+    return sorted(value for (value,) in values.collect())
+
 
-    def _describe(self, table: Table) -> dict:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)} AS JSON")
-        return json.loads(details.collect()[0][0])
+def is_in_partitions(table: Table, values: Collection[str]) -> Column:
+    """A filter that skips all partitions of the table but those with these values."""
+    listed = ", ".join(map(_quote_text, values)) or "NULL"
+    is_listed = F.expr(f"CAST({quote_name(table.partition_by[0])} AS STRING) IN ({listed})")
+    return F.coalesce(is_listed, F.lit(False))

@@ -1,12 +1,18 @@
 """The few file system calls that Spark has no API for, on any file system it can reach."""
 
+import json
+from dataclasses import dataclass
+
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_TORN_FILE_ERRORS = ("org.apache.hadoop.fs.ChecksumException", "java.io.EOFException")
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     return hadoop_path.getFileSystem(settings), hadoop_path
 
@@ -17,10 +23,59 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(folder)
 
 
-def holds_data(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a file, or a folder with more in it than an unfinished write leaves."""
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, a file's own name, or none if nothing is there."""
     file_system, place = locate(spark, path)
     if not file_system.exists(place):
-        return False
-    names = (entry.getPath().getName() for entry in file_system.listStatus(place))
-    return any(not name.startswith(("_", ".")) for name in names)
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(place)]
+
+
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder with more in it than an unfinished write leaves."""
+    return any(not name.startswith(("_", ".")) for name in names_in(spark, path))
+
+
+@dataclass(frozen=True)
+class Note:
+    """A small JSON document at ``path`` that one writer at a time replaces, whole or not at all.
+
+    Its versions alternate between two files, and the newer intact one counts. That needs no rename,
+    which object stores lack.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def read(self) -> tuple[int, dict]:
+        """The version and content; 0 and nothing if it was never written."""
+        file_system, place = locate(self.spark, self.path)
+        versions = [(0, {})]
+        for file in (place.suffix(".0.json"), place.suffix(".1.json")):
+            if file_system.exists(file):
+                versions += _intact(file_system, file)
+        return max(versions, key=lambda version: version[0])
+
+    def write(self, version: int, content: dict) -> None:
+        """Saves the ``version`` that follows the one read."""
+        file_system, file = locate(self.spark, f"{self.path}.{version % 2}.json")
+        stream = file_system.create(file, True)
+        try:
+            stream.write(json.dumps({"version": version, "content": content}).encode())
+        finally:
+            stream.close()
+
+
+def _intact(file_system: JavaObject, file: JavaObject) -> list[tuple[int, dict]]:
+    stream = file_system.open(file)
+    try:
+        saved = json.loads(stream.readAllBytes())
+        return [(saved["version"], saved["content"])]
+    except json.JSONDecodeError:
+        return []
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getName() in _TORN_FILE_ERRORS:
+            return []
+        raise
+    finally:
+        stream.close()

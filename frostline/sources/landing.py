@@ -10,7 +10,7 @@ from frostline.functions.payloads import decode_reading, encode_reading, payload
 from frostline.sources.exports import Exports
 from frostline.sources.files import holds_data
 from frostline.sources.reports import literal_table
-from frostline.sources.scratch import new_folder
+from frostline.sources.scratch import materialize, new_folder
 from frostline.sources.topics import FileTopic, Topic
 
 log = logging.getLogger(__name__)
@@ -24,8 +24,12 @@ def _count_while(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
 
 
 def land(rows: DataFrame, path: str) -> int:
-    """Replaces the Parquet dataset at ``path`` with ``rows``; returns how many were written."""
-    written = _count_while(rows, lambda counted: counted.write.mode("overwrite").parquet(path))
+    """Replaces the Parquet dataset at ``path`` with ``rows``; returns how many were written.
+
+    The rows are staged first, so a source that fails halfway leaves the earlier delivery intact.
+    """
+    staged = materialize(rows, "delivery")
+    written = _count_while(staged, lambda counted: counted.write.mode("overwrite").parquet(path))
     log.info("Landed %d rows at %s", written, path)
     return written
 

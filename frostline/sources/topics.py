@@ -4,6 +4,7 @@ Both kinds give messages the same four columns, ``msg_partition``, ``msg_offset`
 (UTC) and the payload ``value``, so every job runs on either.
 """
 
+import json
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -12,10 +13,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.functions.instants import in_utc
+from frostline.functions.instants import in_utc, micros_as_timestamp
 from frostline.model import MESSAGE_SCHEMA
-from frostline.operators.joins import join_lookup
-from frostline.sources.files import holds_data, make_folder
+from frostline.sources.files import Note, holds_data, make_folder
 
 # monotonically_increasing_id keeps the row's number within its partition in the low 33 bits.
 _ROW_NUMBER_RANGE = 2**33
@@ -27,6 +27,9 @@ class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now."""
 
+    def between(self, spark: SparkSession, first: int, last: int) -> DataFrame:
+        """At least the messages stored from ``first`` to ``last``, in microseconds since 1970."""
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream that starts at the oldest one held."""
 
@@ -80,6 +83,18 @@ class KafkaTopic:
         """The messages that the topic holds now."""
         return self.as_messages(spark.read.load(format="kafka", **self.reader_options()))
 
+    def range_options(self, first: int, last: int) -> dict[str, str]:
+        """The connector's settings for reading a stretch of time, which it takes in milliseconds."""
+        return self.reader_options() | {
+            "startingTimestamp": str(max(first, 0) // 1_000),
+            "endingTimestamp": str(last // 1_000 + 1),
+            "startingOffsetsByTimestampStrategy": "latest",
+        }
+
+    def between(self, spark: SparkSession, first: int, last: int) -> DataFrame:
+        """At least the messages stored from ``first`` to ``last``, in microseconds since 1970."""
+        return self.as_messages(spark.read.load(format="kafka", **self.range_options(first, last)))
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream that starts at the oldest one held."""
         return self.as_messages(spark.readStream.load(format="kafka", **self.reader_options()))
@@ -104,6 +119,11 @@ class FileTopic:
         make_folder(spark, self.folder)
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.folder, recursiveFileLookup=True)
 
+    def between(self, spark: SparkSession, first: int, last: int) -> DataFrame:
+        """The messages stored from ``first`` to ``last``, in microseconds since 1970."""
+        bounds = (micros_as_timestamp(F.lit(micros)) for micros in (first, last))
+        return self.read(spark).where(F.col("msg_time").between(*bounds))
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream that starts at the oldest one held."""
         make_folder(spark, self.folder)
@@ -111,26 +131,36 @@ class FileTopic:
         return reader.parquet(self.folder, recursiveFileLookup=True)
 
     def send(self, payloads: DataFrame) -> None:
-        """Appends the payloads. Each task fills one partition, after its highest offset held."""
+        """Appends the payloads. Each task fills one partition, from where that last ended.
+
+        The ends are noted beside the messages, so that offsets go on after all of them expired.
+        """
         spark = payloads.sparkSession
+        note = Note(spark, f"{self.folder}/_ends")
+        version, ends = note.read()
+        if holds_data(spark, self.folder):
+            # A sender may have died before it could note its messages.
+            held = _ends_of(self.read(spark))
+            ends = {part: max(ends.get(part, 0), held.get(part, 0)) for part in ends | held}
+        end_of = F.from_json(F.lit(json.dumps(ends)), "MAP<STRING, BIGINT>")
+        first = F.coalesce(end_of[F.spark_partition_id().cast("string")], F.lit(0))
         messages = payloads.select(
             F.spark_partition_id().cast("long").alias("msg_partition"),
-            (F.monotonically_increasing_id() % _ROW_NUMBER_RANGE).alias("msg_offset"),
+            (first + F.monotonically_increasing_id() % _ROW_NUMBER_RANGE).alias("msg_offset"),
             in_utc(F.current_timestamp()).alias("msg_time"),
             "value",
         )
-        if holds_data(spark, self.folder):
-            offset = F.col("msg_offset")
-            ends = self.read(spark).groupBy("msg_partition").agg((F.max(offset) + 1).alias("end"))
-            messages = (
-                join_lookup(messages, ends, ["msg_partition"], "left")
-                .withColumn("msg_offset", offset + F.coalesce("end", F.lit(0)))
-                .drop("end")
-            )
-        self.store(messages)
+        sent = spark.read.schema(MESSAGE_SCHEMA).parquet(self.store(messages))
+        note.write(version + 1, ends | _ends_of(sent))
 
     def store(self, messages: DataFrame) -> str:
         """Appends messages that have their position and time already; returns their subfolder."""
         delivery = f"{self.folder}/delivery-{uuid.uuid4().hex}"
         messages.write.parquet(delivery)
         return delivery
+
+
+def _ends_of(messages: DataFrame) -> dict[str, int]:
+    """The offset after the last of these messages, for each of the topic's partitions."""
+    last = messages.groupBy("msg_partition").agg(F.max("msg_offset"))
+    return {str(partition): offset + 1 for partition, offset in last.collect()}

@@ -4,19 +4,37 @@ Each job keeps one row of state per sensor in a table. ``applyInPandasWithState`
 hand all of a flooding sensor's messages to one Python call.
 """
 
+import json
+from dataclasses import replace
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from frostline.analytics.availability import SILENT_AFTER_SECONDS, registered_ids
-from frostline.functions.instants import MICROS, epoch_micros, floor_to, in_utc, micros_as_timestamp
+from frostline.functions.instants import (
+    MICROS,
+    epoch_micros,
+    floor_to,
+    micros_as_timestamp,
+    second_of,
+)
 from frostline.functions.values import NORMAL, range_state
 from frostline.model import TEMPERATURE
 from frostline.operators.ordered import with_previous
 from frostline.operators.selection import decoded, measured
-from frostline.streaming.feed import BATCH_ID, Feed
+from frostline.streaming.feed import BATCH_ID, Feed, Registry
 from frostline.streaming.replay import Replay
-from frostline.streaming.sinks import append_batch, batched_table, reused, save_state, state_before
+from frostline.streaming.sinks import (
+    append_batch,
+    batched_table,
+    commit_batch,
+    reused,
+    save_state,
+    stamped,
+    state_before,
+)
 
 RANGE_ALERTS = batched_table(
     "range_alerts",
@@ -30,6 +48,13 @@ RANGE_STATES = batched_table(
     "Whether each sensor that has raised an alert is now above, below or in the normal range",
     "sensor_id STRING, state STRING",
 )
+HELD_MESSAGES = batched_table(
+    "held_range_messages",
+    "Temperatures that wait for earlier messages of other partitions, by arrival in microseconds",
+    "sensor_id STRING, arrived BIGINT, msg_partition BIGINT, msg_offset BIGINT, value DOUBLE, "
+    "state STRING",
+    family=RANGE_STATES.name,
+)
 SILENCE_ALERTS = batched_table(
     "silence_alerts",
     "The moments at which a registered sensor had sent nothing for too long",
@@ -44,36 +69,50 @@ SILENCE_STATES = batched_table(
 
 # A task sorts at most this long a stretch of one sensor's messages.
 _ARRIVAL_BUCKET_MICROS = 10 * MICROS
-_BEFORE_ANY_MESSAGE = -(2**62)
+# Microseconds of a moment before, and one after, any message: the years 1 and 9999.
+_BEFORE_ANY_MESSAGE, _AFTER_ANY_MESSAGE = -62_135_596_800 * MICROS, 253_402_300_799 * MICROS
+_READ_POSITION = "frostline.read_position"
 
 
 def raise_range_alerts(feed: Feed) -> StreamingQuery:
     """Appends an alert whenever a sensor's temperature changes between above, below and normal.
 
     Every sensor starts as normal. Messages count in the order in which the topic stored them, so
-    that a late one is noticed when it arrives.
+    that a late one is noticed when it arrives. A batch may run ahead in some partitions; what it
+    has beyond the topic's earliest unread message waits for the batch that brings that one.
     """
-    order = ["arrived", "msg_partition", "msg_offset"]
-    bucket = floor_to(F.col("arrived"), _ARRIVAL_BUCKET_MICROS)
+    database, order = feed.database, ["arrived", "msg_partition", "msg_offset"]
+    arrived = F.col("arrived")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        before = state_before(feed.database, RANGE_STATES, batch_id)
+        before = state_before(database, RANGE_STATES, batch_id)
         if before is None:
             return
         before = before.withColumn("arrived", F.lit(_BEFORE_ANY_MESSAGE))
-        with reused(batch):
-            series = batch.unionByName(before, allowMissingColumns=True)
+        due_before, position = _due_before(feed, batch)
+        judged = measured(decoded(batch), TEMPERATURE).select(
+            "sensor_id",
+            epoch_micros(F.col("msg_time")).alias("arrived"),
+            "msg_partition",
+            "msg_offset",
+            "value",
+            range_state(F.col("value")).alias("state"),
+        )
+        with reused(judged.union(database.read(HELD_MESSAGES).drop(BATCH_ID))) as waiting:
+            due = waiting.where(arrived < due_before).unionByName(before, allowMissingColumns=True)
             alerts = (
-                with_previous(series, ["sensor_id"], order, bucket)
+                with_previous(due, ["sensor_id"], order, floor_to(arrived, _ARRIVAL_BUCKET_MICROS))
                 .withColumn("old_state", F.coalesce("previous.state", F.lit(NORMAL)))
                 .withColumnRenamed("state", "new_state")
                 .where(F.col("msg_offset").isNotNull() & (F.col("old_state") != F.col("new_state")))
-                .withColumn("msg_time", micros_as_timestamp(F.col("arrived")))
+                .withColumn("msg_time", micros_as_timestamp(arrived))
             )
-            append_batch(feed.database, RANGE_ALERTS, batch_id, alerts)
+            append_batch(database, RANGE_ALERTS, batch_id, alerts)
+            held = stamped(waiting.where(arrived >= due_before), batch_id)
+            still_held = database.stage(HELD_MESSAGES, held)
         # Only an alert changes a state, so the batch need not be gone through again.
         changes = (
-            feed.database.read(RANGE_ALERTS)
+            database.read(RANGE_ALERTS)
             .where(F.col(BATCH_ID) == batch_id)
             .withColumns({"state": F.col("new_state"), "arrived": epoch_micros(F.col("msg_time"))})
         )
@@ -82,54 +121,58 @@ def raise_range_alerts(feed: Feed) -> StreamingQuery:
             .groupBy("sensor_id")
             .agg(F.max_by("state", F.struct(*order)).alias("state"))
         )
-        save_state(feed.database, RANGE_STATES, batch_id, after)
-
-    judged = measured(decoded(feed.messages()), TEMPERATURE).select(
-        "sensor_id",
-        epoch_micros(F.col("msg_time")).alias("arrived"),
-        "msg_partition",
-        "msg_offset",
-        "value",
-        range_state(F.col("value")).alias("state"),
-    )
-    return feed.for_each_batch(judged, feed.open_tables(RANGE_ALERTS, RANGE_STATES), update)
+        states = database.stage(RANGE_STATES, stamped(after, batch_id))
+        commit_batch(database, batch_id, states, still_held, properties={_READ_POSITION: position})
+
+    checkpoint = feed.open_tables(RANGE_ALERTS, RANGE_STATES, HELD_MESSAGES)
+    return feed.for_each_batch(feed.messages(), checkpoint, update)
+
+
+def _due_before(feed: Feed, batch: DataFrame) -> tuple[int, str]:
+    """When the earliest unread message arrived, if that was before one that has been read, and the
+    read position after ``batch``: each partition's offset, and the times that frame what waits."""
+    saved = feed.database.properties(RANGE_STATES).get(_READ_POSITION)
+    offsets, first, last = json.loads(saved) if saved else ({}, *[_BEFORE_ANY_MESSAGE] * 2)
+    arrived = epoch_micros(F.col("msg_time"))
+    ends = batch.groupBy("msg_partition").agg(F.max("msg_offset"), F.max(arrived))
+    for partition, offset, latest in ends.collect():
+        offsets[str(partition)], last = max(offset, offsets.get(str(partition), -1)), max(last, latest)
+    offset_of = F.from_json(F.lit(json.dumps(offsets)), "MAP<STRING, BIGINT>")
+    is_read = F.col("msg_offset") <= offset_of[F.col("msg_partition").cast("string")]
+    unread = feed.topic.between(feed.spark, first, last).where(~is_read.eqNullSafe(True))
+    earliest = unread.agg(F.min(arrived)).first()[0]
+    position = json.dumps([offsets, last if earliest is None else earliest, last])
+    return _AFTER_ANY_MESSAGE if earliest is None else earliest, position
 
 
 def raise_silence_alerts(
-    feed: Feed, sensors: DataFrame, limit_seconds: int = SILENT_AFTER_SECONDS
+    feed: Feed, sensors: Registry, limit_seconds: int = SILENT_AFTER_SECONDS
 ) -> StreamingQuery:
     """Appends one alert for every time that a registered sensor sends nothing for too long.
 
     A sensor that has never been heard counts as quiet since the watch began. While messages flow,
-    their ``msg_time`` is the clock, so a backlog raises no false alarm. A job that keeps running
-    also reads a heartbeat, which moves the clock on when the whole topic is quiet.
+    their ``msg_time`` is the clock, so a backlog raises no false alarm. A heartbeat brings a batch
+    even when the whole topic is quiet, and then the feed's clock tells the time.
     """
     limit = limit_seconds * MICROS
-    arrived, is_message = F.col("arrived"), F.col("is_message")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         before = state_before(feed.database, SILENCE_STATES, batch_id)
         if before is None:
             return
         with reused(batch):
-            clock = F.coalesce(F.max(F.when(is_message, arrived)), F.max(arrived))
-            start, now = batch.agg(F.min(arrived), clock).first()
+            start, now = batch.agg(F.min("arrived"), F.max("arrived")).first()
             if now is None:
-                return
-            with reused(_quiet_stretches(before, batch, sensors, start, now, limit)) as stretches:
+                start = now = second_of(feed.clock()) * MICROS
+            quiet = _quiet_stretches(before, batch, feed.registry(sensors), start, now, limit)
+            with reused(quiet) as stretches:
                 append_batch(feed.database, SILENCE_ALERTS, batch_id, _new_alerts(stretches, limit))
                 save_state(feed.database, SILENCE_STATES, batch_id, _ongoing(stretches))
 
-    signs = decoded(feed.messages()).select(
-        "sensor_id",
-        epoch_micros(F.col("msg_time")).alias("arrived"),
-        F.lit(True).alias("is_message"),
-    )
-    if feed.every:
-        heartbeat = feed.spark.readStream.format("rate").option("numPartitions", 1).load()
-        signs = signs.union(
-            heartbeat.select(F.lit(None), epoch_micros(in_utc(F.col("timestamp"))), F.lit(False))
-        )
+    arrived = epoch_micros(F.col("msg_time")).alias("arrived")
+    heartbeat = feed.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    signs = decoded(feed.messages()).select("sensor_id", arrived)
+    signs = signs.union(heartbeat.select(F.lit(None), F.lit(None)))
     return feed.for_each_batch(signs, feed.open_tables(SILENCE_ALERTS, SILENCE_STATES), update)
 
 
@@ -182,7 +225,13 @@ def stream_range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_live_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replays the topic; returns an alert for each time a sensor sent nothing for 30 minutes."""
+    """Replays the topic and an hour of quiet; returns an alert for each 30 minutes of silence."""
     replay = Replay(spark, data_dir)
-    database = replay.run(raise_silence_alerts, replay.exports.sensors)
-    return database.read(SILENCE_ALERTS).drop(BATCH_ID)
+    registry = replay.exports.path("sensors")
+    first, last = replay.exports.messages.agg(F.min("msg_time"), F.max("msg_time")).first()
+    # An empty wave must not move the clock, and an empty recording has no time at all.
+    for _ in replay.waves():
+        raise_silence_alerts(replace(replay.feed, clock=lambda: first or datetime.min), registry)
+    if last is not None:
+        raise_silence_alerts(replace(replay.feed, clock=lambda: last + timedelta(hours=1)), registry)
+    return replay.database.read(SILENCE_ALERTS).drop(BATCH_ID)

@@ -5,20 +5,17 @@ account of the offsets, so that it works on any topic and still counts a loss on
 does not suit compacted or transactional topics, whose offsets have gaps by design.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from frostline.model import READING_SCHEMA
 from frostline.operators.selection import decoded
+from frostline.sources.reports import literal_table
 from frostline.streaming.feed import BATCH_ID, Feed
 from frostline.streaming.replay import Replay
 from frostline.streaming.sinks import append_batch, batched_table, reused, save_state, state_before
 
-log = logging.getLogger(__name__)
-
 ACCOUNTED_READINGS = batched_table(
     "accounted_readings",
     "Readings with the position of the message that each came in",
@@ -33,15 +30,31 @@ TOPIC_POSITIONS = batched_table(
 )
 
 
+_LOSSES = "msg_partition BIGINT, stopped_at_offset BIGINT, lost_count BIGINT"
+
+
 class MessagesExpired(RuntimeError):
-    """The topic no longer holds messages that the job has not read."""
+    """The topic no longer holds messages that the job has not read.
+
+    ``losses`` has, for each partition concerned, the first offset missing and how many are.
+    """
+
+    def __init__(self, losses: list[tuple[int, int, int]]):
+        places = ", ".join(f"partition {part} from offset {first}" for part, first, _ in losses)
+        super().__init__(f"{sum(loss[2] for loss in losses)} messages expired unread: {places}")
+        self.losses = losses
+
+
+class OffsetsReset(RuntimeError):
+    """A partition gave an offset that the job has passed: this is not the topic it followed."""
 
 
 def ingest_without_gaps(feed: Feed, accept_loss: bool = False) -> StreamingQuery:
     """Appends every message to ``accounted_readings``, from the oldest that the topic holds.
 
-    A batch that skips offsets raises :class:`MessagesExpired` before any of it is stored, and
-    does so on every run until one is told to ``accept_loss``.
+    A batch that skips offsets in any partition raises :class:`MessagesExpired` before any of it is
+    stored, and does so on every run until one is told to ``accept_loss``. One that goes back raises
+    :class:`OffsetsReset`, which only a full refresh mends.
     """
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
@@ -49,23 +62,33 @@ def ingest_without_gaps(feed: Feed, accept_loss: bool = False) -> StreamingQuery
         if before is None:
             return
         with reused(_advance(before, batch)) as positions:
-            lost = positions.agg(F.sum("newly_expired")).first()[0] or 0
-            if lost > 0 and not accept_loss:
-                raise MessagesExpired(f"{lost} messages of {feed.topic} expired unread")
+            faulty = positions.where("went_back OR newly_expired != 0").collect()
+            if reset := [row.msg_partition for row in faulty if row.went_back]:
+                raise OffsetsReset(f"the offsets of partitions {sorted(reset)} went back")
+            if faulty and not accept_loss:
+                first = _first_missing(before, batch)
+                losses = ((r.msg_partition, first[r.msg_partition], r.newly_expired) for r in faulty)
+                raise MessagesExpired(sorted(losses))
             append_batch(feed.database, ACCOUNTED_READINGS, batch_id, decoded(batch))
-            save_state(feed.database, TOPIC_POSITIONS, batch_id, positions.drop("newly_expired"))
+            after = positions.drop("newly_expired", "went_back")
+            save_state(feed.database, TOPIC_POSITIONS, batch_id, after)
 
     checkpoint = feed.open_tables(ACCOUNTED_READINGS, TOPIC_POSITIONS)
     return feed.for_each_batch(feed.messages(), checkpoint, ingest)
 
 
 def _advance(positions: DataFrame, messages: DataFrame) -> DataFrame:
-    """The positions after ``messages``, with the part of the loss that is ``newly_expired``."""
-    offset = F.col("msg_offset")
-    arrived = messages.select("msg_partition", offset, offset, F.lit(1), F.lit(0))
+    """The positions after ``messages``, with the part of the loss that is ``newly_expired``, and
+    whether an offset ``went_back``."""
+    offset, is_new = F.col("msg_offset"), F.col("is_new")
+    arrived = messages.select("msg_partition", offset, offset, F.lit(1), F.lit(0), F.lit(True))
     expired = F.max("last_offset") - F.min("first_offset") + 1 - F.sum("stored_count")
+    overlaps = F.min(F.when(is_new, F.col("first_offset"))) <= F.max(
+        F.when(~is_new, F.col("last_offset"))
+    )
     return (
-        positions.union(arrived)
+        positions.withColumn("is_new", F.lit(False))
+        .union(arrived)
         .groupBy("msg_partition")
         .agg(
             F.min("first_offset").alias("first_offset"),
@@ -73,21 +96,43 @@ def _advance(positions: DataFrame, messages: DataFrame) -> DataFrame:
             F.sum("stored_count").alias("stored_count"),
             expired.alias("expired_count"),
             (expired - F.sum("expired_count")).alias("newly_expired"),
+            (overlaps | (expired < F.sum("expired_count"))).eqNullSafe(True).alias("went_back"),
         )
     )
 
 
-def stream_ingest_from_broker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replays the topic with a check for expired messages; returns the account per partition.
+def _first_missing(positions: DataFrame, messages: DataFrame) -> dict[int, int]:
+    """Per partition, the first offset that follows one that was read, and was not read itself."""
+    read = messages.select("msg_partition", "msg_offset")
+    following = read.union(positions.select("msg_partition", "last_offset")).withColumn(
+        "msg_offset", F.col("msg_offset") + 1
+    )
+    missing = following.join(read, read.columns, "left_anti")
+    return dict(missing.groupBy("msg_partition").agg(F.min("msg_offset")).collect())
+
+
+def stream_ingest_from_broker(
+    spark: SparkSession, data_dir: str, accept_loss: bool = False
+) -> DataFrame:
+    """Replays the topic until messages turn out to have expired; returns how far it came.
 
-    A run that stops over a loss is logged and repeated with the loss accepted, as an operator
-    would do. For a live broker, give :func:`ingest_without_gaps` a feed on a ``KafkaTopic``.
+    One row per partition that was stored or caused the stop: ``stored_count``, whether the job
+    ``stopped`` there, the first missing offset and ``lost_count``. With ``accept_loss`` it goes on
+    to the end. For a live broker, give :func:`ingest_without_gaps` a feed on a ``KafkaTopic``.
     """
-    replay = Replay(spark, data_dir)
-    for _ in replay.waves():
-        try:
-            ingest_without_gaps(replay.feed)
-        except MessagesExpired as loss:
-            log.warning("Stopped, and going on regardless: %s", loss)
-            ingest_without_gaps(replay.feed, accept_loss=True)
-    return replay.database.read(TOPIC_POSITIONS).drop(BATCH_ID)
+    replay, losses = Replay(spark, data_dir), []
+    try:
+        replay.run(ingest_without_gaps, accept_loss)
+    except MessagesExpired as stop:
+        losses = stop.losses
+    return (
+        replay.database.read(TOPIC_POSITIONS)
+        .join(literal_table(spark, _LOSSES, losses), "msg_partition", "full")
+        .select(
+            "msg_partition",
+            F.coalesce("stored_count", F.lit(0)).alias("stored_count"),
+            F.col("lost_count").isNotNull().alias("stopped"),
+            "stopped_at_offset",
+            F.coalesce("lost_count", "expired_count").alias("lost_count"),
+        )
+    )

@@ -8,4 +8,4 @@ SELECT sensor_id, CASE WHEN heard THEN msg_time END AS last_heard_at,
        msg_time + INTERVAL 30 MINUTE AS alert_at
 FROM signs
 QUALIFY alert_at < coalesce(lead(msg_time) OVER (PARTITION BY sensor_id ORDER BY heard, msg_time),
-                            (SELECT max(msg_time) FROM messages))
+                            (SELECT max(msg_time) + INTERVAL 1 HOUR FROM messages))

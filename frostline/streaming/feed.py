@@ -1,23 +1,31 @@
 """How a streaming job runs: its topic, its tables, and the saved progress between them."""
 
 import hashlib
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from frostline.model import SENSOR_SCHEMA
 from frostline.sources.database import TABLE_ID, Database, Table
-from frostline.sources.files import holds_data
-from frostline.sources.reports import literal_table
+from frostline.sources.files import holds_data, names_in
 from frostline.sources.topics import Topic
 
 BATCH_ID = "batch_id"
 
 BatchHandler = Callable[[DataFrame, int], None]
+# The sensor registry: its path, to be read anew for each batch, or rows that never change.
+Registry = str | DataFrame
+
+_DELIVERY_WAIT_SECONDS = 60
+_FILE_REPLACED = "FAILED_READ_FILE.FILE_NOT_EXIST"
 
 
 class ProgressLost(RuntimeError):
@@ -31,7 +39,7 @@ class Feed:
     A job stops once it has caught up, or, given an interval such as ``"1 minute"`` in ``every``,
     keeps running in the background. ``progress_dir`` must be shared by the whole cluster and
     outlive the session. With ``full_refresh`` a job first empties its tables and starts again at
-    the oldest message that the topic still holds.
+    the oldest message that the topic still holds. ``clock`` tells the time when no message does.
     """
 
     topic: Topic
@@ -39,6 +47,7 @@ class Feed:
     progress_dir: str
     every: str | None = None
     full_refresh: bool = False
+    clock: Callable[[], datetime] = partial(datetime.now, timezone.utc)
 
     @property
     def spark(self) -> SparkSession:
@@ -49,26 +58,22 @@ class Feed:
         """The topic as a stream."""
         return self.topic.stream(self.spark)
 
-    def append(self, rows: DataFrame, table: Table) -> StreamingQuery:
+    def registry(self, sensors: Registry) -> DataFrame:
+        """The registry as it is now. If a new one is being delivered, this waits for it."""
+        if isinstance(sensors, DataFrame):
+            return sensors
+        for _ in range(_DELIVERY_WAIT_SECONDS):
+            names = names_in(self.spark, sensors)
+            if names and "_temporary" not in names:
+                return self.spark.read.schema(SENSOR_SCHEMA).parquet(sensors)
+            time.sleep(1)
+        raise FileNotFoundError(f"no complete registry at {sensors}")
+
+    def append(self, rows: DataFrame, table: Table, checkpoint: str) -> StreamingQuery:
         """Appends a stream to ``table``. Spark's file sink shows each batch once and whole."""
-        checkpoint = self._open([table], self.database.create)
         writer = self._writer(rows, checkpoint).format("parquet")
         return self._wait(writer.toTable(self.database.qualified(table)))
 
-    def open_tables(self, *tables: Table, upstream: Sequence[Table] = ()) -> str:
-        """Creates a job's missing tables and returns the checkpoint folder that belongs to them.
-
-        ``upstream`` names the tables that the job streams from, if any.
-        """
-
-        def create(table: Table) -> None:
-            if table.partition_by:
-                self.database.create(table)
-            else:
-                self.database.replace(table, literal_table(self.spark, table.columns))
-
-        return self._open(tables, create, upstream)
-
     def for_each_batch(
         self,
         rows: DataFrame,
@@ -85,7 +90,7 @@ class Feed:
 
         def watched(batch: DataFrame, batch_id: int) -> None:
             try:
-                handle(batch, batch_id)
+                _with_second_try(partial(handle, batch, batch_id))
             except Exception as failure:
                 failures.append(failure)
                 raise
@@ -102,16 +107,13 @@ class Feed:
                 raise failures[-1] from wrapped
             raise
 
-    def _open(
-        self,
-        tables: Sequence[Table],
-        create: Callable[[Table], None],
-        upstream: Sequence[Table] = (),
-    ) -> str:
-        """Names the checkpoint after the tables' ids, which are new whenever a table is.
-
-        Tables and progress can then only be reset together. An old checkpoint would leave a new
-        table empty, and a new checkpoint would double or skip the rows of an old one.
+    def open_tables(self, *tables: Table, upstream: Sequence[Table] = ()) -> str:
+        """Creates a job's missing tables and returns the checkpoint folder that belongs to them.
+
+        ``upstream`` names the tables that the job streams from, if any. The checkpoint is named
+        after the tables' ids, which are new whenever a table is, so tables and progress can only
+        be reset together. An old checkpoint would leave a new table empty, and a new checkpoint
+        would double or skip the rows of an old one.
         """
         kept = []
         for table in tables:
@@ -120,9 +122,9 @@ class Feed:
             if self.database.exists(table):
                 kept.append(table)
             else:
-                create(table)
+                self.database.create(table)
         ids = [self.database.properties(table).get(TABLE_ID, "") for table in (*tables, *upstream)]
-        identity = hashlib.sha256(" ".join([self.database.name, *ids]).encode()).hexdigest()[:16]
+        identity = hashlib.sha256(" ".join(ids).encode()).hexdigest()[:16]
         checkpoint = f"{self.progress_dir}/{tables[0].name}/{identity}"
         if kept and not holds_data(self.spark, f"{checkpoint}/offsets"):
             for table in kept:
@@ -151,6 +153,16 @@ class Feed:
         return query
 
 
+def _with_second_try(action: Callable[[], None]) -> None:
+    """Repeats an action if an input, such as the registry, was replaced while it read it."""
+    try:
+        action()
+    except Exception as failure:
+        if _FILE_REPLACED not in str(failure):
+            raise
+        action()
+
+
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Changes some of the session's settings, and puts them back afterwards."""

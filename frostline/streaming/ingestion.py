@@ -1,28 +1,33 @@
 """Ways to bring the topic's messages into a table: as they are, enriched, validated, without
 redeliveries, or after a history from files."""
 
+from collections.abc import Mapping
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from frostline.functions.instants import parse_instant
-from frostline.functions.payloads import inspect_reading, json_type, unpack_once
+from frostline.functions.payloads import decode_fields, inspect_reading, json_type, unpack_once
 from frostline.functions.values import is_filled, is_finite
 from frostline.model import READING_COLUMNS, READING_SCHEMA
 from frostline.operators.joins import join_lookup
 from frostline.operators.selection import decoded
 from frostline.plans.enrichment import with_sensor_details
 from frostline.plans.star import FACT_READINGS
-from frostline.sources.database import Table
-from frostline.streaming.feed import BATCH_ID, Feed
-from frostline.streaming.replay import Replay
+from frostline.sources.database import quote_name
+from frostline.sources.files import make_folder
+from frostline.streaming.feed import BATCH_ID, Feed, Registry
+from frostline.streaming.replay import FIRST_RUN_TIME, Replay
 from frostline.streaming.sinks import append_batch, batched_table, reused
 
-ENRICHED_READINGS = Table(
+ENRICHED_READINGS = batched_table(
     "fact_enriched_readings",
     "Readings with the location and type that their sensor had when they arrived",
     "sensor_id STRING, reading_id STRING, timestamp STRING, value DOUBLE, unit STRING, "
     "location STRING, sensor_type STRING",
+    BATCH_ID,
 )
 COMPLETE_READINGS = batched_table(
     "complete_readings", "Readings from messages that passed every check", READING_SCHEMA, BATCH_ID
@@ -61,15 +66,35 @@ def _readings_in(messages: DataFrame) -> DataFrame:
     return decoded(messages.select("value"))
 
 
-def ingest_readings(feed: Feed) -> StreamingQuery:
-    """Appends one row per message to ``fact_readings``, late, repeated and broken ones included."""
-    return feed.append(_readings_in(feed.messages()), FACT_READINGS)
+def ingest_readings(feed: Feed, added_fields: Mapping[str, str] | None = None) -> StreamingQuery:
+    """Appends one row per message to ``fact_readings``, late, repeated and broken ones included.
+
+    ``added_fields`` gives the names and types of further payload fields to store from now on. The
+    table is widened in place, so its rows and progress stay; older rows are null there. Later runs
+    go on filling every column that the table has.
+    """
+    checkpoint = feed.open_tables(FACT_READINGS)
+    if added_fields:
+        columns = (f"{quote_name(name)} {kind}" for name, kind in added_fields.items())
+        feed.database.add_columns(FACT_READINGS, ", ".join(columns))
+    fields = decode_fields(F.col("value"), feed.database.read(FACT_READINGS).schema)
+    return feed.append(feed.messages().select(unpack_once(fields)), FACT_READINGS, checkpoint)
 
 
-def ingest_enriched(feed: Feed, sensors: DataFrame) -> StreamingQuery:
+def ingest_enriched(feed: Feed, sensors: Registry) -> StreamingQuery:
     """Appends the readings of listed sensors, with location and type, to their own table."""
-    enriched = with_sensor_details(_readings_in(feed.messages()), sensors)
-    return feed.append(enriched, ENRICHED_READINGS)
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        with reused(batch):
+            # Of a large registry, only the sensors of this batch are moved.
+            heard = batch.select("sensor_id").distinct()
+            listed = join_lookup(feed.registry(sensors), heard, ["sensor_id"], "left_semi")
+            with reused(listed):
+                enriched = with_sensor_details(batch, listed)
+                append_batch(feed.database, ENRICHED_READINGS, batch_id, enriched)
+
+    checkpoint = feed.open_tables(ENRICHED_READINGS)
+    return feed.for_each_batch(_readings_in(feed.messages()), checkpoint, enrich)
 
 
 def with_rejection_reason(messages: DataFrame) -> DataFrame:
@@ -134,7 +159,11 @@ def ingest_without_redeliveries(feed: Feed) -> StreamingQuery:
 
 
 def backfill_and_follow(feed: Feed, history: DataFrame) -> StreamingQuery:
-    """Loads ``history`` on the first run only, then appends the messages whose id it lacks."""
+    """Loads ``history`` on the first run only, then appends the messages whose id it lacks.
+
+    The history's ids enter Spark's state store with the first batch. From then on a batch costs one
+    lookup per id that it brings, and reads nothing of the history.
+    """
     database = feed.database
     checkpoint = feed.open_tables(BACKFILLED_READINGS)
     if _HISTORY_LOADED not in database.properties(BACKFILLED_READINGS):
@@ -142,21 +171,29 @@ def backfill_and_follow(feed: Feed, history: DataFrame) -> StreamingQuery:
         append_batch(database, BACKFILLED_READINGS, _HISTORY_BATCH, loaded)
         database.set_property(BACKFILLED_READINGS, _HISTORY_LOADED, "true")
 
-    def ids_of(rows: DataFrame) -> DataFrame:
-        return rows.select("reading_id").where(is_filled(F.col("reading_id")))
+    folder = f"{database.location(BACKFILLED_READINGS)}/{BATCH_ID}={_HISTORY_BATCH}"
+    make_folder(feed.spark, folder)
+    stored_ids = feed.spark.readStream.schema("reading_id STRING").parquet(folder)
+    readings = _readings_in(feed.messages())
+    # An aggregation in update mode puts out just the ids that the current batch has touched.
+    overlap = (
+        stored_ids.withColumn("in_history", F.lit(True))
+        .union(readings.select("reading_id", F.lit(False)))
+        .where(is_filled(F.col("reading_id")))
+        .groupBy("reading_id")
+        .agg((F.bool_or("in_history") & ~F.bool_and("in_history")).alias("is_overlap"))
+        .where("is_overlap")
+    )
 
     def follow(batch: DataFrame, batch_id: int) -> None:
-        loaded = database.read(BACKFILLED_READINGS).where(F.col(BATCH_ID) == _HISTORY_BATCH)
         with reused(batch):
-            # The batch is the small side: its ids sift the history, which need not be shuffled.
-            arrived = ids_of(batch).distinct()
-            sifted = join_lookup(ids_of(loaded), arrived, ["reading_id"], "left_semi")
-            with reused(sifted.distinct()) as overlap:
-                fresh = join_lookup(batch, overlap, ["reading_id"], "left_anti")
-                fresh = fresh.withColumn("source", F.lit("topic"))
-                append_batch(database, BACKFILLED_READINGS, batch_id, fresh)
+            known = batch.where("is_overlap").select("reading_id")
+            fresh = join_lookup(batch.where("is_overlap IS NULL"), known, ["reading_id"], "left_anti")
+            fresh = fresh.withColumn("source", F.lit("topic"))
+            append_batch(database, BACKFILLED_READINGS, batch_id, fresh)
 
-    return feed.for_each_batch(_readings_in(feed.messages()), checkpoint, follow)
+    rows = readings.unionByName(overlap, allowMissingColumns=True)
+    return feed.for_each_batch(rows, checkpoint, follow, "update", _STATE_ON_DISK)
 
 
 def stream_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,10 +201,25 @@ def stream_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return Replay(spark, data_dir).run(ingest_readings).read(FACT_READINGS)
 
 
+def stream_add_payload_fields(
+    spark: SparkSession, data_dir: str, first_run: datetime = FIRST_RUN_TIME
+) -> DataFrame:
+    """Widens ``fact_readings`` by battery and firmware after a first run; returns the table.
+
+    The first run's messages have expired by then, so a full refresh would lose them.
+    """
+    replay = Replay(spark, data_dir, first_run)
+    for wave in replay.waves():
+        ingest_readings(replay.feed, {"battery": "DOUBLE", "firmware": "STRING"} if wave > 1 else {})
+        replay.expire()
+    return replay.database.read(FACT_READINGS)
+
+
 def stream_enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replays the topic into a table of readings with location and type, and returns it."""
     replay = Replay(spark, data_dir)
-    return replay.run(ingest_enriched, replay.exports.sensors).read(ENRICHED_READINGS)
+    database = replay.run(ingest_enriched, replay.exports.path("sensors"))
+    return database.read(ENRICHED_READINGS).drop(BATCH_ID)
 
 
 def stream_quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,17 +3,25 @@
 Warm and humid together points to an open door; warm and dry to a failing cooler.
 """
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from frostline.functions.instants import MICROS, MINUTE, as_day, epoch_micros, floor_to
+from frostline.functions.instants import HOUR, MICROS, MINUTE, epoch_micros, floor_to
 from frostline.model import HUMIDITY, QUANTITIES, TEMPERATURE
 from frostline.operators.joins import join_lookup, join_salted
 from frostline.operators.selection import decoded, located, measured, typed_placements
-from frostline.streaming.feed import BATCH_ID, Feed
+from frostline.sources.database import is_in_partitions, partitions_in
+from frostline.streaming.feed import BATCH_ID, Feed, Registry
 from frostline.streaming.replay import Replay
-from frostline.streaming.sinks import append_batch, batched_table
+from frostline.streaming.sinks import (
+    append_batch,
+    batched_table,
+    commit_batch,
+    has_batch,
+    reused,
+    stamped,
+)
 
 PAIRING_SECONDS = 10 * MINUTE
 PAIRS_PER_TASK = 1_000_000
@@ -29,42 +37,48 @@ PAIRING_CANDIDATES = batched_table(
     "pairing_candidates",
     "Too-warm and humidity messages by location, with their arrival in microseconds",
     "location STRING, unit STRING, arrived BIGINT, msg_partition BIGINT, msg_offset BIGINT, "
-    "value DOUBLE, day DATE",
-    "day",
-    BATCH_ID,
+    "value DOUBLE, hour BIGINT",
+    "hour",
 )
 
 
 def pair_warm_with_humidity(
-    feed: Feed, sensors: DataFrame, within_seconds: int = PAIRING_SECONDS
+    feed: Feed, sensors: Registry, within_seconds: int = PAIRING_SECONDS
 ) -> StreamingQuery:
     """Appends each pair of a warm and a humidity message of one location that were stored at
     most ``within_seconds`` apart, in the batch that brings the second of the two.
 
-    Candidates are kept in a table, of which a batch reads only its own stretch of time. Unlike
-    a stream-stream join, that needs no watermark, so a lagging partition loses no pairs.
+    Candidates are kept in a table with one partition per hour, of which a batch reads and rewrites
+    only its own. Unlike a stream-stream join, that needs no watermark, so a lagging partition loses
+    no pairs.
     """
-    within = within_seconds * MICROS
-    arrived = F.col("arrived")
-    places = typed_placements(located(sensors)).drop("sensor_type")
+    database, table, within = feed.database, PAIRING_CANDIDATES, within_seconds * MICROS
+
+    def hour_of(micros: Column) -> Column:
+        return floor_to(micros, HOUR * MICROS)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        stretch = Observation()
-        candidates = (
-            join_lookup(batch, places, ["sensor_id", "unit"])
-            .withColumn("day", as_day(arrived / MICROS))
-            .observe(stretch, F.min(arrived).alias("first"), F.max(arrived).alias("last"))
-        )
-        append_batch(feed.database, PAIRING_CANDIDATES, batch_id, candidates)
-        if stretch.get.get("first") is None:
+        if has_batch(database, table, batch_id):
             return
-        first, last = F.lit(stretch.get["first"] - within), F.lit(stretch.get["last"] + within)
-        nearby = feed.database.read(PAIRING_CANDIDATES).where(
-            F.col("day").between(as_day(first / MICROS), as_day(last / MICROS))
-            & arrived.between(first, last)
-        )
-        pairs = _new_pairs(nearby, batch_id, within)
-        append_batch(feed.database, WARM_HUMIDITY_PAIRS, batch_id, pairs)
+        places = typed_placements(located(feed.registry(sensors))).drop("sensor_type")
+        placed = join_lookup(batch, places, ["sensor_id", "unit"]).drop("sensor_id")
+        arrived = F.col("arrived")
+        with reused(stamped(placed.withColumn("hour", hour_of(arrived)), batch_id)) as fresh:
+            first, last = fresh.agg(F.min(arrived) - within, F.max(arrived) + within).first()
+            if first is None:
+                return
+            stored = database.read(table)
+            nearby = stored.where(
+                F.col("hour").between(hour_of(F.lit(first)), last) & arrived.between(first, last)
+            )
+            # Old messages have met each other already.
+            pairs = _pairs(fresh, fresh.unionByName(nearby), within).unionByName(
+                _pairs(nearby, fresh, within)
+            )
+            append_batch(database, WARM_HUMIDITY_PAIRS, batch_id, pairs)
+            touched = stored.where(is_in_partitions(table, partitions_in(fresh, table)))
+            change = database.stage_partitions(table, touched.unionByName(fresh))
+            commit_batch(database, batch_id, change)
 
     relevant = (
         measured(decoded(feed.messages()), *QUANTITIES)
@@ -76,24 +90,23 @@ def pair_warm_with_humidity(
     return feed.for_each_batch(relevant, checkpoint, update)
 
 
-def _new_pairs(candidates: DataFrame, batch_id: int, within: int) -> DataFrame:
-    """The pairs that ``batch_id`` completes. A warm message meets only the humidity of its own
-    time slot and the two beside it, and a crowded slot is spread over several tasks."""
+def _pairs(warm: DataFrame, humid: DataFrame, within: int) -> DataFrame:
+    """Pairs the warm messages of one set with the humidity of another. A message meets only its
+    own time slot and the two beside it, and a crowded slot is spread over several tasks."""
 
-    def side(unit: str, role: str, value_name: str) -> DataFrame:
+    def side(candidates: DataFrame, unit: str, role: str, value_name: str) -> DataFrame:
         return candidates.where(F.col("unit") == unit).select(
             "location",
             floor_to(F.col("arrived"), within).alias("slot"),
             F.col("arrived").alias(f"{role}_arrived"),
-            F.col(BATCH_ID).alias(f"{role}_batch"),
             F.col("msg_partition").alias(f"{role}_partition"),
             F.col("msg_offset").alias(f"{role}_offset"),
             F.col("value").alias(value_name),
         )
 
     keys, slot = ["location", "slot"], F.col("slot")
-    humid = side(HUMIDITY.unit, "humidity", "humidity")
-    warm = side(TEMPERATURE.unit, "warm", "temperature").withColumn(
+    humid = side(humid, HUMIDITY.unit, "humidity", "humidity")
+    warm = side(warm, TEMPERATURE.unit, "warm", "temperature").withColumn(
         "slot", F.explode(F.array(slot - within, slot, slot + within))
     )
     pair_count = F.count("temperature") * F.count("humidity")
@@ -104,13 +117,12 @@ def _new_pairs(candidates: DataFrame, batch_id: int, within: int) -> DataFrame:
     )
     spread_by = F.xxhash64("warm_partition", "warm_offset")
     return join_salted(warm, humid, keys, "inner", loads, spread_by).where(
-        (F.abs(F.col("warm_arrived") - F.col("humidity_arrived")) <= within)
-        & (F.greatest("warm_batch", "humidity_batch") == batch_id)
+        F.abs(F.col("warm_arrived") - F.col("humidity_arrived")) <= within
     )
 
 
 def stream_warm_readings_with_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replays the topic; returns each warm message with the humidity messages around it."""
     replay = Replay(spark, data_dir)
-    database = replay.run(pair_warm_with_humidity, replay.exports.sensors)
+    database = replay.run(pair_warm_with_humidity, replay.exports.path("sensors"))
     return database.read(WARM_HUMIDITY_PAIRS).drop(BATCH_ID)

@@ -4,14 +4,15 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from frostline.plans.audit import audit_database
 from frostline.plans.rehearsals import FACT_COUNT, snapshot
-from frostline.streaming.replay import Replay
+from frostline.sources.database import Database
+from frostline.sources.scratch import materialize
+from frostline.streaming.replay import FIRST_RUN_TIME, Replay
 from frostline.streaming.warehouse import run_stream_job
 
-# When the first run takes place, unless a rehearsal is given another time.
-FIRST_RUN_TIME = datetime(2025, 4, 1, 3)
-
 
 def _run(replay: Replay, registry: str = "sensors", full_refresh: bool = False) -> None:
     run_stream_job(
@@ -76,3 +77,25 @@ def stream_refresh_after_sensor_move(
         _run(replay, registry)
         states.append(snapshot(replay.database, {}, run_no=run_no))
     return reduce(DataFrame.unionByName, states)
+
+
+def resume_and_audit_across_processes(
+    spark: SparkSession, data_dir: str, first_run: datetime = FIRST_RUN_TIME
+) -> DataFrame:
+    """Shows that tables and progress need no living process; returns an audit after two runs.
+
+    Each run and each audit opens the database under a name that the catalog has never seen, so it
+    knows nothing but the folders. The first run's messages expire before the second.
+    """
+    replay = Replay(spark, data_dir, first_run)
+
+    def reopened() -> Database:
+        return Database.scratch(spark, replay.database.folder)
+
+    audits = []
+    for run_no in replay.waves():
+        run_stream_job(replay.topic, replay.exports.path("sensors"), reopened(), replay.progress_dir)
+        replay.expire()
+        audit = audit_database(spark, reopened().name)
+        audits.append(materialize(audit.select(F.lit(run_no).alias("run_no"), "*"), "audit"))
+    return reduce(DataFrame.unionByName, audits)

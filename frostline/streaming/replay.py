@@ -14,6 +14,9 @@ from frostline.sources.scratch import new_folder
 from frostline.sources.topics import FileTopic
 from frostline.streaming.feed import Feed
 
+# When the first run of a rehearsal takes place, unless it is given another time.
+FIRST_RUN_TIME = datetime(2025, 4, 1, 3)
+
 
 class Replay:
     """Delivers all recorded messages to a new topic in two waves, split by their ``msg_time``.

@@ -1,18 +1,25 @@
 """Tables that say how each sensor stands: its newest reading and its stretches of reporting."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from frostline.analytics.availability import reporting_spans
-from frostline.functions.instants import MICROS, as_timestamp, epoch_micros, micros_as_timestamp
+from frostline.functions.instants import (
+    DAY,
+    MICROS,
+    as_timestamp,
+    epoch_micros,
+    floor_to,
+    micros_as_timestamp,
+)
 from frostline.model import MAX_SILENCE_SECONDS
 from frostline.operators.ordered import with_session_start
 from frostline.operators.selection import decoded, measured, timed
-from frostline.sources.database import Table
+from frostline.sources.database import Table, is_in_partitions, partitions_in
 from frostline.streaming.feed import BATCH_ID, Feed
 from frostline.streaming.replay import Replay
-from frostline.streaming.sinks import batched_table, save_state, state_before
+from frostline.streaming.sinks import batched_table, commit_batch, reused, stamped, state_before
 
 LATEST_READINGS = Table(
     "latest_readings",
@@ -22,8 +29,10 @@ LATEST_READINGS = Table(
 )
 REPORTING_SESSIONS = batched_table(
     "reporting_sessions",
-    "Each sensor's stretches of unbroken reporting",
-    "sensor_id STRING, started_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, message_count BIGINT",
+    "Each sensor's stretches of unbroken reporting, by the day on which they end",
+    "sensor_id STRING, started_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, message_count BIGINT, "
+    "day DATE",
+    "day",
 )
 
 
@@ -53,17 +62,15 @@ def track_latest_readings(feed: Feed) -> StreamingQuery:
     return feed.for_each_batch(candidates, feed.open_tables(LATEST_READINGS), update)
 
 
-def extend_sessions(sessions: DataFrame, readings: DataFrame, gap: int) -> DataFrame:
-    """``sessions`` after ``readings``, which may start, lengthen or join them."""
+def extend_sessions(sessions: DataFrame, spans: DataFrame, gap: int) -> DataFrame:
+    """``sessions`` after new reporting ``spans``, which may start, lengthen or join them."""
     known = sessions.select(
         "sensor_id",
         epoch_micros(F.col("started_at")).alias("first_at"),
         epoch_micros(F.col("last_at")).alias("last_at"),
         F.col("message_count").alias("row_count"),
     )
-    fresh = reporting_spans(readings, gap).withColumns(
-        {name: F.col(name) * MICROS for name in ("first_at", "last_at")}
-    )
+    fresh = spans.withColumns({name: F.col(name) * MICROS for name in ("first_at", "last_at")})
     return (
         with_session_start(fresh.unionByName(known), ["sensor_id"], gap * MICROS)
         .groupBy("sensor_id", micros_as_timestamp(F.col("session_start")).alias("started_at"))
@@ -71,21 +78,54 @@ def extend_sessions(sessions: DataFrame, readings: DataFrame, gap: int) -> DataF
             micros_as_timestamp(F.max("last_at")).alias("last_at"),
             F.sum("row_count").alias("message_count"),
         )
+        .withColumn("day", F.col("last_at").cast("date"))
     )
 
 
+def _is_near(spans: DataFrame, gap: int) -> Column:
+    """Whether a session comes within ``gap`` of a day that has one of ``spans``. Partitions and
+    Parquet statistics let a scan skip the others. The calendar bounds the days fetched."""
+    ends = F.explode(F.array("first_at", "last_at")).alias("second")
+    days = spans.select(ends).select(floor_to(F.col("second"), DAY)).distinct().collect()
+    stretches = []
+    for (midnight,) in sorted(days):
+        if stretches and stretches[-1][1] == midnight:
+            stretches[-1][1] += DAY
+        else:
+            stretches.append([midnight, midnight + DAY])
+    tests = [F.lit(False)]
+    for start, end in stretches:
+        earliest, latest = as_timestamp(F.lit(start - gap)), as_timestamp(F.lit(end + gap))
+        tests.append((F.col("day") >= earliest.cast("date")) & (F.col("started_at") <= latest))
+    # Joined pairwise, since a long chain of conditions would overflow the optimizer's stack.
+    while len(tests) > 1:
+        tests = [*tests[2:], tests[0] | tests[1]]
+    return tests[0]
+
+
 def track_sessions(feed: Feed, gap: int = MAX_SILENCE_SECONDS) -> StreamingQuery:
     """Keeps each sensor's sessions: its readings that follow each other within ``gap`` seconds.
 
     Buffered readings may come days late and close an old gap. Spark's session windows would have
-    to drop them at the watermark, and cannot take back a session that has been superseded.
+    to drop them at the watermark, and cannot take back a session that has been superseded. A batch
+    merges only the sessions near its messages, and rewrites only the days on which those end.
     """
+    database, table = feed.database, REPORTING_SESSIONS
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        before = state_before(feed.database, REPORTING_SESSIONS, batch_id)
-        if before is not None:
-            sessions = extend_sessions(before, batch, gap)
-            save_state(feed.database, REPORTING_SESSIONS, batch_id, sessions)
+        stored = state_before(database, table, batch_id)
+        if stored is None:
+            return
+        with reused(reporting_spans(batch, gap)) as spans:
+            heard = spans.select("sensor_id").distinct()
+            near = stored.where(_is_near(spans, gap)).join(heard, "sensor_id", "left_semi")
+            with reused(near), reused(extend_sessions(near, spans, gap)) as merged:
+                days = partitions_in(near.union(merged), table)
+                others = stored.where(is_in_partitions(table, days)).join(
+                    near, ["sensor_id", "started_at"], "left_anti"
+                )
+                rows = stamped(others.unionByName(merged), batch_id)
+                commit_batch(database, batch_id, database.stage_partitions(table, rows, days))
 
     readings = decoded(feed.messages()).select("sensor_id", "timestamp")
     return feed.for_each_batch(readings, feed.open_tables(REPORTING_SESSIONS), update)
@@ -99,4 +139,5 @@ def stream_latest_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replays the topic into each sensor's stretches of unbroken reporting, and returns them."""
-    return Replay(spark, data_dir).run(track_sessions).read(REPORTING_SESSIONS).drop(BATCH_ID)
+    database = Replay(spark, data_dir).run(track_sessions)
+    return database.read(REPORTING_SESSIONS).drop(BATCH_ID, "day")

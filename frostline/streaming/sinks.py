@@ -1,26 +1,29 @@
 """Writing a micro-batch to a table so that writing it again changes nothing.
 
 After a crash Spark repeats the batch that was under way. Each function here recognizes or
-overwrites what the first attempt left, by the ``batch_id`` column of the table.
+overwrites what the first attempt left: appended rows lie in their batch's own partition, and
+state is committed together with the number of its batch.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.plans.daily import is_day_of
-from frostline.sources.database import Database, Table
+from frostline.sources.database import Change, Database, Table, is_in_partitions, partitions_in
 from frostline.streaming.feed import BATCH_ID, settings_applied
 
 # Without this, a small batch would be kept, and then written, in as many pieces as the largest.
 _MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_LAST_BATCH = "frostline.last_batch"
 
 
-def batched_table(name: str, comment: str, columns: str, *partition_by: str) -> Table:
+def batched_table(
+    name: str, comment: str, columns: str, *partition_by: str, family: str | None = None
+) -> Table:
     """A table whose rows carry the number of the micro-batch that last wrote them."""
-    return Table(name, comment, f"{columns}, {BATCH_ID} BIGINT", partition_by)
+    return Table(name, comment, f"{columns}, {BATCH_ID} BIGINT", partition_by, family)
 
 
 @contextmanager
@@ -34,24 +37,36 @@ def reused(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    """The rows with the number of the batch that writes them."""
     return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
 
 
 def append_batch(database: Database, table: Table, batch_id: int, rows: DataFrame) -> None:
     """Appends to a table that is partitioned by ``batch_id``."""
-    database.overwrite_partitions(table, _stamped(rows, batch_id))
+    database.overwrite_partitions(table, stamped(rows, batch_id))
+
+
+def has_batch(database: Database, table: Table, batch_id: int) -> bool:
+    """Whether this batch, or a later one, has been committed to the table."""
+    return int(database.properties(table).get(_LAST_BATCH, -1)) >= batch_id
+
+
+def commit_batch(
+    database: Database, batch_id: int, *changes: Change, properties: Mapping[str, str] | None = None
+) -> None:
+    """Makes a batch's changes current, and marks it as done, in one step."""
+    database.commit(*changes, properties={_LAST_BATCH: str(batch_id), **(properties or {})})
 
 
 def state_before(database: Database, table: Table, batch_id: int) -> DataFrame | None:
     """The rows that the earlier batches left in a table; None if this batch is already in it."""
-    stored = database.read(table)
-    return stored.drop(BATCH_ID) if stored.where(F.col(BATCH_ID) >= batch_id).isEmpty() else None
+    return None if has_batch(database, table, batch_id) else database.read(table).drop(BATCH_ID)
 
 
 def save_state(database: Database, table: Table, batch_id: int, rows: DataFrame) -> None:
     """Replaces a table with its state after the batch. This must be the batch's last write."""
-    database.replace(table, _stamped(rows, batch_id))
+    commit_batch(database, batch_id, database.stage(table, stamped(rows, batch_id)))
 
 
 def merge_by_day(
@@ -67,8 +82,10 @@ def merge_by_day(
     are read and rewritten, so the table itself is the state, no watermark is needed to bound it,
     and no message is too late.
     """
+    stored = state_before(database, table, batch_id)
+    if stored is None:
+        return
     with reused(fresh):
-        stored = database.read(table).where(is_day_of(fresh))
-        is_done = is_day_of(stored.where(F.col(BATCH_ID) >= batch_id))
-        pending = stored.drop(BATCH_ID).unionByName(fresh).where(~is_done)
-        database.overwrite_partitions(table, _stamped(combine(pending), batch_id))
+        touched = stored.where(is_in_partitions(table, partitions_in(fresh, table)))
+        merged = stamped(combine(touched.unionByName(fresh)), batch_id)
+        commit_batch(database, batch_id, database.stage_partitions(table, merged))

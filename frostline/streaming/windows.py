@@ -21,7 +21,7 @@ from frostline.functions.instants import (
 from frostline.functions.values import is_finite
 from frostline.model import READING_SCHEMA, TEMPERATURE
 from frostline.operators.selection import decoded, placements, temperatures, with_hour, with_second
-from frostline.streaming.feed import BATCH_ID, Feed
+from frostline.streaming.feed import BATCH_ID, Feed, Registry
 from frostline.streaming.replay import Replay
 from frostline.streaming.sinks import append_batch, batched_table, merge_by_day, reused
 
@@ -61,7 +61,7 @@ def _combine_hours(partials: DataFrame) -> DataFrame:
     )
 
 
-def track_hourly_temperature(feed: Feed, sensors: DataFrame) -> StreamingQuery:
+def track_hourly_temperature(feed: Feed, sensors: Registry) -> StreamingQuery:
     """Keeps one row of statistics per location and hour current, however late messages come."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -75,7 +75,7 @@ def track_hourly_temperature(feed: Feed, sensors: DataFrame) -> StreamingQuery:
             )
             .withColumns({"hour_start": as_timestamp(F.col("hour")), "day": as_day(F.col("hour"))})
         )
-        fresh = _combine_hours(per_sensor.join(placements(sensors), "sensor_id"))
+        fresh = _combine_hours(per_sensor.join(placements(feed.registry(sensors)), "sensor_id"))
         merge_by_day(feed.database, HOURLY_TEMPERATURE, batch_id, fresh, _combine_hours)
 
     usable = with_hour(temperatures(decoded(feed.messages()))).select("sensor_id", "hour", "value")
@@ -106,7 +106,7 @@ def _window_partials(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
-def track_sliding_maximum(feed: Feed, sensors: DataFrame) -> StreamingQuery:
+def track_sliding_maximum(feed: Feed, sensors: Registry) -> StreamingQuery:
     """Keeps each location's maximum over a sliding hour current, from timely messages only.
 
     A message is timely if it was stored within an hour of its timestamp. The others would
@@ -118,7 +118,7 @@ def track_sliding_maximum(feed: Feed, sensors: DataFrame) -> StreamingQuery:
     def update(batch: DataFrame, batch_id: int) -> None:
         with reused(batch):
             append_batch(feed.database, UNTIMELY_READINGS, batch_id, batch.where(~is_timely))
-            fresh = _window_partials(batch.where(is_timely), sensors)
+            fresh = _window_partials(batch.where(is_timely), feed.registry(sensors))
             merge_by_day(feed.database, SLIDING_MAXIMUM, batch_id, fresh, _combine_windows)
 
     is_temperature = (F.col("unit") == TEMPERATURE.unit) & is_finite(F.col("value"))
@@ -130,12 +130,12 @@ def track_sliding_maximum(feed: Feed, sensors: DataFrame) -> StreamingQuery:
 def stream_hourly_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replays the topic into hourly temperature statistics per location, and returns them."""
     replay = Replay(spark, data_dir)
-    database = replay.run(track_hourly_temperature, replay.exports.sensors)
+    database = replay.run(track_hourly_temperature, replay.exports.path("sensors"))
     return database.read(HOURLY_TEMPERATURE).drop(BATCH_ID, "day")
 
 
 def stream_sliding_maximum_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replays the topic into each location's maximum over a sliding hour, and returns that."""
     replay = Replay(spark, data_dir)
-    database = replay.run(track_sliding_maximum, replay.exports.sensors)
+    database = replay.run(track_sliding_maximum, replay.exports.path("sensors"))
     return database.read(SLIDING_MAXIMUM).drop(BATCH_ID, "day")

@@ -1,4 +1,4 @@
-"""Made-up sensors and readings, to try the jobs out and to load-test a cluster.
+"""Made-up sensors and readings, to fill the folders and topics that tests run the jobs on.
 
 The rows depend only on the seed, not on the number of executors or partitions.
 """
@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.functions.draws import DEFAULT_SEED, choice, draw, uuid4
+from frostline.functions.draws import DEFAULT_SEED, draw
 from frostline.model import HUMIDITY, QUANTITIES, TEMPERATURE, Quantity
 from frostline.schedule import Schedule
 from frostline.sources.exports import Exports
@@ -20,6 +20,26 @@ DEFAULT_SENSOR_COUNT = 10
 DEFAULT_LOCATIONS = tuple(f"warehouse-{letter}" for letter in "ABCDE")
 
 
+def choice(options: Sequence[str], seed: int, purpose: str, *keys: Column | str) -> Column:
+    """One of ``options``, each equally likely."""
+    position = F.pmod(draw(seed, purpose, *keys), F.lit(len(options))).cast("int")
+    return F.get(F.array(*map(F.lit, options)), position)
+
+
+def uuid4(seed: int, purpose: str, *keys: Column | str) -> Column:
+    """A lower-case version 4 UUID."""
+    digits = F.md5(F.concat_ws(":", F.lit(seed), F.lit(purpose), *keys))
+    version, variant = F.lit("4"), F.lit("8")
+    return F.concat_ws(
+        "-",
+        digits.substr(1, 8),
+        digits.substr(9, 4),
+        F.concat(version, digits.substr(14, 3)),
+        F.concat(variant, digits.substr(18, 3)),
+        digits.substr(21, 12),
+    )
+
+
 def synthetic_sensors(
     spark: SparkSession,
     count: int = DEFAULT_SENSOR_COUNT,
@@ -91,8 +111,3 @@ def seed_stream(
     """
     land_if_absent(sensors, target.path("sensors"))
     return publish(synthetic_readings(target.sensors, schedule, seed), topic)
-
-
-def generate_readings(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A week of made-up readings for the real fleet, to load-test the jobs at its size."""
-    return synthetic_readings(Exports(spark, data_dir).sensors, seed=seed)

@@ -113,7 +113,7 @@ def test_merging_an_export_twice_changes_neither_table(spark, database):
     for _ in range(2):
         upserts.merge_export(database, readings_of(spark, export), "monday")
 
-    assert_same_rows(database.read(FACT_READINGS), [*stored[2:], *export[1:3]])
+    assert_same_rows(database.read(FACT_READINGS).drop("day"), [*stored[2:], *export[1:3]])
     assert_same_rows(
         database.read(upserts.REJECTED_READINGS), [(*row, "monday") for row in rejected]
     )

@@ -1,7 +1,11 @@
-"""The command line, from seeding a folder to auditing the tables."""
+"""The command line, from delivering a folder to auditing the tables."""
 
 import inspect
+import os
 import re
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -11,8 +15,12 @@ from frostline.jobs import FOLLOWERS, JOBS, UPDATES
 from frostline.model import READING_SCHEMA
 from frostline.plans.star import FACT_READINGS, WAREHOUSE_TEMPERATURE
 from frostline.plans.upserts import REJECTED_READINGS
+from frostline.schedule import Schedule
+from frostline.sources.exports import Exports
+from frostline.sources.topics import FileTopic
 from frostline.streaming.ingestion import ENRICHED_READINGS
 from tests.helpers import assert_same_rows, duckdb_rows, moment, write_rows
+from tests.simulator import seed_batch, seed_stream, synthetic_sensors
 
 MAXIMA_SQL = """
     SELECT location, max(value) AS max_temperature FROM readings JOIN sensors USING (sensor_id)
@@ -20,14 +28,28 @@ MAXIMA_SQL = """
 """
 
 
+def counts_in(output: str) -> dict[str, int]:
+    counts = re.findall(r"\|(\w+) *\|[A-Z][^|]*\|(\d+) *\|", output)
+    return {table: int(count) for table, count in counts}
+
+
 def audited_rows(database, capsys) -> dict[str, int]:
     main(["audit", "--database", database.name])
-    counts = re.findall(r"\|(\w+) *\|[A-Z][^|]*\|(\d+) *\|", capsys.readouterr().out)
-    return {table: int(count) for table, count in counts}
+    return counts_in(capsys.readouterr().out)
+
+
+def seed_files(spark, folder: Path, days: int = 7) -> None:
+    seed_batch(synthetic_sensors(spark), Exports(spark, str(folder)), Schedule(days=days))
+
 
+def seed_topic(spark, folder: Path, seed: int, sensors: int = 10, days: int = 7) -> None:
+    fleet, topic = synthetic_sensors(spark, sensors, seed=seed), FileTopic(str(folder / "topic"))
+    seed_stream(fleet, Exports(spark, str(folder)), topic, Schedule(days=days), seed)
 
-def test_seeding_then_the_batch_job(database, tmp_path, capsys):
-    main(["seed-batch", "--data-dir", str(tmp_path)])
+
+def test_landing_then_the_batch_job(database, tmp_path, capsys):
+    seed_files(database.spark, tmp_path / "exported")
+    main(["land", "--data-dir", str(tmp_path / "exported"), "--to", str(tmp_path)])
     main(["batch", "--data-dir", str(tmp_path), "--database", database.name, "--sql"])
 
     counts = audited_rows(database, capsys)
@@ -38,14 +60,47 @@ def test_seeding_then_the_batch_job(database, tmp_path, capsys):
 def test_two_waves_double_the_streamed_readings_of_one_registry(database, tmp_path, capsys):
     places = ["--data-dir", str(tmp_path), "--topic-dir", str(tmp_path / "topic")]
     tables = ["--database", database.name, "--progress-dir", str(tmp_path / "progress")]
-    for seed, sensors in (("1", "10"), ("2", "3")):
-        main(["seed-stream", *places, "--seed", seed, "--sensors", sensors])
+    for seed, sensors in ((1, 10), (2, 3)):
+        seed_topic(database.spark, tmp_path, seed, sensors)
         main(["stream", *places, *tables])
 
     counts = audited_rows(database, capsys)
     assert (counts["dim_sensors"], counts["fact_readings"]) == (10, 20_160)
 
 
+def test_new_processes_resume_and_audit_without_a_metastore(spark, tmp_path):
+    settings = tmp_path / "settings"
+    settings.mkdir()
+    (settings / "spark-defaults.conf").write_text("spark.ui.enabled false\nspark.master local[2]\n")
+    library = str(Path(cli.__file__).parents[1])
+    environment = os.environ | {"SPARK_CONF_DIR": str(settings), "PYTHONPATH": library}
+
+    def in_new_process(*arguments: str) -> str:
+        command = [sys.executable, "-m", "frostline", *arguments, "--database", "cold_chain"]
+        options = {"env": environment, "cwd": tmp_path, "capture_output": True, "text": True}
+        return subprocess.run(command, **options, check=True, timeout=300).stdout
+
+    places = ["--data-dir", str(tmp_path), "--topic-dir", "topic", "--progress-dir", "progress"]
+    for seed, location in ((1, ["--location", str(tmp_path / "elsewhere")]), (2, [])):
+        seed_topic(spark, tmp_path, seed, days=1)
+        in_new_process("stream", *places, *location)
+        for expired in (tmp_path / "topic").rglob("*.parquet"):
+            expired.unlink()
+    counts = counts_in(in_new_process("audit"))
+    assert (len(counts), counts["dim_sensors"], counts["fact_readings"]) == (3, 10, 2_880)
+
+
+def test_broker_settings_reach_the_connector(spark, database, monkeypatch):
+    topics = []
+    monkeypatch.setattr(cli, "run_stream_job", lambda topic, *_: topics.append(topic))
+    common = ["--data-dir", "x", "--database", database.name, "--progress-dir", "x", "--brokers", "b:1"]
+    main(["stream", *common])
+    main(["stream", *common, "--accept-loss", "--option", "minPartitions=64", "--option", "a=b=c"])
+    strict, lenient = (topic.reader_options() for topic in topics)
+    assert strict["failOnDataLoss"] == "true"
+    assert lenient == strict | {"failOnDataLoss": "false", "minPartitions": "64", "a": "b=c"}
+
+
 def test_a_job_stores_its_result(spark, odd_dir, tmp_path):
     output = str(tmp_path / "result")
     main(["run", "plan_spot_checks", "--data-dir", odd_dir, "--output", output])
@@ -63,11 +118,12 @@ def test_a_report_takes_its_time_from_the_command_line(spark, odd_dir, tmp_path)
 
 def test_a_later_export_is_merged_into_the_stored_readings(database, tmp_path):
     first, later = (["--data-dir", str(tmp_path / name)] for name in ("first", "later"))
-    main(["seed-batch", *first, "--days", "1"])
-    main(["seed-batch", *later, "--days", "2"])
+    seed_files(database.spark, tmp_path / "first", days=1)
+    seed_files(database.spark, tmp_path / "later", days=2)
     main(["batch", *first, "--database", database.name])
     main(["update", "merge_export", *later, "--database", database.name])
-    assert_same_rows(database.read(FACT_READINGS), duckdb_rows("FROM readings", later[1]))
+    stored = database.read(FACT_READINGS).drop("day")
+    assert_same_rows(stored, duckdb_rows("FROM readings", later[1]))
 
 
 def test_exports_in_folders_of_one_name_keep_their_own_rejected_rows(database, tmp_path):
@@ -85,7 +141,8 @@ def test_exports_in_folders_of_one_name_keep_their_own_rejected_rows(database, t
 def test_a_follower_resumes_in_its_database(database, tmp_path):
     places = ["--data-dir", str(tmp_path), "--topic-dir", str(tmp_path / "topic")]
     tables = ["--database", database.name, "--progress-dir", str(tmp_path / "progress")]
-    main(["seed-stream", *places, "--days", "1"])
+    seed_files(database.spark, tmp_path, days=1)
+    main(["publish", *places])
     for _ in range(2):
         main(["follow", "ingest_enriched", *places, *tables])
     assert database.read(ENRICHED_READINGS).count() == 1_440
@@ -95,7 +152,7 @@ def test_a_follower_resumes_in_its_database(database, tmp_path):
 def test_the_command_line_supplies_all_that_a_job_requires(job):
     _, *parameters = inspect.signature(job).parameters.values()
     required = {each.name for each in parameters if each.default is each.empty}
-    assert required <= {*cli.INPUT_TABLES, "export_name"}
+    assert required <= {*cli.INPUT_TABLES, "export_name", "cutoff"}
 
 
 def test_every_job_is_listed_with_what_it_does(capsys):

@@ -2,7 +2,6 @@
 
 import json
 import uuid
-from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -11,9 +10,10 @@ from pyspark.sql import functions as F
 from frostline import model
 from frostline.operators.selection import decoded
 from frostline.schedule import Schedule
-from frostline.sources import landing, synthetic
+from frostline.sources import landing
 from frostline.sources.reports import literal_table
 from frostline.sources.topics import FileTopic, KafkaTopic
+from tests import simulator
 from tests.helpers import assert_same_rows, read_rows, readings_of, sensors_of, tuples
 from tests.star_rows import FIRST_WAVE, SECOND_WAVE, SENSORS
 
@@ -60,6 +60,11 @@ def test_a_broker_is_read_from_the_oldest_message_and_a_loss_is_an_error():
     assert topic.writer_options()["topic"] == "readings"
 
 
+def test_a_broker_is_asked_for_a_stretch_of_time_in_whole_milliseconds():
+    options = KafkaTopic("broker:9092").range_options(1_999, 5_000)
+    assert (options["startingTimestamp"], options["endingTimestamp"]) == ("1", "6")
+
+
 def test_broker_records_get_the_message_columns_in_utc(spark):
     records = literal_table(spark, "partition INT, offset BIGINT, value BINARY", [(3, 7, b"{}")])
     stamped = records.withColumn("timestamp", F.timestamp_seconds(F.lit(3_600)))
@@ -67,16 +72,16 @@ def test_broker_records_get_the_message_columns_in_utc(spark):
 
 
 def test_made_up_sensors_are_numbered_and_drawn_from_the_known_values(spark):
-    rows = tuples(synthetic.synthetic_sensors(spark, 1_000))
+    rows = tuples(simulator.synthetic_sensors(spark, 1_000))
     ids, locations, types = zip(*rows, strict=True)
     assert list(ids) == [f"sensor-{number:03d}" for number in range(1, 1_001)]
-    assert set(locations) == set(synthetic.DEFAULT_LOCATIONS)
+    assert set(locations) == set(simulator.DEFAULT_LOCATIONS)
     assert set(types) == {"temperature", "humidity"}
 
 
 def test_made_up_readings_cover_the_schedule_within_each_normal_range(spark):
     sensors = sensors_of(spark, SENSORS + SENSORS[:1] + [("s10", "A", None)])
-    rows = tuples(synthetic.synthetic_readings(sensors))
+    rows = tuples(simulator.synthetic_readings(sensors))
     ids, sensor_ids, timestamps, _, _ = zip(*rows, strict=True)
 
     assert len(rows) == len({uuid.UUID(each, version=4) for each in ids}) == 10_080
@@ -87,13 +92,7 @@ def test_made_up_readings_cover_the_schedule_within_each_normal_range(spark):
         quantity = model.TEMPERATURE if sensor_id in thermometers else model.HUMIDITY
         assert unit == quantity.unit
         assert quantity.low <= value == round(value, 2) <= quantity.high
-    assert_same_rows(synthetic.synthetic_readings(sensors.repartition(3)), rows)
-
-
-def test_a_week_is_made_up_for_every_sensor_of_the_registry(spark, odd_dir):
-    listed = {row[0] for row in read_rows(odd_dir, "sensors")} - {None}
-    made_up = tuples(synthetic.generate_readings(spark, odd_dir).select("sensor_id"))
-    assert Counter(made_up) == {(sensor_id,): 1_008 for sensor_id in listed}
+    assert_same_rows(simulator.synthetic_readings(sensors.repartition(3)), rows)
 
 
 @pytest.mark.parametrize("settings", [{"days": 0}, {"interval_seconds": 0}])

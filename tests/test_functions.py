@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions import climate, draws, instants, payloads
 from frostline.sources.reports import literal_table
+from tests import simulator
 from tests.helpers import NAN, assert_same_rows, tuples
 from tests.odd_rows import BAD_TIMESTAMPS
 
@@ -86,8 +87,8 @@ def test_draws_are_even_and_independent_of_the_partitioning(spark):
         return tuples(
             spark.range(0, 3_000, 1, partitions).select(
                 draws.uniform(seed, "fraction", "id"),
-                draws.choice(["a", "b", "c"], seed, "letter", "id"),
-                draws.uuid4(seed, "name", "id"),
+                simulator.choice(["a", "b", "c"], seed, "letter", "id"),
+                simulator.uuid4(seed, "name", "id"),
             )
         )
 

@@ -22,6 +22,10 @@ STATEMENTS = {
     "max_temperature_by_placement": ("plans", "max_temperature_as_placed"),
     "incremental_daily_maximum": ("plans", "daily_maximum_of_both_exports"),
     "archive_readings_by_day": ("plans", "archive_manifest"),
+    "retire_old_readings": ("plans", "reading_tiers"),
+    "daily_compliance_report": ("plans", "daily_compliance"),
+    "resume_and_audit_across_processes": ("streaming", "row_counts_per_run"),
+    "stream_add_payload_fields": ("streaming", "widened_messages"),
     "land_batch_files": ("sources", "delivery_row_counts"),
     "land_sensors_if_absent": ("sources", "first_offered_sensors"),
     "stream_warehouse_temperature": ("streaming", "max_temperature_of_messages"),

@@ -1,13 +1,14 @@
 """Streaming jobs lose and double nothing when they crash and Spark repeats a batch."""
 
 import time
+from dataclasses import replace
 from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
 
-from frostline.operators import joins
 from frostline.sources.database import Database
+from frostline.sources.landing import land, publish
 from frostline.sources.topics import FileTopic
 from frostline.streaming import alerts, continuity, ingestion, pairing, sensor_state, windows
 from frostline.streaming.feed import BATCH_ID, Feed
@@ -139,9 +140,9 @@ def test_sessions(feed):
         feed,
         sensor_state.REPORTING_SESSIONS,
         [
-            ("t", moment(-7_200), moment(-7_200), 1),
-            ("t", moment(0), moment(1_800), 3),
-            ("h", moment(60), moment(60), 2),
+            ("t", moment(-7_200), moment(-7_200), 1, moment(-7_200).date()),
+            ("t", moment(0), moment(1_800), 3, DAY),
+            ("h", moment(60), moment(60), 2, DAY),
         ],
     )
 
@@ -161,6 +162,7 @@ def test_range_alerts(feed):
 
 
 def test_silence_alerts(spark, feed):
+    feed = replace(feed, clock=lambda: moment(4_000))
     run_with_crash(feed, alerts.raise_silence_alerts, sensors_of(spark, SENSORS))
     assert_stored(
         feed,
@@ -174,9 +176,9 @@ def test_silence_alerts(spark, feed):
     )
 
 
+@pytest.mark.usefixtures("without_broadcasts")
 def test_pairs_when_crowded_slots_are_salted(spark, feed, monkeypatch):
     monkeypatch.setattr(pairing, "PAIRS_PER_TASK", 0.25)
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     run_with_crash(feed, pairing.pair_warm_with_humidity, sensors_of(spark, SENSORS), 1_900)
     assert_stored(
         feed,
@@ -201,11 +203,13 @@ def test_expired_messages_stop_the_job_until_the_loss_is_accepted(feed):
     assert_stored(feed, continuity.TOPIC_POSITIONS, [(0, 0, 3, 3, 1), (1, 0, 2, 3, 0)])
 
 
-def test_a_running_job_alerts_although_the_whole_topic_is_quiet(spark, feed):
+def test_a_job_that_caught_up_goes_live_and_alerts_although_the_topic_is_quiet(spark, feed):
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     deliver(feed, [(0, 0, now, payload(WARM))])
-    live = Feed(feed.topic, feed.database, feed.progress_dir, every="2 seconds")
-    query = alerts.raise_silence_alerts(live, sensors_of(spark, SENSORS[:1]), limit_seconds=1)
+    sensors = sensors_of(spark, SENSORS[:1])
+    alerts.raise_silence_alerts(feed, sensors, limit_seconds=1)
+    assert feed.database.read(alerts.SILENCE_ALERTS).isEmpty()
+    query = alerts.raise_silence_alerts(replace(feed, every="2 seconds"), sensors, limit_seconds=1)
     try:
         deadline = time.monotonic() + 120
         while feed.database.read(alerts.SILENCE_ALERTS).isEmpty() and time.monotonic() < deadline:
@@ -217,6 +221,108 @@ def test_a_running_job_alerts_although_the_whole_topic_is_quiet(spark, feed):
     assert tuples(raised) == [("t", now)]
 
 
+def test_offsets_go_on_after_a_full_expiry_so_that_the_loss_shows(spark, feed):
+    def publish_five_and_expire_the_rest() -> None:
+        for expired in Path(feed.topic.folder).rglob("*.parquet"):
+            expired.unlink()
+        publish(readings_of(spark, [WARM] * 5).coalesce(1), feed.topic)
+
+    publish_five_and_expire_the_rest()
+    continuity.ingest_without_gaps(feed)
+    publish_five_and_expire_the_rest()
+    publish_five_and_expire_the_rest()
+    with pytest.raises(continuity.MessagesExpired) as stop:
+        continuity.ingest_without_gaps(feed)
+    assert stop.value.losses == [(0, 5, 5)]
+
+
+def test_an_offset_that_goes_back_hides_no_loss_and_is_never_accepted(feed):
+    deliver(feed, FIRST_WAVE)
+    continuity.ingest_without_gaps(feed)
+    deliver(feed, [(0, 1, moment(5_000), None), (1, 3, moment(5_000), None)])
+    with pytest.raises(continuity.OffsetsReset, match=r"\[0\]"):
+        continuity.ingest_without_gaps(feed, accept_loss=True)
+
+
+@pytest.mark.parametrize("partitions", [(0, 1), (1, 0)])
+def test_range_alerts_do_not_depend_on_which_partition_runs_ahead(feed, partitions):
+    values = {(0, 0): 11.0, (1, 0): 1.0, (0, 1): 11.0}
+    sent = [
+        (*place, moment(second), payload(celsius("t", 0, value)))
+        for second, (place, value) in enumerate(values.items())
+    ]
+    for partition in partitions:
+        deliver(feed, [message for message in sent if message[0] == partition])
+    one_by_one = replace(feed, topic=FileTopic(feed.topic.folder, {"maxFilesPerTrigger": "1"}))
+    assert len(alerts.raise_range_alerts(one_by_one).recentProgress) == 2
+    assert_stored(
+        feed,
+        alerts.RANGE_ALERTS,
+        [
+            (0, 0, moment(0), "t", 11.0, "normal", "above"),
+            (1, 0, moment(1), "t", 1.0, "above", "normal"),
+            (0, 1, moment(2), "t", 11.0, "normal", "above"),
+        ],
+    )
+    assert_stored(feed, alerts.HELD_MESSAGES, [])
+
+
+def test_a_running_follower_takes_up_a_new_registry(spark, feed, tmp_path):
+    registry, query = str(tmp_path / "sensors.parquet"), None
+    try:
+        for offset, location in enumerate(["old", "new"]):
+            land(sensors_of(spark, [("t", location, "temperature")]), registry)
+            deliver(feed, [(0, offset, moment(0), payload(WARM))])
+            query = query or ingestion.ingest_enriched(replace(feed, every="1 second"), registry)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    stored = feed.database.read(ingestion.ENRICHED_READINGS)
+    assert_same_rows(stored.select("location"), [("old",), ("new",)])
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(sensor_state.track_sessions, sensor_state.REPORTING_SESSIONS), (None, pairing.PAIRING_CANDIDATES)],
+)
+def test_a_batch_neither_reads_nor_rewrites_distant_days(spark, feed, job, table):
+    def run_on(second: int) -> None:
+        deliver(feed, [(0, second, moment(second), payload(celsius("t", second, 11.0)))])
+        job(feed) if job else pairing.pair_warm_with_humidity(feed, sensors_of(spark, SENSORS))
+
+    run_on(0)
+    (old_file,) = feed.database.read(table).inputFiles()
+    # A job that opened the file now would fail on this made-up damage.
+    Path(old_file.removeprefix("file:")).write_bytes(b"unreadable")
+    for second in (5 * 86_400, 5 * 86_400 + 1):
+        run_on(second)
+    assert old_file in feed.database.read(table).inputFiles()
+
+
+def test_only_the_first_batch_reads_the_history(spark, feed):
+    history = readings_of(spark, [DAMP, *(celsius("old", second, 1.0) for second in range(500))])
+    rows_read = []
+    for wave in (FIRST_WAVE, SECOND_WAVE):
+        deliver(feed, wave)
+        rows_read.append(ingestion.backfill_and_follow(feed, history).lastProgress.numInputRows)
+    assert rows_read[0] > 500 and rows_read[1] <= 2 * len(SECOND_WAVE)
+    assert feed.database.read(ingestion.BACKFILLED_READINGS).where("sensor_id = 'h'").count() == 1
+
+
+def test_widening_keeps_rows_files_and_later_runs(feed):
+    deliver(feed, [(0, 0, moment(0), b'{"battery": 1}')])
+    ingestion.ingest_readings(feed)
+    files = set(feed.database.read(ingestion.FACT_READINGS).inputFiles())
+    for offset, fields in ((1, {"battery": "DOUBLE"}), (2, None)):
+        deliver(feed, [(0, offset, moment(0), b'{"battery": 2}')])
+        ingestion.ingest_readings(feed, fields)
+    stored = feed.database.read(ingestion.FACT_READINGS)
+    assert_same_rows(stored.select("battery"), [(None,), (2.0,), (2.0,)])
+    assert files < set(stored.inputFiles())
+    with pytest.raises(ValueError, match="another type"):
+        ingestion.ingest_readings(feed, {"battery": "STRING"})
+
+
 def test_a_small_batch_is_kept_in_one_piece(spark):
     with reused(spark.range(1_000).selectExpr("id % 100").distinct()) as kept:
         assert kept.count() == 100
