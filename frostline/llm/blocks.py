@@ -52,7 +52,6 @@ class Blocks:
     """A stored corpus, and the answers that its blocks have got so far."""
 
     stored: DataFrame
-    size: int
     shards: int
     answers: tuple[DataFrame, ...] = ()
 
@@ -62,27 +61,27 @@ class Blocks:
         rows: DataFrame,
         encode: Callable[[pa.RecordBatch], tuple[Arrays, int]],
         block_bytes: int,
-        size_per_shard: int,
     ) -> "Blocks":
         """Cuts ``rows``, by their binary ``text``, into blocks and stores what ``encode`` makes
-        of each: arrays and a size. There is one shard for every ``size_per_shard`` of all sizes."""
+        of each: arrays, and a number for ``found``. There are as many shards as full blocks."""
 
         def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             block = TaskContext.get().partitionId() << 32
             for batch in batches:
                 for part in slices(batch["text"], block_bytes):
-                    arrays, size = encode(batch[part])
-                    row = {"block": [block], "size": [int(size)], "content": [_freeze(arrays)]}
-                    yield pa.record_batch(row)
+                    arrays, found = encode(batch[part])
+                    size = batch["text"][part].nbytes
+                    row = {"block": block, "size": size, "found": found, "content": _freeze(arrays)}
+                    yield pa.RecordBatch.from_pylist([row])
                     block += 1
 
-        made = rows.mapInArrow(make, "block long, size long, content binary")
+        made = rows.mapInArrow(make, "block long, size long, found long, content binary")
         stored = materialize(made, "blocks", compression="none")
         size = stored.agg(F.sum("size")).first()[0] or 0
-        return cls(stored, size, shards=size // size_per_shard + 1)
+        return cls(stored, shards=size // block_bytes + 1)
 
     def ask(self, dialogue: Dialogue, details: Sequence[str], *answer: Answer) -> "Blocks":
-        """Sends out the dialogue's next questions, one for each ``answer``, and stores the replies."""
+        """Sends the dialogue's next questions, one for each ``answer``, and stores the replies."""
         shards, columns = self.shards, ["keys", *details]
 
         def parcels_of(block: int, topic: int, question: Question) -> pa.Table:
@@ -112,12 +111,12 @@ class Blocks:
         replies = parcels.applyInArrow(reply, f"{_ADDRESS}, answers binary, found long")
         with releasing_shuffles(self.stored.sparkSession):
             answers = materialize(replies, "answers", compression="zstd")
-        return Blocks(self.stored, self.size, shards, (*self.answers, answers))
+        return Blocks(self.stored, shards, (*self.answers, answers))
 
     @property
     def found(self) -> int:
-        """The sum of the numbers that the shards returned beside their latest answers."""
-        return self.answers[-1].agg(F.sum("found")).first()[0] or 0
+        """The sum of the numbers that came with the latest answers, or else with the blocks."""
+        return (self.stored, *self.answers)[-1].agg(F.sum("found")).first()[0] or 0
 
     def conclude(self, dialogue: Dialogue, schema: str) -> DataFrame:
         """What the dialogue returns for each block, once all its questions are answered."""

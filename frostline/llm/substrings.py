@@ -68,7 +68,7 @@ def remove_repeated_substrings(
     method = _Deduplicator(min_bytes, hot_bucket)
     rows = docs.select(F.col("doc_id").cast("long"), utf8(F.col("text")).alias("text"))
     return (
-        Blocks.store(rows, _encode, block_bytes, size_per_shard=block_bytes)
+        Blocks.store(rows, _encode, block_bytes)
         .ask(method.dialogue, ["weights"], add_up)
         .ask(method.dialogue, ["snippets", "owners"], method.find_earlier)
         .conclude(method.dialogue, _RESULT)
@@ -82,7 +82,7 @@ def _encode(rows: pa.RecordBatch) -> tuple[Arrays, int]:
         "offsets": offsets,
         "ids": rows["doc_id"].fill_null(_LAST_ID).to_numpy(),
         "no_id": rows["doc_id"].is_null().to_numpy(zero_copy_only=False),
-    }, len(data)
+    }, 0
 
 
 @dataclass(frozen=True)

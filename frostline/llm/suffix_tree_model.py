@@ -66,8 +66,8 @@ def score_with_suffix_tree(
         F.coalesce(learn_from, F.lit(False)).alias("train"),
         utf8(F.col("text")).alias("text"),
     )
-    blocks = Blocks.store(rows, _encode, block_bytes, size_per_shard=block_bytes // 8)
-    tree = partial(_Tree, max_depth, min_count, min_gain_bits, blocks.size)
+    blocks = Blocks.store(rows, _encode, block_bytes)
+    tree = partial(_Tree, max_depth, min_count, min_gain_bits, blocks.found)
     blocks = blocks.ask(tree(0).dialogue, ["weights"], add_up)
     tree = tree(blocks.found)
     for _ in range(max_depth + 1):
@@ -76,7 +76,8 @@ def score_with_suffix_tree(
 
 
 def _encode(rows: pa.RecordBatch) -> tuple[Arrays, int]:
-    """A block as numbers into its own vocabulary, frequent words first so that they pack well."""
+    """A block as numbers into its own vocabulary, frequent words first so that they pack well, and
+    its number of training tokens."""
     words = Words.of(rows["text"].cast(pa.binary()))
     distinct = words.strings(lower=True).dictionary_encode()
     numbers = np.insert(distinct.indices.to_numpy() + 1, words.offsets[1:], 0)
@@ -92,7 +93,7 @@ def _encode(rows: pa.RecordBatch) -> tuple[Arrays, int]:
         "train": train,
         "ids": rows["doc_id"].fill_null(0).to_numpy(),
         "no_id": rows["doc_id"].is_null().to_numpy(zero_copy_only=False),
-    }, sizes[train].sum()
+    }, int(sizes[train].sum())
 
 
 @dataclass
@@ -218,10 +219,10 @@ def _gains(level: _Level, upper: _Level | None, member: np.ndarray) -> np.ndarra
 
 def _blend(level: _Level, upper: _Level, blend: np.ndarray) -> None:
     """Gives each gram its probability, from the weight of its context's own counts."""
-    own, inherited = blend / upper.counts[level.context], 1 - blend
+    share, rest = level.counts / upper.counts[level.context], 1 - blend
     level.is_kept = blend > 0
-    level.probability = own * level.counts + inherited * upper.probability[level.parent]
-    level.left_out = blend * _left_out_share(level, upper) + inherited * upper.left_out[level.parent]
+    level.probability = blend * share + rest * upper.probability[level.parent]
+    level.left_out = blend * _left_out_share(level, upper) + rest * upper.left_out[level.parent]
 
 
 def _left_out_share(level: _Level, upper: _Level) -> np.ndarray:
