@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from frostline.llm.corpus import read_table, word_count
 from frostline.operators.joins import join_lookup
 from frostline.operators.ordered import preceding, running
-from frostline.sources.scratch import materialize
+from frostline.sources.scratch import materialize, task_count
 
 # A prime above any quota, so that multiplying by it permutes a source's blocks.
 _PRIME = 2_147_483_647
@@ -52,8 +52,8 @@ class Recipe:
 class Mix:
     """``sources`` has per ``source`` its ``source_size``, ``target`` and ``quota`` of blocks.
 
-    ``draws`` has one row each time that a document is taken, in shuffled order, with one
-    partition per shard: the input ``row`` as a struct, its ``epoch``, its ``shard``, and the
+    ``draws`` has one row each time that a document is taken, in shuffled order within partitions
+    that hold whole shards: the input ``row`` as a struct, its ``epoch``, its ``shard``, and the
     ``share`` of it that is needed. That is 1 but for the document at which a source's target ends.
     """
 
@@ -98,7 +98,9 @@ def mix_sources(
 
     position = F.explode(F.sequence("first", F.col("first") + F.col("count") - 1))
     dealt = materialize(leaves.select("key", "shard", position.alias("position")), "dealt")
-    plan = sources.where("quota > 0").select("key", "epochs", "blocks", "quota", "edge", "edge_share")
+    plan = sources.where("quota > 0").select(
+        "key", "epochs", "blocks", "quota", "edge", "edge_share"
+    )
     in_last_epoch = F.col("epoch") == F.col("epochs")
     drawn = F.col("epoch") * F.col("blocks") + _block_of(F.col("rank"))
     turned = F.pmod(F.xxhash64(F.lit(recipe.seed), "key"), F.col("quota"))
@@ -119,8 +121,8 @@ def mix_sources(
     )
     draws = (
         join_lookup(taken, dealt, ["key", "position"])
-        .repartitionById(shards, "shard")
-        .sortWithinPartitions(F.xxhash64("rank", "epoch"))
+        .repartitionById(min(shards, task_count(docs.sparkSession)), "shard")
+        .sortWithinPartitions("shard", F.xxhash64("rank", "epoch"))
         .select("row", "epoch", "shard", "share")
     )
     return Mix(sources.select("key.source", "source_size", "target", "quota"), draws)
@@ -146,7 +148,8 @@ def _targets(ranges: DataFrame, recipe: Recipe, weights: DataFrame | None) -> Da
         cycle = F.array(*(F.lit(float(weight)) for weight in recipe.weights))
         sources = sources.withColumn("weight", cycle[turn % len(recipe.weights)])
     else:
-        given = weights.groupBy(F.struct("source").alias("key")).agg(F.sum("weight").alias("weight"))
+        given = weights.groupBy(F.struct("source").alias("key"))
+        given = given.agg(F.sum("weight").alias("weight"))
         sources = sources.join(given, "key", "left").fillna({"weight": 0})
     cap, weight = F.col("source_size") * float(recipe.max_epochs), F.col("weight")
     filling = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "key")
@@ -264,7 +267,8 @@ def hypergeometric(pool: Column, marked: Column, wanted: Column, dice: Column) -
 
     def step(state: Column, outcome: Column) -> Column:
         uniform = (F.pmod(F.xxhash64(dice, outcome), F.lit(_RANKS)) + 0.5) / _RANKS
-        noisy = F.struct((state["log_p"] - F.log(-F.log(uniform))).alias("key"), outcome.alias("at"))
+        gumbel = -F.log(-F.log(uniform))
+        noisy = F.struct((state["log_p"] + gumbel).alias("key"), outcome.alias("at"))
         more = (marked - outcome) / (outcome + 1) * (wanted - outcome)
         log_p = state["log_p"] + F.log(more / (pool - marked - wanted + outcome + 1))
         return F.struct(log_p.alias("log_p"), F.greatest(state["best"], noisy).alias("best"))

@@ -20,7 +20,7 @@ from frostline.llm.arrays import binary_array, spread
 from frostline.llm.corpus import read_table
 from frostline.llm.texts import SLICE_BYTES, Words, slices, utf8
 from frostline.operators.joins import join_lookup
-from frostline.sources.scratch import materialize
+from frostline.sources.scratch import materialize, task_count
 
 _PIECE = "doc_id long, source string, cluster long, piece int, n_tokens int"
 _POOL_BYTES = 24 << 20
@@ -64,7 +64,9 @@ def pack_documents(
         (F.xxhash64(text) if cluster is None else cluster.cast("long")).alias("cluster"),
         text.alias("text"),
     ).withColumn("key", F.struct("doc_id"))
-    per_id = rows.groupBy("key").agg(F.count("*").alias("rows"), F.sum(F.length("text")).alias("bytes"))
+    per_id = rows.groupBy("key").agg(
+        F.count("*").alias("rows"), F.sum(F.length("text")).alias("bytes")
+    )
     per_id = materialize(per_id, "ids")
     count, size = per_id.agg(F.sum("rows"), F.sum("bytes")).first()
     pools = max((count or 0) // pool_size, (size or 0) // _POOL_BYTES) + 1
@@ -87,7 +89,7 @@ def pack_documents(
     packed = (
         pieces.withColumn("pool", pool)
         .drop("salt")
-        .repartitionById(pools, "pool")
+        .repartitionById(min(pools, task_count(docs.sparkSession)), "pool")
         .groupBy("pool")
         .applyInArrow(pack, f"sequence_id long, offset int, {_PIECE}{payload}")
     )

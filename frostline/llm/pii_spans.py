@@ -31,21 +31,26 @@ _BASE_PATTERNS = {
 }
 
 _AT, _DOT = r" ?[\[(]at[\])] ?", r"(?: ?[\[(]dot[\])] ?|\.)"
+_SPELT_EMAIL = rf"\b[\w.+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{1,4}}"
+_NATIONAL_PHONE = r"(?<![\w+.-])\(?[0-9]{3,5}\)?[ ./-][0-9]{3,4}[ .-]?[0-9]{3,4}(?![\w-])"
+_DATE = r"\b(?:[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}|[0-9]{4}(?:-[0-9]{2}){2})\b"
 _CAPITALIZED = r"[A-Z][a-zà-öø-ÿ]{1,24}"
+_TITLED_NAME = rf"\b(?:Mrs?|Ms|Dr|Prof)\.? ({_CAPITALIZED}(?: {_CAPITALIZED})?)\b"
+_FULL_NAME = rf"\b(?!Dear |Hello |Hi ){_CAPITALIZED}(?: {_CAPITALIZED}){{1,2}}\b"
 # Each kind's loose pattern, after a cheap sign that any text with a match shows. They are meant to
 # find too much. Where a pattern has a group, that is the span.
 _CANDIDATES = (
-    ("email", r"[\[(]at[\])]", rf"\b[\w.+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{1,4}}"),
+    ("email", r"[\[(]at[\])]", _SPELT_EMAIL),
     ("ip", r":[0-9a-f]{0,4}:", r"(?<![\w:])(?:[0-9a-f]{0,4}:){3,7}[0-9a-f]{1,4}(?![\w:])"),
-    ("phone", r"[0-9]{3}", r"(?<![\w+.-])\(?[0-9]{3,5}\)?[ ./-][0-9]{3,4}[ .-]?[0-9]{3,4}(?![\w-])"),
+    ("phone", r"[0-9]{3}", _NATIONAL_PHONE),
     ("secret", r"[0-9]", r"(?<![\w+/-])(?=[A-Za-z_+/-]{0,40}[0-9])[A-Za-z0-9_+/-]{20,}+={0,2}"),
     ("secret", r"(?i)pass", r"(?i)\bpass(?:word|wd|phrase)[\"']? ?[:=] ?[\"']?([^\s\"']{6,})"),
     ("iban", r"[A-Z]{2}[0-9]{2}", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
     ("national_id", r"[0-9]-[0-9]", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
-    ("birth_date", r"[0-9][./-][0-9]", r"\b(?:[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}|[0-9]{4}(?:-[0-9]{2}){2})\b"),
+    ("birth_date", r"[0-9][./-][0-9]", _DATE),
     ("address", r"[0-9] [A-Z]", rf"\b[0-9]{{1,5}}(?: {_CAPITALIZED}){{2,4}}\b"),
-    ("name", rf"{_CAPITALIZED}\.? [A-Z]", rf"\b(?:Mrs?|Ms|Dr|Prof)\.? ({_CAPITALIZED}(?: {_CAPITALIZED})?)\b"),
-    ("name", rf"{_CAPITALIZED} [A-Z][a-z]", rf"\b(?!Dear |Hello |Hi ){_CAPITALIZED}(?: {_CAPITALIZED}){{1,2}}\b"),
+    ("name", rf"{_CAPITALIZED}\.? [A-Z]", _TITLED_NAME),
+    ("name", rf"{_CAPITALIZED} [A-Z][a-zà-öø-ÿ]", _FULL_NAME),
 )
 
 

@@ -136,7 +136,8 @@ def fit_quality_model(
     centre = features.sum(axis=0) / max(len(features), 1)
     features -= centre
     sizes = np.diff(offsets) // (2 * _FEATURES)
-    return QualityModel(attention.train(features, sizes, bags["label"].to_numpy(), training), centre)
+    weights = attention.train(features, sizes, bags["label"].to_numpy(), training)
+    return QualityModel(weights, centre)
 
 
 def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -160,9 +161,8 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashes = _word_hashes(words)
     vocabulary = histogram((hashes % np.uint64(_WORD_BUCKETS)).astype(int), n_words, _WORD_BUCKETS)
     in_passage = spread(n_words)[0] << 32 | (hashes >> np.uint64(32)).astype(np.int64)
-    stutters, repeats = (
-        histogram(~run_heads(order), n_words, 2)[:, 1] for order in (in_passage, np.sort(in_passage))
-    )
+    stutters = histogram(~run_heads(in_passage), n_words, 2)[:, 1]
+    repeats = histogram(~run_heads(np.sort(in_passage)), n_words, 2)[:, 1]
     features = np.column_stack(
         [
             2 * np.sqrt(kind_pairs),

@@ -110,7 +110,8 @@ def _measure(texts: pa.Array, shortest: int) -> pa.Array:
     np.maximum.at(longest, text_of[starts], lengths)
     starts, ends = merge_spans(starts, starts + lengths)
     text = text_of[starts]
-    starts, ends, per_text = starts - text, ends - text, np.searchsorted(text, range(len(texts) + 1))
+    starts, ends = starts - text, ends - text
+    per_text = np.searchsorted(text, range(len(texts) + 1))
 
     return struct_array(
         n_words=words.counts,

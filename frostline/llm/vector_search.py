@@ -131,7 +131,8 @@ def _build_shard(members: pa.Table, degree: int, ef: int) -> pa.Table:
     }
     row = {name: members[name][:1] for name in ("dimensions", "shard")}
     row["degree"] = np.array([degree], np.int32)
-    return pa.table(row | {name: list_array(a, np.array([0, len(a)])) for name, a in arrays.items()})
+    row |= {name: list_array(array, np.array([0, len(array)])) for name, array in arrays.items()}
+    return pa.table(row)
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int, ef: int) -> pa.Table:
@@ -150,7 +151,8 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, ef: int) -> pa.Table
     # Among the copies of one vector, only the smallest ids can win. One may be the query's own.
     copies = np.where(nodes >= 0, np.minimum(np.diff(id_offsets), k + 1)[nodes], 0)
     hit, copy = spread(copies.reshape(-1))
-    query_ids, found = block["vec_id"].to_numpy()[hit // ef], ids[id_offsets[nodes.flat[hit]] + copy]
+    query_ids = block["vec_id"].to_numpy()[hit // ef]
+    found = ids[id_offsets[nodes.flat[hit]] + copy]
     hits = pa.table({"query_id": query_ids, "vec_id": found, "score": np.sqrt(distances.flat[hit])})
     hits = hits.filter(query_ids != found).group_by(["query_id", "vec_id"], use_threads=False)
     hits = hits.aggregate([("score", "min")]).rename_columns({"score_min": "score"})

@@ -13,7 +13,7 @@ from tests.helpers import write_rows
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 LABELS = "doc_id BIGINT, quality INT, toxic INT"
 # Names that the operators use for their results and their work.
-CLASHING = ("score", "size", "rank", "key", "row", "kept", "shard", "fingerprint", "cluster", "pool")
+CLASHING = "score size rank key row kept shard fingerprint cluster pool".split()
 
 _SYLLABLES = "ka lo mi ne su ta ri vo é ün the an of 東 Zu".split()
 
@@ -57,7 +57,7 @@ def odd_texts() -> list[tuple[int | None, str | None]]:
 def full_rows(texts: Sequence[tuple], sources: Sequence = ("b", "a", None, "C")) -> list[tuple]:
     """Whole rows of the documents table for these ids and texts; the id picks the source."""
     return [
-        (doc_id, text, None, sources[(doc_id or 0) % len(sources)], None if text is None else len(text))
+        (doc_id, text, None, sources[(doc_id or 0) % len(sources)], len(text) if text else None)
         for doc_id, text in texts
     ]
 

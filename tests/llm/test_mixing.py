@@ -71,13 +71,17 @@ def test_given_weights_and_the_plan(spark, without_broadcasts):
     assert targets["b"] == targets["C"] == 0 and targets[None] == pytest.approx(3 * targets["a"])
     assert {row[3] for row in tuples(mix.documents)} == {"a", None}
     plan = mix.draws._jdf.queryExecution().executedPlan().toString()
-    assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    assert not any(
+        word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop")
+    )
 
 
 @pytest.mark.parametrize("shards", [1, 7, 70])
 def test_the_tree_deals_every_block_once_into_even_shards(spark, shards):
     quotas = {"a": 1000, "b": 1, "c": 0, "d": 333}
-    leaves = tuples(split_quotas(literal_table(spark, "key STRING, quota BIGINT", quotas.items()), shards, 0))
+    leaves = tuples(
+        split_quotas(literal_table(spark, "key STRING, quota BIGINT", quotas.items()), shards, 0)
+    )
     per_shard, blocks = Counter(), defaultdict(list)
     for shard, key, first, count in leaves:
         per_shard[shard] += count

@@ -11,6 +11,7 @@ from tests.helpers import tuples
 from tests.llm.corpora import corpus_folder, documents, odd_texts, prose, words_of
 
 RULES = PackingRules(capacity=20, max_sources=2, apart=[("a", None)])
+CLUSTERS = st.none() | st.integers(0, 4)
 
 
 def is_allowed(pieces, rules):
@@ -27,16 +28,16 @@ def is_allowed(pieces, rules):
 @settings(max_examples=300, deadline=None)
 @given(
     st.lists(
-        st.tuples(
-            st.integers(1, 20), st.sampled_from(["a", "b", "c", None]), st.none() | st.integers(0, 4)
-        ),
+        st.tuples(st.integers(1, 20), st.sampled_from([*"abc", None]), CLUSTERS),
         max_size=40,
     )
 )
 def test_each_piece_goes_to_the_tightest_compatible_bin(pieces):
     bins = defaultdict(list)
     for piece, (number, offset) in zip(pieces, best_fit(pieces, RULES), strict=True):
-        fills = [sum(p[0] for p in held) for held in bins.values() if is_allowed([*held, piece], RULES)]
+        fills = [
+            sum(p[0] for p in held) for held in bins.values() if is_allowed([*held, piece], RULES)
+        ]
         assert offset == max(fills, default=0) == sum(p[0] for p in bins[number])
         bins[number].append(piece)
         assert is_allowed(bins[number], RULES)
@@ -55,7 +56,7 @@ def test_every_text_is_placed_whole_and_no_rule_is_broken(spark):
     for doc_id, text in texts:
         own = sorted(pieces[doc_id], key=lambda row: row.piece)
         assert "".join(row.text for row in own) == (text or "")
-        assert [len(words_of(row.text)) + (row is own[-1]) for row in own] == [r.n_tokens for r in own]
+        assert all(row.n_tokens == len(words_of(row.text)) + (row is own[-1]) for row in own)
         assert len(own) == len(words_of(text)) // RULES.capacity + 1
 
 

@@ -21,7 +21,7 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"a_.@ -+(é😀", "b.c", "1", "255", "256", "0007", "1.2", "4111 1111", "11111111", "+49 "]
+FRAGMENTS = [*"a_.@ -+(é😀", *"b.c 1 255 256 0007 1.2 11111111".split(), "4111 1111", "+49 "]
 PLANTED = {
     "Write to ana.lopez [at] example [dot] org today": "Write to [EMAIL] today",
     "Please call (202) 555-0143 soon": "Please call [PHONE] soon",

@@ -30,7 +30,8 @@ def test_gradients_match_finite_differences():
     chance = np.random.default_rng(0)
     shapes = attention.initial_weights(5, attention.Training(embedding=4, attention=3))
     weights = {name: chance.normal(size=values.shape) for name, values in shapes.items()}
-    instances, sizes, labels = chance.normal(size=(8, 5)), np.array([3, 1, 4]), np.array([1, 0, 0.5])
+    instances, sizes = chance.normal(size=(8, 5)), np.array([3, 1, 4])
+    labels = np.array([1, 0, 0.5])
 
     def loss(changed):
         score = attention.forward(weights | changed, instances, sizes)["score"]

@@ -58,7 +58,9 @@ def test_no_close_pair_escapes_the_keys(links):
         assert any(not difference & mask and passes(difference, start) for start, mask in masks)
 
 
-@pytest.mark.parametrize(("distance", "tile", "links"), [(4, 512, None), (4, 8, 3), (0, 8, 1), (7, 64, 2)])
+@pytest.mark.parametrize(
+    ("distance", "tile", "links"), [(4, 512, None), (4, 8, 3), (0, 8, 1), (7, 64, 2)]
+)
 def test_links_connect_exactly_the_close_fingerprints(spark, distance, tile, links):
     chance, values = random.Random(5), set()
     for _ in range(25):
@@ -77,7 +79,10 @@ def test_documents_get_their_fingerprint_and_smallest_linked_id(spark, tmp_path)
     values = [value for _, value in signed]
     group = groups_of(values, close_pairs(values, 4))
     expected = [
-        (i, f"{v:016x}", min((j for j, w in signed if w in group[v] and j is not None), default=None))
+        (
+            i, f"{v:016x}", min((j
+            for j, w in signed if w in group[v] and j is not None), default=None)
+        )
         for i, v in signed
     ]
     assert any(len(members) > 2 for members in group.values())

@@ -37,7 +37,9 @@ def ids_of(text, name=BYTE_LEVEL):
 
 @pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=4))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=4)
+)
 def test_encoding_by_pieces_equals_encoding_whole_texts(name, texts):
     ids, counts = tools_for(name)[1].encode(pa.array(texts).cast(pa.binary()), 2)
     expected = [ids_of(text, name) for text in texts]
@@ -62,7 +64,9 @@ def test_round_trip_and_layout(spark, tmp_path, encoding, stored_as):
     layout = Layout(encoding, row_group_bytes=40_000, page_bytes=8_000, page_rows=8)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        files = TokenFiles.write(documents(spark, texts), tmp_path / "t", path_of(BYTE_LEVEL), 2, layout)
+        files = TokenFiles.write(
+            documents(spark, texts), tmp_path / "t", path_of(BYTE_LEVEL), 2, layout
+        )
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
