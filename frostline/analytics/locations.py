@@ -206,7 +206,8 @@ def with_latest_humidity(
         .where(second - F.col("humidity_at") <= max_age)
     )
     matches = materialize(matches.select("location", second, "humidity_at", humidity), "humidity")
-    return join_lookup(placed.where(is_temperature), matches, ["location", "second"], "left").select(
+    measurements = placed.where(is_temperature)
+    return join_lookup(measurements, matches, ["location", "second"], "left").select(
         "location",
         "reading_id",
         "sensor_id",

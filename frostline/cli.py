@@ -84,7 +84,9 @@ def audit(options: Options) -> None:
 def update(options: Options) -> None:
     """Bring a database's tables up to date from the exports in a data folder."""
     job = UPDATES[options.job]
-    settings = _taken_by(job, export_name=options.export_name or options.data_dir, cutoff=options.time)
+    settings = _taken_by(
+        job, export_name=options.export_name or options.data_dir, cutoff=options.time
+    )
     if None in settings.values():
         raise SystemExit(f"{options.job} needs a --time")
     job(_database(options), **_inputs(job, options), **settings)
@@ -111,9 +113,11 @@ def follow(options: Options) -> None:
 
 
 def report(options: Options) -> None:
-    """Merge the exports and the topic into curated temperatures, and judge each warehouse's days."""
+    """Merge exports and topic into curated temperatures, and judge each warehouse's days."""
     exports = Exports(_session(), options.data_dir)
-    feed = Feed(_topic(options), _database(options), options.progress_dir, None, options.full_refresh)
+    feed = Feed(
+        _topic(options), _database(options), options.progress_dir, None, options.full_refresh
+    )
     files = [exports.readings]
     if names_in(exports.spark, exports.path("readings_next")):
         files.insert(0, exports.next_readings)

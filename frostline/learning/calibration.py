@@ -85,7 +85,9 @@ def estimate_biases(
     )
     in_units = F.when(is_finite(F.col("unit")), residual / F.col("unit")).otherwise(0.0)
     state = join_lookup(with_block(sums, block_size).drop("blocks"), units, ["location"])
-    state = stored(state.withColumns({"residual": in_units, "bias": F.lit(0.0), "direction": F.lit(0.0)}))
+    state = stored(
+        state.withColumns({"residual": in_units, "bias": F.lit(0.0), "direction": F.lit(0.0)})
+    )
 
     previous_progress = float("inf")
     while total(state, residual * residual) > BIAS_TOLERANCE**2:

@@ -43,7 +43,7 @@ def shared_series(readings: DataFrame, sensors: DataFrame, summary: Column) -> D
 
 
 def with_block(series: DataFrame, block_size: int) -> DataFrame:
-    """Adds each location's number of ``blocks`` of about so many sensors, and the row's ``block``."""
+    """Adds each location's number of ``blocks`` of about that size, and the row's ``block``."""
     sizes = series.groupBy("location").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     block = F.pmod(F.xxhash64("sensor_id"), "blocks")
     return join_lookup(series, sizes, ["location"]).withColumn("block", block)

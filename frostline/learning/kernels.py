@@ -80,9 +80,13 @@ def tile_roots(tile: pd.DataFrame, min_correlation: float, min_hours: int) -> pd
 
 
 def _correlated(
-    tile: pd.DataFrame, rows: np.ndarray, columns: np.ndarray, min_correlation: float, min_hours: int
+    tile: pd.DataFrame,
+    rows: np.ndarray,
+    columns: np.ndarray,
+    min_correlation: float,
+    min_hours: int,
 ) -> np.ndarray:
-    """Which of the sensors ``rows`` correlate with which ``columns``, over each pair's shared hours."""
+    """Which sensors of ``rows`` correlate with which of ``columns``, over their shared hours."""
     cells, values = _Cells.of(tile), _joined(tile["values"])
     # Less its median, a constant series is exactly zero, and an error code moves nothing.
     medians = pd.Series(values).groupby(cells.row).quantile(0.5, interpolation="lower")
@@ -92,8 +96,8 @@ def _correlated(
         centred = values - medians.reindex(cells.row).to_numpy()
         for matrix, present in cells.matrices(centred, np.ones(len(values))):
             x, has_x, y, has_y = matrix[rows], present[rows], matrix[columns], present[columns]
-            factors = ((has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y))
-            for total, (left, right) in zip(sums, factors, strict=True):
+            lefts, rights = (has_x, x, has_x, x * x, has_x, x), (has_y, has_y, y, has_y, y * y, y)
+            for total, left, right in zip(sums, lefts, rights, strict=True):
                 total += left @ right.T
         shared, sum_x, sum_y, squares_x, squares_y, products = sums
         count = np.maximum(shared, 1)
@@ -112,7 +116,9 @@ def _correlated(
     return possible & linked
 
 
-def _correlations(cells: _Cells, values: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _correlations(
+    cells: _Cells, values: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
     """Pearson's correlation of pairs of sensors that share an hour, for values of any size; NaN
     where either is constant."""
     first = np.searchsorted(cells.row, np.arange(cells.sensor_count + 1))

@@ -28,7 +28,7 @@ DAILY_COMPLIANCE = Table(
 
 
 def pool_points(sources: Sequence[DataFrame]) -> DataFrame:
-    """Per ``sensor_id`` and ``second``, the greatest temperature in the first source that has any."""
+    """Per ``sensor_id`` and ``second``, the greatest temperature of the first source with one."""
     ranked = (
         temperatures(source).select("sensor_id", "second", F.lit(-rank).alias("priority"), "value")
         for rank, source in enumerate(sources)
@@ -46,7 +46,9 @@ def place_points(points: DataFrame, sensors: DataFrame, changes: DataFrame) -> D
     probes = points.withColumn("at", F.col("second") * MICROS)
     placed = join_as_of(probes, events, ["sensor_id"], "at", floor_to(F.col("at"), DAY * MICROS))
     is_logged = F.col("latest").isNotNull()
-    counts_there = ~F.col("latest.is_delete") & (F.col("latest.sensor_type") == TEMPERATURE.sensor_type)
+    counts_there = ~F.col("latest.is_delete") & (
+        F.col("latest.sensor_type") == TEMPERATURE.sensor_type
+    )
     placed = placed.where(~is_logged | counts_there).select(
         *points.columns, is_logged.alias("logged"), F.col("latest.location").alias("moved_to")
     )
@@ -75,7 +77,11 @@ def judge_days(curated: DataFrame) -> DataFrame:
     )
     return (
         curated.groupBy("location", F.col("measured_at").cast("date").alias("day"), slot)
-        .agg(F.count("*").alias("points"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(
+            F.count("*").alias("points"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+        )
         .groupBy("location", "day")
         .agg(
             F.sum("points").alias("point_count"),

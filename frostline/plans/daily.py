@@ -19,7 +19,9 @@ DAILY_MAXIMUM = Table(
     "location STRING, max_temperature DOUBLE, day DATE",
     partition_by=("day",),
 )
-READINGS_BY_DAY = replace(FACT_READINGS, columns=f"{READING_SCHEMA}, day DATE", partition_by=("day",))
+READINGS_BY_DAY = replace(
+    FACT_READINGS, columns=f"{READING_SCHEMA}, day DATE", partition_by=("day",)
+)
 
 
 def with_day(readings: DataFrame) -> DataFrame:

@@ -29,12 +29,17 @@ def declare_batch_tables(spark: SparkSession, sensors_path: str, readings_path:
 
 def declare_stream_tables(spark: SparkSession, sensors_path: str, topic: Topic) -> None:
     """Declares the readings as a streaming table on ``topic``, and the others as views."""
+    declare_streamed_readings(spark, topic)
+    _declare_registry_and_maxima(spark, sensors_path)
+
+
+def declare_streamed_readings(spark: SparkSession, topic: Topic) -> None:
+    """Declares only the readings, as a streaming table on ``topic``."""
 
     def readings() -> DataFrame:
         return topic.stream(spark).select(unpack_once(decode_reading(F.col("value"))))
 
     _declare(pipelines.table, FACT_READINGS, readings)
-    _declare_registry_and_maxima(spark, sensors_path)
 
 
 def _declare_registry_and_maxima(spark: SparkSession, sensors_path: str) -> None:

@@ -5,7 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.functions.instants import HOUR, as_timestamp, floor_to, parse_instant, second_of
+from frostline.functions.instants import (
+    HOUR,
+    as_day,
+    as_timestamp,
+    floor_to,
+    parse_instant,
+    second_of,
+)
 from frostline.functions.values import is_finite
 from frostline.plans.daily import READINGS_BY_DAY, lay_out_by_day, store_by_day, with_day
 from frostline.sources.database import Database, Table, is_in_partitions, partitions_in
@@ -41,7 +48,7 @@ def summarize_hours(readings: DataFrame) -> DataFrame:
 
 
 def append_export(database: Database, export: DataFrame) -> None:
-    """Adds all rows of an export to the stored readings, rewriting only the days that it touches."""
+    """Adds all rows of an export to the stored readings, and rewrites only its own days."""
     stored, fresh = lay_out_by_day(database), with_day(export)
     touched = stored.where(is_in_partitions(READINGS_BY_DAY, partitions_in(fresh, READINGS_BY_DAY)))
     database.commit(database.stage_partitions(READINGS_BY_DAY, touched.unionByName(fresh)))
@@ -53,7 +60,7 @@ def retire_readings(database: Database, cutoff: datetime) -> None:
     Only the days up to the cutoff are read. Late rows join the hours already summed up. Both tables
     change in one step, so every reading is always in exactly one, and a rerun finds nothing to do.
     """
-    old_days = lay_out_by_day(database).where(F.col("day") <= as_timestamp(F.lit(second_of(cutoff))))
+    old_days = lay_out_by_day(database).where(F.col("day") <= as_day(F.lit(second_of(cutoff))))
     is_retired = (parse_instant(F.col("timestamp")) < second_of(cutoff)).eqNullSafe(True)
     database.create(HOURLY_SUMMARY)
     fresh = summarize_hours(old_days.where(is_retired))

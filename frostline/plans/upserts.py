@@ -48,8 +48,8 @@ def deduplicate(readings: DataFrame) -> DataFrame:
 def merge_export(database: Database, export: DataFrame, export_name: str) -> None:
     """Merges an export into the stored readings: each of its ids replaces all rows with that id.
 
-    Rows without an id go to ``rejected_readings`` under ``export_name``. Of the stored readings only
-    the ids are searched, and only the days that gain or lose a row are written anew. They change in
+    Rows without an id go to ``rejected_readings`` under ``export_name``. Only the stored ids are
+    searched, and only the days that gain or lose a row are written anew. The readings change in
     one step at the very end, and merging the same export again changes neither table.
     """
     rejected = export.where(~is_filled(F.col("reading_id")))
@@ -63,7 +63,8 @@ def merge_export(database: Database, export: DataFrame, export_name: str) -> Non
     ids = incoming.select("reading_id")
     outgoing = join_lookup(stored.select("reading_id", "day"), ids, ["reading_id"], "left_semi")
     days = partitions_in(outgoing.select("day").union(incoming.select("day")), table)
-    staying = join_lookup(stored.where(is_in_partitions(table, days)), ids, ["reading_id"], "left_anti")
+    touched = stored.where(is_in_partitions(table, days))
+    staying = join_lookup(touched, ids, ["reading_id"], "left_anti")
     database.commit(database.stage_partitions(table, staying.unionByName(incoming), days))
 
 

@@ -84,7 +84,7 @@ class KafkaTopic:
         return self.as_messages(spark.read.load(format="kafka", **self.reader_options()))
 
     def range_options(self, first: int, last: int) -> dict[str, str]:
-        """The connector's settings for reading a stretch of time, which it takes in milliseconds."""
+        """The connector's settings for reading a stretch of time, given to it in milliseconds."""
         return self.reader_options() | {
             "startingTimestamp": str(max(first, 0) // 1_000),
             "endingTimestamp": str(last // 1_000 + 1),

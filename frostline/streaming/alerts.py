@@ -136,7 +136,8 @@ def _due_before(feed: Feed, batch: DataFrame) -> tuple[int, str]:
     arrived = epoch_micros(F.col("msg_time"))
     ends = batch.groupBy("msg_partition").agg(F.max("msg_offset"), F.max(arrived))
     for partition, offset, latest in ends.collect():
-        offsets[str(partition)], last = max(offset, offsets.get(str(partition), -1)), max(last, latest)
+        offsets[str(partition)] = max(offset, offsets.get(str(partition), -1))
+        last = max(last, latest)
     offset_of = F.from_json(F.lit(json.dumps(offsets)), "MAP<STRING, BIGINT>")
     is_read = F.col("msg_offset") <= offset_of[F.col("msg_partition").cast("string")]
     unread = feed.topic.between(feed.spark, first, last).where(~is_read.eqNullSafe(True))
@@ -170,7 +171,9 @@ def raise_silence_alerts(
                 save_state(feed.database, SILENCE_STATES, batch_id, _ongoing(stretches))
 
     arrived = epoch_micros(F.col("msg_time")).alias("arrived")
-    heartbeat = feed.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    heartbeat = feed.spark.readStream.load(
+        format="rate-micro-batch", rowsPerBatch=1, numPartitions=1
+    )
     signs = decoded(feed.messages()).select("sensor_id", arrived)
     signs = signs.union(heartbeat.select(F.lit(None), F.lit(None)))
     return feed.for_each_batch(signs, feed.open_tables(SILENCE_ALERTS, SILENCE_STATES), update)
@@ -233,5 +236,7 @@ def stream_live_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in replay.waves():
         raise_silence_alerts(replace(replay.feed, clock=lambda: first or datetime.min), registry)
     if last is not None:
-        raise_silence_alerts(replace(replay.feed, clock=lambda: last + timedelta(hours=1)), registry)
+        raise_silence_alerts(
+            replace(replay.feed, clock=lambda: last + timedelta(hours=1)), registry
+        )
     return replay.database.read(SILENCE_ALERTS).drop(BATCH_ID)

@@ -67,7 +67,9 @@ def ingest_without_gaps(feed: Feed, accept_loss: bool = False) -> StreamingQuery
                 raise OffsetsReset(f"the offsets of partitions {sorted(reset)} went back")
             if faulty and not accept_loss:
                 first = _first_missing(before, batch)
-                losses = ((r.msg_partition, first[r.msg_partition], r.newly_expired) for r in faulty)
+                losses = (
+                    (r.msg_partition, first[r.msg_partition], r.newly_expired) for r in faulty
+                )
                 raise MessagesExpired(sorted(losses))
             append_batch(feed.database, ACCOUNTED_READINGS, batch_id, decoded(batch))
             after = positions.drop("newly_expired", "went_back")

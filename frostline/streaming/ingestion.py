@@ -188,7 +188,9 @@ def backfill_and_follow(feed: Feed, history: DataFrame) -> StreamingQuery:
     def follow(batch: DataFrame, batch_id: int) -> None:
         with reused(batch):
             known = batch.where("is_overlap").select("reading_id")
-            fresh = join_lookup(batch.where("is_overlap IS NULL"), known, ["reading_id"], "left_anti")
+            fresh = join_lookup(
+                batch.where("is_overlap IS NULL"), known, ["reading_id"], "left_anti"
+            )
             fresh = fresh.withColumn("source", F.lit("topic"))
             append_batch(database, BACKFILLED_READINGS, batch_id, fresh)
 
@@ -210,7 +212,9 @@ def stream_add_payload_fields(
     """
     replay = Replay(spark, data_dir, first_run)
     for wave in replay.waves():
-        ingest_readings(replay.feed, {"battery": "DOUBLE", "firmware": "STRING"} if wave > 1 else {})
+        ingest_readings(
+            replay.feed, {"battery": "DOUBLE", "firmware": "STRING"} if wave > 1 else {}
+        )
         replay.expire()
     return replay.database.read(FACT_READINGS)
 

@@ -94,7 +94,9 @@ def resume_and_audit_across_processes(
 
     audits = []
     for run_no in replay.waves():
-        run_stream_job(replay.topic, replay.exports.path("sensors"), reopened(), replay.progress_dir)
+        run_stream_job(
+            replay.topic, replay.exports.path("sensors"), reopened(), replay.progress_dir
+        )
         replay.expire()
         audit = audit_database(spark, reopened().name)
         audits.append(materialize(audit.select(F.lit(run_no).alias("run_no"), "*"), "audit"))

@@ -155,7 +155,11 @@ def test_tied_peaks_go_to_the_smaller_id_and_the_earlier_time(run):
     sensors = [(name, None, "temperature") for name in "abcZ"]
     readings = [celsius(name, second, 5.0) for name in "abcZ" for second in (9, 3)]
     assert_same_rows(
-        run("warmest_sensors_per_location", sensors=sensors, readings=[*readings, celsius("c", 0, NAN)]),
+        run(
+            "warmest_sensors_per_location",
+            sensors=sensors,
+            readings=[*readings, celsius("c", 0, NAN)],
+        ),
         [(None, rank, name, 5.0, moment(3)) for rank, name in enumerate("Zab", start=1)],
     )
 
@@ -165,7 +169,10 @@ def test_kinetic_temperature_takes_values_up_to_a_hundred(run):
     mean = (math.exp(-10_000 / 173.15) + math.exp(-10_000 / 373.15)) / 2
     assert_same_rows(
         run("mean_kinetic_temperature", readings=readings),
-        [(None, TUESDAY, 2, 0.0, -10_000 / math.log(mean) - 273.15), (None, WEDNESDAY, 1, 4.0, 4.0)],
+        [
+            (None, TUESDAY, 2, 0.0, -10_000 / math.log(mean) - 273.15),
+            (None, WEDNESDAY, 1, 4.0, 4.0),
+        ],
     )
 
 
@@ -271,7 +278,9 @@ def test_a_reading_at_the_instant_of_a_move_counts_at_the_new_place(run):
 
 def test_history_follows_a_sensor_that_moved_between_runs(run):
     cut = WEEK + 3 * HOUR
-    sent = messages((cut - 1, celsius("a", 0, 7.0)), (cut, celsius("a", 0, 1.0)), (cut, celsius("n", 0, NAN)))
+    sent = messages(
+        (cut - 1, celsius("a", 0, 7.0)), (cut, celsius("a", 0, 1.0)), (cut, celsius("n", 0, NAN))
+    )
     later = [("a", "B", "temperature"), SENSORS[-1]]
     assert_same_rows(
         run("stream_refresh_after_sensor_move", reading_messages=sent, sensors_next=later),
@@ -318,7 +327,7 @@ def test_the_profile_counts_nan_and_both_zeros_once(run):
 
 def test_an_outlier_lies_beyond_three_and_a_half_scaled_deviations(run):
     values = [-5.19, -1.0, -1.0, 0.0, 0.0, 0.0, 1.0, 1.0, 5.18, NAN]
-    readings = series("x", dict(enumerate(values))) + series("flat", dict(enumerate([1.0, 1.0, 99.0])))
+    readings = series("x", dict(enumerate(values))) + series("flat", {0: 1.0, 1: 1.0, 2: 99.0})
     outliers = run("outlier_readings", readings=readings)
     assert_same_rows(outliers, [(*celsius("x", 0, -5.19), 0.0, 1.0, 0.6745 * -5.19)])
 
@@ -386,7 +395,9 @@ def test_late_is_beyond_ten_minutes_and_a_tie_is_in_order(run):
 def test_file_and_topic_agree_on_nulls_and_nan(run):
     same, changed = ("same", None, None, NAN, None), celsius("a", 0, 1.0)
     readings = [same, same, changed, celsius("file", 0, 1.0), ("", "a", None, None, None)]
-    sent = messages((0, same), (0, changed), (0, celsius("a", 0, 2.0)), (0, celsius("topic", 0, 1.0)))
+    sent = messages(
+        (0, same), (0, changed), (0, celsius("a", 0, 2.0)), (0, celsius("topic", 0, 1.0))
+    )
     assert_same_rows(
         run("reconcile_file_and_topic", readings=readings, reading_messages=sent),
         [

@@ -93,7 +93,9 @@ def test_new_processes_resume_and_audit_without_a_metastore(spark, tmp_path):
 def test_broker_settings_reach_the_connector(spark, database, monkeypatch):
     topics = []
     monkeypatch.setattr(cli, "run_stream_job", lambda topic, *_: topics.append(topic))
-    common = ["--data-dir", "x", "--database", database.name, "--progress-dir", "x", "--brokers", "b:1"]
+    common = [
+        "--data-dir", "x", "--database", database.name, "--progress-dir", "x", "--brokers", "b:1"
+    ]
     main(["stream", *common])
     main(["stream", *common, "--accept-loss", "--option", "minPartitions=64", "--option", "a=b=c"])
     strict, lenient = (topic.reader_options() for topic in topics)

@@ -1,4 +1,4 @@
-"""Tables that are the only copy of their history survive a crash before, inside and after a commit."""
+"""Tables that hold the only copy of a history survive a crash before, in and after a commit."""
 
 from contextlib import contextmanager
 from pathlib import Path
@@ -43,7 +43,7 @@ class Crash(Exception):
 
 @contextmanager
 def crashing(when: str):
-    """Expects the next commit to crash: with its files written, its note torn, or its note saved."""
+    """Makes the next commit crash: with its files written, its note torn, or its note saved."""
     write = Note.write
 
     def fail(note: Note, version: int, content: dict) -> None:
@@ -67,11 +67,15 @@ def crashing(when: str):
         (windows.track_sliding_maximum, windows.SLIDING_MAXIMUM, 6),
     ],
 )
-def test_windowed_tables_come_out_exact(spark, database, tmp_path, when, job, table, windows_per_reading):
+def test_windowed_tables_come_out_exact(
+    spark, database, tmp_path, when, job, table, windows_per_reading
+):
     topic, sensors = FileTopic(str(tmp_path / "topic")), sensors_of(spark, THERMOMETER)
 
     def deliver_and_run(database: Database, seconds: list[int]) -> None:
-        sent = [(0, second, moment(second), payload(celsius("t", second, 1.0))) for second in seconds]
+        sent = [
+            (0, second, moment(second), payload(celsius("t", second, 1.0))) for second in seconds
+        ]
         if sent:
             topic.store(messages_of(spark, sent))
         job(Feed(topic, database, str(tmp_path / "progress")), sensors)
@@ -91,7 +95,9 @@ def test_windowed_tables_come_out_exact(spark, database, tmp_path, when, job, ta
 @pytest.mark.parametrize("when", MOMENTS)
 def test_the_daily_maxima_come_out_exact(spark, database, when):
     def update(*rows: tuple) -> None:
-        daily.update_daily_maximum(database, readings_of(spark, rows), sensors_of(spark, THERMOMETER))
+        daily.update_daily_maximum(
+            database, readings_of(spark, rows), sensors_of(spark, THERMOMETER)
+        )
 
     update(celsius("t", 0, 5.0), celsius("t", DAY, 1.0))
     later = celsius("t", 1, 2.0), celsius("t", DAY, 3.0)
@@ -149,7 +155,9 @@ def test_a_merge_rewrites_only_its_days_and_a_failed_one_nothing(spark, database
 
 def test_a_batch_job_that_fails_while_writing_keeps_all_tables(database, tmp_path):
     sensors = write_rows(tmp_path / "sensors.parquet", model.SENSOR_SCHEMA, SENSORS)
-    run_batch_job(database, sensors, write_rows(tmp_path / "first.parquet", model.READING_SCHEMA, FIRST_WAVE))
+    run_batch_job(
+        database, sensors, write_rows(tmp_path / "first.parquet", model.READING_SCHEMA, FIRST_WAVE)
+    )
 
     # The schema comes from the first file, so only a task of the write meets the made-up damage.
     export = tmp_path / "second"

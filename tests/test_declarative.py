@@ -3,8 +3,12 @@
 Spark's pipeline runner needs a Spark Connect server, so the tests evaluate the queries themselves.
 """
 
+import re
+import runpy
 from collections.abc import Callable
+from pathlib import Path
 
+import pytest
 from pyspark.pipelines.graph_element_registry import (
     GraphElementRegistry,
     graph_element_registration_context,
@@ -13,9 +17,12 @@ from pyspark.pipelines.graph_element_registry import (
 from frostline import model
 from frostline.plans import declarative
 from frostline.sources.topics import FileTopic
-from tests.helpers import assert_same_rows, write_rows
+from frostline.streaming.feed import settings_applied
+from tests.helpers import assert_same_rows, readings_of, sensors_of, write_rows
 from tests.star_rows import FIRST_MAXIMA, FIRST_WAVE, SENSORS
 
+EXAMPLES = Path(__file__).parents[1] / "examples" / "pipelines"
+
 
 class Declarations(GraphElementRegistry):
     """What ``declare`` registers: the kind and the query of each dataset."""
@@ -58,3 +65,31 @@ def test_only_the_readings_are_a_streaming_table(spark, tmp_path):
     }
     readings = declared.queries["fact_readings"]()
     assert readings.isStreaming and tuple(readings.columns) == model.READING_COLUMNS
+
+
+@pytest.mark.parametrize("spec", ["batch_python", "batch_sql", "stream_python", "stream_sql"])
+def test_each_example_declares_the_three_tables_once(spark, spec):
+    text = (EXAMPLES / f"{spec}.yml").read_text()
+    kinds = []
+    with settings_applied(spark, dict(re.findall(r"(frostline\.\w+): (.*)", text))):
+        for source in (EXAMPLES / name for name in re.findall(r"include: (.*)", text)):
+            if source.suffix == ".py":
+                kinds += Declarations(lambda: runpy.run_path(str(source))).kinds.items()
+                continue
+            for statement in source.read_text().split(";")[:-1]:
+                plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
+                assert plan.nodeName() == "CreateMaterializedViewAsSelect"
+                kinds.append((re.search(r"VIEW (\w+)", statement)[1], "MaterializedView"))
+    assert sorted(kinds) == [
+        ("dim_sensors", "MaterializedView"),
+        ("fact_readings", "StreamingTable" if spec.startswith("stream") else "MaterializedView"),
+        ("fact_warehouse_temperature", "MaterializedView"),
+    ]
+
+
+def test_the_examples_sql_gives_the_maxima(spark):
+    session = spark.newSession()
+    sensors_of(session, SENSORS).createTempView("dim_sensors")
+    readings_of(session, FIRST_WAVE).createTempView("fact_readings")
+    query = (EXAMPLES / "maxima.sql").read_text().rpartition("\nAS ")[2]
+    assert_same_rows(session.sql(query), FIRST_MAXIMA)

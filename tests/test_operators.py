@@ -80,7 +80,9 @@ def test_a_flood_of_close_values_is_sorted_in_several_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
-    flood = session.range(80_001).select(F.lit("hot").alias("key"), (4 + F.col("id") / 1e9).alias("value"))
+    flood = session.range(80_001).select(
+        F.lit("hot").alias("key"), (4 + F.col("id") / 1e9).alias("value")
+    )
     bands = tuples(value_histogram(flood, ["key"], "value").groupBy("band").count())
     assert len(bands) >= 4 and max(count for _, count in bands) < 30_000
     assert tuples(exact_median(flood, ["key"], "value")) == [("hot", 80_001, 4 + 40_000 / 1e9)]

@@ -281,14 +281,21 @@ def test_a_running_follower_takes_up_a_new_registry(spark, feed, tmp_path):
     assert_same_rows(stored.select("location"), [("old",), ("new",)])
 
 
+def pair_in_one_location(feed: Feed) -> None:
+    pairing.pair_warm_with_humidity(feed, sensors_of(feed.spark, SENSORS))
+
+
 @pytest.mark.parametrize(
     ("job", "table"),
-    [(sensor_state.track_sessions, sensor_state.REPORTING_SESSIONS), (None, pairing.PAIRING_CANDIDATES)],
+    [
+        (sensor_state.track_sessions, sensor_state.REPORTING_SESSIONS),
+        (pair_in_one_location, pairing.PAIRING_CANDIDATES),
+    ],
 )
-def test_a_batch_neither_reads_nor_rewrites_distant_days(spark, feed, job, table):
+def test_a_batch_neither_reads_nor_rewrites_distant_days(feed, job, table):
     def run_on(second: int) -> None:
         deliver(feed, [(0, second, moment(second), payload(celsius("t", second, 11.0)))])
-        job(feed) if job else pairing.pair_warm_with_humidity(feed, sensors_of(spark, SENSORS))
+        job(feed)
 
     run_on(0)
     (old_file,) = feed.database.read(table).inputFiles()
