@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.llm.attention import sigmoid
@@ -25,7 +25,9 @@ _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "base": pa.bool_()}
 )
 _SPANS = "array<struct<kind: string, start: long, end: long, base: boolean>>"
-_BALLOT = pa.struct({"kind": pa.string(), "votes": pa.list_(pa.int8()), "features": pa.list_(pa.int32())})
+_BALLOT = pa.struct(
+    {"kind": pa.string(), "votes": pa.list_(pa.int8()), "features": pa.list_(pa.int32())}
+)
 _BALLOTS = "array<struct<kind: string, votes: array<byte>, features: array<int>>>"
 
 # Before any evidence, a labeler is taken to have been right in 16 of 20 votes.
@@ -86,19 +88,22 @@ def fit_pii_model(docs: DataFrame, examples_per_pattern: int = 200) -> PiiModel:
     """Learns from the ``text`` of all rows, of which null ones are empty; nothing else is read.
 
     The reliabilities come from the votes on every span of the corpus. The classifier is fitted on
-    one machine, to at most ``examples_per_pattern`` distinct spans for each kind and pattern of
+    one machine, to about ``examples_per_pattern`` distinct spans for each kind and pattern of
     votes. A corpus without spans gives a model that finds only the base ones.
     """
     ballots = docs.select(F.inline(map_texts(_ballots, F.col("text"), _BALLOTS)))
     ballots = materialize(ballots.groupBy("kind", "votes", "features").count(), "ballots")
-    # There are at most three outcomes per labeler, so the patterns are few.
-    patterns = ballots.groupBy("votes").agg(F.sum("count").alias("count")).orderBy("votes").toArrow()
-    reliability = estimate_reliability(_vote_matrix(patterns), patterns["count"].to_numpy())
-
-    shuffled = Window.partitionBy("kind", "votes").orderBy(F.xxhash64("features"))
-    sample = ballots.withColumn("turn", F.row_number().over(shuffled))
-    sample = sample.where(F.col("turn") <= examples_per_pattern).orderBy("kind", "votes", "turn")
-    examples = sample.toArrow()
+    # A labeler has three outcomes, so there are at most 3 ** 7 patterns for each of ten kinds.
+    patterns = ballots.groupBy("kind", "votes").agg(
+        F.sum("count").alias("spans"), F.count("*").alias("variety")
+    )
+    patterns = materialize(patterns, "patterns")
+    tally = patterns.orderBy("kind", "votes").toArrow()
+    reliability = estimate_reliability(_vote_matrix(tally), tally["spans"].to_numpy())
+
+    is_drawn = F.pmod(F.xxhash64("features"), "variety") < examples_per_pattern
+    sample = ballots.join(F.broadcast(patterns), ["kind", "votes"]).where(is_drawn)
+    examples = sample.orderBy("kind", "votes", "features").toArrow()
     targets = _posterior(_vote_matrix(examples), reliability)
     names = (labeler.__name__ for labeler in LABELERS)
     weights = _fit_classifier(examples["features"].combine_chunks(), targets)
