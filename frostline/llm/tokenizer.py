@@ -93,6 +93,8 @@ class Encoder:
         ids = pa.concat_arrays([known_ids, self._encode_pieces(new)])
         if known.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
             self.state.update(pieces=pa.concat_arrays([known, new]), ids=ids)
+        # Arrow would otherwise hold on to the outgrown copies of these arrays.
+        pa.default_memory_pool().release_unused()
         return ids.take(entry)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
