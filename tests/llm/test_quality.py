@@ -11,6 +11,7 @@ from frostline.sources.reports import literal_table
 from tests.helpers import assert_same_rows, read_rows, tuples
 from tests.llm.corpora import LABELS, corpus_folder, documents, odd_texts, prose
 
+# This junk is made up for the test.
 SPAM = " ".join(["BUY!!! $$$NOW$$$"] * 40)
 
 
