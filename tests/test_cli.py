@@ -13,11 +13,14 @@ from frostline import cli
 from frostline.cli import main
 from frostline.jobs import FOLLOWERS, JOBS, UPDATES
 from frostline.model import READING_SCHEMA
+from frostline.plans.compliance import DAILY_COMPLIANCE
+from frostline.plans.retention import HOURLY_SUMMARY
 from frostline.plans.star import FACT_READINGS, WAREHOUSE_TEMPERATURE
 from frostline.plans.upserts import REJECTED_READINGS
 from frostline.schedule import Schedule
 from frostline.sources.exports import Exports
 from frostline.sources.topics import FileTopic
+from frostline.sql_files import duckdb_statement
 from frostline.streaming.ingestion import ENRICHED_READINGS
 from tests.helpers import assert_same_rows, duckdb_rows, moment, write_rows
 from tests.simulator import seed_batch, seed_stream, synthetic_sensors
@@ -128,6 +131,27 @@ def test_a_later_export_is_merged_into_the_stored_readings(database, tmp_path):
     assert_same_rows(stored, duckdb_rows("FROM readings", later[1]))
 
 
+def test_old_readings_are_retired_at_the_given_time(database, tmp_path):
+    seed_files(database.spark, tmp_path, days=2)
+    common = ["--data-dir", str(tmp_path), "--database", database.name]
+    main(["batch", *common])
+    with pytest.raises(SystemExit, match="needs a --time"):
+        main(["update", "retire_readings", *common])
+    main(["update", "retire_readings", *common, "--time", "2024-01-16T12:00"])
+    assert database.read(FACT_READINGS).count() == 10 * 72
+    assert database.read(HOURLY_SUMMARY).count() == 10 * 36
+
+
+def test_a_second_report_without_new_input_changes_no_row(database, odd_dir, tmp_path):
+    places = ["--data-dir", odd_dir, "--topic-dir", str(tmp_path / "topic")]
+    tables = ["--database", database.name, "--progress-dir", str(tmp_path / "progress")]
+    FileTopic(places[-1]).store(Exports(database.spark, odd_dir).messages)
+    expected = duckdb_rows(duckdb_statement("plans", "daily_compliance"), odd_dir)
+    for _ in range(2):
+        main(["report", *places, *tables])
+        assert_same_rows(database.read(DAILY_COMPLIANCE), expected)
+
+
 def test_exports_in_folders_of_one_name_keep_their_own_rejected_rows(database, tmp_path):
     database.create(FACT_READINGS)
     rejected = []
