@@ -1,8 +1,10 @@
 """The topic's wire format: one reading per message, as a UTF-8 JSON object."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import FractionalType, StructType
 
 from frostline.model import READING_COLUMNS, READING_SCHEMA
 
@@ -28,7 +30,14 @@ def decode_reading(payload: Column) -> Column:
 
 def decode_fields(payload: Column, schema: str | StructType) -> Column:
     """As :func:`decode_reading`, for any list of fields."""
-    return F.from_json(payload_text(payload), schema)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    text = payload_text(payload)
+    if numbers := [re.escape(f.name) for f in schema if isinstance(f.dataType, FractionalType)]:
+        # Spark's parser would take the strings "+INF" and "-INF" for numbers.
+        quoted = rf'("(?:{"|".join(numbers)})"\s*:\s*)"[+-]INF"'
+        mended = F.regexp_replace(text, quoted, "$1null")
+        text = F.when(text.contains('INF"'), mended).otherwise(text)
+    return F.from_json(text, schema)
 
 
 def inspect_reading(payload: Column) -> Column:

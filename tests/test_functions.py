@@ -65,6 +65,8 @@ def test_every_payload_gives_one_row_and_loses_only_its_bad_fields(spark):
         b'{"unit":"\\u00b0C","value":3,"x":{"value":4}}': (None, None, None, 3.0, "°C"),
         b'{"reading_id":"a","value":"warm","unit":"u"}': ("a", None, None, None, "u"),
         b'{"reading_id":"a","value":"1.5"}': ("a", None, None, None, None),
+        b'{"reading_id":"a","value":"+INF"}': ("a", None, None, None, None),
+        b'{"value" : "-INF","unit":"-INF"}': (None, None, None, None, "-INF"),
         b'{"reading_id":7,"value":NaN}': ("7", None, None, NAN, None),
         b'{"Reading_ID":"a"}': NOTHING,
         b'{"reading_id":"a","value":': NOTHING,
