@@ -14,7 +14,7 @@ from frostline.operators.selection import placements, temperatures
 from frostline.plans.registry import effective_changes
 from frostline.plans.star import FACT_READINGS
 from frostline.sources.database import Table
-from frostline.sources.scratch import materialize
+from frostline.sources.scratch import materialize, temporary_tables
 from frostline.streaming.feed import Feed
 from frostline.streaming.ingestion import ingest_readings
 from frostline.streaming.replay import Replay
@@ -94,6 +94,7 @@ def judge_days(curated: DataFrame) -> DataFrame:
     )
 
 
+@temporary_tables()
 def run_compliance_job(
     feed: Feed, exports: Sequence[DataFrame], sensors: DataFrame, changes: DataFrame
 ) -> None:

@@ -11,7 +11,7 @@ from frostline.operators.selection import placements, timed
 from frostline.plans.star import FACT_READINGS
 from frostline.sources.database import Database, Table, is_in_partitions, partitions_in
 from frostline.sources.exports import Exports
-from frostline.sources.scratch import materialize, new_folder
+from frostline.sources.scratch import materialize, new_folder, temporary_tables
 
 DAILY_MAXIMUM = Table(
     "daily_max_temperature",
@@ -57,6 +57,7 @@ def daily_maxima(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
+@temporary_tables()
 def update_daily_maximum(database: Database, export: DataFrame, sensors: DataFrame) -> None:
     """Raises the stored daily maxima by a new export, without reading any earlier export.
 

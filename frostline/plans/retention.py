@@ -17,7 +17,7 @@ from frostline.functions.values import is_finite
 from frostline.plans.daily import READINGS_BY_DAY, lay_out_by_day, store_by_day, with_day
 from frostline.sources.database import Database, Table, is_in_partitions, partitions_in
 from frostline.sources.exports import Exports
-from frostline.sources.scratch import materialize
+from frostline.sources.scratch import materialize, temporary_tables
 
 HOURLY_SUMMARY = Table(
     "hourly_reading_summary",
@@ -54,6 +54,7 @@ def append_export(database: Database, export: DataFrame) -> None:
     database.commit(database.stage_partitions(READINGS_BY_DAY, touched.unionByName(fresh)))
 
 
+@temporary_tables()
 def retire_readings(database: Database, cutoff: datetime) -> None:
     """Moves the readings with a valid timestamp before ``cutoff`` into the hourly summary.
 

@@ -9,7 +9,7 @@ from frostline.operators.joins import join_lookup
 from frostline.plans.daily import READINGS_BY_DAY, lay_out_by_day, store_by_day, with_day
 from frostline.sources.database import Database, Table, is_in_partitions, partitions_in
 from frostline.sources.exports import Exports
-from frostline.sources.scratch import materialize
+from frostline.sources.scratch import materialize, temporary_tables
 
 REJECTED_READINGS = Table(
     "rejected_readings",
@@ -45,6 +45,7 @@ def deduplicate(readings: DataFrame) -> DataFrame:
     )
 
 
+@temporary_tables()
 def merge_export(database: Database, export: DataFrame, export_name: str) -> None:
     """Merges an export into the stored readings: each of its ids replaces all rows with that id.
 

@@ -10,7 +10,7 @@ from frostline.functions.payloads import decode_reading, encode_reading, payload
 from frostline.sources.exports import Exports
 from frostline.sources.files import holds_data
 from frostline.sources.reports import literal_table
-from frostline.sources.scratch import materialize, new_folder
+from frostline.sources.scratch import materialize, new_folder, temporary_tables
 from frostline.sources.topics import FileTopic, Topic
 
 log = logging.getLogger(__name__)
@@ -23,6 +23,7 @@ def _count_while(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
     return observation.get["rows"]
 
 
+@temporary_tables()
 def land(rows: DataFrame, path: str) -> int:
     """Replaces the Parquet dataset at ``path`` with ``rows``; returns how many were written.
 

@@ -2,13 +2,20 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from frostline.sources.files import locate
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_Folders = list[tuple[SparkSession, str]]
+# The folders that this thread has made inside its innermost ``temporary_tables`` block.
+_temporary: ContextVar[_Folders | None] = ContextVar("temporary", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may lack one."""
@@ -36,11 +43,36 @@ def materialize(rows: DataFrame, purpose: str, compression: str = "snappy") -> D
     """Computes ``rows`` once into the shared folder and reads them from there.
 
     This cuts the lineage in a way that survives lost executors, and gives Spark the real size
-    to plan later joins with.
+    to plan later joins with. Inside :func:`temporary_tables` the rows last as long as the block.
     """
-    folder = new_folder(rows.sparkSession, purpose)
+    return _store(rows, purpose, compression, _temporary.get())
+
+
+@contextmanager
+def temporary_tables() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Removes, when the block has succeeded, all that :func:`materialize` has stored inside it.
+
+    No DataFrame that reads those tables may leave the block. A result is stored with the function
+    that this yields, and then belongs to the enclosing block, if there is one.
+    """
+    outer, made = _temporary.get(), []
+    token = _temporary.set(made)
+    try:
+        yield lambda rows, purpose: _store(rows, purpose, "snappy", outer)
+    finally:
+        _temporary.reset(token)
+    for spark, folder in made:
+        file_system, table = locate(spark, folder)
+        file_system.delete(table, True)
+
+
+def _store(rows: DataFrame, purpose: str, compression: str, made: _Folders | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose)
     rows.write.parquet(folder, compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    if made is not None:
+        made.append((spark, folder))
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

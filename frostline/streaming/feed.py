@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from frostline.model import SENSOR_SCHEMA
 from frostline.sources.database import TABLE_ID, Database, Table
 from frostline.sources.files import holds_data, names_in
+from frostline.sources.scratch import temporary_tables
 from frostline.sources.topics import Topic
 
 BATCH_ID = "batch_id"
@@ -84,13 +85,15 @@ class Feed:
     ) -> StreamingQuery:
         """Hands every micro-batch to ``handle``, which must cope with getting its last one again.
 
-        ``settings`` are Spark settings for this query alone.
+        The intermediate tables of a batch go when it is done. ``settings`` are Spark settings for
+        this query alone.
         """
         failures = []
 
         def watched(batch: DataFrame, batch_id: int) -> None:
             try:
-                _with_second_try(partial(handle, batch, batch_id))
+                with temporary_tables():
+                    _with_second_try(partial(handle, batch, batch_id))
             except Exception as failure:
                 failures.append(failure)
                 raise

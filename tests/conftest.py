@@ -1,12 +1,13 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from frostline.sources import scratch
 from frostline.sources.database import Database
 from tests.odd_rows import write_with_odd_rows
 
@@ -48,6 +49,14 @@ def without_broadcasts(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def stored_tables(monkeypatch: pytest.MonkeyPatch, tmp_path: Path) -> Callable[[], list[str]]:
+    """Gives the test a shared folder of its own, and lists the purposes of the tables in it."""
+    folder = tmp_path / "shared"
+    monkeypatch.setattr(scratch, "shared_folder", lambda _spark: str(folder))
+    return lambda: sorted(table.name.rsplit("-", 1)[0] for table in folder.glob("frostline/*"))
+
+
 @pytest.fixture(scope="session")
 def sample_dirs() -> Path:
     """The folder that holds the sample data at several scales."""
