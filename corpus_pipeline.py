@@ -14,7 +14,7 @@ from frostline.llm.packing import pack_documents
 from frostline.llm.pii import fit_pii_model
 from frostline.llm.quality import fit_quality_model
 from frostline.llm.simhash import drop_near_duplicates
-from frostline.sources.scratch import materialize, releasing_shuffles
+from frostline.sources.scratch import releasing_shuffles, temporary_tables
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,9 +74,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the folder's ``documents``. An empty table gives an empty result."""
+    """Applies all stages to the folder's ``documents``. An empty table gives an empty result.
+
+    Of all that is stored on the way, only the last stage's result stays.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    with releasing_shuffles(spark):
-        for name, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier, (last_name, last_stage) = STAGES
+    with releasing_shuffles(spark), temporary_tables() as keep_result:
+        for name, stage in earlier:
+            with temporary_tables() as keep:
+                docs = keep(stage(spark, docs, sf_dir), name)
+        return keep_result(last_stage(spark, docs, sf_dir), last_name)

@@ -11,6 +11,14 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{table}.parquet")
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the columns of ``rows`` has, in any case."""
+    taken = {name.lower() for name in rows.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def word_count(text: Column) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

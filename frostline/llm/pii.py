@@ -19,7 +19,7 @@ from frostline.llm.corpus import read_table
 from frostline.llm.pii_labelers import FEATURE_BUCKETS, LABELERS, Candidate, features_of, votes_on
 from frostline.llm.pii_spans import BASE_KINDS, Span, scan
 from frostline.llm.texts import map_texts
-from frostline.sources.scratch import materialize
+from frostline.sources.scratch import materialize, temporary_tables
 
 _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "base": pa.bool_()}
@@ -84,6 +84,7 @@ class PiiModel:
         return accepted
 
 
+@temporary_tables()
 def fit_pii_model(docs: DataFrame, examples_per_pattern: int = 200) -> PiiModel:
     """Learns from the ``text`` of all rows, of which null ones are empty; nothing else is read.
 

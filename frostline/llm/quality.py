@@ -26,10 +26,10 @@ from frostline.llm.arrays import (
     spread,
     struct_array,
 )
-from frostline.llm.corpus import is_held_out, read_table
+from frostline.llm.corpus import is_held_out, read_table, unused_name
 from frostline.llm.texts import Words, map_texts
 from frostline.operators.ordered import running
-from frostline.sources.scratch import materialize
+from frostline.sources.scratch import materialize, temporary_tables
 
 PASSAGE_WORDS = 64
 
@@ -77,11 +77,12 @@ class QualityModel:
             return struct_array(score=seen["score"], attention=weights)
 
         verdict = map_texts(judge, F.col("text"), "score double, attention array<float>")
+        both = unused_name(docs, "verdict")
         return (
-            docs.withColumn("_verdict", verdict)
-            .withColumns({name: F.col("_verdict")[name] for name in ("score", "attention")})
+            docs.withColumn(both, verdict)
+            .withColumns({name: F.col(both)[name] for name in ("score", "attention")})
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
-            .drop("_verdict")
+            .drop(both)
         )
 
     def keep(self, docs: DataFrame) -> DataFrame:
@@ -90,6 +91,7 @@ class QualityModel:
         return scored.where("predicted = 1").select("row.*")
 
 
+@temporary_tables()
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,

@@ -24,7 +24,7 @@ from frostline.llm.arrays import (
     spread,
     struct_array,
 )
-from frostline.llm.corpus import read_table
+from frostline.llm.corpus import read_table, unused_name
 from frostline.llm.texts import Words, map_texts
 
 # Characters that are frequent in markup, tables and spam, and rare in prose.
@@ -76,7 +76,8 @@ def apply_repetition_rules(
     """
     shortest = rules.min_repeat_words
     measures = map_texts(lambda texts: _measure(texts, shortest), F.col("text"), _MEASURES)
-    fields = {name: F.col("_measures")[name] for name in (*_COUNTS, "repeat_spans")}
+    together = unused_name(docs, "measures")
+    fields = {name: F.col(together)[name] for name in (*_COUNTS, "repeat_spans")}
     base_failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeated_word_percent * F.col("n_words")
     )
@@ -84,10 +85,10 @@ def apply_repetition_rules(
         F.col("longest_repeat") <= rules.max_longest_repeat
     )
     return (
-        docs.withColumn("_measures", measures)
+        docs.withColumn(together, measures)
         .withColumns(fields)
         .withColumns({"base_failed": base_failed, "kept": ~base_failed & within_limits})
-        .drop("_measures")
+        .drop(together)
     )
 
 

@@ -27,7 +27,7 @@ from frostline.llm.corpus import read_table
 from frostline.llm.texts import Words, is_space, lower_ascii, map_texts
 from frostline.operators.components import connected_components
 from frostline.operators.joins import join_lookup
-from frostline.sources.scratch import materialize
+from frostline.sources.scratch import materialize, temporary_tables
 
 HASH_SEED = 42
 # Shuffle keys take in links of the chain until a bucket expects no more fingerprints than this.
@@ -55,7 +55,7 @@ def group_near_duplicates(
     null ``component_id``. Other columns are ignored. ``tile`` bounds a task's memory and has no
     effect on the result.
     """
-    signed = _sign(docs, shingle_words)
+    signed = _sign(docs, shingle_words, F.col("doc_id"))
     groups = _groups(signed, F.col("doc_id"), max_distance, tile)
     return join_lookup(signed, groups, ["fingerprint"]).select(
         "doc_id", "fingerprint", F.col("least").alias("component_id")
@@ -67,36 +67,38 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keeps one row, with all its columns, of each group that ``group_near_duplicates`` finds.
 
-    It is the one with the smallest id; null ids come last. Of repeated rows one stays.
+    It is the one with the smallest id; null ids come last. Of repeated rows one stays. Other
+    columns pass through, whatever their names.
     """
     identity = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.xxhash64("text"))
     identity = identity.cast("struct<no_id: boolean, doc_id: long, text_hash: long>")
-    docs = docs.withColumn("_identity", identity)
-    signed = _sign(docs, shingle_words, "_identity")
-    groups = _groups(signed, F.col("_identity"), max_distance, tile)
-    winners = groups.where("fingerprint = root").select(F.col("least").alias("_identity"))
+    identity = identity.alias("identity")
+    signed = _sign(docs, shingle_words, identity)
+    groups = _groups(signed, F.col("identity"), max_distance, tile)
+    winners = groups.where("fingerprint = root").select(F.col("least").alias("identity"))
     # Spark thins out each row's repeats before it shuffles them for this window.
-    copy = F.row_number().over(Window.partitionBy("_identity").orderBy("_identity"))
-    singles = docs.withColumn("_copy", copy).where("_copy = 1")
-    return singles.join(winners, "_identity", "left_semi").drop("_identity", "_copy")
+    copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
+    rows = docs.select(identity, F.struct("*").alias("row"))
+    singles = rows.withColumn("copy", copy).where("copy = 1")
+    return singles.join(winners, "identity", "left_semi").select("row.*")
 
 
-def _sign(docs: DataFrame, shingle_words: int, *carried: str) -> DataFrame:
+def _sign(docs: DataFrame, shingle_words: int, name: Column) -> DataFrame:
     signature = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
-    return materialize(docs.select("doc_id", *carried, signature), "fingerprints")
+    return materialize(docs.select(name, signature), "fingerprints")
 
 
 def _groups(signed: DataFrame, name: Column, max_distance: int, tile: int) -> DataFrame:
     """Per distinct ``fingerprint``, its group's ``root`` fingerprint and ``least`` name."""
-    nodes = materialize(signed.groupBy("fingerprint").agg(F.min(name).alias("least")), "nodes")
-    links = link_fingerprints(nodes.select("fingerprint"), max_distance, tile)
-    roots = connected_components(links, []).withColumnRenamed("node", "fingerprint")
-    linked = materialize(nodes.join(roots, "fingerprint"), "linked")
-    named = join_lookup(
-        linked.drop("least"), linked.groupBy("root").agg(F.min("least").alias("least")), ["root"]
-    )
-    alone = nodes.join(roots, "fingerprint", "left_anti").withColumn("root", F.col("fingerprint"))
-    return materialize(named.unionByName(alone), "groups")
+    with temporary_tables() as keep:
+        nodes = materialize(signed.groupBy("fingerprint").agg(F.min(name).alias("least")), "nodes")
+        links = link_fingerprints(nodes.select("fingerprint"), max_distance, tile)
+        roots = connected_components(links, []).withColumnRenamed("node", "fingerprint")
+        linked = materialize(nodes.join(roots, "fingerprint"), "linked")
+        names = linked.groupBy("root").agg(F.min("least").alias("least"))
+        named = join_lookup(linked.drop("least"), names, ["root"])
+        alone = nodes.join(roots, "fingerprint", "left_anti")
+        return keep(named.unionByName(alone.withColumn("root", F.col("fingerprint"))), "groups")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

@@ -13,7 +13,10 @@ from tests.helpers import write_rows
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 LABELS = "doc_id BIGINT, quality INT, toxic INT"
 # Names that the operators use for their results and their work.
-CLASHING = "score size rank key row kept shard fingerprint cluster pool".split()
+CLASHING = (
+    "score size rank key row kept shard fingerprint cluster pool identity copy Verdict measures "
+    "_identity _copy _verdict _measures _key _salt"
+).split()
 
 _SYLLABLES = "ka lo mi ne su ta ri vo é ün the an of 東 Zu".split()
 

@@ -48,7 +48,8 @@ def test_every_stage_copes_with_odd_rows(spark, tmp_path):
 
 
 @pytest.mark.parametrize("texts", [[], CLEAN[:8]])
-def test_a_whole_run(spark, tmp_path, texts):
+def test_a_whole_run(spark, tmp_path, stored_tables, texts):
     packed = corpus_pipeline.run(spark, corpus_folder(tmp_path, texts))
+    assert stored_tables() == ["packing"]
     assert {row[0] for row in tuples(packed.select("doc_id"))} <= {doc_id for doc_id, _ in texts}
     assert packed.isEmpty() == (not texts)

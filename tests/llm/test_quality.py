@@ -94,3 +94,9 @@ def test_the_sample_keeps_to_its_bound_in_bytes(spark):
 
 def test_an_empty_table(spark, tmp_path):
     assert quality_scores(spark, corpus_folder(tmp_path, [], [(1, 1, 0)])).isEmpty()
+
+
+def test_scoring_replaces_only_the_columns_that_it_returns(spark, model):
+    docs = documents(spark, [(1, prose(1, 80))])
+    others = [name for name in docs.columns if name != "score"]
+    assert_same_rows(model.score(docs).select(others), docs.select(others).toArrow())

@@ -79,3 +79,9 @@ def test_a_long_text_of_one_word_is_one_repeat(spark):
 
 def test_an_empty_table(spark, tmp_path):
     assert repetition_rules(spark, corpus_folder(tmp_path, [])).isEmpty()
+
+
+def test_judging_replaces_only_the_columns_that_it_returns(spark):
+    docs = documents(spark, [(1, prose(1, 80))])
+    others = [name for name in docs.columns if name != "kept"]
+    assert_same_rows(apply_repetition_rules(docs).select(others), docs.select(others).toArrow())

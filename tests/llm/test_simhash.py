@@ -78,13 +78,11 @@ def test_documents_get_their_fingerprint_and_smallest_linked_id(spark, tmp_path)
     signed = [(doc_id, fingerprint_of(text)) for doc_id, text in texts]
     values = [value for _, value in signed]
     group = groups_of(values, close_pairs(values, 4))
-    expected = [
-        (
-            i, f"{v:016x}", min((j
-            for j, w in signed if w in group[v] and j is not None), default=None)
-        )
-        for i, v in signed
-    ]
+
+    def least_id(value):
+        return min((i for i, v in signed if v in group[value] and i is not None), default=None)
+
+    expected = [(doc_id, f"{value:016x}", least_id(value)) for doc_id, value in signed]
     assert any(len(members) > 2 for members in group.values())
     assert_same_rows(simhash_groups(spark, corpus_folder(tmp_path, texts)), expected)
 
