@@ -8,14 +8,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frostline.llm.arrays import list_array, number_distinct, offsets_of, scramble, spread
 from frostline.llm.corpus import read_table
 from frostline.llm.small_world import Graph
 from frostline.operators.joins import join_lookup
-from frostline.sources.scratch import materialize, task_count
+from frostline.sources.scratch import materialize, task_count, temporary_tables
 
 _SHARD = (
     "dimensions int, shard long, degree int, layer_sizes array<int>, neighbours array<int>, "
@@ -44,17 +44,19 @@ class VectorIndex:
         a null or non-finite number. Repeated rows count once. Vectors of different lengths go to
         different graphs and never meet. Other columns are ignored.
         """
-        rows = _usable(vectors).distinct()
-        counts = rows.groupBy("dimensions").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
-        shard = F.pmod(F.xxhash64("vec_id", "embedding"), F.col("shards")).alias("shard")
-        dealt = join_lookup(rows, materialize(counts, "counts"), ["dimensions"])
+        rows = _usable(vectors)
+        shards = F.ceil(F.count_distinct(_row_hash()) / shard_size).alias("shards")
+        shard = F.pmod(_row_hash(), F.col("shards")).alias("shard")
 
         def build_shard(members: pa.Table) -> pa.Table:
             return _build_shard(members, degree, ef)
 
-        graphs = _in_own_tasks(dealt.select("dimensions", shard, "vec_id", "embedding"), "shard")
-        graphs = graphs.groupBy("dimensions", "shard").applyInArrow(build_shard, _SHARD)
-        return cls(materialize(graphs, "index"))
+        with temporary_tables() as keep:
+            counts = materialize(rows.groupBy("dimensions").agg(shards), "counts")
+            dealt = join_lookup(rows.distinct(), counts, ["dimensions"])
+            dealt = _in_own_tasks(dealt.select("dimensions", shard, "vec_id", "embedding"), "shard")
+            graphs = dealt.groupBy("dimensions", "shard").applyInArrow(build_shard, _SHARD)
+            return cls(keep(graphs, "index"))
 
     def search(
         self, queries: DataFrame, k: int = 10, ef: int = 128, block_size: int = 4096
@@ -66,13 +68,13 @@ class VectorIndex:
         rows and are sifted like them. If an id has several vectors, on either side, the nearest
         counts. A larger ``ef`` finds more of the true neighbours.
         """
-        queries = _usable(queries).distinct()
+        queries = materialize(_usable(queries).distinct(), "queries")
         blocks = queries.count() // block_size + 1
-        shards = self.shards.groupBy("dimensions").agg(F.collect_list("shard").alias("shards"))
+        shards = self.shards.groupBy("dimensions").agg(F.max("shard").alias("last_shard"))
         visits = join_lookup(queries, shards, ["dimensions"]).select(
             "dimensions",
-            F.explode("shards").alias("shard"),
-            F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)).cast("int").alias("block"),
+            F.explode(F.sequence(F.lit(0), F.col("last_shard"))).alias("shard"),
+            F.pmod(_row_hash(), F.lit(blocks)).cast("int").alias("block"),
             "vec_id",
             "embedding",
         )
@@ -106,6 +108,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _row_hash() -> Column:
+    return F.xxhash64("vec_id", "embedding")
+
+
 def _in_own_tasks(rows: DataFrame, *keys: str) -> DataFrame:
     """A shard is little data and much work, so its tasks must not be merged by their size."""
     return rows.repartition(4 * task_count(rows.sparkSession), "dimensions", *keys)
@@ -136,7 +142,7 @@ def _build_shard(members: pa.Table, degree: int, ef: int) -> pa.Table:
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int, ef: int) -> pa.Table:
-    if not len(block):
+    if not len(block) or not len(shard):
         nothing = np.zeros(0, np.int64)
         return pa.table({"query_id": nothing, "vec_id": nothing, "score": np.zeros(0)})
     queries = _matrix(block)

@@ -65,3 +65,12 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, tmp_path)
 def test_no_query_or_no_candidate(spark, tmp_path, rows):
     write_rows(tmp_path / "embeddings.parquet", VECTORS, rows)
     assert not tuples(nearest_neighbours(spark, str(tmp_path)))
+
+
+def test_a_shard_that_got_no_vector_is_passed_over(spark):
+    rows = [(i, [float(i + 1), 1.0], None) for i in range(12)]
+    vectors = literal_table(spark, VECTORS, rows)
+    index = VectorIndex.build(vectors, shard_size=1)
+    numbers = [shard for (shard,) in tuples(index.shards.select("shard"))]
+    assert len(numbers) <= max(numbers)
+    assert_same_rows(index.search(vectors, k=3), by_brute_force(rows, lambda i: True, k=3))
