@@ -26,6 +26,7 @@ from frostline.quality import cleaning, maxima, profiling, registry_checks, samp
 from frostline.sources import landing
 from frostline.streaming import (
     alerts,
+    compaction,
     continuity,
     ingestion,
     pairing,
@@ -74,6 +75,7 @@ STREAMING = (
     ingestion.stream_drop_redeliveries,
     ingestion.stream_backfill_then_follow,
     continuity.stream_ingest_from_broker,
+    compaction.compact_streaming_readings,
     windows.stream_hourly_temperature,
     windows.stream_sliding_maximum_on_time,
     sensor_state.stream_latest_per_sensor,
@@ -145,6 +147,7 @@ UPDATES = _by_name(
     daily.update_daily_maximum,
     retention.append_export,
     retention.retire_readings,
+    compaction.compact_readings,
     cleaning.store_validated,
     cleaning.store_with_ids,
 )
@@ -155,6 +158,7 @@ FOLLOWERS = _by_name(
     ingestion.ingest_without_redeliveries,
     ingestion.backfill_and_follow,
     continuity.ingest_without_gaps,
+    compaction.ingest_and_compact,
     windows.track_hourly_temperature,
     windows.track_sliding_maximum,
     sensor_state.track_latest_readings,

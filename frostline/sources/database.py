@@ -67,6 +67,10 @@ class _Entry:
     properties: Mapping[str, str] = field(default_factory=lambda: {TABLE_ID: uuid.uuid4().hex})
     dropped: bool = False
 
+    def folder_of(self, part: str) -> str:
+        """Where a swapped partition lies, below the database's folder."""
+        return f"{self.folder}/slot={self.parts[part]}/{self.partition_by[0]}={part}"
+
 
 class Change(NamedTuple):
     """Rows that have been written for a table, and that a commit will make current."""
@@ -237,6 +241,11 @@ class Database:
         entry = self._current(table)
         return sorted(entry.parts or ()) if entry else []
 
+    def partition_folders(self, table: Table) -> dict[str, str]:
+        """The current folder of each of those partitions."""
+        entry = self._current(table)
+        return {part: f"{self.folder}/{entry.folder_of(part)}" for part in entry.parts or ()}
+
     def is_partitioned(self, table: Table) -> bool:
         """Whether the table is stored with the partitions that it declares."""
         entry = self._current(table)
@@ -315,7 +324,7 @@ class Database:
         elif before.folder != entry.folder:
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quote_text(folder)}")
         if entry.parts is not None and not entry.dropped:
-            self._point_partitions(table, entry, before and before.parts or {}, folder)
+            self._point_partitions(table, entry, before and before.parts or {})
         _registered[key] = entry
 
     def _declare(self, table: str, entry: _Entry, folder: str) -> None:
@@ -333,16 +342,14 @@ class Database:
         if entry.partition_by and entry.parts is None and names_in(self.spark, folder):
             self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
-    def _point_partitions(
-        self, table: str, entry: _Entry, before: Mapping[str, str], folder: str
-    ) -> None:
+    def _point_partitions(self, table: str, entry: _Entry, before: Mapping[str, str]) -> None:
         (column,) = entry.partition_by
 
         def partition(part: str) -> str:
             return f"PARTITION ({quote_name(column)} = {_quote_text(part)})"
 
         def location(part: str) -> str:
-            return "LOCATION " + _quote_text(f"{folder}/slot={entry.parts[part]}/{column}={part}")
+            return "LOCATION " + _quote_text(f"{self.folder}/{entry.folder_of(part)}")
 
         if gone := [partition(part) for part in before if part not in entry.parts]:
             self.spark.sql(f"ALTER TABLE {table} DROP {', '.join(gone)}")

@@ -7,6 +7,7 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
 _TORN_FILE_ERRORS = ("org.apache.hadoop.fs.ChecksumException", "java.io.EOFException")
 
 
@@ -33,7 +34,14 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
 
 def holds_data(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file, or a folder with more in it than an unfinished write leaves."""
-    return any(not name.startswith(("_", ".")) for name in names_in(spark, path))
+    return any(not name.startswith(_HIDDEN) for name in names_in(spark, path))
+
+
+def data_file_sizes(spark: SparkSession, path: str) -> list[int]:
+    """The bytes of each file in a folder, but for the markers and checksums that readers skip."""
+    file_system, folder = locate(spark, path)
+    files = file_system.listStatus(folder)
+    return [file.getLen() for file in files if not file.getPath().getName().startswith(_HIDDEN)]
 
 
 @dataclass(frozen=True)

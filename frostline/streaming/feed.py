@@ -122,6 +122,11 @@ class Feed:
         for table in tables:
             if self.full_refresh:
                 self.database.drop(table)
+            if self.database.properties(table) and not self.database.is_partitioned(table):
+                raise ValueError(
+                    f"table {table.name} was partitioned differently by another job; "
+                    "name another database or run a full refresh"
+                )
             if self.database.exists(table):
                 kept.append(table)
             else:

@@ -18,6 +18,10 @@ from frostline.streaming.feed import Feed
 FIRST_RUN_TIME = datetime(2025, 4, 1, 3)
 
 
+def _instant(time: datetime) -> Column:
+    return as_timestamp(F.lit(second_of(time)))
+
+
 class Replay:
     """Delivers all recorded messages to a new topic in two waves, split by their ``msg_time``.
 
@@ -36,11 +40,16 @@ class Replay:
         self._cut = cut
         self._delivered: list[str] = []
 
-    def waves(self) -> Iterator[int]:
-        """Delivers the next wave on each step, and yields its number from 1."""
-        messages = self.exports.messages
-        is_early = F.col("msg_time") < self._cut_time()
-        for number, wave in enumerate((messages.where(is_early), messages.where(~is_early)), 1):
+    def waves(self, *earlier_cuts: datetime) -> Iterator[int]:
+        """Delivers the next wave on each step, and yields its number from 1.
+
+        ``earlier_cuts``, in ascending order, part the first wave further.
+        """
+        waves, later = [], self.exports.messages
+        for cut in (*map(_instant, earlier_cuts), self._cut_time()):
+            waves.append(later.where(F.col("msg_time") < cut))
+            later = later.where(F.col("msg_time") >= cut)
+        for number, wave in enumerate((*waves, later), 1):
             self._delivered.append(self.topic.store(wave))
             yield number
 
@@ -58,7 +67,7 @@ class Replay:
 
     def _cut_time(self) -> Column:
         if self._cut is not None:
-            return as_timestamp(F.lit(second_of(self._cut)))
+            return _instant(self._cut)
         first, last = F.min("msg_time"), F.max("msg_time")
         halfway = self.exports.messages.agg((first + (last - first) / 2).cast("string")).first()[0]
         return F.lit(halfway).cast("timestamp_ntz")
