@@ -107,7 +107,9 @@ class RepairedConversations:
             parts.withColumns({"is_legal": seam.rlike(_LEGAL_SUCCESSION), "goes_on": goes_on})
             .groupBy("conv_id")
             .agg(
-                F.coalesce(F.max("greatest") - F.min("least") + 1 - distinct, F.lit(0)).alias("gaps"),
+                F.coalesce(
+                    F.max("greatest") - F.min("least") + 1 - distinct, F.lit(0)
+                ).alias("gaps"),
                 *(F.sum(name).alias(name) for name in faults),
                 (F.sum("unmatched") - 1 - F.count_if("is_legal")).alias("illegal"),
                 F.sum("cost").alias("cost"),
@@ -225,7 +227,8 @@ def _runs(rows: pa.RecordBatch, position: int) -> pa.RecordBatch:
 
 def _contexts(split: DataFrame, tables: BlockTables) -> DataFrame:
     """What each segment needs to know of the others in its conversation: its ``faults`` among all
-    rows, the cost vector ``behind`` it, and the ``state`` and ``first_turn`` that it starts with."""
+    rows, the cost vector ``behind`` it, and the ``state`` and ``first_turn`` that it starts
+    with."""
     firsts = (
         split.select("conv_id", "segment", F.posexplode("rows"))
         .groupBy("conv_id", "col.role", F.unhex(F.sha2("col.text", 256)))

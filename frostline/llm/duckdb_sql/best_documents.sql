@@ -22,7 +22,8 @@ lengths AS (
 ),
 weights AS (
     SELECT term,
-           floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+           floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2)
+                           / (2 * count(*) + 1)))::BIGINT AS w
     FROM occurrences
     GROUP BY term
 ),
@@ -32,7 +33,8 @@ scores AS (
     GROUP BY item_id, row_no, doc_id
 )
 SELECT item_id,
-       (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id NULLS LAST))::INT AS rank,
+       (row_number() OVER (PARTITION BY item_id
+                           ORDER BY score DESC, doc_id NULLS LAST))::INT AS rank,
        doc_id, score
 FROM scores
 WHERE score > 0

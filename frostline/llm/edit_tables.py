@@ -64,8 +64,9 @@ class Script(NamedTuple):
 
 @dataclass(frozen=True)
 class BlockTables:
-    """``vectors`` are the normalised cost vectors. Before the block with a ``code`` and vector ``v``
-    behind it lies the vector ``ahead[v, code]``, and the minimum has grown by ``rise[v, code]``.
+    """``vectors`` are the normalised cost vectors. Before the block with a ``code`` and vector
+    ``v`` behind it lies the vector ``ahead[v, code]``, and the minimum has grown by ``rise[v,
+    code]``.
 
     ``row_ahead`` is the same for one row, and ``moves[v][symbol][state]`` that row's edits.
     """
@@ -192,7 +193,9 @@ def _cheapest(
     ways, inserted = [], ""
     for count in range(len(STATES)):
         for edits, roles, cost, after in options.get(state, ()):
-            way = Script(INSERT * count + edits, inserted + roles, costs.insert * count + cost, after)
+            way = Script(
+                INSERT * count + edits, inserted + roles, costs.insert * count + cost, after
+            )
             ways.append((way.cost + behind[after], way))
         role, state = _EXPECTED[state]
         inserted += role

@@ -87,7 +87,8 @@ def test_findings_equal_a_search_at_every_word(spark, monkeypatch, window, max_b
 
 
 def test_cutting_and_dropping_keep_all_columns_and_all_clean_text(spark):
-    docs, benchmark = documents(spark, TEXTS).withColumnRenamed("row", "_Found"), benchmark_of(spark)
+    docs = documents(spark, TEXTS).withColumnRenamed("row", "_Found")
+    benchmark = benchmark_of(spark)
 
     def cut(text):
         for span in reversed(plain_findings(text)[3]):

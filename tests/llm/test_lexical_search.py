@@ -93,7 +93,9 @@ def test_a_common_term_is_only_looked_up_for_the_survivors():
 
 
 @pytest.mark.parametrize(
-    ("k", "shard_bytes", "block_bytes"), [(5, 3000, 1 << 20), (50, 1 << 20, 600), (1000, 9000, 9000)]
+    ("k", "shard_bytes", "block_bytes"), [
+        (5, 3000, 1 << 20), (50, 1 << 20, 600), (1000, 9000, 9000)
+    ]
 )
 def test_the_ranking_equals_scoring_every_document(spark, k, shard_bytes, block_bytes):
     index = LexicalIndex.build(documents(spark, TEXTS), shard_bytes=shard_bytes)
