@@ -30,6 +30,11 @@ def second_of(moment: datetime) -> int:
     return int(moment.timestamp())
 
 
+def as_utc(moment: datetime) -> datetime:
+    """A Python time in UTC without a zone, as a ``TIMESTAMP_NTZ`` holds it."""
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def parse_zoned(text: Column) -> Column:
     """Seconds since 1970 of text that names its own zone; null if no such instant exists."""
     return F.unix_seconds(text.try_cast("timestamp"))
@@ -71,6 +76,11 @@ def epoch_micros(timestamp: Column) -> Column:
     return ((timestamp - _epoch()).cast("decimal(18, 6)") * MICROS).cast("long")
 
 
+def epoch_second(timestamp: Column) -> Column:
+    """The inverse of :func:`as_timestamp`."""
+    return (timestamp - _epoch()).cast("long")
+
+
 def micros_as_timestamp(micros: Column) -> Column:
     """The inverse of :func:`epoch_micros`."""
     return F.timestamp_add("MICROSECOND", micros, _epoch())

@@ -5,6 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline import model
+from frostline.sources.files import exists
+
+# What a complete delivery is named for the moment in which it takes the place of the one before.
+READY_SUFFIX = ".ready"
+
+
+def delivered(spark: SparkSession, path: str) -> str:
+    """Where the dataset that belongs at ``path`` is, even if a delivery died while switching."""
+    ready = path + READY_SUFFIX
+    return ready if not exists(spark, path) and exists(spark, ready) else path
 
 
 @dataclass(frozen=True)
@@ -14,9 +24,13 @@ class Exports:
     spark: SparkSession
     folder: str
 
+    def place_for(self, table: str) -> str:
+        """Where ``table`` belongs."""
+        return f"{str(self.folder).rstrip('/')}/{table}.parquet"
+
     def path(self, table: str) -> str:
         """Where ``table`` lies."""
-        return f"{str(self.folder).rstrip('/')}/{table}.parquet"
+        return delivered(self.spark, self.place_for(table))
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))

@@ -24,6 +24,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(folder)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at ``path``."""
+    file_system, place = locate(spark, path)
+    return file_system.exists(place)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Gives a file or folder a name that nothing has yet."""
+    (file_system, place), (_, new_place) = locate(spark, path), locate(spark, new_path)
+    if file_system.exists(new_place) or not file_system.rename(place, new_place):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def names_in(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, a file's own name, or none if nothing is there."""
     file_system, place = locate(spark, path)
@@ -32,16 +45,14 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(place)]
 
 
-def holds_data(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a file, or a folder with more in it than an unfinished write leaves."""
-    return any(not name.startswith(_HIDDEN) for name in names_in(spark, path))
+def data_names_in(spark: SparkSession, path: str) -> list[str]:
+    """Those names, but for the markers, checksums and unfinished writes that readers skip."""
+    return [name for name in names_in(spark, path) if not name.startswith(_HIDDEN)]
 
 
-def data_file_sizes(spark: SparkSession, path: str) -> list[int]:
-    """The bytes of each file in a folder, but for the markers and checksums that readers skip."""
-    file_system, folder = locate(spark, path)
-    files = file_system.listStatus(folder)
-    return [file.getLen() for file in files if not file.getPath().getName().startswith(_HIDDEN)]
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder with more in it than an unfinished write leaves."""
+    return bool(data_names_in(spark, path))
 
 
 @dataclass(frozen=True)

@@ -1,16 +1,17 @@
 """Delivering data to the places that the batch and streaming jobs read."""
 
 import logging
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions.payloads import decode_reading, encode_reading, payload_text, unpack_once
-from frostline.sources.exports import Exports
-from frostline.sources.files import holds_data
+from frostline.sources.exports import READY_SUFFIX, Exports, delivered
+from frostline.sources.files import exists, holds_data, rename
 from frostline.sources.reports import literal_table
-from frostline.sources.scratch import materialize, new_folder, temporary_tables
+from frostline.sources.scratch import new_folder
 from frostline.sources.topics import FileTopic, Topic
 
 log = logging.getLogger(__name__)
@@ -23,24 +24,40 @@ def _count_while(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
     return observation.get["rows"]
 
 
-@temporary_tables()
 def land(rows: DataFrame, path: str) -> int:
     """Replaces the Parquet dataset at ``path`` with ``rows``; returns how many were written.
 
-    The rows are staged first, so a source that fails halfway leaves the earlier delivery intact.
+    The rows are written once, beside the target, and take its place by renaming. After a crash at
+    any point :class:`Exports` finds the old or the new dataset whole, provided that the file system
+    renames a folder in one step. The old one is kept under the name that is logged.
     """
-    staged = materialize(rows, "delivery")
-    written = _count_while(staged, lambda counted: counted.write.mode("overwrite").parquet(path))
+    spark, path = rows.sparkSession, str(path).rstrip("/")
+    _switch(spark, path)
+    draft = f"{path}.draft-{uuid.uuid4().hex}"
+    written = _count_while(rows, lambda counted: counted.write.parquet(draft))
+    rename(spark, draft, path + READY_SUFFIX)
+    _switch(spark, path)
     log.info("Landed %d rows at %s", written, path)
     return written
 
 
+def _switch(spark: SparkSession, path: str) -> None:
+    """Puts a complete delivery that is waiting, if there is one, in the place of the dataset."""
+    if not exists(spark, path + READY_SUFFIX):
+        return
+    if exists(spark, path):
+        replaced = f"{path}.replaced-{uuid.uuid4().hex}"
+        rename(spark, path, replaced)
+        log.info("Released the earlier delivery, which is now at %s", replaced)
+    rename(spark, path + READY_SUFFIX, path)
+
+
 def land_if_absent(rows: DataFrame, path: str) -> bool:
     """Writes ``rows`` unless a dataset is already at ``path``; returns whether it wrote.
 
     Spark's ``ignore`` mode would also skip an empty folder or the remains of a failed write.
     """
-    if holds_data(rows.sparkSession, path):
+    if holds_data(rows.sparkSession, delivered(rows.sparkSession, str(path))):
         log.info("Kept the dataset at %s", path)
         return False
     written = _count_while(rows, lambda counted: counted.write.mode("append").parquet(path))
@@ -51,8 +68,8 @@ def land_if_absent(rows: DataFrame, path: str) -> bool:
 def deliver(sensors: DataFrame, readings: DataFrame, target: Exports) -> dict[str, int]:
     """Replaces both inputs of the batch job; returns the rows written per dataset."""
     return {
-        "sensors": land(sensors, target.path("sensors")),
-        "readings": land(readings, target.path("readings")),
+        "sensors": land(sensors, target.place_for("sensors")),
+        "readings": land(readings, target.place_for("readings")),
     }
 
 
@@ -84,7 +101,7 @@ def land_sensors_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers the first and then the later registry to one new place; returns what it holds."""
     source, target = Exports(spark, data_dir), Exports(spark, new_folder(spark, "landing"))
     for offer in (source.sensors, source.next_sensors):
-        land_if_absent(offer, target.path("sensors"))
+        land_if_absent(offer, target.place_for("sensors"))
     return target.sensors
 
 

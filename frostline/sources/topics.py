@@ -10,19 +10,22 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions.instants import in_utc, micros_as_timestamp
 from frostline.model import MESSAGE_SCHEMA
-from frostline.sources.files import Note, holds_data, make_folder
+from frostline.operators.joins import join_lookup
+from frostline.sources.files import Note, data_names_in, make_folder
 
 # monotonically_increasing_id keeps the row's number within its partition in the low 33 bits.
 _ROW_NUMBER_RANGE = 2**33
 
 
 class Topic(Protocol):
-    """A log of messages."""
+    """A log of messages. ``options`` are those of Spark's source for it."""
+
+    options: Mapping[str, str]
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now."""
@@ -30,6 +33,10 @@ class Topic(Protocol):
     def between(self, spark: SparkSession, first: int, last: int) -> DataFrame:
         """At least the messages stored from ``first`` to ``last``, in microseconds since 1970."""
 
+    def after(self, spark: SparkSession, position: str, source_log: str) -> DataFrame:
+        """The messages held beyond a ``position`` that a stream has saved, with its source's
+        log."""
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream that starts at the oldest one held."""
 
@@ -95,6 +102,12 @@ class KafkaTopic:
         """At least the messages stored from ``first`` to ``last``, in microseconds since 1970."""
         return self.as_messages(spark.read.load(format="kafka", **self.range_options(first, last)))
 
+    def after(self, spark: SparkSession, position: str, source_log: str) -> DataFrame:
+        """The messages held from the saved offsets on, and all of any partition added since."""
+        offsets = F.from_json(F.lit(position), "MAP<STRING, MAP<STRING, BIGINT>>")[self.name]
+        first = F.coalesce(offsets[F.col("msg_partition").cast("string")], F.lit(0))
+        return self.read(spark).where(F.col("msg_offset") >= first)
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream that starts at the oldest one held."""
         return self.as_messages(spark.readStream.load(format="kafka", **self.reader_options()))
@@ -124,6 +137,15 @@ class FileTopic:
         bounds = (micros_as_timestamp(F.lit(micros)) for micros in (first, last))
         return self.read(spark).where(F.col("msg_time").between(*bounds))
 
+    def after(self, spark: SparkSession, position: str, source_log: str) -> DataFrame:
+        """The messages in the files that the source's log does not list up to the saved
+        position."""
+        listed = spark.read.schema("path STRING, batchId BIGINT").json(source_log)
+        consumed = listed.where(F.col("batchId") <= json.loads(position)["logOffset"])
+        messages = self.read(spark).withColumn("file", _without_scheme("_metadata.file_path"))
+        files = consumed.select(_without_scheme("path").alias("file"))
+        return join_lookup(messages, files, ["file"], "left_anti").drop("file")
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream that starts at the oldest one held."""
         make_folder(spark, self.folder)
@@ -133,14 +155,16 @@ class FileTopic:
     def send(self, payloads: DataFrame) -> None:
         """Appends the payloads. Each task fills one partition, from where that last ended.
 
-        The ends are noted beside the messages, so that offsets go on after all of them expired.
+        The ends are noted beside the messages, so that offsets go on after all of them expired, and
+        no delivery that the note covers is ever read again.
         """
         spark = payloads.sparkSession
         note = Note(spark, f"{self.folder}/_ends")
-        version, ends = note.read()
-        if holds_data(spark, self.folder):
-            # A sender may have died before it could note its messages.
-            held = _ends_of(self.read(spark))
+        version, noted = note.read()
+        ends, deliveries = noted.get("ends", {}), data_names_in(spark, self.folder)
+        # A sender may have died before it could note its messages.
+        if unnoted := set(deliveries) - set(noted.get("deliveries", ())):
+            held = _ends_in(spark, *(f"{self.folder}/{name}" for name in unnoted))
             ends = {part: max(ends.get(part, 0), held.get(part, 0)) for part in ends | held}
         end_of = F.from_json(F.lit(json.dumps(ends)), "MAP<STRING, BIGINT>")
         first = F.coalesce(end_of[F.spark_partition_id().cast("string")], F.lit(0))
@@ -150,8 +174,9 @@ class FileTopic:
             in_utc(F.current_timestamp()).alias("msg_time"),
             "value",
         )
-        sent = spark.read.schema(MESSAGE_SCHEMA).parquet(self.store(messages))
-        note.write(version + 1, ends | _ends_of(sent))
+        sent = self.store(messages)
+        deliveries.append(sent.rpartition("/")[2])
+        note.write(version + 1, {"ends": ends | _ends_in(spark, sent), "deliveries": deliveries})
 
     def store(self, messages: DataFrame) -> str:
         """Appends messages that have their position and time already; returns their subfolder."""
@@ -160,7 +185,12 @@ class FileTopic:
         return delivery
 
 
-def _ends_of(messages: DataFrame) -> dict[str, int]:
-    """The offset after the last of these messages, for each of the topic's partitions."""
+def _without_scheme(path: str) -> Column:
+    return F.regexp_replace(path, "^[^:]*:/+", "")
+
+
+def _ends_in(spark: SparkSession, *deliveries: str) -> dict[str, int]:
+    """The offset after the last message of some deliveries, per partition. No payload is read."""
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(*deliveries, recursiveFileLookup=True)
     last = messages.groupBy("msg_partition").agg(F.max("msg_offset"))
     return {str(partition): offset + 1 for partition, offset in last.collect()}

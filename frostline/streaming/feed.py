@@ -2,8 +2,7 @@
 
 import hashlib
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
@@ -15,11 +14,25 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from frostline.model import SENSOR_SCHEMA
 from frostline.sources.database import TABLE_ID, Database, Table
+from frostline.sources.exports import delivered
 from frostline.sources.files import holds_data, names_in
 from frostline.sources.scratch import temporary_tables
+from frostline.sources.settings import settings_applied
 from frostline.sources.topics import Topic
 
 BATCH_ID = "batch_id"
+# The table property that holds the number of the last batch committed.
+LAST_BATCH = "frostline.last_batch"
+
+_STATE_STORE = "spark.sql.streaming.stateStore"
+# State that grows with the data belongs on the executors' disks, not in their heaps.
+STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 BatchHandler = Callable[[DataFrame, int], None]
 # The sensor registry: its path, to be read anew for each batch, or rows that never change.
@@ -41,6 +54,11 @@ class Feed:
     keeps running in the background. ``progress_dir`` must be shared by the whole cluster and
     outlive the session. With ``full_refresh`` a job first empties its tables and starts again at
     the oldest message that the topic still holds. ``clock`` tells the time when no message does.
+
+    Jobs with a watermark take two more promises. No message is read after one that the broker
+    stored over ``max_disorder`` seconds later; with several partitions, allow a minute or so. And
+    the topic holds all messages up to ``complete_until``, which lets a quiet topic's last hours be
+    closed.
     """
 
     topic: Topic
@@ -49,6 +67,8 @@ class Feed:
     every: str | None = None
     full_refresh: bool = False
     clock: Callable[[], datetime] = partial(datetime.now, timezone.utc)
+    max_disorder: int = 0
+    complete_until: datetime | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -64,9 +84,10 @@ class Feed:
         if isinstance(sensors, DataFrame):
             return sensors
         for _ in range(_DELIVERY_WAIT_SECONDS):
-            names = names_in(self.spark, sensors)
+            path = delivered(self.spark, sensors)
+            names = names_in(self.spark, path)
             if names and "_temporary" not in names:
-                return self.spark.read.schema(SENSOR_SCHEMA).parquet(sensors)
+                return self.spark.read.schema(SENSOR_SCHEMA).parquet(path)
             time.sleep(1)
         raise FileNotFoundError(f"no complete registry at {sensors}")
 
@@ -131,19 +152,24 @@ class Feed:
                 kept.append(table)
             else:
                 self.database.create(table)
-        ids = [self.database.properties(table).get(TABLE_ID, "") for table in (*tables, *upstream)]
-        identity = hashlib.sha256(" ".join(ids).encode()).hexdigest()[:16]
-        checkpoint = f"{self.progress_dir}/{tables[0].name}/{identity}"
+        checkpoint = self.checkpoint_of(*tables, *upstream)
         if kept and not holds_data(self.spark, f"{checkpoint}/offsets"):
             for table in kept:
                 self._require_no_streamed_rows(table, checkpoint)
         return checkpoint
 
+    def checkpoint_of(self, *tables: Table) -> str:
+        """Where the progress of the job that fills, and then streams from, these tables is
+        saved."""
+        ids = [self.database.properties(table).get(TABLE_ID, "") for table in tables]
+        identity = hashlib.sha256(" ".join(ids).encode()).hexdigest()[:16]
+        return f"{self.progress_dir}/{tables[0].name}/{identity}"
+
     def _require_no_streamed_rows(self, table: Table, checkpoint: str) -> None:
         rows = self.database.read(table)
         if BATCH_ID in rows.columns:
             rows = rows.where(F.col(BATCH_ID) >= 0)
-        if not rows.isEmpty():
+        if LAST_BATCH in self.database.properties(table) or not rows.isEmpty():
             raise ProgressLost(
                 f"table {table.name} has rows but no progress at {checkpoint}; "
                 "name the right progress folder or run a full refresh"
@@ -169,19 +195,3 @@ def _with_second_try(action: Callable[[], None]) -> None:
         if _FILE_REPLACED not in str(failure):
             raise
         action()
-
-
-@contextmanager
-def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Changes some of the session's settings, and puts them back afterwards."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -1,7 +1,9 @@
 """Replaying a recording of the topic, to run a streaming job without a broker."""
 
 from collections.abc import Callable, Iterator
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from frostline.streaming.feed import Feed
 
 # When the first run of a rehearsal takes place, unless it is given another time.
 FIRST_RUN_TIME = datetime(2025, 4, 1, 3)
+# How long the clock runs on after a recording: enough to close any hour that it has a message for.
+_CLOSING_TIME = timedelta(hours=2)
 
 
 def _instant(time: datetime) -> Column:
@@ -59,6 +63,15 @@ class Replay:
             job(self.feed, *arguments)
         return self.database
 
+    def run_to_end(self, job: Callable[..., object], *arguments: object) -> Database:
+        """As :meth:`run`, but the last run is told that the topic has been quiet for hours
+        since."""
+        last = self._landmarks[1]
+        end = last and datetime.fromisoformat(last) + _CLOSING_TIME
+        for _, complete_until in zip(self.waves(), (None, end), strict=True):
+            job(replace(self.feed, complete_until=complete_until), *arguments)
+        return self.database
+
     def expire(self) -> None:
         """Removes the waves that this replay has delivered so far, as a broker's retention does."""
         while self._delivered:
@@ -68,6 +81,11 @@ class Replay:
     def _cut_time(self) -> Column:
         if self._cut is not None:
             return _instant(self._cut)
+        return F.lit(self._landmarks[0]).cast("timestamp_ntz")
+
+    @cached_property
+    def _landmarks(self) -> tuple[str | None, str | None]:
+        """The middle and the end of the recording, as text."""
         first, last = F.min("msg_time"), F.max("msg_time")
-        halfway = self.exports.messages.agg((first + (last - first) / 2).cast("string")).first()[0]
-        return F.lit(halfway).cast("timestamp_ntz")
+        times = (time.cast("string") for time in (first + (last - first) / 2, last))
+        return tuple(self.exports.messages.agg(*times).first())

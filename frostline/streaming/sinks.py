@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.sources.database import Change, Database, Table, is_in_partitions, partitions_in
-from frostline.streaming.feed import BATCH_ID, settings_applied
+from frostline.sources.settings import settings_applied
+from frostline.streaming.feed import BATCH_ID, LAST_BATCH
 
 # Without this, a small batch would be kept, and then written, in as many pieces as the largest.
 _MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-_LAST_BATCH = "frostline.last_batch"
 
 
 def batched_table(
@@ -49,14 +49,14 @@ def append_batch(database: Database, table: Table, batch_id: int, rows: DataFram
 
 def has_batch(database: Database, table: Table, batch_id: int) -> bool:
     """Whether this batch, or a later one, has been committed to the table."""
-    return int(database.properties(table).get(_LAST_BATCH, -1)) >= batch_id
+    return int(database.properties(table).get(LAST_BATCH, -1)) >= batch_id
 
 
 def commit_batch(
     database: Database, batch_id: int, *changes: Change, properties: Mapping[str, str] | None = None
 ) -> None:
     """Makes a batch's changes current, and marks it as done, in one step."""
-    database.commit(*changes, properties={_LAST_BATCH: str(batch_id), **(properties or {})})
+    database.commit(*changes, properties={LAST_BATCH: str(batch_id), **(properties or {})})
 
 
 def state_before(database: Database, table: Table, batch_id: int) -> DataFrame | None:

@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 from frostline.sources import scratch
 from frostline.sources.database import Database
+from frostline.sources.settings import settings_applied
+from frostline.sources.topics import FileTopic
+from frostline.streaming.feed import Feed
 from tests.odd_rows import write_with_odd_rows
 
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
@@ -41,6 +44,19 @@ def database(spark: SparkSession) -> Database:
     return Database.scratch(spark)
 
 
+@pytest.fixture
+def feed(database: Database, tmp_path: Path) -> Feed:
+    """A new, empty topic that jobs follow into that database."""
+    return Feed(FileTopic(str(tmp_path / "topic")), database, str(tmp_path / "progress"))
+
+
+@pytest.fixture
+def two_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Spares a test of many small batches the cost of saving state in eight places."""
+    with settings_applied(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture
 def without_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Makes every join shuffle, as it would if its lookup were large."""

@@ -16,8 +16,8 @@ from pyspark.pipelines.graph_element_registry import (
 
 from frostline import model
 from frostline.plans import declarative
+from frostline.sources.settings import settings_applied
 from frostline.sources.topics import FileTopic
-from frostline.streaming.feed import settings_applied
 from tests.helpers import assert_same_rows, readings_of, sensors_of, write_rows
 from tests.star_rows import FIRST_MAXIMA, FIRST_WAVE, SENSORS
 

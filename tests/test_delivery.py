@@ -14,7 +14,7 @@ from frostline.sources import landing
 from frostline.sources.reports import literal_table
 from frostline.sources.topics import FileTopic, KafkaTopic
 from tests import simulator
-from tests.helpers import assert_same_rows, read_rows, readings_of, sensors_of, tuples
+from tests.helpers import assert_same_rows, messages_of, read_rows, readings_of, sensors_of, tuples
 from tests.star_rows import FIRST_WAVE, SECOND_WAVE, SENSORS
 
 
@@ -48,6 +48,19 @@ def test_publishing_appends_after_the_offsets_already_held(spark, tmp_path):
     assert [message[3:] for message in held] == FIRST_WAVE + SECOND_WAVE
 
 
+def test_publishing_reads_only_the_deliveries_that_it_has_not_noted(spark, tmp_path):
+    topic, one = FileTopic(str(tmp_path)), readings_of(spark, FIRST_WAVE[:1]).coalesce(1)
+    landing.publish(one, topic)
+    (noted,) = tmp_path.rglob("*.parquet")
+    intact = noted.read_bytes()
+    # Made-up damage, which would fail any reader.
+    noted.write_bytes(b"unreadable")
+    topic.store(messages_of(spark, [(0, 7, datetime(2025, 4, 1), b"{}")]))
+    landing.publish(one, topic)
+    noted.write_bytes(intact)
+    assert_same_rows(topic.read(spark).select("msg_offset"), [(0,), (7,), (8,)])
+
+
 def test_a_broker_is_read_from_the_oldest_message_and_a_loss_is_an_error():
     topic = KafkaTopic("broker:9092", options={"minPartitions": "64"})
     assert topic.reader_options() == {

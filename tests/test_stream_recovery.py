@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pytest
 
-from frostline.sources.database import Database
 from frostline.sources.landing import land, publish
 from frostline.sources.topics import FileTopic
 from frostline.streaming import alerts, continuity, ingestion, pairing, sensor_state, windows
@@ -36,11 +35,6 @@ SECOND_WAVE += [(0, 3, moment(4_000), payload(STALE))]
 DAY = moment(0).date()
 
 
-@pytest.fixture
-def feed(database: Database, tmp_path: Path) -> Feed:
-    return Feed(FileTopic(str(tmp_path / "topic")), database, str(tmp_path / "progress"))
-
-
 def deliver(feed: Feed, messages: list[tuple]) -> None:
     feed.topic.store(messages_of(feed.spark, messages).coalesce(1))
 
