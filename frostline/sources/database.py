@@ -20,11 +20,15 @@ from pyspark.sql.types import StructType
 from frostline.sources.files import Note, make_folder, names_in
 from frostline.sources.reports import literal_table
 from frostline.sources.scratch import new_folder
+from frostline.sources.settings import settings_applied
 
 log = logging.getLogger(__name__)
 
 TABLE_ID = "frostline.table_id"
 _OTHER_SLOT = {"blue": "green", "green": "blue", None: "blue"}
+_WRITES = "frostline.writes"
+# A task that writes one partition only need not sort its rows by partition first.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 
 
 def quote_name(name: str) -> str:
@@ -185,10 +189,12 @@ class Database:
         """Makes ``rows``, which may be derived from the table itself, its whole content."""
         self.commit(self.stage(table, rows))
 
-    def stage(self, table: Table, rows: DataFrame) -> Change:
-        """Writes ``rows`` to the table's idle folder, as its whole content to be."""
+    def stage(self, table: Table, rows: DataFrame, options: Mapping | None = None) -> Change:
+        """Writes ``rows`` to the table's idle folder, as its whole content to be. ``options`` go to
+        the Parquet writer."""
         entry = self._successor(table, _declaration(rows.schema), table.name)
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{entry.folder}")
+        writer = rows.write.mode("overwrite").options(**options or {})
+        writer.parquet(f"{self.folder}/{entry.folder}")
         return Change(table, entry)
 
     def stage_split(
@@ -236,8 +242,31 @@ class Database:
         parts = {part: slot for part, slot in parts.items() if part not in emptied} | filled
         return Change(table, replace(entry, parts=parts))
 
+    def stage_segments(
+        self, table: Table, rows: DataFrame, origin: str, dropped: Collection[str] = ()
+    ) -> Change:
+        """Writes each task's rows as a new partition, under a number that the table has never used.
+
+        The partitions in ``dropped`` go. Columns that ``rows`` lack are null, and a table that was
+        stored in another layout is replaced whole.
+        """
+        (column,), entry = table.partition_by, self._current(table)
+        if not entry or tuple(entry.partition_by) != table.partition_by:
+            entry = self._stage_empty(table).entry
+        write = int(entry.properties.get(_WRITES, 0)) + 1
+        slot, known = f"{origin}-{write}", StructType.fromDDL(entry.columns).names
+        folder = f"{self.folder}/{entry.folder}/slot={slot}"
+        own = rows.select(*(quote_name(name) for name in rows.columns if name in known))
+        writer = own.withColumn(column, F.spark_partition_id() + F.lit(write << 32)).write
+        with settings_applied(rows.sparkSession, _UNSORTED_WRITE):
+            writer.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", column)
+        added = (name.partition("=")[2] for name in names_in(self.spark, folder) if "=" in name)
+        parts = {part: entry.parts[part] for part in sorted({*(entry.parts or ())} - {*dropped})}
+        entry = replace(entry, properties={**entry.properties, _WRITES: str(write)})
+        return Change(table, replace(entry, parts=parts | dict.fromkeys(added, slot)))
+
     def partitions(self, table: Table) -> list[str]:
-        """The values, as text, of the partitions that :meth:`stage_partitions` has filled."""
+        """The values, as text, of the partitions that have been staged and committed."""
         entry = self._current(table)
         return sorted(entry.parts or ()) if entry else []
 
