@@ -16,6 +16,7 @@ from frostline.plans.star import (
     WAREHOUSE_TEMPERATURE,
     rebuild_temperatures,
     refresh_in_order,
+    replace_core_table,
 )
 from frostline.sources.database import Database, Table, quote_name
 from frostline.sources.exports import Exports
@@ -34,7 +35,7 @@ def run_batch_job(
     """
 
     def load(table: Table, path: str) -> None:
-        database.replace(table, database.spark.read.parquet(path))
+        replace_core_table(database, table, database.spark.read.parquet(path))
 
     steps = {
         DIM_SENSORS: partial(load, DIM_SENSORS, sensors_path),
@@ -53,7 +54,7 @@ class SqlDataset:
 
     def store(self, database: Database) -> None:
         """Replaces the table with the query's result."""
-        database.replace(self.table, database.spark.sql(self.query))
+        replace_core_table(database, self.table, database.spark.sql(self.query))
 
 
 def copy_of_export(table: Table, path: str) -> SqlDataset:

@@ -101,7 +101,8 @@ def run_compliance_job(
     """Appends the topic's new messages, then rebuilds the curated temperatures and the report.
 
     Where sources disagree, ``exports`` count in their order, and the topic last. Everything is
-    derived anew, because a back-dated change of the registry can move any stored point.
+    derived anew, because a back-dated change of the registry can move any stored point. Retired
+    readings have no points any more, so keep the report of a day before retiring it.
     """
     ingest_readings(feed)
     database = feed.database

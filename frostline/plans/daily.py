@@ -1,14 +1,11 @@
 """Tables and folders that are laid out by UTC day, so that a job touches only the days it needs."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions.instants import as_day, as_timestamp, parse_instant
 from frostline.model import READING_SCHEMA
 from frostline.operators.selection import placements, timed
-from frostline.plans.star import FACT_READINGS
 from frostline.sources.database import Database, Table, is_in_partitions, partitions_in
 from frostline.sources.exports import Exports
 from frostline.sources.scratch import materialize, new_folder, temporary_tables
@@ -19,30 +16,6 @@ DAILY_MAXIMUM = Table(
     "location STRING, max_temperature DOUBLE, day DATE",
     partition_by=("day",),
 )
-READINGS_BY_DAY = replace(
-    FACT_READINGS, columns=f"{READING_SCHEMA}, day DATE", partition_by=("day",)
-)
-
-
-def with_day(readings: DataFrame) -> DataFrame:
-    """Adds the ``day`` with which a timestamp begins; 1970-01-01 if it begins with none."""
-    written = F.substring("timestamp", 1, 10)
-    day = F.when(written.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"), written.try_cast("date"))
-    return readings.withColumn("day", F.coalesce(day, F.date_from_unix_date(F.lit(0))))
-
-
-def store_by_day(database: Database, readings: DataFrame) -> None:
-    """Replaces ``fact_readings`` with the readings, in one partition per day."""
-    every_day = database.partitions(READINGS_BY_DAY)
-    database.commit(database.stage_partitions(READINGS_BY_DAY, with_day(readings), every_day))
-
-
-def lay_out_by_day(database: Database) -> DataFrame:
-    """The stored readings with their ``day``. If the batch job left them in one piece, they are
-    first rewritten by day, once."""
-    if not database.is_partitioned(READINGS_BY_DAY):
-        store_by_day(database, database.read(FACT_READINGS))
-    return database.read(READINGS_BY_DAY)
 
 
 def daily_maxima(readings: DataFrame, sensors: DataFrame) -> DataFrame:

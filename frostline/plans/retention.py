@@ -7,26 +7,19 @@ from pyspark.sql import functions as F
 
 from frostline.functions.instants import (
     HOUR,
-    as_day,
     as_timestamp,
     floor_to,
+    format_instant,
     parse_instant,
     second_of,
 )
 from frostline.functions.values import is_finite
-from frostline.plans.daily import READINGS_BY_DAY, lay_out_by_day, store_by_day, with_day
-from frostline.sources.database import Database, Table, is_in_partitions, partitions_in
+from frostline.plans import segments
+from frostline.plans.star import FACT_READINGS, HOURLY_SUMMARY
+from frostline.sources.database import Database, is_in_partitions, partitions_in
 from frostline.sources.exports import Exports
 from frostline.sources.scratch import materialize, temporary_tables
 
-HOURLY_SUMMARY = Table(
-    "hourly_reading_summary",
-    "Counts and extremes of the retired readings per sensor, unit and UTC clock hour",
-    "sensor_id STRING, unit STRING, hour_start TIMESTAMP_NTZ, row_count BIGINT, "
-    "finite_count BIGINT, min_value DOUBLE, mean_value DOUBLE, max_value DOUBLE, day DATE",
-    partition_by=("day",),
-    family=READINGS_BY_DAY.name,
-)
 # The cutoffs of a rehearsal, before and after the later export.
 CUTOFFS = (datetime(2025, 3, 29), datetime(2025, 3, 31))
 
@@ -47,27 +40,34 @@ def summarize_hours(readings: DataFrame) -> DataFrame:
     )
 
 
-def append_export(database: Database, export: DataFrame) -> None:
-    """Adds all rows of an export to the stored readings, and rewrites only its own days."""
-    stored, fresh = lay_out_by_day(database), with_day(export)
-    touched = stored.where(is_in_partitions(READINGS_BY_DAY, partitions_in(fresh, READINGS_BY_DAY)))
-    database.commit(database.stage_partitions(READINGS_BY_DAY, touched.unionByName(fresh)))
+def tier_counts(database: Database) -> dict[str, int]:
+    """How many readings are stored as ``raw_rows``, and how many as ``retired_rows``."""
+    sizes = {"raw_rows": (FACT_READINGS, F.lit(1)), "retired_rows": (HOURLY_SUMMARY, "row_count")}
+    return {
+        name: database.exists(table) and database.read(table).agg(F.sum(size)).first()[0] or 0
+        for name, (table, size) in sizes.items()
+    }
 
 
 @temporary_tables()
-def retire_readings(database: Database, cutoff: datetime) -> None:
+def retire_readings(database: Database, cutoff: datetime) -> list[str]:
     """Moves the readings with a valid timestamp before ``cutoff`` into the hourly summary.
 
-    Only the days up to the cutoff are read. Late rows join the hours already summed up. Both tables
-    change in one step, so every reading is always in exactly one, and a rerun finds nothing to do.
+    Only the files that hold such a reading are written anew. Late rows join the hours already
+    summed up. Both tables change in one step, so every reading is always in exactly one, and a
+    rerun finds nothing to do. Returns the folders released.
     """
-    old_days = lay_out_by_day(database).where(F.col("day") <= as_day(F.lit(second_of(cutoff))))
-    is_retired = (parse_instant(F.col("timestamp")) < second_of(cutoff)).eqNullSafe(True)
+    released, table = segments.lay_out(database), segments.SEGMENTED_READINGS
+    # Valid timestamps sort as text, and a bound on the text lets Parquet skip the newer files.
+    is_old = F.col("timestamp") < format_instant(F.lit(second_of(cutoff)))
+    is_retired = is_old & parse_instant(F.col("timestamp")).isNotNull()
     database.create(HOURLY_SUMMARY)
-    fresh = summarize_hours(old_days.where(is_retired))
+    if not (touched := partitions_in(database.read(table).where(is_retired), table)):
+        return released
+    rows = segments.rows_in(database, touched)
+    fresh = summarize_hours(rows.where(is_retired))
     fresh = materialize(fresh.withColumn("day", F.col("hour_start").cast("date")), "retired-hours")
-    if not (days := partitions_in(fresh, HOURLY_SUMMARY)):
-        return
+    days = partitions_in(fresh, HOURLY_SUMMARY)
 
     count = F.col("finite_count")
     summary = (
@@ -83,11 +83,9 @@ def retire_readings(database: Database, cutoff: datetime) -> None:
             F.max("max_value").alias("max_value"),
         )
     )
-    remaining = old_days.where(is_in_partitions(READINGS_BY_DAY, days) & ~is_retired)
-    database.commit(
-        database.stage_partitions(HOURLY_SUMMARY, summary),
-        database.stage_partitions(READINGS_BY_DAY, remaining, days),
-    )
+    summed_up = database.stage_partitions(HOURLY_SUMMARY, summary)
+    remaining = rows.where(~is_retired)
+    return released + segments.swap_segments(database, "retire", remaining, touched, summed_up)
 
 
 def retire_old_readings(
@@ -95,10 +93,10 @@ def retire_old_readings(
 ) -> DataFrame:
     """Retires old readings before and after the later export; returns both tiers by the hour."""
     exports, database = Exports(spark, data_dir), Database.scratch(spark)
-    store_by_day(database, exports.readings)
+    segments.store_readings(database, exports.readings)
     retire_readings(database, cutoffs[0])
-    append_export(database, exports.next_readings)
+    segments.append_export(database, exports.next_readings)
     retire_readings(database, cutoffs[1])
     summary = database.read(HOURLY_SUMMARY).drop("day").select(F.lit("summary").alias("tier"), "*")
-    raw = summarize_hours(database.read(READINGS_BY_DAY)).withColumn("tier", F.lit("raw"))
+    raw = summarize_hours(database.read(FACT_READINGS)).withColumn("tier", F.lit("raw"))
     return summary.unionByName(raw)

@@ -1,4 +1,4 @@
-"""The three core tables, which the batch and the streaming jobs both maintain."""
+"""The core tables, which the batch and the streaming jobs both maintain."""
 
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -18,6 +18,15 @@ WAREHOUSE_TEMPERATURE = Table(
     "Fact table of temperature statistics per location",
     "location STRING, max_temperature DOUBLE",
 )
+# It exists only once readings have been retired, and changes in one commit with them.
+HOURLY_SUMMARY = Table(
+    "hourly_reading_summary",
+    "Counts and extremes of the retired readings per sensor, unit and UTC clock hour",
+    "sensor_id STRING, unit STRING, hour_start TIMESTAMP_NTZ, row_count BIGINT, "
+    "finite_count BIGINT, min_value DOUBLE, mean_value DOUBLE, max_value DOUBLE, day DATE",
+    partition_by=("day",),
+    family=FACT_READINGS.name,
+)
 
 
 def max_temperature_by_location(readings: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -34,9 +43,19 @@ def max_temperature_by_location(readings: DataFrame, sensors: DataFrame) -> Data
     )
 
 
+def replace_core_table(database: Database, table: Table, rows: DataFrame) -> None:
+    """Makes ``rows`` a table's whole content. New readings replace the retired ones too."""
+    database.replace(table, rows)
+    if table == FACT_READINGS:
+        database.drop(HOURLY_SUMMARY)
+
+
 def rebuild_temperatures(database: Database) -> None:
-    """Recomputes the maxima from the stored readings and the stored registry."""
-    maxima = max_temperature_by_location(database.read(FACT_READINGS), database.read(DIM_SENSORS))
+    """Recomputes the maxima from the stored registry and all readings, raw or retired."""
+    values = database.read(FACT_READINGS).select("sensor_id", "value")
+    if database.partitions(HOURLY_SUMMARY):
+        values = values.union(database.read(HOURLY_SUMMARY).select("sensor_id", "max_value"))
+    maxima = max_temperature_by_location(values, database.read(DIM_SENSORS))
     database.replace(WAREHOUSE_TEMPERATURE, maxima)
 
 

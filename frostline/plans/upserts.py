@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from frostline.functions.values import is_filled
 from frostline.model import READING_COLUMNS, READING_SCHEMA
 from frostline.operators.joins import join_lookup
-from frostline.plans.daily import READINGS_BY_DAY, lay_out_by_day, store_by_day, with_day
-from frostline.sources.database import Database, Table, is_in_partitions, partitions_in
+from frostline.plans import segments
+from frostline.sources.database import Database, Table, partitions_in
 from frostline.sources.exports import Exports
 from frostline.sources.scratch import materialize, temporary_tables
 
@@ -46,12 +46,13 @@ def deduplicate(readings: DataFrame) -> DataFrame:
 
 
 @temporary_tables()
-def merge_export(database: Database, export: DataFrame, export_name: str) -> None:
+def merge_export(database: Database, export: DataFrame, export_name: str) -> list[str]:
     """Merges an export into the stored readings: each of its ids replaces all rows with that id.
 
     Rows without an id go to ``rejected_readings`` under ``export_name``. Only the stored ids are
-    searched, and only the days that gain or lose a row are written anew. The readings change in
-    one step at the very end, and merging the same export again changes neither table.
+    searched, and only the files that hold a replaced id are written anew. The readings change in
+    one step at the very end, and merging the same export again changes neither table. Returns the
+    folders released.
     """
     rejected = export.where(~is_filled(F.col("reading_id")))
     database.create(REJECTED_READINGS)
@@ -59,14 +60,15 @@ def merge_export(database: Database, export: DataFrame, export_name: str) -> Non
         REJECTED_READINGS, rejected.withColumn("export_name", F.lit(export_name))
     )
 
-    table, stored = READINGS_BY_DAY, lay_out_by_day(database)
-    incoming = materialize(with_day(best_row_per_id(export).drop("copies")), "incoming-readings")
+    released, table = segments.lay_out(database), segments.SEGMENTED_READINGS
+    incoming = materialize(best_row_per_id(export).drop("copies"), "incoming-readings")
     ids = incoming.select("reading_id")
-    outgoing = join_lookup(stored.select("reading_id", "day"), ids, ["reading_id"], "left_semi")
-    days = partitions_in(outgoing.select("day").union(incoming.select("day")), table)
-    touched = stored.where(is_in_partitions(table, days))
-    staying = join_lookup(touched, ids, ["reading_id"], "left_anti")
-    database.commit(database.stage_partitions(table, staying.unionByName(incoming), days))
+    stored_ids = database.read(table).select("reading_id", segments.SEGMENT)
+    touched = partitions_in(join_lookup(stored_ids, ids, ["reading_id"], "left_semi"), table)
+    if touched:
+        staying = join_lookup(segments.rows_in(database, touched), ids, ["reading_id"], "left_anti")
+        incoming = staying.unionByName(incoming, allowMissingColumns=True)
+    return released + segments.swap_segments(database, "merge", incoming, touched)
 
 
 def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +79,6 @@ def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the readings, merges the later export into them by id, and returns the table."""
     exports, database = Exports(spark, data_dir), Database.scratch(spark)
-    store_by_day(database, exports.readings)
+    segments.store_readings(database, exports.readings)
     merge_export(database, exports.next_readings, "readings_next")
-    return database.read(READINGS_BY_DAY).drop("day")
+    return segments.stored_readings(database)

@@ -1,11 +1,5 @@
-"""Merging the small files that a streaming job piles up, between its batches or its runs.
+"""Merging the small files that a streaming job piles up, between its batches or its runs."""
 
-Spark's file sink lists every file in a log of its own, so none can be taken out again. A table
-that is to be compacted therefore keeps each micro-batch in a partition. Compaction writes the rows
-of the small partitions to one new one, and a single commit swaps it in for all of them.
-"""
-
-import logging
 from datetime import datetime, timedelta
 from functools import reduce
 from math import ceil
@@ -14,39 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from frostline.model import READING_SCHEMA
-from frostline.operators.selection import decoded
-from frostline.plans.star import FACT_READINGS
-from frostline.sources.database import Database, Table, is_in_partitions
-from frostline.sources.files import data_file_sizes
+from frostline.plans import segments
+from frostline.sources.database import Database
 from frostline.sources.scratch import materialize
-from frostline.streaming.feed import BATCH_ID, Feed
+from frostline.streaming.feed import Feed
+from frostline.streaming.ingestion import ingest_readings
 from frostline.streaming.replay import FIRST_RUN_TIME, Replay
-from frostline.streaming.sinks import batched_table, commit_batch, has_batch, stamped
-
-log = logging.getLogger(__name__)
-
-COMPACTED_READINGS = batched_table(
-    FACT_READINGS.name, FACT_READINGS.comment, READING_SCHEMA, BATCH_ID
-)
 
 
 def ingest_and_compact(feed: Feed, compact_every: int = 100) -> StreamingQuery:
     """Appends one row per message to ``fact_readings``, and keeps its small files merged.
 
-    The table is compacted after every ``compact_every`` micro-batches.
+    It is ``ingest_readings``, with the same table and progress, and a compaction after every
+    ``compact_every`` micro-batches.
     """
-    database = feed.database
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        if not has_batch(database, COMPACTED_READINGS, batch_id):
-            change = database.stage_partitions(COMPACTED_READINGS, stamped(batch, batch_id))
-            commit_batch(database, batch_id, change)
+    def compact_if_due(batch_id: int) -> None:
         if (batch_id + 1) % compact_every == 0:
-            compact_readings(database)
+            compact_readings(feed.database)
 
-    checkpoint = feed.open_tables(COMPACTED_READINGS)
-    return feed.for_each_batch(decoded(feed.messages().select("value")), checkpoint, append)
+    return ingest_readings(feed, after_batch=compact_if_due)
 
 
 def compact_readings(
@@ -54,41 +35,24 @@ def compact_readings(
 ) -> list[str]:
     """Merges the small files of ``fact_readings`` while its stream is stopped.
 
-    A batch whose files have ``large_bytes`` on average is left alone. The others become files of
-    about ``target_bytes`` under the newest of their numbers, without a shuffle. No reading changes,
-    nor does the stream's progress, and after a failure the table is as it was.
-
-    Returns, and logs, the folders that the table has released. Queries that are under way may still
-    read them, so removing them is left to the storage's owner.
+    A file of ``large_bytes`` or more stays where it is. The others become files of about
+    ``target_bytes``, without a shuffle. No reading changes, nor does the stream's progress, and
+    after a failure the table is as it was. Returns the folders released.
     """
-    table = COMPACTED_READINGS
-    if not database.is_partitioned(table):
-        raise ValueError(f"only a {table.name} that ingest_and_compact filled can be compacted")
-    small = {
-        batch: sizes
-        for batch, sizes in _file_sizes(database, table).items()
-        if sum(sizes) < len(sizes) * large_bytes
-    }
-    files = ceil(sum(map(sum, small.values())) / target_bytes)
-    if sum(map(len, small.values())) <= files:
-        return []
-    released = [folder for b, folder in database.partition_folders(table).items() if b in small]
-    rows = database.read(table).where(is_in_partitions(table, small))
-    merged = stamped(rows, max(map(int, small))).coalesce(files)
-    database.commit(database.stage_partitions(table, merged, emptied=small))
-    log.info("Released from %s: %s", database.qualified(table), ", ".join(released))
-    return released
-
-
-def _file_sizes(database: Database, table: Table) -> dict[str, list[int]]:
-    folders = database.partition_folders(table)
-    return {batch: data_file_sizes(database.spark, folder) for batch, folder in folders.items()}
+    released = segments.lay_out(database)
+    files = segments.segment_files(database)
+    small = {segment: sizes for segment, sizes in files.items() if max(sizes) < large_bytes}
+    needed = ceil(sum(map(sum, small.values())) / target_bytes)
+    if sum(map(len, small.values())) <= needed:
+        return released
+    merged = segments.rows_in(database, small).coalesce(needed)
+    return released + segments.swap_segments(database, "compact", merged, small)
 
 
 def _census(database: Database, stage: str) -> DataFrame:
     """Each sensor's rows and greatest value, beside the table's files, as they are now."""
-    sizes = _file_sizes(database, COMPACTED_READINGS).values()
-    per_sensor = database.read(COMPACTED_READINGS).groupBy("sensor_id")
+    sizes = segments.segment_files(database).values()
+    per_sensor = segments.stored_readings(database).groupBy("sensor_id")
     census = per_sensor.agg(F.count("*").alias("row_count"), F.max("value").alias("max_value"))
     census = census.select(
         F.lit(stage).alias("stage"),
@@ -112,7 +76,7 @@ def compact_streaming_readings(
 
     def run() -> None:
         next(waves)
-        ingest_and_compact(replay.feed)
+        ingest_readings(replay.feed)
 
     for _ in range(3):
         run()

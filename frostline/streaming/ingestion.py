@@ -1,7 +1,7 @@
 """Ways to bring the topic's messages into a table: as they are, enriched, validated, without
 redeliveries, or after a history from files."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +15,23 @@ from frostline.model import READING_COLUMNS, READING_SCHEMA
 from frostline.operators.joins import join_lookup
 from frostline.operators.selection import decoded
 from frostline.plans.enrichment import with_sensor_details
-from frostline.plans.star import FACT_READINGS
+from frostline.plans.segments import SEGMENTED_READINGS, stored_readings
+from frostline.plans.star import HOURLY_SUMMARY
 from frostline.sources.database import quote_name
 from frostline.sources.files import make_folder
-from frostline.streaming.feed import BATCH_ID, Feed, Registry
+from frostline.streaming.feed import BATCH_ID, STATE_ON_DISK, Feed, Registry
 from frostline.streaming.replay import FIRST_RUN_TIME, Replay
-from frostline.streaming.sinks import append_batch, batched_table, reused
+from frostline.streaming.sinks import (
+    append_batch,
+    batched_table,
+    commit_batch,
+    has_batch,
+    reused,
+    stamped,
+)
+
+# What the folders of the streamed segments of ``fact_readings`` are named after.
+STREAMED = "stream"
 
 ENRICHED_READINGS = batched_table(
     "fact_enriched_readings",
@@ -38,6 +49,7 @@ QUARANTINED_MESSAGES = batched_table(
     "msg_partition BIGINT, msg_offset BIGINT, msg_time TIMESTAMP_NTZ, "
     "reason STRING, payload BINARY",
     BATCH_ID,
+    family=COMPLETE_READINGS.name,
 )
 UNIQUE_READINGS = batched_table(
     "unique_readings", "Readings, each once however often it was sent", READING_SCHEMA, BATCH_ID
@@ -51,34 +63,40 @@ BACKFILLED_READINGS = batched_table(
 
 _HISTORY_BATCH = -1
 _HISTORY_LOADED = "frostline.history_loaded"
-_STATE_STORE = "spark.sql.streaming.stateStore"
-# State that grows with the data belongs on the executors' disks, not in their heaps.
-_STATE_ON_DISK = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
 
 
 def _readings_in(messages: DataFrame) -> DataFrame:
     return decoded(messages.select("value"))
 
 
-def ingest_readings(feed: Feed, added_fields: Mapping[str, str] | None = None) -> StreamingQuery:
+def ingest_readings(
+    feed: Feed,
+    added_fields: Mapping[str, str] | None = None,
+    after_batch: Callable[[int], object] | None = None,
+) -> StreamingQuery:
     """Appends one row per message to ``fact_readings``, late, repeated and broken ones included.
 
     ``added_fields`` gives the names and types of further payload fields to store from now on. The
     table is widened in place, so its rows and progress stay; older rows are null there. Later runs
-    go on filling every column that the table has.
+    go on filling every column that the table has. ``after_batch`` gets the number of each stored
+    batch, at a moment when it may change the table.
     """
-    checkpoint = feed.open_tables(FACT_READINGS)
+    database, table = feed.database, SEGMENTED_READINGS
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if not has_batch(database, table, batch_id):
+            commit_batch(database, batch_id, database.stage_segments(table, batch, STREAMED))
+        if after_batch:
+            after_batch(batch_id)
+
+    if feed.full_refresh:
+        database.drop(HOURLY_SUMMARY)
+    checkpoint = feed.open_tables(table)
     if added_fields:
         columns = (f"{quote_name(name)} {kind}" for name, kind in added_fields.items())
-        feed.database.add_columns(FACT_READINGS, ", ".join(columns))
-    fields = decode_fields(F.col("value"), feed.database.read(FACT_READINGS).schema)
-    return feed.append(feed.messages().select(unpack_once(fields)), FACT_READINGS, checkpoint)
+        database.add_columns(table, ", ".join(columns))
+    fields = decode_fields(F.col("value"), stored_readings(database).schema)
+    return feed.for_each_batch(feed.messages().select(unpack_once(fields)), checkpoint, append)
 
 
 def ingest_enriched(feed: Feed, sensors: Registry) -> StreamingQuery:
@@ -123,9 +141,12 @@ def ingest_with_quarantine(feed: Feed) -> StreamingQuery:
     is_sound = F.col("reason").isNull()
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        with reused(batch):
-            append_batch(feed.database, COMPLETE_READINGS, batch_id, batch.where(is_sound))
-            append_batch(feed.database, QUARANTINED_MESSAGES, batch_id, batch.where(~is_sound))
+        if has_batch(feed.database, COMPLETE_READINGS, batch_id):
+            return
+        with reused(stamped(batch, batch_id)) as rows:
+            sound = feed.database.stage_partitions(COMPLETE_READINGS, rows.where(is_sound))
+            faulty = feed.database.stage_partitions(QUARANTINED_MESSAGES, rows.where(~is_sound))
+        commit_batch(feed.database, batch_id, sound, faulty)
 
     judged = with_rejection_reason(feed.messages()).withColumn(
         "payload", F.when(~is_sound, F.col("payload"))
@@ -155,7 +176,7 @@ def ingest_without_redeliveries(feed: Feed) -> StreamingQuery:
         append_batch(feed.database, UNIQUE_READINGS, batch_id, batch)
 
     checkpoint = feed.open_tables(UNIQUE_READINGS)
-    return feed.for_each_batch(first_seen, checkpoint, store, "update", _STATE_ON_DISK)
+    return feed.for_each_batch(first_seen, checkpoint, store, "update", STATE_ON_DISK)
 
 
 def backfill_and_follow(feed: Feed, history: DataFrame) -> StreamingQuery:
@@ -195,12 +216,12 @@ def backfill_and_follow(feed: Feed, history: DataFrame) -> StreamingQuery:
             append_batch(database, BACKFILLED_READINGS, batch_id, fresh)
 
     rows = readings.unionByName(overlap, allowMissingColumns=True)
-    return feed.for_each_batch(rows, checkpoint, follow, "update", _STATE_ON_DISK)
+    return feed.for_each_batch(rows, checkpoint, follow, "update", STATE_ON_DISK)
 
 
 def stream_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replays the topic into ``fact_readings``, one row per message, and returns the table."""
-    return Replay(spark, data_dir).run(ingest_readings).read(FACT_READINGS)
+    return stored_readings(Replay(spark, data_dir).run(ingest_readings))
 
 
 def stream_add_payload_fields(
@@ -216,7 +237,7 @@ def stream_add_payload_fields(
             replay.feed, {"battery": "DOUBLE", "firmware": "STRING"} if wave > 1 else {}
         )
         replay.expire()
-    return replay.database.read(FACT_READINGS)
+    return stored_readings(replay.database)
 
 
 def stream_enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:

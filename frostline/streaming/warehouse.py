@@ -24,7 +24,7 @@ from frostline.sources.database import Database
 from frostline.sources.topics import Topic
 from frostline.sql_files import read_sql
 from frostline.streaming.feed import Feed
-from frostline.streaming.ingestion import ingest_readings
+from frostline.streaming.ingestion import STREAMED, ingest_readings
 from frostline.streaming.replay import Replay
 
 
@@ -73,7 +73,10 @@ def run_stream_sql_job(
 
 
 def track_running_maxima(feed: Feed) -> StreamingQuery:
-    """Raises the stored maxima by the rows that ``fact_readings`` has gained since the last run."""
+    """Raises the stored maxima by the rows streamed into ``fact_readings`` since the last run.
+
+    The files in which upkeep has rewritten older rows are not read.
+    """
     definition = read_sql("streaming", "definitions/running_temperature.sql")
 
     def raise_maxima(batch: DataFrame, _batch_id: int) -> None:
@@ -88,8 +91,10 @@ def track_running_maxima(feed: Feed) -> StreamingQuery:
         database.replace(WAREHOUSE_TEMPERATURE, maxima)
 
     checkpoint = feed.open_tables(WAREHOUSE_TEMPERATURE, upstream=[FACT_READINGS])
-    new_readings = feed.spark.readStream.table(feed.database.qualified(FACT_READINGS))
-    return feed.for_each_batch(new_readings.select("sensor_id", "value"), checkpoint, raise_maxima)
+    streamed = f"{feed.database.location(FACT_READINGS)}/slot={STREAMED}-*"
+    reader = feed.spark.readStream.schema("sensor_id STRING, value DOUBLE")
+    new_readings = reader.parquet(streamed, recursiveFileLookup=True)
+    return feed.for_each_batch(new_readings, checkpoint, raise_maxima)
 
 
 def stream_warehouse_temperature(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from frostline.plans import daily, registry, upserts
 from frostline.plans.audit import audit_database, preview_database
 from frostline.plans.batch import run_batch_job, run_batch_sql_job
 from frostline.plans.enrichment import create_enriched_view
+from frostline.plans.segments import stored_readings
 from frostline.plans.star import DIM_SENSORS, FACT_READINGS, WAREHOUSE_TEMPERATURE
 from frostline.sources.database import Table
 from frostline.sources.reports import literal_table
@@ -113,7 +114,7 @@ def test_merging_an_export_twice_changes_neither_table(spark, database):
     for _ in range(2):
         upserts.merge_export(database, readings_of(spark, export), "monday")
 
-    assert_same_rows(database.read(FACT_READINGS).drop("day"), [*stored[2:], *export[1:3]])
+    assert_same_rows(stored_readings(database), [*stored[2:], *export[1:3]])
     assert_same_rows(
         database.read(upserts.REJECTED_READINGS), [(*row, "monday") for row in rejected]
     )

@@ -7,16 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from frostline import model
+from frostline.plans.star import FACT_READINGS
 from frostline.sources.database import Database
-from frostline.sources.topics import FileTopic
 from frostline.sql_files import duckdb_statement
 from frostline.streaming.compaction import (
-    COMPACTED_READINGS,
     compact_readings,
     compact_streaming_readings,
     ingest_and_compact,
 )
-from frostline.streaming.feed import Feed
 from frostline.streaming.ingestion import ingest_readings
 from tests.helpers import (
     NAN,
@@ -26,6 +24,7 @@ from tests.helpers import (
     messages_of,
     moment,
     payload,
+    readings_of,
     tuples,
 )
 from tests.test_crash_safety import MOMENTS, crashing
@@ -37,30 +36,26 @@ WAVES = [
 ]
 
 
-@pytest.fixture
-def feed(database, tmp_path):
-    return Feed(FileTopic(str(tmp_path / "topic")), database, str(tmp_path / "progress"))
-
-
-def deliver(feed, readings, **options):
-    messages = [(offset, 0, moment(0), payload(row)) for offset, row in enumerate(readings)]
-    feed.topic.store(messages_of(feed.spark, messages).coalesce(1))
+def deliver(feed, *files, **options):
+    for readings in files:
+        messages = [(offset, 0, moment(0), payload(row)) for offset, row in enumerate(readings)]
+        feed.topic.store(messages_of(feed.spark, messages).coalesce(1))
     ingest_and_compact(feed, **options)
 
 
 def stored(database):
-    return database.read(COMPACTED_READINGS).select(*model.READING_COLUMNS)
+    return database.read(FACT_READINGS).select(*model.READING_COLUMNS)
 
 
 def files_of(database):
-    rows = database.read(COMPACTED_READINGS).select(F.input_file_name()).distinct()
+    rows = database.read(FACT_READINGS).select(F.input_file_name()).distinct()
     return {Path(name.removeprefix("file://")) for (name,) in tuples(rows)}
 
 
-def test_large_files_stay_and_small_ones_are_released(spark, feed):
+def test_a_large_file_stays_and_the_small_ones_beside_it_are_released(spark, feed):
     large = [celsius(f"s{number}", number, number / 7) for number in range(500)]
-    for readings in (WAVES[0], large, WAVES[1]):
-        deliver(feed, readings)
+    deliver(feed, WAVES[0], large)
+    deliver(feed, WAVES[1])
     *small, largest = sorted(files_of(feed.database), key=lambda file: file.stat().st_size)
 
     released = compact_readings(feed.database, large_bytes=largest.stat().st_size)
@@ -71,8 +66,8 @@ def test_large_files_stay_and_small_ones_are_released(spark, feed):
     assert compact_readings(feed.database, large_bytes=largest.stat().st_size) == []
     reopened = Database.scratch(spark, feed.database.folder)
     assert_same_rows(stored(reopened), WAVES[0] + large + WAVES[1])
-    table = spark.catalog.getTable(reopened.qualified(COMPACTED_READINGS))
-    assert (table.name, table.description) == ("fact_readings", COMPACTED_READINGS.comment)
+    table = spark.catalog.getTable(reopened.qualified(FACT_READINGS))
+    assert (table.name, table.description) == ("fact_readings", FACT_READINGS.comment)
 
 
 @pytest.mark.parametrize("when", MOMENTS)
@@ -88,18 +83,20 @@ def test_a_failed_compaction_leaves_the_table_whole(feed, when):
     assert len(files_of(feed.database)) == 1
 
 
-def test_the_two_layouts_of_the_table_are_never_mixed(feed):
+def test_plain_and_compacting_runs_share_one_table_and_its_progress(feed):
     deliver(feed, WAVES[0])
-    with pytest.raises(ValueError, match="partitioned differently"):
-        ingest_readings(feed)
+    feed.topic.store(messages_of(feed.spark, [(0, 1, moment(0), payload(WAVES[2][0]))]))
+    ingest_readings(feed)
+    assert len(compact_readings(feed.database)) == 2
+    deliver(feed, WAVES[1])
+    assert_same_rows(stored(feed.database), sum(WAVES, []))
 
-    plain = Feed(feed.topic, Database.scratch(feed.spark), feed.progress_dir)
-    ingest_readings(plain)
+
+def test_the_stream_refuses_the_table_of_the_batch_job(feed):
+    feed.database.replace(FACT_READINGS, readings_of(feed.spark, WAVES[0]))
     with pytest.raises(ValueError, match="partitioned differently"):
-        ingest_and_compact(plain)
-    with pytest.raises(ValueError, match="can be compacted"):
-        compact_readings(plain.database)
-    assert_same_rows(stored(plain.database), WAVES[0])
+        ingest_readings(feed)
+    assert_same_rows(stored(feed.database), WAVES[0])
 
 
 def test_the_rehearsal_ends_with_every_message_once(spark, odd_dir):

@@ -9,13 +9,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from frostline import model
-from frostline.plans import daily, retention, upserts
+from frostline.plans import daily, retention, segments, upserts
 from frostline.plans.batch import run_batch_job
 from frostline.plans.star import FACT_READINGS, WAREHOUSE_TEMPERATURE
 from frostline.quality import cleaning
 from frostline.sources import landing
 from frostline.sources.database import Database
-from frostline.sources.files import Note
+from frostline.sources.exports import Exports
+from frostline.sources.files import Note, rename
 from frostline.sources.topics import FileTopic
 from frostline.streaming import windows
 from frostline.streaming.feed import Feed
@@ -114,7 +115,7 @@ def test_a_reading_is_always_in_exactly_one_tier(spark, database, when):
         return summed, database.read(FACT_READINGS).count()
 
     rows = [celsius("t", second, 1.0) for second in (0, 10, 20, DAY)]
-    daily.store_by_day(database, readings_of(spark, rows))
+    segments.store_readings(database, readings_of(spark, rows))
     retention.retire_readings(database, moment(10))
     with crashing(when):
         retention.retire_readings(database, moment(DAY))
@@ -137,10 +138,12 @@ def test_valid_and_quarantined_readings_change_together(spark, database, when):
     assert counts == ([2, 0] if when == "after" else [1, 1])
 
 
-def test_a_merge_rewrites_only_its_days_and_a_failed_one_nothing(spark, database):
+def test_a_merge_rewrites_only_the_files_with_its_ids_and_a_failed_one_nothing(spark, database):
     stored = [celsius("t", day * DAY, 1.0) for day in range(3)]
     moved = [(stored[1][0], *celsius("t", 2 * DAY + 1, 7.0)[1:])]
-    daily.store_by_day(database, readings_of(spark, stored))
+    segments.store_readings(database, readings_of(spark, stored[1:2]))
+    outdated = set(database.read(FACT_READINGS).inputFiles())
+    segments.append_export(database, readings_of(spark, stored[::2]))
     first = set(database.read(FACT_READINGS).inputFiles())
     database.create(upserts.REJECTED_READINGS)
     with crashing("before"):
@@ -149,8 +152,12 @@ def test_a_merge_rewrites_only_its_days_and_a_failed_one_nothing(spark, database
 
     upserts.merge_export(database, readings_of(spark, moved), "monday")
     untouched = first & set(database.read(FACT_READINGS).inputFiles())
-    assert untouched == {file for file in first if "day=2025-03-25" in file} != set()
-    assert_same_rows(database.read(FACT_READINGS).drop("day"), [stored[0], stored[2], *moved])
+    assert untouched == first - outdated != set()
+    assert_same_rows(segments.stored_readings(database), [stored[0], stored[2], *moved])
+
+    before = set(database.read(FACT_READINGS).inputFiles())
+    assert upserts.merge_export(database, readings_of(spark, [celsius("t", 5, 1.0)]), "new") == []
+    assert before < set(database.read(FACT_READINGS).inputFiles())
 
 
 def test_a_batch_job_that_fails_while_writing_keeps_all_tables(database, tmp_path):
@@ -176,3 +183,24 @@ def test_a_failing_source_leaves_the_earlier_delivery(spark, tmp_path):
     with pytest.raises(PySparkException):
         landing.land(spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()), path)
     assert sorted(tuples(spark.read.parquet(path))) == [(0,), (1,)]
+
+
+@pytest.mark.parametrize("renames_done", range(3))
+def test_a_delivery_that_dies_while_switching_leaves_a_whole_dataset(spark, tmp_path, renames_done):
+    exports, done = Exports(spark, str(tmp_path)), []
+    path = exports.place_for("readings")
+
+    def failing_rename(*arguments) -> None:
+        if len(done) == renames_done:
+            raise Crash
+        done.append(rename(*arguments))
+
+    landing.land(readings_of(spark, FIRST_WAVE), path)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(landing, "rename", failing_rename)
+        landing.land(readings_of(spark, SECOND_WAVE), path)
+    assert_same_rows(exports.readings, SECOND_WAVE if renames_done else FIRST_WAVE)
+    assert not landing.land_if_absent(readings_of(spark, []), path)
+
+    landing.land(readings_of(spark, FIRST_WAVE[:1]), path)
+    assert_same_rows(spark.read.parquet(path), FIRST_WAVE[:1])

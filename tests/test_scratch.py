@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from frostline.plans.daily import store_by_day
+from frostline.plans.segments import store_readings
 from frostline.plans.upserts import merge_export
 from frostline.sources.landing import land
 from frostline.sources.scratch import materialize, temporary_tables
@@ -36,7 +36,7 @@ def test_a_failed_block_leaves_its_tables_and_claims_no_later_ones(spark, stored
 def test_a_delivery_and_a_merge_leave_nothing_behind(spark, database, stored_tables, tmp_path):
     readings = readings_of(spark, [celsius("t", 0, 1.0), celsius("t", 600, 2.0)])
     assert land(readings, str(tmp_path / "delivered")) == 2
-    store_by_day(database, readings)
+    store_readings(database, readings)
     merge_export(database, readings, "again")
     assert stored_tables() == []
 

@@ -4,6 +4,7 @@ import pytest
 
 from frostline import model
 from frostline.plans.audit import stored_tables
+from frostline.plans.segments import stored_readings
 from frostline.plans.star import DIM_SENSORS, FACT_READINGS, WAREHOUSE_TEMPERATURE
 from frostline.sources.landing import publish
 from frostline.sources.topics import FileTopic
@@ -28,7 +29,7 @@ def test_resuming_expiry_and_refreshes(spark, database, tmp_path, job):
 
     def assert_run_gives(rows: list[tuple], maxima: list[tuple], **options) -> None:
         job(topic, sensors, database, str(tmp_path / "progress"), **options)
-        assert_same_rows(database.read(FACT_READINGS), rows)
+        assert_same_rows(stored_readings(database), rows)
         assert_same_rows(database.read(WAREHOUSE_TEMPERATURE), maxima)
 
     publish(readings_of(spark, FIRST_WAVE), topic)
@@ -55,4 +56,4 @@ def test_a_table_with_rows_is_not_resumed_without_its_progress(spark, database,
 
     with pytest.raises(ProgressLost, match=FACT_READINGS.name):
         ingest_readings(Feed(topic, database, str(tmp_path / "elsewhere")))
-    assert_same_rows(database.read(FACT_READINGS), FIRST_WAVE)
+    assert_same_rows(stored_readings(database), FIRST_WAVE)
