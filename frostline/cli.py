@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from frostline.functions.draws import DEFAULT_SEED
 from frostline.jobs import FOLLOWERS, JOBS, UPDATES
+from frostline.plans import lookups
 from frostline.plans.audit import audit_database, preview_database, stored_tables
 from frostline.plans.batch import run_batch_job, run_batch_sql_job
 from frostline.plans.compliance import run_compliance_job
@@ -23,6 +24,7 @@ from frostline.sources.database import Database
 from frostline.sources.exports import Exports
 from frostline.sources.files import names_in
 from frostline.sources.topics import FileTopic, KafkaTopic, Topic
+from frostline.streaming.auditing import audit_progress
 from frostline.streaming.feed import Feed
 from frostline.streaming.warehouse import run_stream_job, run_stream_sql_job
 
@@ -89,7 +91,9 @@ def update(options: Options) -> None:
     )
     if None in settings.values():
         raise SystemExit(f"{options.job} needs a --time")
-    job(_database(options), **_inputs(job, options), **settings)
+    job(
+        _database(options), **_inputs(job, options), **settings, **_given(job, options, "max_error")
+    )
 
 
 def follow(options: Options) -> None:
@@ -101,6 +105,8 @@ def follow(options: Options) -> None:
         options.progress_dir,
         options.every,
         options.full_refresh,
+        max_disorder=options.max_disorder,
+        complete_until=options.complete_until,
     )
     # Given the registry's path, a job reads it anew for each batch.
     settings = _taken_by(
@@ -112,6 +118,28 @@ def follow(options: Options) -> None:
     job(feed, **_inputs(job, options) | settings).awaitTermination()
 
 
+def progress(options: Options) -> None:
+    """Show how far run_audited_job has got, and fail if its tables contradict its saved
+    progress."""
+    audited = audit_progress(Feed(_topic(options), _database(options), options.progress_dir))
+    audited.partitions.orderBy("msg_partition").show(audited.partitions.count(), truncate=False)
+    if audited.disagreements:
+        raise SystemExit(f"the tables disagree with the saved progress: {audited.disagreements}")
+
+
+def lookup(options: Options) -> None:
+    """Find readings by sensor, time or id in the table that store_for_lookups has filled."""
+    database = _database(options)
+    if options.between:
+        name, rows = "time", lookups.readings_between(database, *options.between)
+    elif options.sensor is not None:
+        name, rows = "sensor", lookups.readings_of_sensor(database, options.sensor)
+    else:
+        name, rows = "reading", lookups.readings_with_id(database, options.reading)
+    _put_out(rows, options)
+    lookups.measure_lookups(database, {name: rows}).show()
+
+
 def report(options: Options) -> None:
     """Merge exports and topic into curated temperatures, and judge each warehouse's days."""
     exports = Exports(_session(), options.data_dir)
@@ -133,11 +161,8 @@ def run(options: Options) -> None:
         if not dated:
             raise SystemExit(f"{options.job} takes no --time")
         settings |= dated
-    result = job(_session(), options.data_dir, **settings)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    settings |= _given(job, options, "max_error", "curve", "max_shift", "matches")
+    _put_out(job(_session(), options.data_dir, **settings), options)
 
 
 def jobs(_options: Options) -> None:
@@ -162,6 +187,21 @@ def _taken_by(job: Callable, **offered: object) -> dict[str, object]:
     return {name: value for name, value in offered.items() if name in parameters}
 
 
+def _given(job: Callable, options: Options, *names: str) -> dict[str, object]:
+    """Those of the named options that were given, all of which the job must take."""
+    given = {name: value for name in names if (value := getattr(options, name)) is not None}
+    if unknown := given.keys() - _taken_by(job, **given).keys():
+        raise SystemExit(f"{options.job} takes no --{min(unknown).replace('_', '-')}")
+    return given
+
+
+def _put_out(result: DataFrame, options: Options) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+
+
 def _inputs(job: Callable, options: Options) -> dict[str, DataFrame]:
     exports = Exports(_session(), options.data_dir)
     tables = _taken_by(job, **INPUT_TABLES)
@@ -211,12 +251,19 @@ def _parser() -> argparse.ArgumentParser:
     core.add_argument("--sql", action="store_true", help="use the SQL definitions")
     core.add_argument("--refresh", nargs="+", metavar="TABLE", help="refresh only these tables")
 
-    progress = argparse.ArgumentParser(add_help=False)
-    progress.add_argument("--progress-dir", required=True, help="shared folder for checkpoints")
-    progress.add_argument(
+    saved = argparse.ArgumentParser(add_help=False)
+    saved.add_argument("--progress-dir", required=True, help="shared folder for checkpoints")
+    resuming = argparse.ArgumentParser(add_help=False, parents=[saved])
+    resuming.add_argument(
         "--full-refresh", action="store_true", help="start again from what the topic still holds"
     )
 
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="new Parquet folder for the result")
+
+    lossy = argparse.ArgumentParser(add_help=False)
+    lossy.add_argument("--max-error", type=float, help="how far a compressed history may be off")
+
     parser = argparse.ArgumentParser(prog="frostline", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
@@ -228,17 +275,24 @@ def _parser() -> argparse.ArgumentParser:
     add(land, data).add_argument("--to", required=True, help="the batch job's data folder")
     add(publish, data, topic)
     add(batch, data, tables, core)
-    add(stream, data, tables, core, topic, progress)
-    add(report, data, tables, topic, progress)
+    add(stream, data, tables, core, topic, resuming)
+    add(report, data, tables, topic, resuming)
     auditing = add(audit, tables)
     auditing.add_argument("--rows", type=int, default=2, help="rows to show of each table")
-    updating = add(update, data, tables)
+    add(progress, tables, topic, saved)
+    wanted = add(lookup, tables, output).add_mutually_exclusive_group(required=True)
+    wanted.add_argument("--sensor", help="a sensor id")
+    wanted.add_argument("--reading", help="a reading id")
+    wanted.add_argument(
+        "--between", nargs=2, type=datetime.fromisoformat, help="the first and the last UTC second"
+    )
+    updating = add(update, data, tables, lossy)
     updating.add_argument("job", choices=UPDATES, metavar="JOB")
     updating.add_argument(
         "--export-name", help="files the export's rejected rows; by default the folder's path"
     )
     updating.add_argument("--time", type=datetime.fromisoformat, help="the UTC retention cutoff")
-    following = add(follow, data, tables, topic, progress)
+    following = add(follow, data, tables, topic, resuming)
     following.add_argument("job", choices=FOLLOWERS, metavar="JOB")
     following.add_argument("--every", help="keep running, with a batch every '1 minute', say")
     following.add_argument(
@@ -249,9 +303,21 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=TYPE",
         help="a further payload field for ingest_readings to store from now on",
     )
-    running = add(run, data)
+    following.add_argument(
+        "--max-disorder", type=int, default=0, help="seconds by which partitions may be out of step"
+    )
+    following.add_argument(
+        "--complete-until",
+        type=datetime.fromisoformat,
+        help="a UTC time before which no more messages will be stored; closes what waits for it",
+    )
+    running = add(run, data, output, lossy)
     running.add_argument("job", choices=JOBS, metavar="JOB")
-    running.add_argument("--output", help="new Parquet folder for the result")
+    running.add_argument(
+        "--curve", type=float, nargs="+", help="a failure curve, in ten-minute steps"
+    )
+    running.add_argument("--max-shift", type=int, help="steps by which a match may lead or lag")
+    running.add_argument("--matches", type=int, help="how many matches of the curve to return")
     running.add_argument("--seed", type=int, default=DEFAULT_SEED, help="for jobs that draw lots")
     running.add_argument(
         "--time",

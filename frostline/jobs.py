@@ -9,16 +9,28 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from frostline.analytics import availability, episodes, locations, series, sketches
+from frostline.analytics import (
+    availability,
+    episodes,
+    locations,
+    outages,
+    series,
+    shapes,
+    sketches,
+    spread,
+)
 from frostline.learning import calibration, clustering, faults, forecast, neighbours, zones
 from frostline.plans import (
     audit,
     batch,
     compliance,
+    compression,
     daily,
     enrichment,
+    lookups,
     registry,
     retention,
+    segments,
     upserts,
 )
 from frostline.plans import rehearsals as batch_rehearsals
@@ -26,12 +38,18 @@ from frostline.quality import cleaning, maxima, profiling, registry_checks, samp
 from frostline.sources import landing
 from frostline.streaming import (
     alerts,
+    auditing,
     compaction,
     continuity,
+    escalation,
     ingestion,
+    maintenance,
     pairing,
+    reprocessing,
     sensor_state,
+    shifts,
     warehouse,
+    warming,
     windows,
 )
 from frostline.streaming import rehearsals as stream_rehearsals
@@ -59,6 +77,8 @@ BATCH_TABLES = (
     daily.incremental_daily_maximum,
     daily.archive_readings_by_day,
     retention.retire_old_readings,
+    compression.compress_sensor_history,
+    lookups.trace_suspect_reading,
     compliance.daily_compliance_report,
 )
 STREAMING = (
@@ -76,6 +96,9 @@ STREAMING = (
     ingestion.stream_backfill_then_follow,
     continuity.stream_ingest_from_broker,
     compaction.compact_streaming_readings,
+    maintenance.maintain_streaming_history,
+    reprocessing.reprocess_quarantined_messages,
+    auditing.stream_progress_audit,
     windows.stream_hourly_temperature,
     windows.stream_sliding_maximum_on_time,
     sensor_state.stream_latest_per_sensor,
@@ -83,6 +106,9 @@ STREAMING = (
     alerts.stream_range_alerts,
     alerts.stream_live_silence_alerts,
     pairing.stream_warm_readings_with_humidity,
+    shifts.stream_temperature_shifts,
+    warming.stream_warming_rates,
+    escalation.stream_unrecovered_breaches,
 )
 QUALITY = (
     cleaning.validate_readings,
@@ -115,6 +141,10 @@ ANALYTICS = (
     episodes.temperature_excursions,
     episodes.location_incidents,
     episodes.stuck_sensor_runs,
+    outages.excursions_during_outages,
+    spread.warm_up_spread,
+    shapes.match_failure_curve,
+    shapes.temperature_cycles,
     series.daily_time_in_range,
     series.rolling_hour_temperature,
     series.smoothed_temperature,
@@ -145,9 +175,13 @@ UPDATES = _by_name(
     upserts.merge_export,
     registry.apply_changes,
     daily.update_daily_maximum,
-    retention.append_export,
+    segments.append_export,
     retention.retire_readings,
     compaction.compact_readings,
+    maintenance.maintain_history,
+    reprocessing.reprocess_quarantine,
+    compression.compress_history,
+    lookups.store_for_lookups,
     cleaning.store_validated,
     cleaning.store_with_ids,
 )
@@ -166,4 +200,8 @@ FOLLOWERS = _by_name(
     alerts.raise_range_alerts,
     alerts.raise_silence_alerts,
     pairing.pair_warm_with_humidity,
+    shifts.detect_shifts,
+    warming.publish_warming_rates,
+    escalation.escalate_breaches,
+    auditing.run_audited_job,
 )

@@ -14,8 +14,8 @@ from frostline.cli import main
 from frostline.jobs import FOLLOWERS, JOBS, UPDATES
 from frostline.model import READING_SCHEMA
 from frostline.plans.compliance import DAILY_COMPLIANCE
-from frostline.plans.retention import HOURLY_SUMMARY
-from frostline.plans.star import FACT_READINGS, WAREHOUSE_TEMPERATURE
+from frostline.plans.segments import stored_readings
+from frostline.plans.star import FACT_READINGS, HOURLY_SUMMARY, WAREHOUSE_TEMPERATURE
 from frostline.plans.upserts import REJECTED_READINGS
 from frostline.schedule import Schedule
 from frostline.sources.exports import Exports
@@ -127,7 +127,7 @@ def test_a_later_export_is_merged_into_the_stored_readings(database, tmp_path):
     seed_files(database.spark, tmp_path / "later", days=2)
     main(["batch", *first, "--database", database.name])
     main(["update", "merge_export", *later, "--database", database.name])
-    stored = database.read(FACT_READINGS).drop("day")
+    stored = stored_readings(database)
     assert_same_rows(stored, duckdb_rows("FROM readings", later[1]))
 
 
@@ -164,6 +164,26 @@ def test_exports_in_folders_of_one_name_keep_their_own_rejected_rows(database, t
     assert_same_rows(database.read(REJECTED_READINGS), rejected)
 
 
+def test_readings_are_looked_up_from_the_command_line(database, tmp_path, capsys):
+    seed_files(database.spark, tmp_path, days=1)
+    tables, output = ["--database", database.name], str(tmp_path / "found")
+    main(["update", "store_for_lookups", "--data-dir", str(tmp_path), *tables])
+    main(
+        ["lookup", *tables, "--between", "2024-01-15T01:00", "2024-01-15T01:20", "--output", output]
+    )
+    assert database.spark.read.parquet(output).count() == 30
+    assert "share_read" in capsys.readouterr().out
+
+
+def test_a_job_takes_only_its_own_options(spark, odd_dir, tmp_path):
+    arguments = ["--data-dir", odd_dir, "--output", str(tmp_path / "result"), "--matches", "3"]
+    main(["run", "match_failure_curve", *arguments, "--curve", "0", "5", "0", "--max-shift", "0"])
+    expected = JOBS["match_failure_curve"](spark, odd_dir, [0, 5, 0], 0, 3)
+    assert_same_rows(spark.read.parquet(arguments[3]), expected)
+    with pytest.raises(SystemExit, match="takes no --matches"):
+        main(["run", "reporting_gaps", *arguments])
+
+
 def test_a_follower_resumes_in_its_database(database, tmp_path):
     places = ["--data-dir", str(tmp_path), "--topic-dir", str(tmp_path / "topic")]
     tables = ["--database", database.name, "--progress-dir", str(tmp_path / "progress")]

@@ -75,7 +75,16 @@ STATEMENTS = {
     "humidity_at_temperature_reading": ("analytics", "latest_humidity"),
     "sensor_drift": ("learning", "sensor_drift"),
     "thermal_zones": ("learning", "thermal_zones"),
+    "excursions_during_outages": ("analytics", "unconfirmed_excursions"),
+    "stream_temperature_shifts": ("streaming", "temperature_shifts"),
+    "stream_warming_rates": ("streaming", "warming_rates"),
+    "stream_unrecovered_breaches": ("streaming", "unrecovered_breaches"),
+    "trace_suspect_reading": ("plans", "suspect_trace"),
+    "warm_up_spread": ("analytics", "warm_up_origins"),
+    "maintain_streaming_history": ("streaming", "maxima_through_maintenance"),
 }
+# It states all columns of its job but the size of the state.
+PROGRESS_STATEMENT = ("streaming", "progress_per_partition")
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
@@ -85,10 +94,16 @@ def test_job_agrees_with_its_sql(spark, odd_dir, job):
     assert_same_rows(JOBS[job](spark, odd_dir), expected)
 
 
+def test_the_progress_audit_agrees_with_its_sql(spark, odd_dir):
+    audit = JOBS["stream_progress_audit"](spark, odd_dir)
+    expected = duckdb_rows(duckdb_statement(*PROGRESS_STATEMENT), odd_dir)
+    assert_same_rows(audit.where("state_bytes > 0").drop("state_bytes"), expected)
+
+
 def test_every_statement_is_compared_with_a_job():
     shipped = {
         (package, file.name.removesuffix(".sql"))
         for package in ("analytics", "learning", "plans", "quality", "sources", "streaming")
         for file in resources.files(f"frostline.{package}").joinpath("duckdb_sql").iterdir()
     }
-    assert shipped - {("sources", "shared_views")} == set(STATEMENTS.values())
+    assert shipped - {("sources", "shared_views")} == {*STATEMENTS.values(), PROGRESS_STATEMENT}
