@@ -20,6 +20,9 @@ BIAS_TOLERANCE = 1e-3
 _SENSOR = ["location", "sensor_id"]
 # A location with larger sums is solved in larger units, so that no square can overflow.
 _LARGEST_SUM = 1e9
+# Beyond this unit a double cannot hold a bias to within the tolerance, so none is asked for.
+_LARGEST_EXACT_UNIT = 1e5
+_MAX_STEPS = 1_000
 _SOLVER_STATE = Table("solver_state", "The vectors of the current step, one row per sensor")
 
 
@@ -89,8 +92,11 @@ def estimate_biases(
         state.withColumns({"residual": in_units, "bias": F.lit(0.0), "direction": F.lit(0.0)})
     )
 
-    previous_progress = float("inf")
-    while total(state, residual * residual) > BIAS_TOLERANCE**2:
+    unscaled = residual * F.least("unit", F.lit(_LARGEST_EXACT_UNIT))
+    previous_progress, steps = float("inf"), 0
+    while total(state, unscaled * unscaled) > BIAS_TOLERANCE**2:
+        if (steps := steps + 1) > _MAX_STEPS:
+            raise RuntimeError(f"the biases have not settled after {_MAX_STEPS} steps")
         blocks = state.join(series.select(*_SENSOR, "hours", "company"), _SENSOR)
         schema = state.withColumn("correction", residual).schema
         state = stored(blocks.groupBy("location", "block").applyInPandas(solve_block, schema))
