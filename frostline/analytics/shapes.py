@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions.instants import DAY, HOUR, as_timestamp, floor_to
 from frostline.model import REPORTING_INTERVAL_SECONDS
+from frostline.operators.joins import join_lookup
 from frostline.operators.periodogram import periodogram, wave_moments
 from frostline.operators.selection import points, temperatures, with_hour
 from frostline.operators.warping import TIE, Pattern, nearest_stretches
@@ -43,13 +44,14 @@ def cycles(
     """
     series = materialize(points(temperatures(readings)), "points")
     is_telling = (F.count_distinct("hour") >= min_hours) & (F.min("value") < F.max("value"))
-    telling = with_hour(series).groupBy("sensor_id").agg(is_telling.alias("is_telling"))
+    judged = with_hour(series).groupBy("sensor_id").agg(is_telling.alias("is_telling"))
+    telling = materialize(judged.where("is_telling").select("sensor_id"), "sensors")
+    series = join_lookup(series, telling, ["sensor_id"], "left_semi")
     periods, day = [hours * HOUR for hours in period_hours], floor_to(F.col("second"), DAY)
     moments = wave_moments(series, ["sensor_id"], "second", periods, part=day)
     sensor, power = Window.partitionBy("sensor_id"), F.col("power")
     return (
         periodogram(moments, ["sensor_id"])
-        .join(telling.where("is_telling"), "sensor_id", "left_semi")
         .withColumn("leading", F.when(power >= F.max(power).over(sensor) - TIE, F.col("period")))
         .select(
             "sensor_id",

@@ -10,16 +10,18 @@ Points have an integer time and a finite ``value``, and are unique per key and t
 import math
 import sys
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.udtf import UserDefinedTableFunction
 
 from frostline.functions.instants import floor_to
-from frostline.operators.ordered import join_as_of, with_previous
+from frostline.operators.ordered import BUCKET, running, with_carry, with_previous
 
 # Tasks get this module's functions with their code, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,39 +42,54 @@ def compress(
     if not 0 <= max_error < math.inf:
         raise ValueError("the allowed error must be finite and not negative")
     points = points.select(*keys, at, "value")
-    buckets = points.groupBy(*keys, floor_to(F.col(at), bucket_width)).agg(
-        F.sort_array(F.collect_list(F.struct(at, "value"))).alias("_points")
-    )
-    thin = swinging_door(points.schema.toNullable().toDDL(), max_error)
-    return thin(buckets.select(*keys, "_points").asTable())
+    buckets = points.repartition(*keys, floor_to(F.col(at), bucket_width))
+    thin = swinging_door(points.schema.toNullable().toDDL(), max_error, bucket_width)
+    # With PARTITION BY, Spark would look for the edges between the buckets row by row in Python.
+    return thin(buckets.sortWithinPartitions(*keys, at).asTable())
 
 
-def swinging_door(columns: str, max_error: float) -> UserDefinedTableFunction:
-    """A table function that returns the kept points, as ``columns``; it can be registered for SQL.
+def swinging_door(columns: str, max_error: float, bucket_width: int) -> UserDefinedTableFunction:
+    """A table function that returns the points to keep; it can be registered for SQL.
 
-    Each row of its table argument has any keys and then an ordered array of times and values.
+    Its table argument has these ``columns``: any keys, then the time and the value. The points of
+    each key and bucket must come together and in order.
     """
 
     @F.arrow_udtf(returnType=columns)
     class SwingingDoor:
-        def eval(self, buckets: pa.RecordBatch) -> Iterator[pa.Table]:
-            *keys, arrays = buckets.columns
-            times, values = arrays.flatten().flatten()
-            kept, first = [], 0
-            for size in pc.list_value_length(arrays).to_pylist():
-                own = (
-                    column[first : first + size].to_numpy().tolist() for column in (times, values)
-                )
-                kept += [first + place for place in kept_places(*own, max_error)]
-                first += size
-            owners = pc.list_parent_indices(arrays).take(kept)
-            found = [*(key.take(owners) for key in keys), times.take(kept), values.take(kept)]
-            yield pa.table(found, names)
-
-    names = SwingingDoor.returnType.names
+        def __init__(self) -> None:
+            self.unfinished: list[pa.RecordBatch] = []
+
+        def eval(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            points = pa.concat_batches([*self.unfinished, batch])
+            edges = _bucket_starts(points, bucket_width)
+            self.unfinished = [points[edges[-1] :]]
+            yield _thinned(points, edges, max_error)
+
+        def terminate(self) -> Iterator[pa.RecordBatch]:
+            for points in self.unfinished:
+                yield _thinned(points, [0, len(points)], max_error)
+
     return SwingingDoor.asDeterministic()
 
 
+def _bucket_starts(points: pa.RecordBatch, width: int) -> list[int]:
+    *keys, times, _ = points.columns
+    numbers = (pc.dictionary_encode(key, null_encoding="encode").indices for key in keys)
+    labels = np.stack([*numbers, times.to_numpy() // width])
+    return [0, *(np.flatnonzero(np.diff(labels).any(axis=0)) + 1).tolist()]
+
+
+def _thinned(points: pa.RecordBatch, edges: list[int], max_error: float) -> pa.RecordBatch:
+    times, values = (column.to_numpy().tolist() for column in points.columns[-2:])
+    kept = (
+        first + place
+        for first, end in pairwise(edges)
+        for place in kept_places(times[first:end], values[first:end], max_error)
+    )
+    return points.take(np.fromiter(kept, np.int64))
+
+
 def kept_places(times: Sequence[int], values: Sequence[float], max_error: float) -> Iterator[int]:
     """The places of the points to keep among one or more, the first and the last included."""
     anchor, low, high = 0, -math.inf, math.inf
@@ -95,16 +112,24 @@ def restore(
 ) -> DataFrame:
     """Adds to any rows with keys and ``at`` whether that point was ``kept``, and its value as
     ``rebuilt`` from the kept points alone: null before a series' first and after its last."""
-    lines = with_previous(kept, keys, [at], floor_to(F.col(at), bucket_width))
-    # With time reversed, the latest line is the one that ends at or next after the wanted time.
-    probes, lines = (side.withColumn("_back", -F.col(at)) for side in (wanted, lines))
-    joined = join_as_of(probes, lines, keys, "_back", floor_to(F.col("_back") - 1, bucket_width))
-    end, start = F.col("latest"), F.col("latest.previous")
-    is_kept = end[at].eqNullSafe(F.col(at))
-    share = (F.col(at) - start[at]) / (end[at] - start[at])
-    between = start["value"] + (end["value"] - start["value"]) * share
-    return joined.select(
-        *wanted.columns,
-        is_kept.alias("kept"),
-        F.when(is_kept, end["value"]).otherwise(between).alias("rebuilt"),
+    time, ends = F.col(at), ["_start", "_start_value", "_end", "_end_value"]
+    lines = with_previous(kept, keys, [at], floor_to(time, bucket_width))
+    lines = lines.select(*keys, at, F.col("previous")[at], "previous.value", time, "value")
+    merged = wanted.unionByName(lines.toDF(*keys, at, *ends), allowMissingColumns=True)
+
+    # Going backwards, the last line met is the one that ends at or next after the wanted time.
+    is_wanted, line = F.col("_end").isNull(), F.col("_line")
+    backwards = running(Window.partitionBy(*keys, BUCKET).orderBy(time.desc(), is_wanted))
+    is_kept = line["_end"].eqNullSafe(time)
+    share = (time - line["_start"]) / (line["_end"] - line["_start"])
+    between = line["_start_value"] + (line["_end_value"] - line["_start_value"]) * share
+    return (
+        with_carry(merged, keys, -floor_to(time, bucket_width), rank=-F.col("_end"))
+        .withColumn("_line", F.last(F.when(~is_wanted, F.struct(*ends)), True).over(backwards))
+        .where(is_wanted)
+        .select(
+            *wanted.columns,
+            is_kept.alias("kept"),
+            F.when(is_kept, line["_end_value"]).otherwise(between).alias("rebuilt"),
+        )
     )

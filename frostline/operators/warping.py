@@ -62,20 +62,26 @@ class Pattern:
         """The distance without any warping."""
         return _norm(F.zip_with(stretch, F.lit(self.shape), lambda own, other: own - other))
 
-    def lower_bound(self, stretch: Column) -> Column:
-        """No more than the distance, as every point of either side must be matched with one of
-        the other's that is in its reach, and the ends with each other."""
+    def range_bound(self, stretch: Column) -> Column:
+        """No more than the distance, as every point of the curve must meet one of the stretch. It
+        needs only the stretch's extremes, and rules out all that are too flat."""
+        extremes = F.array(F.struct(F.array_min(stretch), F.array_max(stretch)))
+
+        def beyond(ends: Column) -> Column:
+            return F.transform(F.lit(self.shape), lambda own: _excess(own, ends.col1, ends.col2))
+
+        return _norm(F.transform(extremes, beyond)[0])
+
+    def envelope_bound(self, stretch: Column) -> Column:
+        """No more than the distance, as every point of the stretch must meet one of the curve that
+        is in its reach, and the ends each other."""
         shape, last = self.shape, len(self.curve) - 1
         reaches = [
             shape[max(place - self.band, 0) : place + self.band + 1] if 0 < place < last else [own]
             for place, own in enumerate(shape)
         ]
         low, high = (F.lit([extreme(reach) for reach in reaches]) for extreme in (min, max))
-        least, greatest = F.array_min(stretch), F.array_max(stretch)
-        return F.greatest(
-            _norm(F.transform(stretch, lambda own, place: _excess(own, low[place], high[place]))),
-            _norm(F.transform(F.lit(shape), lambda own: _excess(own, least, greatest))),
-        )
+        return _norm(F.transform(stretch, lambda own, place: _excess(own, low[place], high[place])))
 
 
 def _excess(value: Column, low: Column, high: Column) -> Column:
@@ -103,7 +109,8 @@ def nearest_stretches(
     unwarped = stretches.groupBy(*keys).agg(F.min(pattern.upper_bound(shape)).alias("distance"))
     # One tie may lie between two series, and one more within a series.
     reach = _furthest_of_best(unwarped, matches) + 2 * TIE
-    near = stretches.where(pattern.lower_bound(shape) <= reach)
+    near = stretches.where(pattern.range_bound(shape) <= reach)
+    near = near.where(pattern.envelope_bound(shape) <= reach)
     near = materialize(near.select(*keys, at, pattern.distance(shape).alias("distance")), "warped")
     near = near.where(distance <= reach)
 

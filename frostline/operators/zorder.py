@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from frostline.operators.joins import row_hash
 
-QUANTILE_BITS = 12
+QUANTILE_BITS = 10
 # The quantiles decide only where rows lie, never which rows a query finds, so a sample will do.
 _SAMPLE_ROWS = 100_000
 _SAMPLED_CHARACTERS = 64
@@ -28,18 +28,17 @@ def z_ordered(rows: DataFrame, columns: Sequence[str], partitions: int) -> DataF
     """
     if not 0 < len(columns) * QUANTILE_BITS < 64:
         raise ValueError(f"a curve takes 1 to {63 // QUANTILE_BITS} columns")
-    ranks = {
-        f"_rank{number}": _rank(rows, name, cuts)
-        for number, (name, cuts) in enumerate(zip(columns, _quantiles(rows, columns)))
-    }
+    ranks = [f"_rank{number}" for number in range(len(columns))]
+    ranked = rows.withColumn("_spread", row_hash(rows))
+    for name, cuts, rank in zip(columns, _quantiles(rows, columns), ranks):
+        ranked = _with_rank(ranked, name, cuts, rank)
     interleaved = " | ".join(
         f"shiftleft(bigint(getbit({rank}, {bit})), {bit * len(ranks) + number})"
         for number, rank in enumerate(ranks)
         for bit in range(QUANTILE_BITS)
     )
     return (
-        rows.withColumns(ranks | {"_spread": row_hash(rows)})
-        .withColumn("_z", F.expr(interleaved))
+        ranked.withColumn("_z", F.expr(interleaved))
         .drop(*ranks)
         .repartitionByRange(partitions, "_z", *columns, "_spread")
         .sortWithinPartitions("_z", *columns)
@@ -61,12 +60,15 @@ def _quantiles(rows: DataFrame, columns: Sequence[str]) -> list[list]:
     return [own and [own[len(own) * n // parts] for n in range(1, parts)] for own in ordered]
 
 
-def _rank(rows: DataFrame, name: str, cuts: list) -> Column:
-    """How many of the cuts are at most the column's value, by binary search."""
-    table = F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.schema[name].dataType))
-
-    def advance(rank: Column, step: Column) -> Column:
-        return F.when(F.get(table, rank + step - 1) <= F.col(name), rank + step).otherwise(rank)
+def _with_rank(rows: DataFrame, name: str, cuts: list, rank: str) -> DataFrame:
+    """Adds as ``rank`` how many of the cuts are at most a column's value, by binary search.
 
-    steps = F.lit([1 << bit for bit in reversed(range(QUANTILE_BITS))])
-    return F.aggregate(steps, F.lit(0), advance)
+    With one projection per step Spark compiles the search, which it would not do for a fold.
+    """
+    table = F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.schema[name].dataType))
+    rows = rows.withColumn(rank, F.lit(0))
+    for bit in reversed(range(QUANTILE_BITS)):
+        ahead = F.col(rank) + (1 << bit)
+        reached = F.get(table, ahead - 1) <= F.col(name)
+        rows = rows.withColumn(rank, F.when(reached, ahead).otherwise(F.col(rank)))
+    return rows

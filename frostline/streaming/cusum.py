@@ -9,12 +9,16 @@ from typing import NamedTuple
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 # Tasks get this module's classes with their code, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SEGMENT = "last_second BIGINT, size BIGINT, total DOUBLE, up DOUBLE, down DOUBLE"
+_STATE = (
+    "segments ARRAY<STRUCT<"
+    "key: STRING, last_second: BIGINT, size: BIGINT, total: DOUBLE, up: DOUBLE, down: DOUBLE>>"
+)
 _SHIFT = "second BIGINT, direction STRING, value DOUBLE, baseline DOUBLE, evidence DOUBLE"
 
 
@@ -63,32 +67,42 @@ class Cusum:
             return fresh, Shift(second, "up" if up > down else "down", value, baseline, evidence)
         return Segment(second, segment.size + 1, segment.total + value, up, down), None
 
-    def detect(self, points: DataFrame, key: str) -> DataFrame:
-        """The shifts of each ``key`` in a stream of ``second`` and ``value``, with ``Shift``'s
-        fields.
+    def detect(self, points: DataFrame, key: str, groups: int) -> DataFrame:
+        """The shifts of each text ``key`` in a stream of ``second`` and ``value``, as in ``Shift``.
 
         A key's points are distinct, and each batch brings later ones than the batch before. The
         stream has a watermark on their time. A key's state is five numbers, and is dropped once the
         watermark shows that its pause has become too long.
+
+        Spark spends milliseconds on every call into Python, so the keys share calls and state rows
+        in ``groups``. That number must stay the same for the life of a checkpoint.
         """
 
         def follow(
-            keys: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+            _group: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         ) -> Iterator[pd.DataFrame]:
-            if state.hasTimedOut:
-                state.remove()
-                return
-            segment, shifts = Segment(*state.get) if state.exists else None, []
-            arrived = (zip(batch["second"].tolist(), batch["value"].tolist()) for batch in batches)
-            for point in sorted(point for batch in arrived for point in batch):
-                segment, shift = self.advance(segment, *point)
-                shifts += [(*keys, *shift)] if shift else []
-            state.update(tuple(segment))
-            state.setTimeoutTimestamp((segment.last_second + self.max_pause) * 1_000 - 1)
+            saved = state.get[0] if state.exists else ()
+            segments, shifts = {name: Segment(*rest) for name, *rest in saved}, []
+            arrived = pd.concat(batch[[key, "second", "value"]] for batch in batches)
+            for name, *point in arrived.sort_values("second").itertuples(index=False, name=None):
+                segments[name], shift = self.advance(segments.get(name), *point)
+                shifts += [(name, *shift)] if shift else []
+            self._save(segments, state)
             if shifts:
                 yield pd.DataFrame(shifts, columns=[key, *Shift._fields])
 
-        shifts = f"{points.select(key).schema.toNullable().toDDL()}, {_SHIFT}"
-        return points.groupBy(key).applyInPandasWithState(
-            follow, shifts, _SEGMENT, "append", GroupStateTimeout.EventTimeTimeout
+        grouped = points.withColumn("_group", F.pmod(F.xxhash64(key), F.lit(groups)))
+        return grouped.groupBy("_group").applyInPandasWithState(
+            follow, f"{key} STRING, {_SHIFT}", _STATE, "append", GroupStateTimeout.EventTimeTimeout
         )
+
+    def _save(self, segments: dict[str, Segment], state: GroupState) -> None:
+        """Keeps the segments that can still go on, and has Spark call when the first no longer
+        can."""
+        oldest = state.getCurrentWatermarkMs() // 1_000 - self.max_pause
+        if alive := {name: own for name, own in segments.items() if own.last_second > oldest}:
+            state.update(([(name, *own) for name, own in alive.items()],))
+            ends = min(own.last_second for own in alive.values()) + self.max_pause
+            state.setTimeoutTimestamp(ends * 1_000 - 1)
+        else:
+            state.remove()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from frostline.functions.instants import HOUR, as_timestamp, epoch_second, in_utc
 from frostline.model import REPORTING_INTERVAL_SECONDS
 from frostline.sources.database import Table
+from frostline.sources.scratch import task_count
 from frostline.streaming.clock import (
     EVENT_TIME,
     QueryChain,
@@ -35,6 +36,9 @@ TEMPERATURE_SHIFTS = Table(
     "temperature DOUBLE, baseline DOUBLE, evidence DOUBLE",
 )
 
+_GROUPS = "frostline.state_groups"
+_GROUPS_PER_TASK = 16
+
 
 def detect_shifts(feed: Feed, test: Cusum = Cusum(), max_age: int = HOUR) -> QueryChain:
     """Appends each shift in a sensor's temperature level to ``temperature_shifts``, once.
@@ -59,7 +63,7 @@ def detect_shifts(feed: Feed, test: Cusum = Cusum(), max_age: int = HOUR) -> Que
 
     def find_shifts(slots: DataFrame) -> DataFrame:
         points = on_broker_clock(slots, F.timestamp_seconds("second"), closing).drop("msg_time")
-        return test.detect(points, "sensor_id").select(
+        return test.detect(points, "sensor_id", _state_groups(feed)).select(
             "sensor_id",
             as_timestamp(F.col("second")).alias("slot_start"),
             "direction",
@@ -82,6 +86,14 @@ def detect_shifts(feed: Feed, test: Cusum = Cusum(), max_age: int = HOUR) -> Que
     return QueryChain([first, second])
 
 
+def _state_groups(feed: Feed) -> int:
+    """Into how many groups the first run has parted the sensors."""
+    if _GROUPS not in feed.database.properties(TEMPERATURE_SHIFTS):
+        groups = _GROUPS_PER_TASK * task_count(feed.spark)
+        feed.database.set_property(TEMPERATURE_SHIFTS, _GROUPS, str(groups))
+    return int(feed.database.properties(TEMPERATURE_SHIFTS)[_GROUPS])
+
+
 def stream_temperature_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replays the topic and returns every lasting shift in a sensor's temperature."""
     return Replay(spark, data_dir).run_to_end(detect_shifts).read(TEMPERATURE_SHIFTS)

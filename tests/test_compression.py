@@ -12,6 +12,7 @@ from frostline.operators.swinging_door import kept_places, swinging_door
 from frostline.plans import compression
 from frostline.sources.exports import Exports
 from frostline.sources.reports import literal_table
+from frostline.sources.settings import settings_applied
 from tests.helpers import START, assert_same_rows, celsius, duckdb_rows, moment, readings_of, tuples
 
 
@@ -83,11 +84,14 @@ def test_any_instant_is_rebuilt_from_the_stored_points_alone(spark, database):
     )
 
 
-def test_the_table_function_can_be_called_from_sql(spark):
-    spark.udtf.register("thin", swinging_door("name STRING, at BIGINT, value DOUBLE", 0.5))
-    peak = "SELECT 'peak', transform(sequence(-9L, 9L), at -> struct(at, -abs(at) * 2D))"
-    found = spark.sql(f"SELECT at FROM thin(TABLE({peak}))")
-    assert_same_rows(found, [(-9,), (0,), (9,)])
+def test_the_table_function_can_be_called_from_sql_on_buckets_of_many_batches(spark):
+    spark.udtf.register("thin", swinging_door("side BIGINT, at BIGINT, value DOUBLE", 0.5, 1_000))
+    peaks = "SELECT id % 2 AS side, id DIV 2 AS at, -abs(at - 20) * 2D AS value FROM range(100)"
+    with settings_applied(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = spark.sql(
+            f"SELECT side, at FROM thin(TABLE({peaks}) PARTITION BY side ORDER BY at)"
+        )
+        assert_same_rows(found, [(side, at) for side in (0, 1) for at in (0, 20, 49)])
 
 
 def test_no_readings_and_a_negative_error(spark, database):

@@ -78,7 +78,8 @@ def test_the_distance_lies_between_its_bounds(spark, length, band):
     curve, *stretches = ([draw.uniform(-9, 9) for _ in range(length)] for _ in range(200))
     pattern, shape = Pattern(curve, band), F.col("shape")
     rows = literal_table(spark, "shape ARRAY<DOUBLE>", [[Pattern(s, 0).shape] for s in stretches])
-    measures = (pattern.lower_bound(shape), pattern.distance(shape), pattern.upper_bound(shape))
+    lower_bound = F.greatest(pattern.range_bound(shape), pattern.envelope_bound(shape))
+    measures = (lower_bound, pattern.distance(shape), pattern.upper_bound(shape))
     for stretch, low, distance, high in tuples(rows.select(shape, *measures).toDF(*"abcd")):
         assert distance == pytest.approx(plain_distance(stretch, curve, band))
         assert low - 1e-12 <= distance <= high + 1e-12
