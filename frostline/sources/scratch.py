@@ -49,7 +49,7 @@ def materialize(rows: DataFrame, purpose: str, compression: str = "snappy") -> D
 
 
 @contextmanager
-def temporary_tables() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+def temporary_tables() -> Iterator[Callable[..., DataFrame]]:
     """Removes, when the block has succeeded, all that :func:`materialize` has stored inside it.
 
     No DataFrame that reads those tables may leave the block. A result is stored with the function
@@ -58,7 +58,7 @@ def temporary_tables() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     outer, made = _temporary.get(), []
     token = _temporary.set(made)
     try:
-        yield lambda rows, purpose: _store(rows, purpose, "snappy", outer)
+        yield lambda rows, purpose, compression="snappy": _store(rows, purpose, compression, outer)
     finally:
         _temporary.reset(token)
     for spark, folder in made:
