@@ -1,41 +1,60 @@
 """Packs documents into training sequences by best fit, keeping apart what must not meet.
 
-Only a document longer than a sequence is cut (Ding et al., 2024). The pieces are dealt by a hash
-to pools of bounded size. In a pool they are placed longest first, each into the bin with the least
-room that can take it. A bin carries a bitmap of its sources and one of its duplicate clusters. If
-the tightest bin conflicts with a piece, the search goes on to its successors.
+Only a document longer than a sequence is cut (Ding et al., 2024). The pieces are gathered in pools
+of bounded size, and placed there longest first, but the short ones by source, so that many small
+sources do not use up the places of a sequence. A pool's sequences are then shuffled, or the copies
+of a piece would lie in neighbouring ones.
+
+Both ways of packing return one row per piece, a sequence's pieces in order: ``sequence_id``,
+``offset`` in it, ``doc_id``, ``source``, ``cluster``, ``piece`` (its number in the document),
+``n_tokens`` and its content. Tokens are the ``ids`` of a ``Vocabulary`` or, without one, the words
+of the ``text``, and one end token. A document's pieces joined in order are the whole of it.
+
+``cluster`` is an integer that names a row's duplicate cluster, or is null for none. By default
+equal texts form one. A null text is empty and takes one token. A null source is a source of its
+own, null ids stay null, and repeated rows are each placed. Other columns are ignored, and an empty
+table gives no rows. A task holds one whole text at least, and about ten times its size beside it.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm.arrays import binary_array, spread
+from frostline.llm.arrays import binary_array, list_array, offsets_of, run_heads, spread
+from frostline.llm.best_fit import PackingRules, best_fit
 from frostline.llm.corpus import read_table
-from frostline.llm.texts import SLICE_BYTES, Words, slices, utf8
+from frostline.llm.texts import Words, slices, utf8
+from frostline.llm.tokenizer import Encoder
 from frostline.operators.joins import join_lookup
 from frostline.sources.scratch import materialize, task_count
 
 _PIECE = "doc_id long, source string, cluster long, piece int, n_tokens int"
+_PLACE = "sequence_id long, offset int"
 _POOL_BYTES = 24 << 20
-# An id with more rows than this is spread over the pools row by row.
-_MANY_ROWS = 64
+_SLICE_BYTES = 4 << 20
+# A source is dealt in lumps, of which this many fill a pool.
+_LUMPS_PER_POOL = 32
+_SHORT_SHARE = 1 / 8
+_TIES = ("doc_id", "piece", "cluster", "text")
+
+_Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
-class PackingRules:
-    """A sequence holds ``capacity`` tokens from at most ``max_sources`` sources, never both
-    sources of a pair in ``apart``, and never two pieces of one duplicate cluster."""
+class Vocabulary:
+    """A file of the ``tokenizers`` library, which only the machine that starts the job must be able
+    to read, and the id that ends a document."""
 
-    capacity: int = 2048
-    max_sources: int = 4
-    apart: Sequence[tuple[str | None, str | None]] = ()
+    tokenizer_file: str
+    end_id: int
 
 
 def pack_documents(
@@ -44,147 +63,175 @@ def pack_documents(
     cluster: Column | None = None,
     with_text: bool = True,
     pool_size: int = 8192,
+    vocabulary: Vocabulary | None = None,
 ) -> DataFrame:
-    """Places every token of every ``text`` in a sequence. Tokens are its words and one end token.
+    """Packs rows that come in no particular order, alike for any partitioning; see the module.
+
+    A small source's pieces stay in one pool, where they can fill sequences together. Those of a
+    large one, and the repeats of a row, are spread evenly. Only ``with_text`` is the content moved
+    and returned.
+    """
+    rows, key = _rows_of(docs, cluster, vocabulary), F.struct("source")
+    load = F.greatest(F.count("*") / pool_size, F.sum(F.length("text")) / _POOL_BYTES)
+    sources = materialize(rows.groupBy(key.alias("key")).agg(load.alias("load")), "sources")
+    pools = int(sources.agg(F.sum("load")).first()[0] or 0) + 1
+    sources = sources.select("key", F.ceil(F.col("load") * _LUMPS_PER_POOL).alias("lumps"))
+
+    cut, content = _cutter(docs.sparkSession, rules.capacity, vocabulary, with_text)
+    pieces = rows.mapInArrow(cut, _PIECE + content)
+    copies, lumps, copy = F.col("count"), F.col("lumps"), F.col("copy")
+    lump = (F.pmod(F.xxhash64("doc_id", "cluster", "piece"), lumps) + copy) % lumps
+    dealt = (
+        join_lookup(_counted(pieces).withColumn("key", key), sources, ["key"])
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.least(copies, lumps) - 1)))
+        .select(
+            *pieces.columns,
+            F.ceil((copies - copy) / lumps).alias("copies"),
+            ((F.pmod(F.xxhash64("source"), F.lit(pools)) + lump) % pools).cast("int").alias("pool"),
+        )
+    )
+
+    def pack(members: pa.Table) -> pa.Table:
+        each = spread(members["copies"].to_numpy())[0]
+        pool = members.drop_columns(["copies", "pool"]).take(each)
+        return _pack_pool(pool, rules, first_id=members["pool"][0].as_py() << 32)
 
-    Returns one row per piece, a sequence's pieces in order: ``sequence_id``, ``offset`` in it,
-    ``doc_id``, ``source``, ``cluster``, ``piece`` (its number in the document), ``n_tokens`` and,
-    ``with_text``, its ``text``. A document's pieces joined in order are its text.
+    by_pool = dealt.repartitionById(min(pools, task_count(docs.sparkSession)), "pool")
+    return by_pool.groupBy("pool").applyInArrow(pack, f"{_PLACE}, {_PIECE}{content}")
+
+
+def pack_shards(
+    docs: DataFrame,
+    rules: PackingRules = PackingRules(),
+    cluster: Column | None = None,
+    shard: Column | None = None,
+    pool_size: int = 8192,
+    vocabulary: Vocabulary | None = None,
+) -> DataFrame:
+    """Packs rows that have been mixed already, where they lie and in their order; see the module.
 
-    ``cluster`` is an integer that names a row's duplicate cluster, or is null for none. By default
-    equal texts form one. A null text is empty and takes one token. A null source is a source of its
-    own, null ids stay null, and repeated rows are each placed. Other columns are ignored.
+    A pool is a run of consecutive rows of one ``shard``, which is returned too. By default that is
+    the number of the file, or else the partition, that a row is read from. Nothing is shuffled.
     """
-    if rules.capacity < 1 or rules.max_sources < 1:
-        raise ValueError("a sequence must have room for a token and a source")
-    text = utf8(F.col("text"))
-    rows = docs.select(
+    shard = _file_number(docs) if shard is None else shard
+    rows = _rows_of(
+        docs, cluster, vocabulary, F.coalesce(shard.cast("int"), F.lit(0)).alias("shard")
+    )
+    cut, content = _cutter(docs.sparkSession, rules.capacity, vocabulary, with_content=True)
+
+    def pack(batches: _Batches) -> _Batches:
+        next_id = TaskContext.get().partitionId() << 32
+        for pool in _consecutive_pools(cut(batches), pool_size):
+            packed = _pack_pool(pool.drop_columns("shard"), rules, next_id)
+            next_id = packed["sequence_id"][-1].as_py() + 1
+            yield from packed.append_column("shard", pool["shard"]).to_batches(1024)
+
+    return rows.mapInArrow(pack, f"{_PLACE}, {_PIECE}{content}, shard int")
+
+
+def _rows_of(
+    docs: DataFrame, cluster: Column | None, vocabulary: Vocabulary | None, *more: Column
+) -> DataFrame:
+    text = utf8(F.make_valid_utf8("text") if vocabulary else F.col("text"))
+    return docs.select(
         F.col("doc_id").cast("long"),
         F.col("source").cast("string"),
         (F.xxhash64(text) if cluster is None else cluster.cast("long")).alias("cluster"),
         text.alias("text"),
-    ).withColumn("key", F.struct("doc_id"))
-    per_id = rows.groupBy("key").agg(
-        F.count("*").alias("rows"), F.sum(F.length("text")).alias("bytes")
+        *more,
     )
-    per_id = materialize(per_id, "ids")
-    count, size = per_id.agg(F.sum("rows"), F.sum("bytes")).first()
-    pools = max((count or 0) // pool_size, (size or 0) // _POOL_BYTES) + 1
-    frequent = per_id.where(F.col("rows") > _MANY_ROWS).select("key", "rows")
-    salt = F.when(F.col("rows").isNotNull(), F.monotonically_increasing_id()).alias("salt")
-    rows = join_lookup(rows, frequent, ["key"], "left").select(*rows.columns[:4], salt)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"], SLICE_BYTES):
-                pieces = _cut(batch[part], rules.capacity)
-                yield pieces if with_text else pieces.drop_columns("text")
-
-    def pack(pieces: pa.Table) -> pa.Table:
-        return _pack_pool(pieces, rules)
-
-    payload = ", text binary" if with_text else ""
-    pieces = rows.mapInArrow(cut, f"{_PIECE}, salt long{payload}")
-    pool = F.pmod(F.xxhash64("doc_id", "cluster", "piece", "salt"), F.lit(pools)).cast("int")
-    packed = (
-        pieces.withColumn("pool", pool)
-        .drop("salt")
-        .repartitionById(min(pools, task_count(docs.sparkSession)), "pool")
-        .groupBy("pool")
-        .applyInArrow(pack, f"sequence_id long, offset int, {_PIECE}{payload}")
-    )
-    return packed.withColumn("text", F.col("text").cast("string")) if with_text else packed
 
 
-def _cut(rows: pa.RecordBatch, capacity: int) -> pa.RecordBatch:
-    """Cuts each text before every ``capacity``-th token."""
-    words = Words.of(rows["text"].cast(pa.binary()))
-    text, piece = spread(words.counts // capacity + 1)
-    left = words.counts[text] - piece * capacity
-    # Only the end token may be left for the last piece, which then starts at the added line break.
-    word_start = np.r_[words.starts, 0][words.offsets[text] + piece * capacity]
-    start = np.where(left > 0, word_start, words.text_offsets[text + 1] - 1)
-    start = np.where(piece > 0, start, words.text_offsets[text]) - text
-    data = np.delete(words.data, words.text_offsets[1:] - 1)
-    return pa.record_batch(
-        {name: rows[name].take(text) for name in ("doc_id", "source", "cluster")}
-        | {
-            "piece": piece.astype(np.int32),
-            "n_tokens": np.minimum(left + 1, capacity).astype(np.int32),
-            "salt": rows["salt"].take(text),
-            "text": binary_array(data, np.r_[start, len(data)]),
-        }
-    )
-
-
-def _pack_pool(pieces: pa.Table, rules: PackingRules) -> pa.Table:
-    ties = [(name, "ascending") for name in ("cluster", "source", "doc_id", "piece")]
-    order = pc.sort_indices(pieces, [("n_tokens", "descending"), *ties]).to_numpy()
-    columns = (pieces[name].take(order).to_pylist() for name in ("n_tokens", "source", "cluster"))
-    bins, offsets = map(np.array, zip(*best_fit(list(zip(*columns)), rules)))
-    placed = np.lexsort((offsets, bins))
-    packed = pieces.drop_columns("pool").take(order[placed])
-    packed = packed.add_column(0, "offset", [offsets[placed].astype(np.int32)])
-    return packed.add_column(0, "sequence_id", [pieces["pool"][0].as_py() << 32 | bins[placed]])
+def _counted(pieces: DataFrame) -> DataFrame:
+    """Each distinct piece once, with its ``count``, so that its copies can be told apart."""
+    return materialize(pieces.groupBy(*pieces.columns).count(), "pieces")
 
 
-@dataclass(slots=True)
-class _Bin:
-    number: int
-    sources: int = 0
-    clusters: int = 0
+def _file_number(docs: DataFrame) -> Column:
+    try:
+        name = docs.metadataColumn("_metadata")["file_name"]
+    except AnalysisException:
+        return F.spark_partition_id()
+    return F.regexp_extract(name, "^part-([0-9]+)", 1).try_cast("int")
 
 
-def best_fit(
-    pieces: Sequence[tuple[int, str | None, int | None]], rules: PackingRules
-) -> Iterator[tuple[int, int]]:
-    """For each size, source and cluster in turn, its bin and its offset there.
+def _cutter(
+    spark: SparkSession, capacity: int, vocabulary: Vocabulary | None, with_content: bool
+) -> tuple[Callable[[_Batches], _Batches], str]:
+    """A function that cuts each text before every ``capacity``-th token, and its content column."""
+    # A broadcast value lives as long as its worker, and with it what the encoder remembers.
+    shared = vocabulary and spark.sparkContext.broadcast(
+        (Path(vocabulary.tokenizer_file).read_text("utf-8"), {})
+    )
+    name, kind = ("ids", "array<int>") if vocabulary else ("text", "string")
 
-    It is the compatible bin with the least room that suffices, and of those the one that has had
-    that room for longest. Without one, a new bin is opened.
-    """
-    source_bits: dict[str | None, int] = defaultdict(lambda: 1 << len(source_bits))
-    shunned: dict[str | None, int] = defaultdict(int)
-    for one, other in rules.apart:
-        shunned[one] |= source_bits[other]
-        shunned[other] |= source_bits[one]
-    members: dict[int | None, int] = defaultdict(int)
-    for _, _, cluster in pieces:
-        members[cluster] += cluster is not None
-    # A cluster's only piece in the pool can meet no other, and needs no bit.
-    shared = (cluster for cluster, count in members.items() if count > 1)
-    cluster_bits = {cluster: 1 << place for place, cluster in enumerate(shared)}
-
-    by_room: list[list[_Bin]] = [[] for _ in range(rules.capacity + 1)]
-    rooms, opened = 0, 0
-
-    def tightest(size: int, source: int, forbidden: int, cluster: int) -> tuple[int, int] | None:
-        room = size
-        while ahead := rooms >> room:
-            room += (ahead & -ahead).bit_length() - 1
-            for place, candidate in enumerate(by_room[room]):
-                if candidate.clusters & cluster or candidate.sources & forbidden:
-                    continue
-                if (candidate.sources | source).bit_count() <= rules.max_sources:
-                    return room, place
-            room += 1
-        return None
-
-    for size, source, cluster in pieces:
-        source_bit, cluster_bit = source_bits[source], cluster_bits.get(cluster, 0)
-        if found := tightest(size, source_bit, shunned[source], cluster_bit):
-            room, chosen = found[0], by_room[found[0]].pop(found[1])
-            if not by_room[room]:
-                rooms ^= 1 << room
-        else:
-            room, chosen, opened = rules.capacity, _Bin(opened), opened + 1
-        yield chosen.number, rules.capacity - room
-        chosen.sources |= source_bit
-        chosen.clusters |= cluster_bit
-        by_room[room - size].append(chosen)
-        rooms |= 1 << (room - size)
+    def cut(batches: _Batches) -> _Batches:
+        for batch in batches:
+            texts = batch["text"].cast(pa.binary())
+            for part in slices(texts, _SLICE_BYTES):
+                if vocabulary:
+                    ids, counts = Encoder(*shared.value).encode(texts[part], vocabulary.end_id)
+                    text, piece, sizes = _pieces_of(counts, capacity)
+                    content = list_array(ids, offsets_of(sizes))
+                else:
+                    words = Words.of(texts[part])
+                    text, piece, sizes = _pieces_of(words.counts + 1, capacity)
+                    content = _stretches(words, text, piece * capacity)
+                pieces = batch[part].drop_columns("text").take(text)
+                pieces = pieces.append_column("piece", piece).append_column("n_tokens", sizes)
+                yield pieces.append_column(name, content) if with_content else pieces
+
+    return cut, f", {name} {kind}" if with_content else ""
+
+
+def _pieces_of(counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each piece of texts with so many tokens: its text, its number in that, and its size."""
+    text, piece = spread(-(-counts // capacity))
+    sizes = np.minimum(counts[text] - piece * capacity, capacity)
+    return text, piece.astype(np.int32), sizes.astype(np.int32)
+
+
+def _stretches(words: Words, text: np.ndarray, first_word: np.ndarray) -> pa.Array:
+    """The texts, cut before these words of them."""
+    # Only the end token may be left for the last piece, which then starts at the added line break.
+    word_start = np.r_[words.starts, 0][words.offsets[text] + first_word]
+    start = np.where(first_word < words.counts[text], word_start, words.text_offsets[text + 1] - 1)
+    start = np.where(first_word > 0, start, words.text_offsets[text]) - text
+    data = np.delete(words.data, words.text_offsets[1:] - 1)
+    return binary_array(data, np.r_[start, len(data)]).view(pa.string())
+
+
+def _consecutive_pools(batches: _Batches, pool_size: int) -> Iterator[pa.Table]:
+    """Runs of pieces of one shard that end once they have ``pool_size`` pieces or enough bytes."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        while len(batch):
+            room = pool_size - sum(map(len, held))
+            is_full = not room or sum(part.nbytes for part in held) >= _POOL_BYTES
+            if held and (is_full or held[0]["shard"][0] != batch["shard"][0]):
+                yield pa.Table.from_batches(held)
+                held, room = [], pool_size
+            count = min([room, *np.flatnonzero(run_heads(batch["shard"].to_numpy()))[1:2]])
+            held.append(batch[:count])
+            batch = batch[count:]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _pack_pool(pieces: pa.Table, rules: PackingRules, first_id: int) -> pa.Table:
+    """Places a pool's pieces in sequences that are numbered, in random order, from ``first_id``."""
+    length = np.maximum(pieces["n_tokens"].to_numpy(), int(rules.capacity * _SHORT_SHARE))
+    keys = [("length", "descending"), ("source", "ascending"), ("n_tokens", "descending")]
+    keys += [(name, "ascending") for name in _TIES if name in pieces.column_names]
+    order = pc.sort_indices(pieces.append_column("length", [length]), keys).to_numpy()
+    columns = (pieces[name].take(order).to_pylist() for name in ("n_tokens", "source", "cluster"))
+    bins, offsets = map(np.array, zip(*best_fit(list(zip(*columns)), rules)))
+    bins = np.random.default_rng(first_id).permutation(bins.max() + 1)[bins]
+    placed = np.lexsort((offsets, bins))
+    packed = pieces.take(order[placed]).add_column(0, "offset", [offsets[placed].astype(np.int32)])
+    return packed.add_column(0, "sequence_id", [first_id + bins[placed]])
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of every document lies among sequences of 2,048 tokens."""
+    """Where each piece of every document lies among sequences of 2,048 words and end tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"), with_text=False)

@@ -1,14 +1,17 @@
 """Best fit against a search of all bins, and packed texts put together again."""
 
+import os
 from collections import defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from frostline.llm.packing import PackingRules, best_fit, pack_documents, packed_sequences
-from tests.helpers import tuples
-from tests.llm.corpora import corpus_folder, documents, odd_texts, prose, words_of
+from frostline.llm.best_fit import PackingRules, best_fit
+from frostline.llm.packing import Vocabulary, pack_documents, pack_shards, packed_sequences
+from tests.helpers import assert_same_rows, tuples
+from tests.llm.corpora import corpus_folder, documents, full_rows, odd_texts, prose, words_of
 
 RULES = PackingRules(capacity=20, max_sources=2, apart=[("a", None)])
 CLUSTERS = st.none() | st.integers(0, 4)
@@ -68,6 +71,69 @@ def test_repeated_rows_and_null_ids_are_each_placed_and_spread(spark):
     assert len({sequence >> 32 for sequence in repeats}) == 6
 
 
+def test_the_sequences_are_the_same_under_any_partitioning(spark):
+    texts = [(1, prose(number % 400, 1 + number % 400 % 9)) for number in range(1_000)]
+    first, second = (
+        pack_documents(documents(spark, rows, partitions), RULES, pool_size=100)
+        for rows, partitions in ((texts, 1), (texts[::-1], 7))
+    )
+    assert_same_rows(first, tuples(second))
+
+
+def test_the_job_equals_a_plain_best_fit(spark, tmp_path):
+    texts = [(i, prose(i % 90, i % 90 * 53 % 2_600)) for i in range(120)]
+    pieces, bins = [], []
+    for doc_id, text, _, source, _ in full_rows(texts):
+        count = len(words_of(text)) + 1
+        sizes = [min(2_048, count - first) for first in range(0, count, 2_048)]
+        pieces += [((size, source, text), (doc_id, number)) for number, size in enumerate(sizes)]
+    pieces.sort(key=lambda p: (-max(p[0][0], 256), p[0][1] or "~", -p[0][0], p[1]))
+    for piece in pieces:
+        fitting = (b for b in bins if is_allowed([p[0] for p in (*b, piece)], PackingRules()))
+        if not (chosen := max(fitting, key=lambda b: sum(p[0][0] for p in b), default=[])):
+            bins.append(chosen)
+        chosen.append(piece)
+        # Of equally full bins, the one that has been so for longest comes first.
+        bins.append(bins.pop(bins.index(chosen)))
+
+    sequences = defaultdict(list)
+    for row in packed_sequences(spark, corpus_folder(tmp_path, texts)).collect():
+        sequences[row.sequence_id].append((row.doc_id, row.piece))
+    assert sorted(sequences.values()) == sorted([p[1] for p in held] for held in bins)
+
+
+def test_thousands_of_small_sources_still_fill_their_sequences(spark):
+    docs = spark.range(60_000).selectExpr(
+        "id AS doc_id", "string(id % 5000) AS source", "repeat('w ', 20 + id % 61) || id AS text"
+    )
+    packed = pack_documents(docs, with_text=False)
+    tokens, sequences = packed.agg(F.sum("n_tokens"), F.count_distinct("sequence_id")).first()
+    assert tokens / (2048 * sequences) > 0.9
+
+
+def test_shards_are_packed_apart_in_tokenizer_ids_and_copies_are_no_neighbours(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, rules = Tokenizer.from_file(file), PackingRules(capacity=64)
+    texts = [(i, prose(i, 8 + i % 30)) for i in range(300) for _ in range(2)] + odd_texts()[:6]
+    docs = documents(spark, texts, partitions=1).sortWithinPartitions("doc_id")
+    shard, vocabulary = F.floor(F.col("doc_id") / 200), Vocabulary(file, end_id=2)
+    sequences, pieces = defaultdict(list), defaultdict(list)
+    for row in pack_shards(docs, rules, None, shard, 500, vocabulary).collect():
+        sequences[row.sequence_id].append(row)
+        pieces[row.doc_id, row.piece].append(row)
+
+    for held in sequences.values():
+        assert is_allowed([(len(row.ids), row.source, row.cluster) for row in held], rules)
+        assert len({row.shard for row in held} | {row.doc_id // 200 for row in held}) == 1
+    for doc_id, text in texts:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+        for number, first in enumerate(range(0, len(ids), 64)):
+            own = [row.ids for row in pieces[doc_id, number]]
+            assert own == [ids[first : first + 64]] * texts.count((doc_id, text))
+    gaps = [abs(own[0].sequence_id - own[1].sequence_id) for own in pieces.values() if own[1:]]
+    assert gaps.count(1) < 0.03 * len(gaps)
+
+
 def test_given_clusters_replace_equal_texts(spark):
     docs = documents(spark, [(4 * i, "same text") for i in range(6)])
     packed = pack_documents(docs, cluster=F.when(F.col("doc_id") < 8, 1))
@@ -82,3 +148,4 @@ def test_a_sample_corpus_leaves_little_padding(spark, sample_dirs):
 
 def test_an_empty_table(spark, tmp_path):
     assert packed_sequences(spark, corpus_folder(tmp_path, [])).isEmpty()
+    assert pack_shards(documents(spark, [])).isEmpty()
