@@ -7,7 +7,8 @@ Only Spark's own functions are used, and the texts are shuffled once.
    makes an exact quota of blocks.
 2. A binary tree deals the quotas to the shards. Each node hands its left half of the shards a
    multivariate hypergeometric draw from the blocks that it holds, and its right half the rest. The
-   leaves are distributed as if all blocks had been shuffled, but only counts were moved.
+   leaves are distributed as if all blocks had been shuffled, but only counts were moved. Sources
+   share a tree in groups of bounded size, so that millions of them are dealt side by side.
 3. A leaf's counts are disjoint ranges in a permutation of each source's blocks. The documents
    follow their blocks to the shard, and are shuffled inside it.
 """
@@ -29,6 +30,9 @@ _RANKS = 1 << 52
 # The search for a source's last document sorts only one of these ranges of ranks.
 _RANK_RANGES = 1 << 12
 _LEVELS_PER_SHUFFLE = 5
+_SOURCES_PER_TREE = 128
+# monotonically_increasing_id keeps the row's number within its partition in the low 33 bits.
+_ROW_NUMBER_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -37,7 +41,8 @@ class Recipe:
 
     The sources share ``total_share`` times all words, but none gives more than ``max_epochs`` times
     its own. ``weights`` repeat along the sources in code point order, null last, unless the mix is
-    given a table of weights. ``block_words`` and ``shard_blocks`` are the usual sizes.
+    given a table of weights. ``block_words`` and ``shard_blocks`` are the usual sizes; shards
+    grow beyond that rather than outnumber ``max_shards``.
     """
 
     weights: Sequence[float] = (3, 1, 2)
@@ -46,14 +51,15 @@ class Recipe:
     block_words: int = 1 << 16
     shard_blocks: int = 64
     seed: int = 0
+    max_shards: int = 1 << 16
 
 
 @dataclass(frozen=True)
 class Mix:
     """``sources`` has per ``source`` its ``source_size``, ``target`` and ``quota`` of blocks.
 
-    ``draws`` has one row each time that a document is taken, in shuffled order within partitions
-    that hold whole shards: the input ``row`` as a struct, its ``epoch``, its ``shard``, and the
+    ``draws`` has one row each time that a document is taken, in shuffled order within one
+    partition per shard: the input ``row`` as a struct, its ``epoch``, its ``shard``, and the
     ``share`` of it that is needed. That is 1 but for the document at which a source's target ends.
     """
 
@@ -78,8 +84,8 @@ def mix_sources(
     The draw depends only on the recipe and the ``identity`` columns, so reruns agree, and rows that
     repeat them share their fate. ``weights`` may give each ``source`` its ``weight``; others get 0.
     A null source is a source of its own and a null size is 0. A source without words has no draws.
-    Other columns pass through inside ``row``, whatever their names. The table of sources, with one
-    row each, is sorted in one task.
+    Other columns pass through inside ``row``, whatever their names. A very long text is only
+    counted and moved, and an empty table gives an empty mix.
     """
     size = word_count(F.col("text")) if size is None else size
     ranked = docs.select(
@@ -93,7 +99,8 @@ def mix_sources(
     ranges = sizes.groupBy("key", _rank_range()).agg(F.sum("size").alias("size"))
     ranges = materialize(ranges, "ranges")
     sources = materialize(_quotas(_targets(ranges, recipe, weights), ranges, sizes, recipe), "plan")
-    shards = (sources.agg(F.sum("quota")).first()[0] or 0) // recipe.shard_blocks + 1
+    words = sources.agg(F.sum(F.round("target").cast("long"))).first()[0] or 0
+    shards = min(words // (recipe.block_words * recipe.shard_blocks) + 1, recipe.max_shards)
     leaves = split_quotas(sources.select("key", "quota"), shards, recipe.seed)
 
     position = F.explode(F.sequence("first", F.col("first") + F.col("count") - 1))
@@ -121,7 +128,7 @@ def mix_sources(
     )
     draws = (
         join_lookup(taken, dealt, ["key", "position"])
-        .repartitionById(min(shards, task_count(docs.sparkSession)), "shard")
+        .repartitionById(shards, "shard")
         .sortWithinPartitions("shard", F.xxhash64("rank", "epoch"))
         .select("row", "epoch", "shard", "share")
     )
@@ -139,29 +146,44 @@ def _block_of(rank: Column) -> Column:
 def _targets(ranges: DataFrame, recipe: Recipe, weights: DataFrame | None) -> DataFrame:
     """Fills all sources to one level times their weight, or to their cap.
 
-    With the sources in the order in which they run full, the level that spends the total if just
-    the first few are full is never too high, and is right for the true number of them.
+    Each pass shares what the full sources leave among the others. That only raises the level, so it
+    is found once a pass fills no further source.
     """
     sources = ranges.groupBy("key").agg(F.sum("size").alias("source_size"))
     if weights is None:
-        turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("key.source"))) - 1
         cycle = F.array(*(F.lit(float(weight)) for weight in recipe.weights))
-        sources = sources.withColumn("weight", cycle[turn % len(recipe.weights)])
+        sources = _numbered(sources).withColumn(
+            "weight", cycle[F.col("turn") % len(recipe.weights)]
+        )
     else:
         given = weights.groupBy(F.struct("source").alias("key"))
         given = given.agg(F.sum("weight").alias("weight"))
         sources = sources.join(given, "key", "left").fillna({"weight": 0})
+    sources = materialize(sources, "weights")
     cap, weight = F.col("source_size") * float(recipe.max_epochs), F.col("weight")
-    filling = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "key")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    left = recipe.total_share * F.sum("source_size").over(everything) - F.coalesce(
-        F.sum(cap).over(preceding(filling)), F.lit(0)
-    )
-    open_weight = F.sum(weight).over(everything) - F.sum(weight).over(running(filling)) + weight
-    level = F.coalesce(F.max("level").over(everything), F.lit(0))
-    return sources.withColumn("level", F.when(weight > 0, left / open_weight)).select(
-        "key", "source_size", F.least(cap, level * weight).alias("target")
-    )
+    level, full_before = 0.0, -1
+    while True:
+        is_full = (weight > 0) & (cap <= level * weight)
+        left = recipe.total_share * F.sum("source_size") - F.sum(F.when(is_full, cap).otherwise(0))
+        shared = F.try_divide(left, F.sum(F.when(~is_full, weight)))
+        full, raised = sources.agg(F.count_if(is_full), shared).first()
+        if full <= full_before or raised is None:
+            return sources.select(
+                "key", "source_size", F.least(cap, level * weight).alias("target")
+            )
+        level, full_before = raised, full
+
+
+def _numbered(sources: DataFrame) -> DataFrame:
+    """Adds each source's ``turn`` from 0, by code point with null last, sorting in many tasks."""
+    order, place = F.asc_nulls_last("key.source"), F.col("place")
+    ranged = sources.repartitionByRange(order).sortWithinPartitions(order)
+    ranged = materialize(ranged.withColumn("place", F.monotonically_increasing_id()), "sources")
+    ranged = ranged.withColumn("part", F.shiftright(place, _ROW_NUMBER_BITS))
+    before = F.coalesce(F.sum("count").over(preceding(Window.orderBy("part"))), F.lit(0))
+    starts = ranged.groupBy("part").count().select("part", before.alias("before"))
+    turn = F.col("before") + place % (1 << _ROW_NUMBER_BITS)
+    return ranged.join(starts, "part").select(*sources.columns, turn.alias("turn"))
 
 
 def _quotas(targets: DataFrame, ranges: DataFrame, sizes: DataFrame, recipe: Recipe) -> DataFrame:
@@ -197,16 +219,27 @@ def _where_words_end(parts: DataFrame, order: str) -> DataFrame:
 
 
 def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Deals the ``quota`` of every ``key`` to shards that get equally many blocks, give or take
-    one. Returns per ``shard`` and ``key`` the range from ``first`` of ``count`` blocks."""
+    """Deals the ``quota`` of every ``key`` to shards that get equally many blocks from each tree,
+    give or take one. Returns per ``shard`` and ``key`` the range from ``first`` of ``count``."""
+    quotas, tasks = quotas.where("quota > 0"), task_count(quotas.sparkSession)
+    trees = quotas.count() // _SOURCES_PER_TREE + 1
     held = F.struct("key", F.lit(0).cast("long").alias("first"), F.col("quota").alias("count"))
-    nodes = quotas.where("quota > 0").agg(F.array_sort(F.collect_list(held)).alias("held"))
-    nodes = nodes.select(F.lit(0).alias("shard"), F.lit(shards).alias("width"), "held")
+    nodes = (
+        quotas.withColumn("tree", F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(trees)))
+        # A node is little data and much work, so its tasks must not be merged by their size.
+        .repartition(min(trees, tasks), "tree")
+        .groupBy("tree")
+        .agg(F.array_sort(F.collect_list(held)).alias("held"))
+        .withColumns({"shard": F.lit(0), "width": F.lit(shards)})
+    )
     for level in range(1, (shards - 1).bit_length() + 1):
         nodes = _split_nodes(nodes, seed)
         if level % _LEVELS_PER_SHUFFLE == 0:
-            nodes = nodes.repartition("shard")
-    return nodes.select("shard", F.inline("held"))
+            nodes = nodes.repartition(min(trees << level, tasks), "tree", "shard")
+    # Each tree starts at another shard, or all would put their odd blocks into the same ones.
+    start = F.pmod(F.xxhash64(F.lit(seed), "tree"), F.lit(shards))
+    shard = ((F.col("shard") + start) % shards).cast("int")
+    return nodes.select(shard.alias("shard"), F.inline("held"))
 
 
 def _split_nodes(nodes: DataFrame, seed: int) -> DataFrame:
@@ -221,7 +254,7 @@ def _split_nodes(nodes: DataFrame, seed: int) -> DataFrame:
 
     # A multivariate draw is one draw per source, each from what the ones before have left.
     def draw_source(state: Column, part: Column) -> Column:
-        dice = F.xxhash64(F.lit(seed), "shard", "width", F.size(state["drawn"]))
+        dice = F.xxhash64(F.lit(seed), "tree", "shard", "width", F.size(state["drawn"]))
         drawn = F.array(hypergeometric(state["pool"], part["count"], state["wanted"], dice))
         return F.transform(
             drawn,
@@ -250,7 +283,7 @@ def _split_nodes(nodes: DataFrame, seed: int) -> DataFrame:
 
     shard, half = F.col("shard"), F.col("half")
     children = F.array(child(shard, half, True), child(shard + half, F.col("width") - half, False))
-    return nodes.select(F.inline(children)).where("width > 0")
+    return nodes.select("tree", F.inline(children)).where("width > 0")
 
 
 def hypergeometric(pool: Column, marked: Column, wanted: Column, dice: Column) -> Column:

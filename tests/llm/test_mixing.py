@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from frostline.llm.mixing import Recipe, hypergeometric, mix_sources, mixed_sources, split_quotas
 from frostline.sources.reports import literal_table
+from frostline.sources.settings import settings_applied
 from tests.helpers import assert_same_rows, tuples
 from tests.llm.corpora import corpus_folder, documents, full_rows, odd_texts, prose, words_of
 
@@ -63,6 +64,23 @@ def test_the_mix_is_the_same_however_the_rows_are_partitioned(spark):
     assert len(by_shard) > 30 and any(ids != sorted(ids) for ids in by_shard.values())
 
 
+def test_thousands_of_sources_get_their_targets_from_many_trees(spark):
+    docs = spark.range(6_000).selectExpr("id", "nullif(string(id % 3000), '7') AS source")
+    size, sizes, taken = 1 + F.col("id") % 3_000 % 97, Counter(), Counter()
+    for source, words in tuples(docs.select("source", size)):
+        sizes[source] += words
+    with settings_applied(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mix = mix_sources(docs, Recipe(block_words=100, shard_blocks=400), size, ["id"])
+    targets = targets_by_resharing(sizes)
+    assert_same_rows(mix.sources.select("source", "target"), targets.items())
+    draws = tuples(mix.draws)
+    for row, _, _, share in draws:
+        taken[row["source"]] += share * (1 + row["id"] % 3_000 % 97)
+    assert all(abs(taken[source] - target) <= 1 for source, target in targets.items())
+    loads = Counter(draw[2] for draw in draws).values()
+    assert len(loads) > 8 and max(loads) < 1.2 * min(loads)
+
+
 def test_given_weights_and_the_plan(spark, without_broadcasts):
     weights = literal_table(spark, "source STRING, weight DOUBLE", [("a", 1.0), (None, 3.0)])
     recipe = Recipe(total_share=0.2, block_words=100, shard_blocks=4)
