@@ -6,6 +6,7 @@ from the votes of the whole corpus, without any label, how reliable each labeler
 probabilities that follow then train a span classifier, which makes the final decision.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,45 +15,44 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostline.llm.arrays import list_array, struct_array
 from frostline.llm.attention import sigmoid
-from frostline.llm.corpus import read_table
-from frostline.llm.pii_labelers import FEATURE_BUCKETS, LABELERS, Candidate, features_of, votes_on
-from frostline.llm.pii_spans import BASE_KINDS, Span, scan
+from frostline.llm.corpus import read_table, unused_name
+from frostline.llm.pii_labelers import FEATURE_BUCKETS, LABELERS, Candidate, Labeler, features_of
+from frostline.llm.pii_spans import BASE_KINDS, KINDS, scan
 from frostline.llm.texts import map_texts
 from frostline.sources.scratch import materialize, temporary_tables
 
-_SPAN = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "base": pa.bool_()}
-)
-_SPANS = "array<struct<kind: string, start: long, end: long, base: boolean>>"
+_SPAN = "kind: string, start: long, end: long, base: boolean"
+_SPANS = f"array<struct<{_SPAN}>>"
+_BALLOTS = f"array<struct<{_SPAN}, votes: array<byte>, features: array<int>>>"
 _BALLOT = pa.struct(
-    {"kind": pa.string(), "votes": pa.list_(pa.int8()), "features": pa.list_(pa.int32())}
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "base": pa.bool_()}
+    | {"votes": pa.list_(pa.int8()), "features": pa.list_(pa.int32())}
 )
-_BALLOTS = "array<struct<kind: string, votes: array<byte>, features: array<int>>>"
 
-# Before any evidence, a labeler is taken to have been right in 16 of 20 votes.
+# Before any evidence, a labeler is taken to have been right in 16 of 20 votes, and a kind to have
+# been personal in two of four patterns.
 _PRIOR_RIGHT, _PRIOR_VOTES = 16, 20
+_PRIOR_PATTERNS = 4
+_MAX_ITERATIONS = 100_000
 
 
 @dataclass(frozen=True)
 class PiiModel:
-    """Each labeler's estimated ``reliability``, and the ``weights`` of the span classifier."""
+    """The ``labelers`` with their estimated ``reliability``, each kind's estimated ``prior`` of
+    being personal, and the ``weights`` of the span classifier."""
 
+    labelers: Sequence[Labeler]
     reliability: dict[str, float]
+    prior: dict[str, float]
     weights: np.ndarray
 
     def spans(self, text: Column) -> Column:
         """The personal data in a whole text, by start and then kind: ``kind``, ``start`` and
         ``end`` in code points, and whether it is a ``base`` span. Those are all kept, even where
         they overlap; an added span overlaps no other. A null text has none."""
-
-        def find(texts: pa.Array) -> pa.Array:
-            found = [[] for _ in range(len(texts))]
-            for place, content, spans in scan(texts):
-                found[place] = [span._asdict() for span in self._accept(content, spans)]
-            return pa.array(found, pa.list_(_SPAN))
-
-        return map_texts(find, text, _SPANS)
+        return self.accepted(_ballots_in(text, self.labelers))
 
     def redact(self, docs: DataFrame) -> DataFrame:
         """The rows with each span of ``text`` replaced by its kind, as in ``[EMAIL]``.
@@ -60,80 +60,125 @@ class PiiModel:
         Overlapping spans become one, named after the first. Texts without any, null ones and all
         other columns stay as they are.
         """
+        name = unused_name(docs, "_spans")
+        return _redacted(docs.withColumn(name, self.spans(F.col("text"))), name)
+
+    def accepted(self, ballots: Column) -> Column:
+        """The spans that the classifier takes among those that the labelers have voted on."""
+
+        @F.arrow_udf(_SPANS)
+        def accept(lists: pa.Array) -> pa.Array:
+            *span, _, features = lists.flatten().flatten()
+            weights = self.weights[features.flatten().to_numpy()]
+            scores = np.bincount(pc.list_parent_indices(features), weights, len(features))
+            taken = np.asarray(span[-1]) | (scores > 0)
+            texts, reach = pc.list_parent_indices(lists).to_numpy(), (0, 0)
+            starts, ends = span[1].to_numpy(), span[2].to_numpy()
+            for added in np.flatnonzero(taken & ~np.asarray(span[-1])):
+                taken[added] = (texts[added], starts[added]) >= reach
+                reach = (texts[added], ends[added]) if taken[added] else reach
+            spans = struct_array(**dict(zip(_BALLOT.names, span))).filter(taken)
+            return list_array(spans, np.searchsorted(texts[taken], np.arange(len(lists) + 1)))
+
+        return accept.asNondeterministic()(ballots)
+
+
+def fit_pii_model(
+    docs: DataFrame, examples_per_pattern: int = 200, labelers: Sequence[Labeler] = LABELERS
+) -> PiiModel:
+    """Learns from the ``text`` of all rows, of which null ones are empty; nothing else is read.
 
-        def rewrite(texts: pa.Array) -> pa.Array:
-            changed = [None] * len(texts)
-            for place, content, spans in scan(texts):
-                if accepted := self._accept(content, spans):
-                    changed[place] = _replace(content, accepted)
-            return pa.array(changed, pa.string())
-
-        text = F.col("text")
-        return docs.withColumn("text", F.coalesce(map_texts(rewrite, text, "string"), text))
-
-    def _accept(self, text: str, spans: list[Span]) -> list[Span]:
-        accepted, reach = [], 0
-        for span in spans:
-            if span.base:
-                accepted.append(span)
-            elif span.start >= reach:
-                candidate = Candidate.of(text, span)
-                if self.weights[features_of(candidate, votes_on(candidate))].sum() > 0:
-                    accepted.append(span)
-                    reach = span.end
-        return accepted
+    The reliabilities come from the votes on every span of the corpus, so a repeated row weighs as
+    often as it occurs. The classifier is fitted on one machine, to about ``examples_per_pattern``
+    distinct spans for each kind and pattern of votes. A corpus without spans, or without rows,
+    gives a model that finds only the base ones. A task holds one whole text at least, with its
+    spans.
+    """
+    ballots = docs.select(F.inline(_ballots_in(F.col("text"), labelers)))
+    return _fit(ballots, examples_per_pattern, labelers)
 
 
-@temporary_tables()
-def fit_pii_model(docs: DataFrame, examples_per_pattern: int = 200) -> PiiModel:
-    """Learns from the ``text`` of all rows, of which null ones are empty; nothing else is read.
+def find_personal_data(docs: DataFrame, name: str = "spans", with_text: bool = True) -> DataFrame:
+    """Fits a model as :func:`fit_pii_model` does and adds its spans as ``name``, in one scan of the
+    texts. The rows are stored in between, though without their text unless ``with_text``."""
+    voted = docs.withColumn(name, _ballots_in(F.col("text"), LABELERS))
+    voted = materialize(voted if with_text else voted.drop("text"), "votes")
+    return voted.withColumn(name, _fit(voted.select(F.inline(name))).accepted(F.col(name)))
 
-    The reliabilities come from the votes on every span of the corpus. The classifier is fitted on
-    one machine, to about ``examples_per_pattern`` distinct spans for each kind and pattern of
-    votes. A corpus without spans gives a model that finds only the base ones.
-    """
-    ballots = docs.select(F.inline(map_texts(_ballots, F.col("text"), _BALLOTS)))
+
+def redact_corpus(docs: DataFrame) -> DataFrame:
+    """Fits a model to the rows and redacts them as :meth:`PiiModel.redact` does, in one scan."""
+    name = unused_name(docs, "_spans")
+    return _redacted(find_personal_data(docs, name), name)
+
+
+@temporary_tables()
+def _fit(
+    ballots: DataFrame, examples_per_pattern: int = 200, labelers: Sequence[Labeler] = LABELERS
+) -> PiiModel:
     ballots = materialize(ballots.groupBy("kind", "votes", "features").count(), "ballots")
-    # A labeler has three outcomes, so there are at most 3 ** 7 patterns for each of ten kinds.
+    # A labeler has three outcomes, which bounds the patterns for each of the ten kinds.
     patterns = ballots.groupBy("kind", "votes").agg(
         F.sum("count").alias("spans"), F.count("*").alias("variety")
     )
     patterns = materialize(patterns, "patterns")
     tally = patterns.orderBy("kind", "votes").toArrow()
-    reliability = estimate_reliability(_vote_matrix(tally), tally["spans"].to_numpy())
+    reliability, prior = fit_label_model(
+        *_votes_and_kinds(tally, labelers), tally["spans"].to_numpy()
+    )
 
     is_drawn = F.pmod(F.xxhash64("features"), "variety") < examples_per_pattern
     sample = ballots.join(F.broadcast(patterns), ["kind", "votes"]).where(is_drawn)
     examples = sample.orderBy("kind", "votes", "features").toArrow()
-    targets = _posterior(_vote_matrix(examples), reliability)
-    names = (labeler.__name__ for labeler in LABELERS)
-    weights = _fit_classifier(examples["features"].combine_chunks(), targets)
-    return PiiModel(dict(zip(names, reliability.tolist())), weights)
+    targets = _posterior(*_votes_and_kinds(examples, labelers), reliability, prior)
+    return PiiModel(
+        labelers,
+        {labeler.__name__: own for labeler, own in zip(labelers, reliability.tolist())},
+        dict(zip(KINDS, prior.tolist())),
+        _fit_classifier(examples["features"].combine_chunks(), targets),
+    )
 
 
-def estimate_reliability(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """How often each labeler is right when it votes, by expectation-maximisation.
+def fit_label_model(
+    votes: np.ndarray, kinds: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """How often each labeler is right when it votes, and how likely a span of each kind is personal
+    before any vote, by expectation-maximisation.
 
-    ``votes`` has a row per pattern, seen ``counts`` times. As in Dawid and Skene (1979), labelers
-    err independently. The prior and the bounds rule out the mirror image, where all are wrong.
+    ``votes`` has a row per pattern, seen ``counts`` times on the kind numbered in ``kinds``. As in
+    Dawid and Skene (1979), labelers err independently. Only agreement tells how good one is, so a
+    lone vote is no evidence for it. For a kind's prior each pattern counts once, or the junk that
+    the loose search proposes by the million would outweigh every vote.
     """
-    reliability = np.full(votes.shape[1], _PRIOR_RIGHT / _PRIOR_VOTES)
-    cast = counts @ (votes != 0)
-    while True:
-        personal = _posterior(votes, reliability)
-        right = (counts * personal) @ (votes > 0) + (counts * (1 - personal)) @ (votes < 0)
-        updated = np.clip((right + _PRIOR_RIGHT) / (cast + _PRIOR_VOTES), 0.55, 0.99)
-        if np.abs(updated - reliability).max() < 1e-7:
-            return updated
-        reliability = updated
-
-
-def _posterior(votes: np.ndarray, reliability: np.ndarray) -> np.ndarray:
-    return sigmoid(votes @ np.log(reliability / (1 - reliability)))
-
-
-def _vote_matrix(rows: pa.Table) -> np.ndarray:
-    return rows["votes"].combine_chunks().flatten().to_numpy().reshape(-1, len(LABELERS))
+    voters = np.count_nonzero(votes, axis=1)
+    weights = np.where(voters > 1, counts, 0)
+    cast, patterns = weights @ (votes != 0), np.bincount(kinds, voters > 0, len(KINDS))
+    estimate = np.r_[np.full(votes.shape[1], _PRIOR_RIGHT / _PRIOR_VOTES), np.full(len(KINDS), 0.5)]
+    for _ in range(_MAX_ITERATIONS):
+        reliability, prior = np.split(estimate, [votes.shape[1]])
+        personal = _posterior(votes, kinds, reliability, prior)
+        right = (weights * personal) @ (votes > 0) + (weights * (1 - personal)) @ (votes < 0)
+        likely = np.bincount(kinds, personal, len(KINDS))
+        before, estimate = estimate, np.r_[
+            (right + _PRIOR_RIGHT) / (cast + _PRIOR_VOTES),
+            (likely + _PRIOR_PATTERNS / 2) / (patterns + _PRIOR_PATTERNS),
+        ]
+        if np.abs(estimate - before).max() < 1e-6:
+            return reliability, prior
+    raise RuntimeError(f"the label model has not settled after {_MAX_ITERATIONS} iterations")
+
+
+def _posterior(
+    votes: np.ndarray, kinds: np.ndarray, reliability: np.ndarray, prior: np.ndarray
+) -> np.ndarray:
+    """The chance that a span is personal. One that no labeler has voted on is not."""
+    odds = votes @ np.log(reliability / (1 - reliability)) + np.log(prior / (1 - prior))[kinds]
+    return sigmoid(odds) * votes.any(axis=1)
+
+
+def _votes_and_kinds(rows: pa.Table, labelers: Sequence[Labeler]) -> tuple[np.ndarray, np.ndarray]:
+    votes = rows["votes"].combine_chunks().flatten().to_numpy().reshape(-1, len(labelers))
+    return votes, pc.index_in(rows["kind"], pa.array(KINDS)).to_numpy()
 
 
 def _fit_classifier(features: pa.Array, targets: np.ndarray) -> np.ndarray:
@@ -150,22 +195,41 @@ def _fit_classifier(features: pa.Array, targets: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _ballots(texts: pa.Array) -> pa.Array:
-    found = [[] for _ in range(len(texts))]
-    for place, content, spans in scan(texts):
-        for span in spans:
-            candidate = Candidate.of(content, span)
-            votes = votes_on(candidate)
-            found[place].append((span.kind, votes, features_of(candidate, votes)))
-    return pa.array(found, pa.list_(_BALLOT))
+def _ballots_in(text: Column, labelers: Sequence[Labeler]) -> Column:
+    """Every span that the search finds in a text, with its votes and features."""
+
+    def vote(texts: pa.Array) -> pa.Array:
+        found = [[] for _ in range(len(texts))]
+        for place, content, spans in scan(texts):
+            for span in spans:
+                candidate = Candidate.of(content, span)
+                votes = [int(labeler(candidate)) for labeler in labelers]
+                ballot = {"votes": votes, "features": features_of(candidate, votes)}
+                found[place].append(span._asdict() | ballot)
+        return pa.array(found, pa.list_(_BALLOT))
+
+    return map_texts(vote, text, _BALLOTS)
+
+
+def _redacted(rows: DataFrame, spans: str) -> DataFrame:
+    """Takes the spans in a column out of ``text``. Only the texts that have some go to Python."""
+
+    @F.arrow_udf("string")
+    def rewrite(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), lists.to_pylist())
+        changed = (text and _replace(text.decode(errors="replace"), own) for text, own in pairs)
+        return pa.array(changed, pa.string())
+
+    concerned = F.when(F.size(spans) > 0, F.col("text").cast("binary"))
+    return rows.withColumn("text", F.coalesce(rewrite(concerned, spans), "text")).drop(spans)
 
 
-def _replace(text: str, spans: list[Span]) -> str:
+def _replace(text: str, spans: list[dict]) -> str:
     parts, done = [], 0
     for span in spans:
-        if span.start >= done:
-            parts += [text[done : span.start], f"[{span.kind.upper()}]"]
-        done = max(done, span.end)
+        if span["start"] >= done:
+            parts += [text[done : span["start"]], f"[{span['kind'].upper()}]"]
+        done = max(done, span["end"])
     return "".join(parts) + text[done:]
 
 
@@ -177,7 +241,7 @@ def _listing(spans: Column) -> Column:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in every document: counts and a digest of the base spans, and all spans."""
     docs = read_table(spark, data_dir, "documents")
-    found = docs.select("doc_id", fit_pii_model(docs).spans(F.col("text")).alias("found"))
+    found = find_personal_data(docs.select("doc_id", "text"), "found", with_text=False)
     base = F.filter("found", lambda span: span["base"])
 
     def count(kind: str) -> Column:

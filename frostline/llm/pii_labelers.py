@@ -1,14 +1,16 @@
 """The noisy labelers that vote on a span: 1 for personal data, -1 against, 0 to abstain.
 
-Two go by patterns and checks, two by gazetteers, and three by the words before the span. None
-needs to be right always; how far to trust each is learnt from how they agree.
+Three go by patterns and checks, two by gazetteers, and four by what surrounds the span. Each looks
+at evidence of its own. None needs to be right always; how far to trust each is learnt from how they
+agree.
 """
 
 import re
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from frostline.llm.pii_spans import Span, digits_of, is_valid
+from frostline.llm.pii_spans import INTRODUCTIONS, Span, digits_of, is_valid
 
 FEATURE_BUCKETS = 1 << 14
 _CONTEXT_CHARS, _CONTEXT_WORDS = 48, 4
@@ -23,29 +25,43 @@ _CUES = {
     "email": _words("email mail contact write reach kontakt courriel correo"),
     "ip": _words("ip ipv host server client address login from"),
     "card": _words("card visa mastercard amex credit debit kreditkarte carte tarjeta"),
-    "phone": _words("phone tel telephone call mobile cell fax telefon téléphone teléfono"),
+    "phone": _words(
+        "phone tel telephone call reach dial mobile cell fax telefon téléphone teléfono"
+    ),
     "secret": _words("token secret key apikey password passwd passphrase bearer auth passwort"),
     "iban": _words("iban account bank transfer konto compte cuenta"),
     "national_id": _words("ssn social security taxpayer tin"),
     "birth_date": _words("born birth birthday dob geboren naissance née nacimiento nacido"),
     "address": _words("address lives live living resides ship deliver adresse dirección"),
-    "name": _words("mr mrs ms dr prof dear name signed regards herr frau madame monsieur señor"),
+    "name": _words("mr mrs ms dr prof name named regards sincerely " + INTRODUCTIONS.lower()),
 }
 # Words that announce a number or code of a thing rather than a person.
 _COUNTER_CUES = _words(
     "version release build order invoice isbn doi serial sku ticket commit sha md checksum hash "
     "example section chapter page published updated"
 )
+# What people do or have, and what numbers count.
+_SAID_OF_PEOPLE = _words(
+    "said says wrote writes told asked replied who whose aged lives works died born signed md jr"
+)
+_UNITS = _words("bytes cycles dollars euros items kg km miles ms people rows steps times units")
+_ARTICLES = _words("a an the our your this der das ein eine une el los las una")
 # Common given names and surnames.
-_NAMES = _words(
+_GIVEN_NAMES = _words(
     "alice ana anna antonio barbara camille carlos carmen charles daniel david elizabeth emily "
     "emma hans james jane javier jean jennifer john jose joseph juan julia jürgen klaus laura "
     "linda lucia maria marie mary michael michel mohammed patricia paul peter pierre richard "
-    "robert sarah sophie stefan susan thomas ursula wei william "
+    "robert sarah sophie stefan susan thomas ursula wei william"
+)
+_SURNAMES = _words(
     "bernard brown chen davis doe dubois fernandez fischer garcia gonzalez johnson jones khan "
     "lopez martin martinez meyer miller müller rodriguez schmidt schneider smith taylor wang "
     "weber williams wilson"
 )
+# How surnames begin or end in several languages.
+_SURNAME_FORM = re.compile(
+    r" (?:Mc\w+|\w{2,}(?:ova|eva|ov|ovich|enko|escu|ski|sky|ska|poulos|sson|oglu|moto|yama|etti))$"
+)
 _STREET_TYPES = _words("street st avenue ave road rd lane drive boulevard court place way square")
 _MAIL_ENDINGS = _words("com org net edu gov io uk de fr es")
 # How access keys of well-known services begin, and the numbers of the large card networks.
@@ -80,6 +96,9 @@ class Candidate:
         return cls(span.kind, inside, words, before[-_CONTEXT_WORDS:], after[:1], lead)
 
 
+Labeler = Callable[[Candidate], int]
+
+
 def well_formed(span: Candidate) -> int:
     """For kinds with a check digit or a strict form, whether the span has it."""
     text, digits = span.text, digits_of(span.text)
@@ -111,17 +130,23 @@ def varied(span: Candidate) -> int:
     characters = re.sub(r"[\W_]", "", span.text)
     if len(set(characters)) <= 2:
         return -1
-    if span.kind != "secret" or len(characters) < 20:
+    # Hexadecimal digits alone are as often a checksum as a key.
+    if span.kind != "secret" or len(characters) < 20 or re.fullmatch("[0-9a-f]+", characters):
         return 0
     switches = len(re.findall(r"[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])|[a-z](?=[A-Z])", characters))
     return 1 if 5 * switches >= len(characters) else -1
 
 
+def name_like(span: Candidate) -> int:
+    """For a name whose last word is built like a surname."""
+    return int(span.kind == "name" and bool(_SURNAME_FORM.search(" " + span.text)))
+
+
 def listed(span: Candidate) -> int:
     """For a span with a known name, street type, ending or prefix; against an unknown street."""
     match span.kind:
         case "name":
-            return int(not _NAMES.isdisjoint(span.words))
+            return int(span.words[0] in _GIVEN_NAMES or span.words[-1] in _SURNAMES)
         case "address":
             return -1 if _STREET_TYPES.isdisjoint(span.words) else 1
         case "email":
@@ -131,7 +156,7 @@ def listed(span: Candidate) -> int:
         case "iban":
             return int(span.text[:2] in _IBAN_COUNTRIES)
         case "card":
-            return int(span.text.startswith(_CARD_PREFIXES) and is_valid("card", span.text))
+            return -(not span.text.startswith(_CARD_PREFIXES))
     return 0
 
 
@@ -141,41 +166,49 @@ def impersonal(span: Candidate) -> int:
 
 
 def announced(span: Candidate) -> int:
-    """For a span after a word that announces its kind."""
-    return int(not _CUES[span.kind].isdisjoint(span.before))
+    """For a span after a word that announces its kind; against one announced as something else."""
+    if not _COUNTER_CUES.isdisjoint(span.before[-2:]):
+        return -1
+    # Capitalized words are so common that only the word right before them tells anything.
+    reach = 1 + (span.before[-1:] == ["is"]) if span.kind == "name" else _CONTEXT_WORDS
+    return int(not _CUES[span.kind].isdisjoint(span.before[-reach:]))
 
 
 def assigned(span: Candidate) -> int:
-    """For a span that directly follows such a word, as the value in ``token = ...`` does."""
-    follows = re.search(r"(?:[^\W\d_]\.?|[:=]| is) ?[\"']?$", span.lead)
-    last = [word for word in span.before if word != "is"][-1:]
-    return int(bool(follows) and not _CUES[span.kind].isdisjoint(last))
+    """For a key that is the value in an assignment, whatever that is called."""
+    return int(span.kind == "secret" and bool(re.search(r"(?:= ?[\"']?|: ?[\"'])$", span.lead)))
 
 
-def out_of_place(span: Candidate) -> int:
-    """Against a span announced as something else, or one that only an announcement could mark."""
-    if not _COUNTER_CUES.isdisjoint(span.before[-2:]):
-        return -1
-    vouched_for = announced(span) or listed(span) > 0 or well_formed(span) > 0
-    return -(not vouched_for)
+def determined(span: Candidate) -> int:
+    """Against a name right after an article, which people do not take."""
+    last = span.lead.lower().split()[-1:]
+    return -(span.kind == "name" and not _ARTICLES.isdisjoint(last))
 
 
-LABELERS = (well_formed, varied, listed, impersonal, announced, assigned, out_of_place)
+def followed(span: Candidate) -> int:
+    """For a name that then does what people do; against a number that counts something."""
+    if span.kind == "name":
+        return int(not _SAID_OF_PEOPLE.isdisjoint(span.after))
+    return -(span.kind in ("phone", "card") and not _UNITS.isdisjoint(span.after))
 
 
-def votes_on(span: Candidate) -> list[int]:
-    """Every labeler's vote."""
-    return [int(labeler(span)) for labeler in LABELERS]
+LABELERS = (
+    *(well_formed, varied, name_like),
+    *(listed, impersonal),
+    *(announced, assigned, determined, followed),
+)
 
 
 def features_of(span: Candidate, votes: list[int]) -> list[int]:
-    """Hashed features for the span classifier: the evidence that the labelers saw, and the shape
-    and neighbours of the span, by which it can go beyond them."""
+    """Hashed features for the span classifier: the evidence that the labelers saw, and the shape,
+    words and neighbours of the span, by which it can go beyond them."""
     shape = re.sub("[0-9]", "9", re.sub("[A-Z]", "A", re.sub(r"[^\W\dA-Z_]", "a", span.text)))
     traits = [
         "",
         "shape " + re.sub(r"(.)\1+", r"\1", shape)[:12],
         f"length {len(span.text).bit_length()}",
+        *(f"first {word}" for word in span.words[:1]),
+        *(f"ending {word[-3:]}" for word in span.words[-1:]),
         *(f"before {word}" for word in span.before[-2:]),
         *(f"after {word}" for word in span.after),
     ]

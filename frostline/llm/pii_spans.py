@@ -10,6 +10,11 @@ import pyarrow.compute as pc
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "secret", "iban", "national_id", "birth_date", "address", "name")
+# Words that come before a name, and are no part of it although they are capitalized.
+INTRODUCTIONS = (
+    "Dear Hello Hi Signed Contact Patient Customer Client Employee Applicant Tenant Nurse Officer "
+    "Herr Frau Madame Monsieur Señor Señora"
+)
 
 
 class Span(NamedTuple):
@@ -34,9 +39,13 @@ _AT, _DOT = r" ?[\[(]at[\])] ?", r"(?: ?[\[(]dot[\])] ?|\.)"
 _SPELT_EMAIL = rf"\b[\w.+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{1,4}}"
 _NATIONAL_PHONE = r"(?<![\w+.-])\(?[0-9]{3,5}\)?[ ./-][0-9]{3,4}[ .-]?[0-9]{3,4}(?![\w-])"
 _DATE = r"\b(?:[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}|[0-9]{4}(?:-[0-9]{2}){2})\b"
+_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
+_DAY = "[0-9]{1,2}(?:st|nd|rd|th)?"
+_SPELT_DATE = rf"\b(?:{_MONTH}\.? {_DAY},?|{_DAY} {_MONTH}) [0-9]{{4}}\b"
 _CAPITALIZED = r"[A-Z][a-zà-öø-ÿ]{1,24}"
 _TITLED_NAME = rf"\b(?:Mrs?|Ms|Dr|Prof)\.? ({_CAPITALIZED}(?: {_CAPITALIZED})?)\b"
-_FULL_NAME = rf"\b(?!Dear |Hello |Hi ){_CAPITALIZED}(?: {_CAPITALIZED}){{1,2}}\b"
+_INTRODUCTION = "(?:" + "|".join(["The", *INTRODUCTIONS.split()]) + ") "
+_FULL_NAME = rf"\b(?=[A-Z])(?!{_INTRODUCTION}){_CAPITALIZED}(?: {_CAPITALIZED}){{1,2}}\b"
 # Each kind's loose pattern, after a cheap sign that any text with a match shows. They are meant to
 # find too much. Where a pattern has a group, that is the span.
 _CANDIDATES = (
@@ -48,6 +57,7 @@ _CANDIDATES = (
     ("iban", r"[A-Z]{2}[0-9]{2}", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
     ("national_id", r"[0-9]-[0-9]", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
     ("birth_date", r"[0-9][./-][0-9]", _DATE),
+    ("birth_date", r" [12][0-9]{3}\b", _SPELT_DATE),
     ("address", r"[0-9] [A-Z]", rf"\b[0-9]{{1,5}}(?: {_CAPITALIZED}){{2,4}}\b"),
     ("name", rf"{_CAPITALIZED}\.? [A-Z]", _TITLED_NAME),
     ("name", rf"{_CAPITALIZED} [A-Z][a-zà-öø-ÿ]", _FULL_NAME),

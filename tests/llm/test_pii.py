@@ -3,17 +3,22 @@ classifier on planted cases. Every name, number and key here is made up for the
 
 import hashlib
 import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from frostline.llm.pii import estimate_reliability, fit_pii_model, personal_data
+from frostline.llm.pii import fit_label_model, fit_pii_model, personal_data, redact_corpus
+from frostline.llm.pii_labelers import LABELERS
 from frostline.llm.pii_spans import BASE_KINDS, scan
 from tests.helpers import assert_same_rows, read_rows, tuples
 from tests.llm.corpora import corpus_folder, documents, odd_texts, prose
+from tests.llm.planted_pii import planted_texts
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -82,16 +87,39 @@ def test_reliabilities_are_recovered_without_labels():
     truth = chance.choice([-1, 1], size=(40_000, 1))
     votes = np.where(chance.random((40_000, 5)) < reliability, truth, -truth)
     votes *= chance.random(votes.shape) < 0.6
-    estimate = estimate_reliability(*np.unique(votes, axis=0, return_counts=True))
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
+    estimate, _ = fit_label_model(patterns, np.zeros(len(counts), int), counts)
     assert estimate == pytest.approx(reliability, abs=0.02)
 
 
+def test_a_labeler_that_guesses_is_found_out(spark):
+    def guessing(span):
+        return zlib.crc32((span.lead + span.text).encode()) % 2 * 2 - 1
+
+    docs = documents(spark, [row[:2] for row in planted_texts(seed=1)])
+    reliability = fit_pii_model(docs, labelers=(*LABELERS, guessing)).reliability
+    assert reliability.pop("guessing") < 0.6 and np.median(list(reliability.values())) > 0.85
+
+
+def test_precision_and_recall_on_held_out_texts_with_unlisted_names(spark):
+    model = fit_pii_model(documents(spark, [row[:2] for row in planted_texts(seed=1)]))
+    held_out = planted_texts(seed=2)
+    docs = documents(spark, [row[:2] for row in held_out])
+    spans = docs.select("doc_id", F.inline(model.spans(F.col("text")))).drop("base")
+    found, true = set(tuples(spans)), {(row[0], *row[2]) for row in held_out if row[2]}
+    hits, claims, facts = (Counter(s[1] for s in own) for own in (found & true, found, true))
+    scores = {kind: (hits[kind] / claims[kind], hits[kind] / facts[kind]) for kind in facts}
+    assert len(scores) == 5
+    assert all(precision >= 0.9 and recall >= 0.7 for precision, recall in scores.values()), scores
+
+
 def test_planted_data_is_redacted_and_the_rest_left_alone(spark):
     untouched = odd_texts() + list(enumerate(HARMLESS + [prose(i, 100) for i in range(20)], 100))
     docs = documents(spark, [*enumerate(PLANTED), *untouched])
     redacted = fit_pii_model(docs).redact(docs)
     assert redacted.columns == docs.columns
     assert_same_rows(redacted.select("doc_id", "text"), [*enumerate(PLANTED.values()), *untouched])
+    assert_same_rows(redact_corpus(docs), tuples(redacted))
 
 
 def test_the_job_keeps_all_base_spans_and_adds_others(spark, tmp_path, sample_dirs):
