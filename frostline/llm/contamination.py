@@ -27,7 +27,8 @@ from frostline.llm.arrays import (
 )
 from frostline.llm.automaton import BREAK, Automaton
 from frostline.llm.corpus import read_table, unused_name
-from frostline.llm.terms import find_terms, numbers_in, split_items
+from frostline.llm.query_blocks import split_by_size
+from frostline.llm.terms import find_terms, numbers_in
 from frostline.llm.texts import Words, slices, utf8
 from frostline.sources.scratch import materialize
 
@@ -81,7 +82,7 @@ class Benchmark:
             raise ValueError("a window has one word at least")
         texts = F.explode(F.array(*(utf8(self.items[field]) for field in self.fields)))
         items = self.items.select("item_id", texts.alias("text")).distinct()
-        *earlier, last = split_items(items, self.max_bytes)
+        *earlier, last = split_by_size(items, "item_id", F.length("text"), self.max_bytes)
         nothing = F.struct(
             F.array().cast(_SPANS).alias("runs"), F.array().cast(_ids_type(items)).alias("item_ids")
         )

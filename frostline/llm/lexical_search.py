@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from frostline.llm.arrays import list_array, offsets_of, run_heads, spread
 from frostline.llm.corpus import read_table
-from frostline.llm.terms import find_terms, numbers_in, split_items
+from frostline.llm.query_blocks import ROW_PER_GROUP, split_by_size
+from frostline.llm.terms import find_terms, numbers_in
 from frostline.llm.texts import slices, utf8
 from frostline.sources.scratch import new_folder
 
@@ -33,12 +34,6 @@ _SHARD = (
     "documents long, occurrences long, doc_ids array<long>, lengths array<long>, "
     "terms binary, frequencies binary, postings binary, counts binary"
 )
-# A shard is megabytes in one row, so each gets a row group that a reader can take alone.
-_ROW_PER_GROUP = {
-    "parquet.block.row.count.limit": "1",
-    "parquet.enable.dictionary": "false",
-    "compression": "zstd",
-}
 # The best documents of all tasks meet in this many groups per query before they meet in one.
 _MERGE_LANES = 64
 
@@ -88,7 +83,7 @@ class LexicalIndex:
     ) -> "LexicalIndex":
         """Indexes ``docs`` into a new folder, without a shuffle; see :meth:`add`."""
         index = cls(docs.sparkSession, folder or new_folder(docs.sparkSession, "lexical-index"))
-        _shards_of(docs, shard_bytes).write.options(**_ROW_PER_GROUP).parquet(index.folder)
+        _shards_of(docs, shard_bytes).write.options(**ROW_PER_GROUP).parquet(index.folder)
         return index
 
     def add(self, docs: DataFrame, shard_bytes: int = 8 << 20) -> None:
@@ -97,7 +92,7 @@ class LexicalIndex:
         Every row with a term is a document, even if its id is null or repeated. Null and empty
         texts count for nothing. A text is never cut, and takes about 15 times its size in a task.
         """
-        writer = _shards_of(docs, shard_bytes).write.options(**_ROW_PER_GROUP)
+        writer = _shards_of(docs, shard_bytes).write.options(**ROW_PER_GROUP)
         writer.mode("append").parquet(self.folder)
 
     def search(
@@ -116,7 +111,7 @@ class LexicalIndex:
         totals = tuple(shards.agg(F.sum("documents"), F.sum("occurrences")).fillna(0).first())
         items = queries.select("item_id", utf8(F.col("text")).alias("text")).distinct()
         folder = new_folder(self.spark, "search-results")
-        for block in split_items(items, block_bytes):
+        for block in split_by_size(items, "item_id", F.length("text"), block_bytes):
             found = _search_block(shards, block, k, scoring, totals)
             laned = found.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
             best = _best(_best(laned, k, "item_id", "lane"), k, "item_id")

@@ -1,18 +1,12 @@
-"""Texts as sequences of terms, and sets of query texts in blocks that are safe to broadcast."""
-
-from math import ceil
+"""Texts as sequences of terms, in which case, punctuation and spacing make no difference."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from frostline.llm.arrays import binary_array, binary_parts, offsets_of
 from frostline.llm.texts import Words, lower_ascii
 
-_ROW_BYTES = 32
-
 
 def find_terms(texts: pa.Array) -> tuple[Words, pa.Array]:
     """Where the terms of some byte strings lie, and each term with A to Z in lower case.
@@ -31,21 +25,3 @@ def find_terms(texts: pa.Array) -> tuple[Words, pa.Array]:
 def numbers_in(vocabulary: pa.Array, terms: pa.Array) -> np.ndarray:
     """Each term's place in the vocabulary, or -1."""
     return pc.index_in(terms, value_set=vocabulary).fill_null(-1).to_numpy()
-
-
-def split_items(items: DataFrame, max_bytes: int) -> list[DataFrame]:
-    """Parts rows of ``item_id`` and binary ``text`` into one or more blocks, keeping items whole.
-
-    The blocks are measured: beside its one largest item, none holds more than ``max_bytes``.
-    """
-    if max_bytes < 1:
-        raise ValueError("a block must have room for a byte")
-    sizes = items.groupBy("item_id").agg(F.sum(F.length("text") + _ROW_BYTES).alias("size"))
-    count = 1
-    while True:
-        block = F.pmod(F.xxhash64("item_id"), F.lit(count))
-        blocks = sizes.groupBy(block).agg((F.sum("size") - F.max("size")).alias("size"))
-        largest = blocks.agg(F.max("size")).first()[0] or 0
-        if largest <= max_bytes:
-            return [items.where(block == number) for number in range(count)]
-        count = ceil(count * largest / max_bytes)

@@ -1,27 +1,34 @@
 """Approximate nearest neighbours by one small-world graph per shard of the vectors.
 
 Spark deals the vectors to shards of bounded size, and each shard becomes one row of flat arrays.
-Blocks of queries then visit every shard, and each query's best hits are merged.
+The shards then stay where they are. Blocks of queries are broadcast past them, and each query's
+best hits are merged.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frostline.llm.arrays import list_array, number_distinct, offsets_of, scramble, spread
 from frostline.llm.corpus import read_table
+from frostline.llm.query_blocks import ROW_PER_GROUP, split_by_size
 from frostline.llm.small_world import Graph
 from frostline.operators.joins import join_lookup
-from frostline.sources.scratch import materialize, task_count, temporary_tables
+from frostline.sources.scratch import materialize, new_folder, task_count, temporary_tables
 
 _SHARD = (
     "dimensions int, shard long, degree int, layer_sizes array<int>, neighbours array<int>, "
     "vectors array<double>, id_offsets array<long>, ids array<long>"
 )
 _HITS = "query_id long, vec_id long, score double"
+_DOUBLE_BYTES = 8
+_LEAST_EF = 128
+_QUERIES_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -36,65 +43,85 @@ class VectorIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, shard_size: int = 8192, degree: int = 16, ef: int = 64
+        cls,
+        vectors: DataFrame,
+        shard_size: int = 8192,
+        degree: int = 16,
+        ef: int = 64,
+        shard_bytes: int = 8 << 20,
     ) -> "VectorIndex":
-        """Indexes every ``embedding`` under its ``vec_id``, in shards of about ``shard_size``.
+        """Indexes every ``embedding`` under its ``vec_id``, in shards of about ``shard_size``
+        vectors or ``shard_bytes``, whichever is less.
 
-        Rows take no part if the id or the vector is null, or the vector is empty or zero or holds
-        a null or non-finite number. Repeated rows count once. Vectors of different lengths go to
-        different graphs and never meet. Other columns are ignored.
+        Rows take no part if the id or the vector is null, or the vector is empty or zero or holds a
+        null or non-finite number. Repeated rows count once. Vectors of different lengths go to
+        different graphs and never meet. Other columns are ignored, and an empty table gives an
+        index in which nothing is found.
         """
         rows = _usable(vectors)
-        shards = F.ceil(F.count_distinct(_row_hash()) / shard_size).alias("shards")
+        fitting = F.least(F.lit(shard_size), F.ceil(shard_bytes / _vector_bytes()))
+        shards = F.ceil(F.count_distinct(_row_hash()) / fitting).alias("shards")
         shard = F.pmod(_row_hash(), F.col("shards")).alias("shard")
 
         def build_shard(members: pa.Table) -> pa.Table:
             return _build_shard(members, degree, ef)
 
-        with temporary_tables() as keep:
+        spark = vectors.sparkSession
+        folder = new_folder(spark, "index")
+        with temporary_tables():
             counts = materialize(rows.groupBy("dimensions").agg(shards), "counts")
             dealt = join_lookup(rows.distinct(), counts, ["dimensions"])
-            dealt = _in_own_tasks(dealt.select("dimensions", shard, "vec_id", "embedding"), "shard")
+            dealt = dealt.select("dimensions", shard, "vec_id", "embedding")
+            # A shard is little data and much work, so its tasks must not be merged by their size.
+            dealt = dealt.repartition(4 * task_count(spark), "dimensions", "shard")
             graphs = dealt.groupBy("dimensions", "shard").applyInArrow(build_shard, _SHARD)
-            return cls(keep(graphs, "index"))
+            graphs.write.options(**ROW_PER_GROUP).parquet(folder)
+        return cls(spark.read.schema(_SHARD).parquet(folder))
 
     def search(
-        self, queries: DataFrame, k: int = 10, ef: int = 128, block_size: int = 4096
+        self, queries: DataFrame, k: int = 10, ef: int | None = None, block_bytes: int = 32 << 20
     ) -> DataFrame:
         """The ``k`` nearest rows found for each query, by Euclidean distance in double precision.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the distance as ``score``; ties go to
-        the smaller id. A query never finds its own id. Queries have the columns of the indexed
-        rows and are sifted like them. If an id has several vectors, on either side, the nearest
-        counts. A larger ``ef`` finds more of the true neighbours.
+        the smaller id. A query never finds its own id. Queries have the columns of the indexed rows
+        and are sifted like them. If an id has several vectors, on either side, the nearest counts.
+        A larger ``ef`` finds more of the true neighbours; by default it is the number of
+        dimensions, and 128 at least. The index is read once for every ``block_bytes`` of queries.
         """
-        queries = materialize(_usable(queries).distinct(), "queries")
-        blocks = queries.count() // block_size + 1
-        shards = self.shards.groupBy("dimensions").agg(F.max("shard").alias("last_shard"))
-        visits = join_lookup(queries, shards, ["dimensions"]).select(
-            "dimensions",
-            F.explode(F.sequence(F.lit(0), F.col("last_shard"))).alias("shard"),
-            F.pmod(_row_hash(), F.lit(blocks)).cast("int").alias("block"),
-            "vec_id",
-            "embedding",
-        )
-        hosts = self.shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-
-        def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-            return _search_shard(block, shard, k, max(ef, k + 1))
-
-        visits, hosts = (
-            _in_own_tasks(side, "shard", "block").groupBy("dimensions", "shard", "block")
-            for side in (visits, hosts)
-        )
-        hits = visits.cogroup(hosts).applyInArrow(search_shard, _HITS)
+        spark = queries.sparkSession
+        folder = new_folder(spark, "neighbours")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        return (
-            hits.groupBy("query_id", "vec_id")
-            .agg(F.min("score").alias("score"))
-            .select("query_id", rank.alias("rank"), "vec_id", "score")
-            .where(F.col("rank") <= k)
-        )
+        with temporary_tables():
+            queries = materialize(_usable(queries).distinct(), "queries")
+            for block in split_by_size(queries, "vec_id", _vector_bytes(), block_bytes):
+                nearest = (
+                    self._hits(block, k, ef)
+                    .groupBy("query_id", "vec_id")
+                    .agg(F.min("score").alias("score"))
+                    .select("query_id", rank.alias("rank"), "vec_id", "score")
+                    .where(F.col("rank") <= k)
+                )
+                nearest.write.mode("append").parquet(folder)
+        return spark.read.schema(nearest.schema).parquet(folder)
+
+    def _hits(self, block: DataFrame, k: int, ef: int | None) -> DataFrame:
+        """From every task, its ``k`` best hits for each query of one block."""
+        shared = block.sparkSession.sparkContext.broadcast(block.toArrow())
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            best = []
+            for shard in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+                dimensions = shard["dimensions"][0].as_py()
+                if own := shared.value.filter(pc.equal(shared.value["dimensions"], dimensions)):
+                    hits = _search_shard(
+                        own, shard, k, max(ef or max(dimensions, _LEAST_EF), k + 1)
+                    )
+                    best = [_nearest(pa.concat_tables([*best, hits]), k)]
+            for hits in best:
+                yield from hits.to_batches()
+
+        return self.shards.mapInArrow(search, _HITS)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -112,9 +139,8 @@ def _row_hash() -> Column:
     return F.xxhash64("vec_id", "embedding")
 
 
-def _in_own_tasks(rows: DataFrame, *keys: str) -> DataFrame:
-    """A shard is little data and much work, so its tasks must not be merged by their size."""
-    return rows.repartition(4 * task_count(rows.sparkSession), "dimensions", *keys)
+def _vector_bytes() -> Column:
+    return F.col("dimensions").cast("long") * _DOUBLE_BYTES
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -141,10 +167,14 @@ def _build_shard(members: pa.Table, degree: int, ef: int) -> pa.Table:
     return pa.table(row)
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, k: int, ef: int) -> pa.Table:
-    if not len(block) or not len(shard):
-        nothing = np.zeros(0, np.int64)
-        return pa.table({"query_id": nothing, "vec_id": nothing, "score": np.zeros(0)})
+def _search_shard(block: pa.Table, shard: pa.RecordBatch, k: int, ef: int) -> pa.Table:
+    """The beams of all queries would be large, so they search a few thousand at a time."""
+    firsts = range(0, len(block), _QUERIES_AT_ONCE)
+    parts = (block.slice(first, _QUERIES_AT_ONCE) for first in firsts)
+    return pa.concat_tables(_nearest(_beams(part, shard, k, ef), k) for part in parts)
+
+
+def _beams(block: pa.Table, shard: pa.RecordBatch, k: int, ef: int) -> pa.Table:
     queries = _matrix(block)
     sizes, flat, vectors, id_offsets, ids = (
         shard[name][0].values.to_numpy()
@@ -160,7 +190,11 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, ef: int) -> pa.Table
     query_ids = block["vec_id"].to_numpy()[hit // ef]
     found = ids[id_offsets[nodes.flat[hit]] + copy]
     hits = pa.table({"query_id": query_ids, "vec_id": found, "score": np.sqrt(distances.flat[hit])})
-    hits = hits.filter(query_ids != found).group_by(["query_id", "vec_id"], use_threads=False)
+    return hits.filter(query_ids != found)
+
+
+def _nearest(hits: pa.Table, k: int) -> pa.Table:
+    hits = hits.group_by(["query_id", "vec_id"], use_threads=False)
     hits = hits.aggregate([("score", "min")]).rename_columns({"score_min": "score"})
     hits = hits.sort_by([(name, "ascending") for name in ("query_id", "score", "vec_id")])
     _, per_query = np.unique(hits["query_id"].to_numpy(), return_counts=True)

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from frostline.llm.vector_search import VectorIndex, nearest_neighbours
 from frostline.sources.reports import literal_table
@@ -45,12 +46,23 @@ def test_recall_over_several_shards_with_clusters_and_a_flood_of_copies(spark):
     assert len(shards) == 4 and all(len(shard["layer_sizes"]) > 1 for shard in shards)
     assert sorted(i for shard in shards for i in shard["ids"]) == list(range(3_000))
 
-    found = tuples(index.search(vectors.where("vec_id % 50 = 0"), block_size=25))
+    found = tuples(index.search(vectors.where("vec_id % 50 = 0"), block_bytes=3_000))
     expected = list(by_brute_force(rows, lambda i: i % 50 == 0))
     assert_recall(found, expected)
     assert_same_rows(*([row for row in side if row[0] == 150] for side in (found, expected)))
 
 
+def test_recall_on_random_vectors_of_many_dimensions_with_clashing_columns(spark):
+    points = np.random.default_rng(3).normal(size=(8_192, 256)).astype(np.float32)
+    rows = [(i, point.tolist(), None) for i, point in enumerate(points)]
+    clashing = {name: F.lit("x") for name in ("dimensions", "Shard", "shards", "query_id", "rank")}
+    vectors = literal_table(spark, VECTORS, rows).withColumns(clashing)
+    index = VectorIndex.build(vectors)
+    assert index.shards.agg(F.max(F.size("vectors"))).first()[0] * 8 < 9 << 20
+    found = tuples(index.search(vectors.where("vec_id % 100 = 0")))
+    assert_recall(found, list(by_brute_force(rows, lambda i: i % 100 == 0)))
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, tmp_path):
     sound = [(0, [1, 0]), (9, [1, 1]), (4, [1, -1]), (-100, [1, 0]), (5, [2.0**127, 0])]
     unusable = [None, [], [0, -0.0], [1, None], [1, NAN], [-INF, 1]]
