@@ -5,11 +5,17 @@ distinct keys and sends them, one packed parcel per shard of the key space, thro
 A shard answers all its parcels at once, and the next pass joins the answers back to their blocks.
 A key is sent once per block at most, so that no frequent key can swamp a shard, and neither the
 keys nor the answers ever have to fit on one machine.
+
+Shards grow in number with the blocks, and a parcel from each to each would shrink to single keys.
+So nobody sends more than ``MAX_FAN`` parcels. Beyond that they go through relays, each of which
+merges the parcels of many senders and parts them again by the next digit of the key. The answers
+return the same way, and every hop moves a number of parcels in proportion to the corpus.
 """
 
 import io
-from collections.abc import Callable, Generator, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Generator, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +25,12 @@ from pyspark.sql import functions as F
 
 from frostline.llm.arrays import binary_array, binary_parts, number_distinct, offsets_of
 from frostline.llm.texts import slices
-from frostline.sources.scratch import materialize, releasing_shuffles
+from frostline.sources.scratch import materialize, releasing_shuffles, temporary_tables
 
 BLOCK_BYTES = 4 << 20
+MAX_FAN = 512
 _ADDRESS = "block long, topic long, shard long"
+_REPLIES = f"{_ADDRESS}, answers binary, found long"
 
 Arrays = dict[str, np.ndarray]
 
@@ -49,10 +57,14 @@ Answer = Callable[..., tuple[np.ndarray, int]]
 
 @dataclass(frozen=True)
 class Blocks:
-    """A stored corpus, and the answers that its blocks have got so far."""
+    """A stored corpus, and the answers that its blocks have got so far.
+
+    A key reaches its shard in ``hops`` steps, each of which chooses among ``fan`` receivers.
+    """
 
     stored: DataFrame
-    shards: int
+    fan: int
+    hops: int
     answers: tuple[DataFrame, ...] = ()
 
     @classmethod
@@ -78,40 +90,26 @@ class Blocks:
         made = rows.mapInArrow(make, "block long, size long, found long, content binary")
         stored = materialize(made, "blocks", compression="none")
         size = stored.agg(F.sum("size")).first()[0] or 0
-        return cls(stored, shards=size // block_bytes + 1)
-
-    def ask(self, dialogue: Dialogue, details: Sequence[str], *answer: Answer) -> "Blocks":
-        """Sends the dialogue's next questions, one for each ``answer``, and stores the replies."""
-        shards, columns = self.shards, ["keys", *details]
-
-        def parcels_of(block: int, topic: int, question: Question) -> pa.Table:
-            order, targets, bounds = _route(question.keys, shards)
-            arrays = {"keys": question.keys} | question.details()
-            address = {
-                "block": np.full(len(targets), block),
-                "topic": np.full(len(targets), topic),
-                "shard": targets.astype(np.int64),
-                "count": np.diff(bounds),
-            }
-            return pa.table(address | {c: _pack(arrays[c][order], bounds) for c in columns})
+        shards = size // block_bytes + 1
+        hops = next(hops for hops in count(1) if MAX_FAN**hops >= shards)
+        return cls(stored, next(fan for fan in count(1) if fan**hops >= shards), hops)
+
+    def ask(self, dialogue: Dialogue, details: Mapping[str, type], *answer: Answer) -> "Blocks":
+        """Sends the dialogue's next questions, one for each ``answer``, and stores the replies.
+
+        ``details`` says of each whether it is an ``int`` or a row of ``bytes`` per key.
+        """
+        post = _Post(self.fan, self.hops, details, answer)
 
         def send(block: int, questions: Sequence[Question]) -> pa.Table:
-            return pa.concat_tables(parcels_of(block, *pair) for pair in enumerate(questions))
-
-        def reply(parcels: pa.Table) -> pa.Table:
-            bounds = offsets_of(parcels["count"].to_numpy())
-            keys, *others = (_contents(parcels[name]) for name in columns)
-            values, found = answer[parcels["topic"][0].as_py()](keys.view(np.uint64), *others)
-            address = {name: parcels[name] for name in ("block", "topic", "shard")}
-            found = np.where(np.arange(len(parcels)) == 0, found, 0)
-            return pa.table(address | {"answers": _pack(values, bounds), "found": found})
-
-        schema = f"{_ADDRESS}, count long, " + ", ".join(f"{name} binary" for name in columns)
-        parcels = self._visit(dialogue, send, schema).groupBy("topic", "shard")
-        replies = parcels.applyInArrow(reply, f"{_ADDRESS}, answers binary, found long")
-        with releasing_shuffles(self.stored.sparkSession):
-            answers = materialize(replies, "answers", compression="zstd")
-        return Blocks(self.stored, shards, (*self.answers, answers))
+            return pa.concat_tables(
+                post.parcels(block, topic, {"keys": question.keys} | question.details())
+                for topic, question in enumerate(questions)
+            )
+
+        with releasing_shuffles(self.stored.sparkSession), temporary_tables() as keep:
+            replies = post.replies(self._visit(dialogue, send, post.schema))
+            return replace(self, answers=(*self.answers, keep(replies, "answers", "zstd")))
 
     @property
     def found(self) -> int:
@@ -123,13 +121,13 @@ class Blocks:
         return self._visit(dialogue, lambda block, result: result, schema)
 
     def _visit(self, dialogue: Dialogue, finish: Callable, schema: str) -> DataFrame:
-        shards, passes = self.shards, len(self.answers)
+        fan, passes = self.fan, len(self.answers)
 
         def unpack(mail: pa.Table, turn: int, topic: int, question: Question) -> np.ndarray:
             wanted = (mail["turn"].to_numpy() == turn) & (mail["topic"].to_numpy() == topic)
             answers = integers(_contents(mail.filter(wanted).sort_by("shard")["answers"]))
             values = np.empty(len(question.keys), np.int64)
-            values[_route(question.keys, shards)[0]] = answers
+            values[_route(question.keys, fan)[0]] = answers
             return values
 
         def visit(block: pa.Table, mail: pa.Table | None) -> pa.Table:
@@ -159,6 +157,95 @@ class Blocks:
         return blocks.groupBy("block").cogroup(first.groupBy("block")).applyInArrow(visit, schema)
 
 
+@dataclass(frozen=True)
+class _Post:
+    """Carries one pass's parcels to their shards, and the replies back to whoever sent them."""
+
+    fan: int
+    hops: int
+    details: Mapping[str, type]
+    answer: Sequence[Answer]
+
+    @property
+    def schema(self) -> str:
+        """The columns of a parcel. Its ``shard`` has the digits of its keys that are settled."""
+        contents = ", ".join(f"{name} binary" for name in ("keys", *self.details))
+        return f"{_ADDRESS}, count long, {contents}"
+
+    def parcels(
+        self, sender: int, topic: int, arrays: Arrays, shard: int = 0, hop: int = 0
+    ) -> pa.Table:
+        """Parts keys and their details by the digit that this hop settles."""
+        span = self.fan**hop
+        order, digits, bounds = _route(arrays["keys"] // np.uint64(span), self.fan)
+        address = {
+            "block": np.full(len(digits), sender),
+            "topic": np.full(len(digits), topic),
+            "shard": shard + span * digits.astype(np.int64),
+            "count": np.diff(bounds),
+        }
+        names = ("keys", *self.details)
+        return pa.table(address | {name: _pack(arrays[name][order], bounds) for name in names})
+
+    def replies(self, parcels: DataFrame, hop: int = 1) -> DataFrame:
+        """One reply for each parcel that has made so many hops."""
+        if hop == self.hops:
+            return parcels.groupBy("topic", "shard").applyInArrow(
+                lambda p: self._reply(p), _REPLIES
+            )
+        relay = F.pmod(F.xxhash64("block"), F.lit(self.fan ** (self.hops - hop)))
+        gathered = parcels.withColumn("relay", relay).groupBy("topic", "shard", "relay")
+        sent = gathered.applyInArrow(lambda p: self._forward(p, hop), f"{self.schema}, slip binary")
+        sent = materialize(sent, "relayed", compression="zstd")
+        slips = sent.where("slip IS NOT NULL").select("block", "topic", "shard", "slip")
+        answered = self.replies(sent.where("slip IS NULL").drop("slip"), hop + 1)
+        answered = answered.withColumns(
+            {"order": F.col("shard"), "shard": F.col("shard") % self.fan**hop}
+        )
+        slips, answered = (side.groupBy("block", "topic", "shard") for side in (slips, answered))
+        return slips.cogroup(answered).applyInArrow(_hand_back, _REPLIES)
+
+    def _reply(self, parcels: pa.Table) -> pa.Table:
+        keys, *others = (_contents(parcels[name]) for name in ("keys", *self.details))
+        values, found = self.answer[parcels["topic"][0].as_py()](keys.view(np.uint64), *others)
+        senders, counts = (parcels[name].to_numpy() for name in ("block", "count"))
+        return _addressed(parcels, senders, counts, values, found)
+
+    def _forward(self, parcels: pa.Table, hop: int) -> pa.Table:
+        """A relay's new parcels, and one row with the ``slip`` that says whose keys went where."""
+        arrays = {"keys": (keys := _contents(parcels["keys"]).view(np.uint64))}
+        for name, kind in self.details.items():
+            packed = _contents(parcels[name])
+            arrays[name] = (integers(packed) if kind is int else packed).reshape(len(keys), -1)
+        relay, topic, shard = (parcels[name][0].as_py() for name in ("relay", "topic", "shard"))
+        slip = {name: parcels[name].to_numpy() for name in ("block", "count")}
+        slip["digits"] = (keys // np.uint64(self.fan**hop) % np.uint64(self.fan)).astype(np.uint16)
+        own = {"block": [relay], "topic": [topic], "shard": [shard], "slip": [_freeze(slip)]}
+        both = [self.parcels(relay, topic, arrays, shard, hop), pa.table(own)]
+        return pa.concat_tables(both, promote_options="default")
+
+
+def _hand_back(slips: pa.Table, replies: pa.Table) -> pa.Table:
+    slip = _thaw(slips["slip"][0].as_buffer())
+    values = np.empty(len(slip["digits"]), np.int64)
+    answers = integers(_contents(replies.sort_by("order")["answers"]))
+    values[np.argsort(slip["digits"], kind="stable")] = answers
+    return _addressed(
+        slips, slip["block"], slip["count"], values, replies["found"].to_numpy().sum()
+    )
+
+
+def _addressed(
+    place: pa.Table, senders: np.ndarray, counts: np.ndarray, values: np.ndarray, found: int
+) -> pa.Table:
+    """The replies to some senders from the topic and shard of ``place``. The first has
+    ``found``."""
+    address = {name: np.full(len(senders), place[name][0].as_py()) for name in ("topic", "shard")}
+    answers = _pack(values, offsets_of(counts))
+    found = np.where(np.arange(len(senders)) == 0, found, 0)
+    return pa.table({"block": senders, **address, "answers": answers, "found": found})
+
+
 def add_up(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, int]:
     """The answer that gives each key the sum of its weights in all blocks, and finds the number
     of distinct keys whose sum is positive."""

@@ -58,7 +58,9 @@ def remove_repeated_substrings(
     Returns per input row ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as byte offsets,
     and the ``kept`` bytes, which may cut a character. Matches never cross documents and are judged
     on the input. A null text is empty, and a null id counts as the largest. Rows with the same id
-    take nothing from each other, nor does a text from itself. Other columns are ignored.
+    take nothing from each other, nor does a text from itself. Other columns are ignored, and an
+    empty table gives no rows. A task holds one whole text at least, and up to 100 times its size
+    beside it.
 
     A bucket of more than ``hot_bucket`` snippets is split by the hash of each whole window. Neither
     that nor ``block_bytes`` changes the result.
@@ -69,8 +71,8 @@ def remove_repeated_substrings(
     rows = docs.select(F.col("doc_id").cast("long"), utf8(F.col("text")).alias("text"))
     return (
         Blocks.store(rows, _encode, block_bytes)
-        .ask(method.dialogue, ["weights"], add_up)
-        .ask(method.dialogue, ["snippets", "owners"], method.find_earlier)
+        .ask(method.dialogue, {"weights": int}, add_up)
+        .ask(method.dialogue, {"snippets": bytes, "owners": int}, method.find_earlier)
         .conclude(method.dialogue, _RESULT)
     )
 

@@ -57,7 +57,9 @@ def score_with_suffix_tree(
     Contexts have up to ``max_depth`` words, the start of the text included, and need ``min_count``
     occurrences and a gain of ``min_gain_bits``. Words and contexts are told apart by 64-bit hashes.
     A null text is empty, and so just an end token. A null id stays null, repeated rows count as
-    often as they occur, and other columns are ignored. Without training rows every score is 0.
+    often as they occur, and other columns are ignored. Without training rows every score is 0. An
+    empty table gives no rows. A task holds one whole text at least, and up to 100 times its size
+    beside it.
     """
     if min_count < 2:
         raise ValueError("min_count must be at least 2, to leave one occurrence out")
@@ -68,10 +70,10 @@ def score_with_suffix_tree(
     )
     blocks = Blocks.store(rows, _encode, block_bytes)
     tree = partial(_Tree, max_depth, min_count, min_gain_bits, blocks.found)
-    blocks = blocks.ask(tree(0).dialogue, ["weights"], add_up)
+    blocks = blocks.ask(tree(0).dialogue, {"weights": int}, add_up)
     tree = tree(blocks.found)
     for _ in range(max_depth + 1):
-        blocks = blocks.ask(tree.dialogue, ["weights"], add_up, tree.test_contexts)
+        blocks = blocks.ask(tree.dialogue, {"weights": int}, add_up, tree.test_contexts)
     return blocks.conclude(tree.dialogue, _RESULT)
 
 

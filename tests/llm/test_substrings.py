@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from frostline.llm import blocks
 from frostline.llm.deep_shallow import sort_suffixes
 from frostline.llm.substrings import remove_repeated_substrings, repeated_substrings
 from tests.helpers import assert_same_rows, read_rows, tuples
@@ -63,6 +64,13 @@ def test_exactly_the_bytes_of_earlier_documents_go(spark, length, options):
     assert_same_rows(result, by_brute_force(texts, length))
 
 
+def test_relays_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_FAN", 6)
+    docs = documents(spark, overlapping_texts())
+    result = remove_repeated_substrings(docs, block_bytes=3_000, hot_bucket=3)
+    assert_same_rows(result, by_brute_force(overlapping_texts(), 50))
+
+
 def test_a_match_needs_fifty_bytes_inside_one_document(spark):
     text = "".join(f"{number:02d}," for number in range(40))
     texts = [(1, text[:60]), (2, text[60:]), (3, text[11:60]), (4, text[10:60]), (5, text[30:90])]

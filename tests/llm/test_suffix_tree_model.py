@@ -7,6 +7,7 @@ from math import log2, log10
 import pytest
 from pyspark.sql import functions as F
 
+from frostline.llm import blocks
 from frostline.llm.suffix_tree_model import BLENDS, score_with_suffix_tree, suffix_tree_scores
 from tests.helpers import assert_same_rows, tuples
 from tests.llm.corpora import corpus_folder, documents, lower_ascii, odd_texts, words_of
@@ -73,8 +74,12 @@ def patterned_texts():
     return texts
 
 
-@pytest.mark.parametrize(("max_depth", "block_bytes"), [(3, 4_000), (1, 1 << 22), (0, 1 << 22)])
-def test_scores_are_those_of_the_tree(spark, max_depth, block_bytes):
+@pytest.mark.parametrize(
+    ("max_depth", "block_bytes", "fan"),
+    [(3, 4_000, 512), (1, 4_000, 10), (1, 1 << 22, 512), (0, 1 << 22, 512)],
+)
+def test_scores_are_those_of_the_tree(spark, monkeypatch, max_depth, block_bytes, fan):
+    monkeypatch.setattr(blocks, "MAX_FAN", fan)
     texts = patterned_texts() + odd_texts()
     scores = score_with_suffix_tree(
         documents(spark, texts), F.col("doc_id") % 4 != 2, max_depth, 5, 4, block_bytes
