@@ -3,15 +3,20 @@
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. Its
 result is stored as Parquet in the cluster's shared folder and read from there by the next, so a
 lost executor costs part of one stage at most. All but the last return the documents' own columns.
+
+Every stage takes a very long text whole, and gives an empty result for an empty table. Extra
+columns pass through the first four whatever their names, and the last ignores them.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.llm.corpus import read_table
 from frostline.llm.mixing import mix_sources
-from frostline.llm.packing import pack_documents
-from frostline.llm.pii import fit_pii_model
+from frostline.llm.packing import Vocabulary, pack_shards
+from frostline.llm.pii import redact_corpus
 from frostline.llm.quality import fit_quality_model
 from frostline.llm.simhash import drop_near_duplicates
 from frostline.sources.scratch import releasing_shuffles, temporary_tables
@@ -39,7 +44,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Every row stays, and a null text stays null.
     """
     rows = docs.select("text", F.struct("*").alias("row"))
-    redacted = fit_pii_model(docs).redact(rows)
+    redacted = redact_corpus(rows)
     changes = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -51,17 +56,21 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes each document up to twice, or not at all, to bring the sources to their weights.
 
-    A null source is a source of its own, and repeated rows are taken equally often.
+    Each shard of the mix is one partition, and so one stored file, in shuffled order. A null source
+    is a source of its own, and repeated rows are taken equally often.
     """
     return mix_sources(docs).documents
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places all texts in sequences of 2,048 tokens, one row per piece with its ``doc_id``.
+    """Places all texts in sequences of 2,048 token ids, one row per piece with its ``doc_id``.
 
-    The copies of a text never share a sequence, and a null or empty text takes one token.
+    Each shard of the mix is packed by itself, and the copies of a text never share a sequence. The
+    ids are those of ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``, with id 2 after each
+    document, so a null or empty text takes one token. Repeated rows are each placed.
     """
-    return pack_documents(docs)
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_shards(docs, vocabulary=Vocabulary(tokenizer_file, end_id=2))
 
 
 STAGES = [
