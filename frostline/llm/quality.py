@@ -68,6 +68,8 @@ class QualityModel:
         ``predicted`` (1 from a score of one half) and ``attention`` (each passage's weight).
 
         A null text or one without words is one empty passage. Columns of these names are replaced.
+        Repeated rows score alike, and an empty table stays empty. A task holds one whole text at
+        least, and about 20 times its size beside it.
         """
 
         def judge(texts: pa.Array) -> pa.Array:

@@ -72,7 +72,8 @@ def apply_repetition_rules(
 
     A text is kept unless that fails it, or repeats cover too many of its characters, or one is too
     long. Null and empty texts have no words and are not kept. Each row is judged alone, so ids and
-    repeated rows do not matter.
+    repeated rows do not matter, and an empty table stays empty. A task holds one whole text at
+    least, and about 20 times its size beside it.
     """
     shortest = rules.min_repeat_words
     measures = map_texts(lambda texts: _measure(texts, shortest), F.col("text"), _MEASURES)

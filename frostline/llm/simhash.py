@@ -51,9 +51,10 @@ def group_near_duplicates(
     smallest id that links of at most ``max_distance`` differing bits lead to.
 
     Texts without words are linked like any others. Rows that share an id are linked only if their
-    texts are. A null id takes part but never names a group, so a group of only such rows has a
-    null ``component_id``. Other columns are ignored. ``tile`` bounds a task's memory and has no
-    effect on the result.
+    texts are. A null id takes part but never names a group, so a group of only such rows has a null
+    ``component_id``. Other columns are ignored. ``tile`` bounds a task's memory and has no effect
+    on the result. An empty table gives no rows. A very long text is hashed whole, in a task that
+    holds some tens of times its size.
     """
     signed = _sign(docs, shingle_words, F.col("doc_id"))
     groups = _groups(signed, F.col("doc_id"), max_distance, tile)

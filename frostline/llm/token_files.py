@@ -83,7 +83,8 @@ class TokenFiles:
 
         A null text is empty, and so just the end id. Null ids come last. Rows with one id are all
         written, in an order that their texts fix. Other columns are ignored. ``tokenizer_file``
-        need only be readable on the machine that starts the job.
+        need only be readable on the machine that starts the job. An empty table gives files without
+        a document. A very long text is encoded whole, in one task, and stored as one row.
         """
         spark = docs.sparkSession
         # A broadcast value lives as long as its worker, and with it what the encoder remembers.

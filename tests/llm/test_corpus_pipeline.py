@@ -1,12 +1,16 @@
 """Every stage's decisions take effect, on a corpus with planted cases. All of it is made up."""
 
+import os
 from collections import Counter
+from functools import partial
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from frostline.llm.mixing import Recipe, mix_sources
 from frostline.sources.scratch import materialize
-from tests.helpers import tuples
+from tests.helpers import assert_same_rows, tuples
 from tests.llm.corpora import corpus_folder, documents, odd_texts, prose
 
 CLEAN = [(i, prose(i, 60 + 3 * i)) for i in range(60)]
@@ -15,6 +19,12 @@ COPIES = [(200, CLEAN[0][1]), (201, CLEAN[59][1].replace(" ", "  "))]
 PRIVATE = [(300, f"{prose(300, 100)} bob@example.com {prose(301, 100)}")]
 TEXTS = CLEAN + JUNK + COPIES + PRIVATE
 LABELS = [(i, 1, 0) for i, _ in CLEAN[::2]] + [(i, 0, 0) for i, _ in JUNK[::2]]
+TOKENIZER = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def pieces_of(text):
+    ids = (*TOKENIZER.encode(text or "", add_special_tokens=False).ids, 2)
+    return [ids[first : first + 2048] for first in range(0, len(ids), 2048)]
 
 
 def outputs_of_stages(spark, docs, folder):
@@ -36,15 +46,28 @@ def test_each_stage_does_its_work(spark, tmp_path):
     assert changed[4] == len(changed[1]) and len(redacted) == len(distinct)
     assert set(mixed) <= set(redacted) and set(Counter(mixed).values()) == {1, 2}
 
-    placed = tuples(packed.select("sequence_id", "doc_id", "text"))
-    assert Counter(row[1:] for row in placed) == Counter(row[:2] for row in mixed)
+    placed = tuples(packed.select("sequence_id", "doc_id", "ids"))
+    pieces = Counter((row[0], piece) for row in mixed for piece in pieces_of(row[1]))
+    assert Counter((row[1], tuple(row[2])) for row in placed) == pieces
     assert len({row[:2] for row in placed}) == len(placed)
 
 
 def test_every_stage_copes_with_odd_rows(spark, tmp_path):
     folder, docs = corpus_folder(tmp_path, odd_texts()), documents(spark, odd_texts())
     counts = [stage(spark, docs, folder).count() for _, stage in corpus_pipeline.STAGES]
-    assert counts[:3] == [12, 8, 12] and counts[3] > 0 and counts[4] == 12 + 30_000 // 2048
+    assert counts[:3] == [12, 8, 12] and counts[3] > 0
+    assert counts[4] == sum(len(pieces_of(text)) for _, text in odd_texts())
+
+
+def test_the_sequences_keep_the_shards_of_the_mix(spark, tmp_path, monkeypatch):
+    in_small_shards = partial(mix_sources, recipe=Recipe(block_words=300, shard_blocks=8))
+    monkeypatch.setattr(corpus_pipeline, "mix_sources", in_small_shards)
+    packed = corpus_pipeline.run(spark, corpus_folder(tmp_path, CLEAN)).where("piece = 0")
+    drawn = in_small_shards(documents(spark, CLEAN)).draws.where("share >= 0.5")
+    assert_same_rows(packed.select("doc_id", "shard"), tuples(drawn.select("row.doc_id", "shard")))
+    shards = dict(tuples(packed.select("sequence_id", "shard")))
+    assert len(set(shards.values())) > 3
+    assert len(shards) == packed.select("sequence_id", "shard").distinct().count()
 
 
 @pytest.mark.parametrize("texts", [[], CLEAN[:8]])

@@ -9,6 +9,7 @@ from frostline.llm import attention
 from frostline.llm.quality import fit_quality_model, quality_scores
 from frostline.sources.reports import literal_table
 from tests.helpers import assert_same_rows, read_rows, tuples
+from tests.llm import plain_quality
 from tests.llm.corpora import LABELS, corpus_folder, documents, odd_texts, prose
 
 # This junk is made up for the test.
@@ -60,6 +61,12 @@ def test_every_odd_row_gets_a_score_from_its_text_alone(spark, model):
     assert all(0 <= score <= 1 and score == pytest.approx(scores[t or ""]) for t, score in rows)
 
 
+def test_scores_equal_a_plain_reading_of_every_passage(spark, model):
+    texts = [*odd_texts(), (1, f"{prose(1, 129)} {SPAM}"), (2, "  Averyveryverylongword 42 42\n")]
+    for text, score in tuples(model.score(documents(spark, texts)).select("text", "score")):
+        assert score == pytest.approx(plain_quality.score(model, text), abs=1e-4)
+
+
 def test_kept_rows_keep_their_own_columns(spark, model):
     good = [(1, prose(600, 200))] * 2
     kept = model.keep(documents(spark, [*good, (2, flawed_in_one_place(601))]))
