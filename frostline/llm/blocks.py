@@ -213,7 +213,8 @@ class _Post:
 
     def _forward(self, parcels: pa.Table, hop: int) -> pa.Table:
         """A relay's new parcels, and one row with the ``slip`` that says whose keys went where."""
-        arrays = {"keys": (keys := _contents(parcels["keys"]).view(np.uint64))}
+        keys = _contents(parcels["keys"]).view(np.uint64)
+        arrays = {"keys": keys}
         for name, kind in self.details.items():
             packed = _contents(parcels[name])
             arrays[name] = (integers(packed) if kind is int else packed).reshape(len(keys), -1)

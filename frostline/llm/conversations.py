@@ -103,19 +103,17 @@ class RepairedConversations:
         seam = F.concat(F.lag("last_role").over(order), F.col("first_role"))
         goes_on = F.lag("greatest").over(order) == F.col("least")
         distinct = F.sum("numbers") - F.count_if("goes_on")
+        missing = F.max("greatest") - F.min("least") + 1 - distinct
+        audits = F.sort_array(F.collect_list(F.struct("segment", "audit")))["audit"]
         return (
             parts.withColumns({"is_legal": seam.rlike(_LEGAL_SUCCESSION), "goes_on": goes_on})
             .groupBy("conv_id")
             .agg(
-                F.coalesce(
-                    F.max("greatest") - F.min("least") + 1 - distinct, F.lit(0)
-                ).alias("gaps"),
+                F.coalesce(missing, F.lit(0)).alias("gaps"),
                 *(F.sum(name).alias(name) for name in faults),
                 (F.sum("unmatched") - 1 - F.count_if("is_legal")).alias("illegal"),
                 F.sum("cost").alias("cost"),
-                F.array_join(
-                    F.sort_array(F.collect_list(F.struct("segment", "audit")))["audit"], ""
-                ).alias("audit"),
+                F.array_join(audits, "").alias("audit"),
                 F.max_by("digest", "segment").alias("repaired_sha256"),
             )
         )

@@ -1,5 +1,4 @@
-"""For searches in which large shards stay in place, and blocks of queries are broadcast past
-them."""
+"""Searches in which the shards stay in place, and blocks of queries are broadcast past them."""
 
 from math import ceil
 
