@@ -119,8 +119,7 @@ def follow(options: Options) -> None:
 
 
 def progress(options: Options) -> None:
-    """Show how far run_audited_job has got, and fail if its tables contradict its saved
-    progress."""
+    """Show how far run_audited_job has got, and fail if its tables contradict its progress."""
     audited = audit_progress(Feed(_topic(options), _database(options), options.progress_dir))
     audited.partitions.orderBy("msg_partition").show(audited.partitions.count(), truncate=False)
     if audited.disagreements:

@@ -65,10 +65,9 @@ def _with_rank(rows: DataFrame, name: str, cuts: list, rank: str) -> DataFrame:
 
     With one projection per step Spark compiles the search, which it would not do for a fold.
     """
-    table = F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.schema[name].dataType))
-    rows = rows.withColumn(rank, F.lit(0))
+    kind, rows = ArrayType(rows.schema[name].dataType), rows.withColumn(rank, F.lit(0))
     for bit in reversed(range(QUANTILE_BITS)):
-        ahead = F.col(rank) + (1 << bit)
-        reached = F.get(table, ahead - 1) <= F.col(name)
-        rows = rows.withColumn(rank, F.when(reached, ahead).otherwise(F.col(rank)))
+        middles = F.from_json(F.lit(json.dumps(cuts[(1 << bit) - 1 :: 2 << bit])), kind)
+        upper_half = F.when(F.get(middles, rank) <= F.col(name), 1).otherwise(0)
+        rows = rows.withColumn(rank, 2 * F.col(rank) + upper_half)
     return rows

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from frostline.plans.star import (
     DIM_SENSORS,
     FACT_READINGS,
+    HOURLY_SUMMARY,
     WAREHOUSE_TEMPERATURE,
     rebuild_temperatures,
     refresh_in_order,
@@ -63,6 +64,17 @@ def copy_of_export(table: Table, path: str) -> SqlDataset:
     return SqlDataset(table, query.format(path=quote_name(str(path))))
 
 
+def _maxima_of(database: Database) -> SqlDataset:
+    """The maxima over the readings that the database has now, raw or retired."""
+    readings = database.qualified(FACT_READINGS)
+    if database.partitions(HOURLY_SUMMARY):
+        both = read_sql("plans", "definitions/raw_and_retired.sql")
+        readings = f"({both.format(raw=readings, retired=database.qualified(HOURLY_SUMMARY))})"
+    query = read_sql("plans", "definitions/warehouse_temperature.sql")
+    query = query.format(readings=readings, sensors=database.qualified(DIM_SENSORS))
+    return SqlDataset(WAREHOUSE_TEMPERATURE, query)
+
+
 def run_batch_sql_job(
     database: Database,
     sensors_path: str,
@@ -70,15 +82,9 @@ def run_batch_sql_job(
     refresh: Collection[str] | None = None,
 ) -> None:
     """As :func:`run_batch_job`, with each table defined by a file in ``definitions``."""
-    maxima = read_sql("plans", "definitions/warehouse_temperature.sql").format(
-        readings=database.qualified(FACT_READINGS), sensors=database.qualified(DIM_SENSORS)
-    )
-    datasets = [
-        copy_of_export(DIM_SENSORS, sensors_path),
-        copy_of_export(FACT_READINGS, readings_path),
-        SqlDataset(WAREHOUSE_TEMPERATURE, maxima),
-    ]
-    steps = {each.table: partial(each.store, database) for each in datasets}
+    copies = copy_of_export(DIM_SENSORS, sensors_path), copy_of_export(FACT_READINGS, readings_path)
+    steps = {each.table: partial(each.store, database) for each in copies}
+    steps[WAREHOUSE_TEMPERATURE] = lambda: _maxima_of(database).store(database)
     refresh_in_order(database.spark, steps, refresh)
 
 

@@ -106,8 +106,7 @@ def measure_lookups(database: Database, lookups: Mapping[str, DataFrame]) -> Dat
 
 
 def warmest_reading(readings: DataFrame) -> Suspect | None:
-    """The greatest temperature that has both ids; of equal ones the earliest, then the least
-    ids."""
+    """The greatest temperature with both ids; ties go to the earliest, then the least ids."""
     row = (
         temperatures(readings.where(F.col("reading_id").isNotNull()))
         .orderBy(F.desc("value"), "second", "sensor_id", "reading_id")

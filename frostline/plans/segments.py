@@ -29,8 +29,7 @@ SEGMENTED_READINGS = replace(
 
 
 def store_readings(database: Database, readings: DataFrame) -> list[str]:
-    """Makes ``readings`` the whole history, retired hours included; returns the released
-    folders."""
+    """Replaces the whole history, retired hours included; returns the folders released."""
     database.drop(HOURLY_SUMMARY)
     return swap_segments(database, "load", readings, database.partitions(SEGMENTED_READINGS))
 

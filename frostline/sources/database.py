@@ -6,6 +6,8 @@ that names it as current. That one write is the commit. The catalog follows the
 process finds the tables of an earlier one without a metastore.
 """
 
+import hashlib
+import json
 import logging
 import uuid
 from collections.abc import Collection, Mapping, Sequence
@@ -27,6 +29,8 @@ log = logging.getLogger(__name__)
 TABLE_ID = "frostline.table_id"
 _OTHER_SLOT = {"blue": "green", "green": "blue", None: "blue"}
 _WRITES = "frostline.writes"
+# The catalog's own property that tells which entry it follows.
+_FOLLOWS = "frostline.follows"
 # A task that writes one partition only need not sort its rows by partition first.
 _UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 
@@ -254,12 +258,12 @@ class Database:
         if not entry or tuple(entry.partition_by) != table.partition_by:
             entry = self._stage_empty(table).entry
         write = int(entry.properties.get(_WRITES, 0)) + 1
-        slot, known = f"{origin}-{write}", StructType.fromDDL(entry.columns).names
+        slot, known = f"{origin}-{uuid.uuid4().hex[:12]}", StructType.fromDDL(entry.columns).names
         folder = f"{self.folder}/{entry.folder}/slot={slot}"
         own = rows.select(*(quote_name(name) for name in rows.columns if name in known))
         writer = own.withColumn(column, F.spark_partition_id() + F.lit(write << 32)).write
         with settings_applied(rows.sparkSession, _UNSORTED_WRITE):
-            writer.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", column)
+            writer.parquet(folder, partitionBy=column)
         added = (name.partition("=")[2] for name in names_in(self.spark, folder) if "=" in name)
         parts = {part: entry.parts[part] for part in sorted({*(entry.parts or ())} - {*dropped})}
         entry = replace(entry, properties={**entry.properties, _WRITES: str(write)})
@@ -345,6 +349,11 @@ class Database:
         # Should this be cut short, the next call starts from scratch.
         before = _registered.pop(key, None)
         table, folder = self._qualify(name), f"{self.folder}/{entry.folder}"
+        digest = hashlib.sha256(json.dumps(asdict(entry), sort_keys=True).encode()).hexdigest()
+        # In a shared catalog, declaring a table anew would take it from its readers for a moment.
+        if before is None and self._follows(table) == digest:
+            _registered[key] = entry
+            return
         moved = {"folder": entry.folder, "slot": entry.slot} if not entry.partition_by else {}
         kept = {"parts": entry.parts, "properties": entry.properties}
         if before is None or replace(before, **moved, **kept) != entry:
@@ -354,8 +363,15 @@ class Database:
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quote_text(folder)}")
         if entry.parts is not None and not entry.dropped:
             self._point_partitions(table, entry, before and before.parts or {})
+        if not entry.dropped:
+            self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_FOLLOWS}' = '{digest}')")
         _registered[key] = entry
 
+    def _follows(self, table: str) -> str | None:
+        if not self.spark.catalog.tableExists(table):
+            return None
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(_FOLLOWS)
+
     def _declare(self, table: str, entry: _Entry, folder: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         if entry.dropped:

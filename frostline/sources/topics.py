@@ -34,8 +34,7 @@ class Topic(Protocol):
         """At least the messages stored from ``first`` to ``last``, in microseconds since 1970."""
 
     def after(self, spark: SparkSession, position: str, source_log: str) -> DataFrame:
-        """The messages held beyond a ``position`` that a stream has saved, with its source's
-        log."""
+        """The messages held beyond the ``position`` that a stream has saved."""
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream that starts at the oldest one held."""
@@ -138,8 +137,7 @@ class FileTopic:
         return self.read(spark).where(F.col("msg_time").between(*bounds))
 
     def after(self, spark: SparkSession, position: str, source_log: str) -> DataFrame:
-        """The messages in the files that the source's log does not list up to the saved
-        position."""
+        """The messages in the files that the source's log lacks up to the saved position."""
         listed = spark.read.schema("path STRING, batchId BIGINT").json(source_log)
         consumed = listed.where(F.col("batchId") <= json.loads(position)["logOffset"])
         messages = self.read(spark).withColumn("file", _without_scheme("_metadata.file_path"))

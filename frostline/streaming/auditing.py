@@ -9,7 +9,7 @@ from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -58,24 +58,24 @@ def keep_running_maximum(feed: Feed, sensors: Registry) -> StreamingQuery:
 
     The state also counts each partition's messages, which the topic forgets when they expire.
     """
-    no_partition, no_location = F.lit(None).cast("long"), F.lit(None).cast("string")
-    places = placements(feed.registry(sensors)).groupBy("sensor_id")
-    places = places.agg(
-        F.collect_list(F.struct(no_partition.alias("key"), "location")).alias("keys")
-    )
-    own_key = F.array(F.struct(F.col("msg_partition").alias("key"), no_location.alias("location")))
-    keys = F.concat(own_key, F.coalesce("keys", F.array()))
-    tallies = (
-        _with_places(decoded(feed.messages()), materialize(places, "placements"))
-        .select(F.inline(keys).alias("msg_partition", "location"), "msg_offset", "value")
-        .groupBy("msg_partition", "location")
-        .agg(F.count("*"), F.max("msg_offset"), F.max("value").alias("peak"))
-    )
 
     def store(batch: DataFrame, _batch_id: int) -> None:
         feed.database.replace(RUNNING_MAXIMUM, _maxima_in(batch))
 
-    return feed.for_each_batch(tallies, feed.open_tables(RUNNING_MAXIMUM), store, "complete")
+    def key(partition: Column, location: Column) -> Column:
+        return F.struct(partition, location).cast("STRUCT<msg_partition: BIGINT, location: STRING>")
+
+    places = placements(feed.registry(sensors)).groupBy("sensor_id")
+    places = places.agg(F.collect_list(key(F.lit(None), F.col("location"))).alias("keys"))
+    keys = F.array_append(F.coalesce("keys", F.array()), key(F.col("msg_partition"), F.lit(None)))
+    with feed.static(places) as stored_places:
+        tallies = (
+            _with_places(decoded(feed.messages()), stored_places)
+            .select(F.inline(keys), "msg_offset", "value")
+            .groupBy("msg_partition", "location")
+            .agg(F.count("*"), F.max("msg_offset"), F.max("value").alias("peak"))
+        )
+        return feed.for_each_batch(tallies, feed.open_tables(RUNNING_MAXIMUM), store, "complete")
 
 
 def _with_places(readings: DataFrame, places: DataFrame) -> DataFrame:
@@ -147,9 +147,11 @@ def _disagreements(feed: Feed, tallies: DataFrame) -> list[Disagreement]:
     runs = stored(STREAM_RUNS).where(F.col("query") == keep_running_maximum.__name__)
     maxima, stored_maxima = _maxima_in(tallies), stored(RUNNING_MAXIMUM)
     locations = maxima.count()
+    last_run = runs.where("batches > 0").orderBy(F.desc("started_at")).limit(1)
     figures = [
         Disagreement("readings", consumed, sum(tier_counts(feed.database).values())),
         Disagreement("recorded input rows", consumed, total(runs, "input_rows")),
+        Disagreement("recorded state rows", tallies.count(), total(last_run, "state_rows")),
         Disagreement("locations", locations, stored_maxima.count()),
         Disagreement("equal maxima", locations, maxima.intersect(stored_maxima).count()),
     ]
@@ -162,8 +164,7 @@ def _disagreements(feed: Feed, tallies: DataFrame) -> list[Disagreement]:
 def stream_progress_audit(
     spark: SparkSession, data_dir: str, first_run: datetime = FIRST_RUN_TIME
 ) -> DataFrame:
-    """Audits a streaming job twice: while the later messages wait, and once it has consumed
-    them."""
+    """Audits a streaming job while the later messages wait, and once it has consumed them."""
     replay = Replay(spark, data_dir, first_run)
     waves, audits = replay.waves(), []
     next(waves)

@@ -61,10 +61,9 @@ def with_temperature(messages: DataFrame) -> DataFrame:
 def on_broker_clock(rows: DataFrame, event_time: Column, delay: int) -> DataFrame:
     """Those rows that have an ``event_time``, under a watermark ``delay`` seconds behind the latest
     ``msg_time`` of all rows. No event time may be later than its row's ``msg_time``."""
+    own_and_tick = F.posexplode(F.array(event_time, broker_time()))
     ticking = (
-        rows.select(
-            "*", F.posexplode(F.array(event_time, broker_time())).alias("_tick", EVENT_TIME)
-        )
+        rows.select("*", own_and_tick.alias("_tick", EVENT_TIME))
         .where(F.col(EVENT_TIME).isNotNull())
         .withWatermark(EVENT_TIME, f"{delay} seconds")
     )
@@ -80,8 +79,7 @@ def append_when_final(
     table: Table,
     checkpoint: str,
 ) -> StreamingQuery:
-    """Appends to ``table`` what ``derive`` makes of a stream with a ``msg_time`` and the
-    heartbeats.
+    """Appends what ``derive`` makes of a stream with a ``msg_time``, and of the heartbeats.
 
     The heartbeats belong to the checkpoint, so that none can overtake the backlog of another job or
     of a full refresh. For the same reason a source that is read in portions is caught up with

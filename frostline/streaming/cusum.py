@@ -1,5 +1,4 @@
-"""Page's two-sided cumulative sum test (1954) on a stream, with its state in Spark's state
-store."""
+"""Page's two-sided cumulative sum test (1954) on a stream, in Spark's state store."""
 
 import sys
 from collections.abc import Iterator
@@ -97,8 +96,7 @@ class Cusum:
         )
 
     def _save(self, segments: dict[str, Segment], state: GroupState) -> None:
-        """Keeps the segments that can still go on, and has Spark call when the first no longer
-        can."""
+        """Keeps the segments that can still go on, with a time-out for the first to end."""
         oldest = state.getCurrentWatermarkMs() // 1_000 - self.max_pause
         if alive := {name: own for name, own in segments.items() if own.last_second > oldest}:
             state.update(([(name, *own) for name, own in alive.items()],))

@@ -116,8 +116,7 @@ def _unanswered(
 
 
 def _settled_lanes(feed: Feed, wanted: Mapping[str, int]) -> dict[str, int]:
-    """The lanes of each busy sensor. Waiting breaches stay in theirs, so none is ever taken
-    away."""
+    """The lanes of each busy sensor. Breaches wait in theirs, so none is ever taken away."""
     saved = feed.database.properties(UNRECOVERED_BREACHES).get(_LANES)
     lanes = json.loads(saved) if saved else _measured_lanes(feed)
     lanes |= {sensor: max(count, lanes.get(sensor, 1)) for sensor, count in wanted.items()}

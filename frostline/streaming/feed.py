@@ -2,7 +2,8 @@
 
 import hashlib
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
@@ -16,7 +17,7 @@ from frostline.model import SENSOR_SCHEMA
 from frostline.sources.database import TABLE_ID, Database, Table
 from frostline.sources.exports import delivered
 from frostline.sources.files import holds_data, names_in
-from frostline.sources.scratch import temporary_tables
+from frostline.sources.scratch import materialize, temporary_tables
 from frostline.sources.settings import settings_applied
 from frostline.sources.topics import Topic
 
@@ -91,6 +92,15 @@ class Feed:
             time.sleep(1)
         raise FileNotFoundError(f"no complete registry at {sensors}")
 
+    @contextmanager
+    def static(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Stores the static side of a join, so that all batches of a run see the same rows.
+
+        They are removed after the block, unless the job keeps running.
+        """
+        with nullcontext() if self.every else temporary_tables():
+            yield materialize(rows, "static")
+
     def append(self, rows: DataFrame, table: Table, checkpoint: str) -> StreamingQuery:
         """Appends a stream to ``table``. Spark's file sink shows each batch once and whole."""
         writer = self._writer(rows, checkpoint).format("parquet")
@@ -159,8 +169,7 @@ class Feed:
         return checkpoint
 
     def checkpoint_of(self, *tables: Table) -> str:
-        """Where the progress of the job that fills, and then streams from, these tables is
-        saved."""
+        """The checkpoint of the job that fills these tables, or streams from the last of them."""
         ids = [self.database.properties(table).get(TABLE_ID, "") for table in tables]
         identity = hashlib.sha256(" ".join(ids).encode()).hexdigest()[:16]
         return f"{self.progress_dir}/{tables[0].name}/{identity}"

@@ -64,8 +64,7 @@ class Replay:
         return self.database
 
     def run_to_end(self, job: Callable[..., object], *arguments: object) -> Database:
-        """As :meth:`run`, but the last run is told that the topic has been quiet for hours
-        since."""
+        """As :meth:`run`, but the last run is told that the topic has since been quiet."""
         last = self._landmarks[1]
         end = last and datetime.fromisoformat(last) + _CLOSING_TIME
         for _, complete_until in zip(self.waves(), (None, end), strict=True):

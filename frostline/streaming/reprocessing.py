@@ -1,5 +1,4 @@
-"""Wins back quarantined readings whose only fault is their form, long after the topic dropped
-them."""
+"""Wins back quarantined readings whose only fault is their form, without the topic."""
 
 import logging
 import string

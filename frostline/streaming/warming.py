@@ -5,6 +5,8 @@ location and hour. Each hands on a window when the watermark closes it, and forg
 is joined behind the first, where a flooding sensor has one row per slot like any other.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,6 @@ from frostline.functions.instants import HOUR, in_utc
 from frostline.model import REPORTING_INTERVAL_SECONDS
 from frostline.operators.selection import located, placements
 from frostline.sources.database import Table
-from frostline.sources.scratch import materialize
 from frostline.streaming.clock import (
     EVENT_TIME,
     append_when_final,
@@ -42,13 +43,12 @@ def publish_warming_rates(feed: Feed, sensors: Registry, max_age: int = HOUR) ->
     late, in the hour of its arrival. One from the future is ignored. The registry is read once a
     run.
     """
-    places = materialize(placements(located(feed.registry(sensors))), "placements")
     is_late = F.col("age") > max_age
     belongs_to = F.when(is_late, broker_time()).otherwise(F.timestamp_seconds("second"))
     event_time = F.when(F.col("temperature").isNotNull() & (F.col("age") >= 0), belongs_to)
     hours_in = F.pmod(F.unix_seconds("window.start"), F.lit(HOUR)) / HOUR
 
-    def close_hours(messages: DataFrame) -> DataFrame:
+    def close_hours(places: DataFrame, messages: DataFrame) -> DataFrame:
         return (
             on_broker_clock(with_temperature(messages), event_time, max_age + feed.max_disorder)
             .groupBy("sensor_id", F.window(EVENT_TIME, f"{REPORTING_INTERVAL_SECONDS} seconds"))
@@ -72,7 +72,9 @@ def publish_warming_rates(feed: Feed, sensors: Registry, max_age: int = HOUR) ->
         )
 
     checkpoint = feed.open_tables(WARMING_RATES)
-    return append_when_final(feed, feed.messages(), close_hours, WARMING_RATES, checkpoint)
+    with feed.static(placements(located(feed.registry(sensors)))) as places:
+        derive = partial(close_hours, places)
+        return append_when_final(feed, feed.messages(), derive, WARMING_RATES, checkpoint)
 
 
 def stream_warming_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,4 @@
-"""A compressed history restores every point within its error, from as few points as a plain
-rule."""
+"""A compressed history restores every point within its error, from few of them."""
 
 from collections import defaultdict
 

@@ -61,3 +61,12 @@ def test_a_cluster_works_in_the_folder_that_it_names():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session({}))
+
+
+def test_a_new_process_leaves_a_matching_catalog_table_alone(spark, database, monkeypatch):
+    database.replace(NUMBERS, spark.range(3))
+    spark.sql(f"ALTER TABLE {database.qualified(NUMBERS)} SET TBLPROPERTIES ('steward' = 'ops')")
+    monkeypatch.setattr("frostline.sources.database._registered", {})
+    assert Database.at(spark, database.name, None).read(NUMBERS).count() == 3
+    properties = spark.sql(f"SHOW TBLPROPERTIES {database.qualified(NUMBERS)}").collect()
+    assert ("steward", "ops") in properties

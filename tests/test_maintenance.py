@@ -6,7 +6,7 @@ import pytest
 
 from frostline import model
 from frostline.plans import segments
-from frostline.plans.batch import run_batch_job
+from frostline.plans.batch import run_batch_job, run_batch_sql_job
 from frostline.plans.retention import retire_readings, tier_counts
 from frostline.plans.star import FACT_READINGS, WAREHOUSE_TEMPERATURE
 from frostline.plans.upserts import merge_export
@@ -95,13 +95,17 @@ def test_a_wholly_retired_table_is_not_resumed_without_its_progress(spark, feed,
         ingest_readings(Feed(feed.topic, feed.database, str(tmp_path / "elsewhere")))
 
 
-def test_the_batch_job_replaces_the_retired_readings_too(database, sensors, tmp_path):
-    def run(rows):
+@pytest.mark.parametrize("job", [run_batch_job, run_batch_sql_job])
+def test_the_batch_job_counts_retired_readings_until_it_replaces_them(
+    database, sensors, tmp_path, job
+):
+    def run(rows, **options):
         path = write_rows(tmp_path / "readings.parquet", model.READING_SCHEMA, rows)
-        run_batch_job(database, sensors, path)
+        job(database, sensors, path, **options)
 
     run([OLD, WRONG])
-    maintain(database, retire_readings, moment(DAY))
+    retire_readings(database, moment(DAY))
+    run([], refresh=[WAREHOUSE_TEMPERATURE.name])
     assert_same_rows(database.read(WAREHOUSE_TEMPERATURE), [("A", 4.0), ("B", 85.0)])
     run([CORRECTED])
     assert_same_rows(database.read(WAREHOUSE_TEMPERATURE), [("B", 2.0)])

@@ -82,7 +82,12 @@ def test_a_batch_that_was_never_completed_still_waits(feed):
         run(feed)
     Path(feed.checkpoint_of(RUNNING_MAXIMUM), "commits", "1").unlink()
     disagreements = assert_audit(feed, [(0, 2, 1, 9, 0.0, 2), (1, 0, 1, None, 9.75, 2)])
-    assert disagreements == [("readings", 2, 4), ("recorded input rows", 2, 4), ("locations", 2, 3)]
+    assert disagreements == [
+        ("readings", 2, 4),
+        ("recorded input rows", 2, 4),
+        ("recorded state rows", 3, 5),
+        ("locations", 2, 3),
+    ]
 
 
 def test_altered_tables_change_no_figure_but_are_reported(feed):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from frostline.jobs import JOBS
 from frostline.operators import joins
 from frostline.plans.star import max_temperature_by_location
+from frostline.sources import scratch
 from frostline.sources.exports import Exports
 
 # How often the final plan of each job may scan its largest input.
@@ -31,6 +32,13 @@ SCAN_LIMITS = {
     "location_climate_statistics": 1,
     "humidity_at_temperature_reading": 1,
 }
+# The same for all plans of the jobs that store what they need more than once.
+STAGED_SCANS = {
+    "excursions_during_outages": 2,
+    "warm_up_spread": 1,
+    "match_failure_curve": 1,
+    "temperature_cycles": 1,
+}
 
 
 @pytest.fixture
@@ -66,6 +74,22 @@ def test_a_job_stays_in_the_jvm_and_within_its_scans(planner, odd_dir, capsys, j
     assert 1 <= len(scans) <= SCAN_LIMITS[job]
 
 
+@pytest.mark.parametrize("job", STAGED_SCANS)
+def test_a_job_of_several_stages_stays_in_the_jvm_and_within_its_scans(
+    planner, odd_dir, capsys, monkeypatch, job
+):
+    def explaining(rows, *arguments):
+        rows.explain()
+        return store(rows, *arguments)
+
+    store = scratch._store
+    monkeypatch.setattr(scratch, "_store", explaining)
+    plans = plan_of(JOBS[job](planner, odd_dir), capsys)
+
+    assert not re.search("Cartesian|NestedLoop|Broadcast|Python|Pandas", plans)
+    assert len(re.findall(r"FileScan.*/readings\.parquet", plans)) == STAGED_SCANS[job]
+
+
 def test_a_registry_too_large_to_broadcast_is_joined_by_a_salted_shuffle(
     planner, odd_dir, capsys, monkeypatch
 ):

@@ -1,5 +1,4 @@
-"""The jobs on the broker's clock: the same rows for any batching, never too early, from flat
-state."""
+"""Jobs on the broker's clock: the same rows for any batching, never too early, from flat state."""
 
 import random
 from collections import defaultdict
