@@ -28,7 +28,8 @@ from frostline.llm.texts import slices
 from frostline.sources.scratch import materialize, releasing_shuffles, temporary_tables
 
 BLOCK_BYTES = 4 << 20
-MAX_FAN = 512
+# With fewer shards than this, a further hop costs more than the small parcels do.
+MAX_FAN = 4096
 _ADDRESS = "block long, topic long, shard long"
 _REPLIES = f"{_ADDRESS}, answers binary, found long"
 
