@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from frostline.llm.arrays import binary_array, list_array, offsets_of, run_heads, spread
 from frostline.llm.best_fit import PackingRules, best_fit
 from frostline.llm.corpus import read_table
-from frostline.llm.texts import Words, slices, utf8
+from frostline.llm.texts import SLICE_BYTES, Words, slices, utf8
 from frostline.llm.tokenizer import Encoder
 from frostline.operators.joins import join_lookup
 from frostline.sources.scratch import materialize, task_count
@@ -39,7 +39,8 @@ from frostline.sources.scratch import materialize, task_count
 _PIECE = "doc_id long, source string, cluster long, piece int, n_tokens int"
 _PLACE = "sequence_id long, offset int"
 _POOL_BYTES = 24 << 20
-_SLICE_BYTES = 4 << 20
+# A task that packs in place also holds its input and perhaps a tokenizer, so its pools are smaller.
+_RUN_BYTES = 8 << 20
 # A source is dealt in lumps, of which this many fill a pool.
 _LUMPS_PER_POOL = 32
 _SHORT_SHARE = 1 / 8
@@ -159,18 +160,18 @@ def _cutter(
     spark: SparkSession, capacity: int, vocabulary: Vocabulary | None, with_content: bool
 ) -> tuple[Callable[[_Batches], _Batches], str]:
     """A function that cuts each text before every ``capacity``-th token, and its content column."""
-    # A broadcast value lives as long as its worker, and with it what the encoder remembers.
-    shared = vocabulary and spark.sparkContext.broadcast(
-        (Path(vocabulary.tokenizer_file).read_text("utf-8"), {})
-    )
+    definition = vocabulary and Path(vocabulary.tokenizer_file).read_text("utf-8")
+    shared = spark.sparkContext.broadcast(definition)
     name, kind = ("ids", "array<int>") if vocabulary else ("text", "string")
 
     def cut(batches: _Batches) -> _Batches:
+        # What the encoder remembers goes with the task, to leave the worker room for other stages.
+        encoder = Encoder(shared.value)
         for batch in batches:
             texts = batch["text"].cast(pa.binary())
-            for part in slices(texts, _SLICE_BYTES):
+            for part in slices(texts, SLICE_BYTES):
                 if vocabulary:
-                    ids, counts = Encoder(*shared.value).encode(texts[part], vocabulary.end_id)
+                    ids, counts = encoder.encode(texts[part], vocabulary.end_id)
                     text, piece, sizes = _pieces_of(counts, capacity)
                     content = list_array(ids, offsets_of(sizes))
                 else:
@@ -207,7 +208,7 @@ def _consecutive_pools(batches: _Batches, pool_size: int) -> Iterator[pa.Table]:
     for batch in batches:
         while len(batch):
             room = pool_size - sum(map(len, held))
-            is_full = not room or sum(part.nbytes for part in held) >= _POOL_BYTES
+            is_full = not room or sum(part.nbytes for part in held) >= _RUN_BYTES
             if held and (is_full or held[0]["shard"][0] != batch["shard"][0]):
                 yield pa.Table.from_batches(held)
                 held, room = [], pool_size
