@@ -102,7 +102,7 @@ def find_personal_data(docs: DataFrame, name: str = "spans", with_text: bool = T
     """Fits a model as :func:`fit_pii_model` does and adds its spans as ``name``, in one scan of the
     texts. The rows are stored in between, though without their text unless ``with_text``."""
     voted = docs.withColumn(name, _ballots_in(F.col("text"), LABELERS))
-    voted = materialize(voted if with_text else voted.drop("text"), "votes")
+    voted = materialize(voted if with_text else voted.drop("text"), "votes", "zstd")
     return voted.withColumn(name, _fit(voted.select(F.inline(name))).accepted(F.col(name)))
 
 
