@@ -199,7 +199,7 @@ def test_a_delivery_that_dies_while_switching_leaves_a_whole_dataset(spark, tmp_
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Crash):
         patch.setattr(landing, "rename", failing_rename)
         landing.land(readings_of(spark, SECOND_WAVE), path)
-    assert_same_rows(exports.readings, SECOND_WAVE if renames_done else FIRST_WAVE)
+    assert_same_rows(exports.readings, SECOND_WAVE if renames_done == 2 else FIRST_WAVE)
     assert not landing.land_if_absent(readings_of(spark, []), path)
 
     landing.land(readings_of(spark, FIRST_WAVE[:1]), path)

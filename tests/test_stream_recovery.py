@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from frostline.plans.star import FACT_READINGS
 from frostline.sources.landing import land, publish
 from frostline.sources.topics import FileTopic
 from frostline.streaming import alerts, continuity, ingestion, pairing, sensor_state, windows
@@ -313,11 +314,11 @@ def test_only_the_first_batch_reads_the_history(spark, feed):
 def test_widening_keeps_rows_files_and_later_runs(feed):
     deliver(feed, [(0, 0, moment(0), b'{"battery": 1}')])
     ingestion.ingest_readings(feed)
-    files = set(feed.database.read(ingestion.FACT_READINGS).inputFiles())
+    files = set(feed.database.read(FACT_READINGS).inputFiles())
     for offset, fields in ((1, {"battery": "DOUBLE"}), (2, None)):
         deliver(feed, [(0, offset, moment(0), b'{"battery": 2}')])
         ingestion.ingest_readings(feed, fields)
-    stored = feed.database.read(ingestion.FACT_READINGS)
+    stored = feed.database.read(FACT_READINGS)
     assert_same_rows(stored.select("battery"), [(None,), (2.0,), (2.0,)])
     assert files < set(stored.inputFiles())
     with pytest.raises(ValueError, match="another type"):
