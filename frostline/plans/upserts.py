@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions.values import is_filled
 from frostline.model import READING_COLUMNS, READING_SCHEMA
-from frostline.operators.joins import join_lookup
+from frostline.operators.joins import can_broadcast, join_lookup
 from frostline.plans import segments
 from frostline.sources.database import Database, Table, partitions_in
 from frostline.sources.exports import Exports
@@ -63,10 +63,16 @@ def merge_export(database: Database, export: DataFrame, export_name: str) -> lis
     released, table = segments.lay_out(database), segments.SEGMENTED_READINGS
     incoming = materialize(best_row_per_id(export).drop("copies"), "incoming-readings")
     ids = incoming.select("reading_id")
+    are_few = can_broadcast(ids)
+
+    def by_id(rows: DataFrame, how: str) -> DataFrame:
+        if are_few:
+            return rows.join(F.broadcast(ids), "reading_id", how)
+        return join_lookup(rows, ids, ["reading_id"], how)
+
     stored_ids = database.read(table).select("reading_id", segments.SEGMENT)
-    touched = partitions_in(join_lookup(stored_ids, ids, ["reading_id"], "left_semi"), table)
-    if touched:
-        staying = join_lookup(segments.rows_in(database, touched), ids, ["reading_id"], "left_anti")
+    if touched := partitions_in(by_id(stored_ids, "left_semi"), table):
+        staying = by_id(segments.rows_in(database, touched), "left_anti")
         incoming = staying.unionByName(incoming, allowMissingColumns=True)
     return released + segments.swap_segments(database, "merge", incoming, touched)
 
