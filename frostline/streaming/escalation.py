@@ -58,6 +58,7 @@ def escalate_breaches(
     if patience < 1:
         raise ValueError("a breach must be given some time to recover")
     checkpoint = feed.open_tables(UNRECOVERED_BREACHES)
+    feed.require_unchanged(UNRECOVERED_BREACHES, "patience", patience)
     lanes_of = F.from_json(F.lit(json.dumps(_settled_lanes(feed, lanes or {}))), "MAP<STRING, INT>")
     lane_count = F.coalesce(lanes_of[F.col("sensor_id")], F.lit(1))
     # A message as old as the watermark would be dropped, and the next may share the latest time.

@@ -174,6 +174,19 @@ class Feed:
         identity = hashlib.sha256(" ".join(ids).encode()).hexdigest()[:16]
         return f"{self.progress_dir}/{tables[0].name}/{identity}"
 
+    def as_first_run(self, table: Table, name: str, value: object) -> str:
+        """A job's setting, as text, as its first run had it; that is ``value`` if this is the
+        first."""
+        key = f"frostline.{name}"
+        if (saved := self.database.properties(table).get(key)) is None:
+            self.database.set_property(table, key, saved := str(value))
+        return saved
+
+    def require_unchanged(self, table: Table, name: str, value: object) -> None:
+        """Refuses a new value for a setting that the job's saved state depends on."""
+        if (first := self.as_first_run(table, name, value)) != str(value):
+            raise ValueError(f"{table.name} was begun with {name} {first}; run a full refresh")
+
     def _require_no_streamed_rows(self, table: Table, checkpoint: str) -> None:
         rows = self.database.read(table)
         if BATCH_ID in rows.columns:

@@ -36,7 +36,6 @@ TEMPERATURE_SHIFTS = Table(
     "temperature DOUBLE, baseline DOUBLE, evidence DOUBLE",
 )
 
-_GROUPS = "frostline.state_groups"
 _GROUPS_PER_TASK = 16
 
 
@@ -62,8 +61,10 @@ def detect_shifts(feed: Feed, test: Cusum = Cusum(), max_age: int = HOUR) -> Que
     closing = REPORTING_INTERVAL_SECONDS + delay
 
     def find_shifts(slots: DataFrame) -> DataFrame:
+        groups = _GROUPS_PER_TASK * task_count(feed.spark)
+        groups = feed.as_first_run(TEMPERATURE_SHIFTS, "state_groups", groups)
         points = on_broker_clock(slots, F.timestamp_seconds("second"), closing).drop("msg_time")
-        return test.detect(points, "sensor_id", _state_groups(feed)).select(
+        return test.detect(points, "sensor_id", int(groups)).select(
             "sensor_id",
             as_timestamp(F.col("second")).alias("slot_start"),
             "direction",
@@ -74,6 +75,7 @@ def detect_shifts(feed: Feed, test: Cusum = Cusum(), max_age: int = HOUR) -> Que
 
     checkpoint = feed.open_tables(CLOSED_SLOTS)
     next_checkpoint = feed.open_tables(TEMPERATURE_SHIFTS, upstream=[CLOSED_SLOTS])
+    feed.require_unchanged(CLOSED_SLOTS, "max_age", max_age)
     first = append_when_final(feed, feed.messages(), close_slots, CLOSED_SLOTS, checkpoint)
     start = epoch_second(F.col("slot_start"))
     slots = feed.spark.readStream.table(feed.database.qualified(CLOSED_SLOTS)).select(
@@ -86,14 +88,6 @@ def detect_shifts(feed: Feed, test: Cusum = Cusum(), max_age: int = HOUR) -> Que
     return QueryChain([first, second])
 
 
-def _state_groups(feed: Feed) -> int:
-    """Into how many groups the first run has parted the sensors."""
-    if _GROUPS not in feed.database.properties(TEMPERATURE_SHIFTS):
-        groups = _GROUPS_PER_TASK * task_count(feed.spark)
-        feed.database.set_property(TEMPERATURE_SHIFTS, _GROUPS, str(groups))
-    return int(feed.database.properties(TEMPERATURE_SHIFTS)[_GROUPS])
-
-
 def stream_temperature_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replays the topic and returns every lasting shift in a sensor's temperature."""
     return Replay(spark, data_dir).run_to_end(detect_shifts).read(TEMPERATURE_SHIFTS)

@@ -72,6 +72,7 @@ def publish_warming_rates(feed: Feed, sensors: Registry, max_age: int = HOUR) ->
         )
 
     checkpoint = feed.open_tables(WARMING_RATES)
+    feed.require_unchanged(WARMING_RATES, "max_age", max_age)
     with feed.static(placements(located(feed.registry(sensors)))) as places:
         derive = partial(close_hours, places)
         return append_when_final(feed, feed.messages(), derive, WARMING_RATES, checkpoint)

@@ -204,6 +204,17 @@ def test_a_message_out_of_order_is_allowed_for_or_reported(feed, caplog, max_dis
     assert ("out of order" in caplog.text) == (not max_disorder)
 
 
+def test_a_new_wait_takes_a_full_refresh_which_no_old_heartbeat_overtakes(feed):
+    deliver(feed, as_messages([(0, celsius("t", 0, 11.0)), (100, celsius("t", 0, 1.0))]))
+    escalation.escalate_breaches(until(feed, HOUR))
+    with pytest.raises(ValueError, match="begun with patience 1800"):
+        escalation.escalate_breaches(feed, patience=5)
+    deliver(feed, as_messages([(2_000, celsius("waiting", 0, 11.0))], 2))
+    escalation.escalate_breaches(replace(feed, full_refresh=True), patience=5)
+    found = feed.database.read(escalation.UNRECOVERED_BREACHES)
+    assert_same_rows(found.select("sensor_id", "escalated_at"), [("t", moment(5))])
+
+
 def test_shifts_are_found_while_the_job_keeps_running(feed):
     chain = shifts.detect_shifts(replace(feed, every="100 milliseconds"))
     try:
