@@ -5,18 +5,28 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline.sources.files import locate
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 
 _Folders = list[tuple[SparkSession, str]]
 # The folders that this thread has made inside its innermost ``temporary_tables`` block.
 _temporary: ContextVar[_Folders | None] = ContextVar("temporary", default=None)
 
 
+class Buckets(NamedTuple):
+    """A layout by the hash of one column. Tables that share it are joined without a shuffle."""
+
+    column: str
+    count: int
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may lack one."""
     context = spark.sparkContext
@@ -39,13 +49,16 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def materialize(rows: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
+def materialize(
+    rows: DataFrame, purpose: str, compression: str = "snappy", buckets: Buckets | None = None
+) -> DataFrame:
     """Computes ``rows`` once into the shared folder and reads them from there.
 
     This cuts the lineage in a way that survives lost executors, and gives Spark the real size
     to plan later joins with. Inside :func:`temporary_tables` the rows last as long as the block.
+    With ``buckets`` they are shuffled once, into one file per bucket.
     """
-    return _store(rows, purpose, compression, _temporary.get())
+    return _store(_temporary.get(), rows, purpose, compression, buckets)
 
 
 @contextmanager
@@ -58,7 +71,7 @@ def temporary_tables() -> Iterator[Callable[..., DataFrame]]:
     outer, made = _temporary.get(), []
     token = _temporary.set(made)
     try:
-        yield lambda rows, purpose, compression="snappy": _store(rows, purpose, compression, outer)
+        yield partial(_store, outer)
     finally:
         _temporary.reset(token)
     for spark, folder in made:
@@ -66,13 +79,35 @@ def temporary_tables() -> Iterator[Callable[..., DataFrame]]:
         file_system.delete(table, True)
 
 
-def _store(rows: DataFrame, purpose: str, compression: str, made: _Folders | None) -> DataFrame:
+def _store(
+    made: _Folders | None,
+    rows: DataFrame,
+    purpose: str,
+    compression: str = "snappy",
+    buckets: Buckets | None = None,
+) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
-    rows.write.parquet(folder, compression=compression)
+    if buckets:
+        stored = _store_bucketed(rows, folder, compression, buckets)
+    else:
+        rows.write.parquet(folder, compression=compression)
+        stored = spark.read.schema(rows.schema).parquet(folder)
     if made is not None:
         made.append((spark, folder))
-    return spark.read.schema(rows.schema).parquet(folder)
+    return stored
+
+
+def _store_bucketed(rows: DataFrame, folder: str, compression: str, buckets: Buckets) -> DataFrame:
+    """Only the catalog can tell a reader about buckets. The DataFrame remembers them, so the
+    external table is listed just long enough to be opened."""
+    spark, name = rows.sparkSession, f"frostline_{uuid.uuid4().hex}"
+    layout = (min(buckets.count, int(spark.conf.get(_MAX_BUCKETS))), buckets.column)
+    writer = rows.repartition(*layout).write.bucketBy(*layout)
+    writer.saveAsTable(name, "parquet", path=folder, compression=compression)
+    stored = spark.table(name).select("*")
+    spark.sql(f"DROP TABLE {name}")
+    return stored
 
 
 @contextmanager

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from frostline.plans.segments import store_readings
 from frostline.plans.upserts import merge_export
 from frostline.sources.landing import land
-from frostline.sources.scratch import materialize, temporary_tables
+from frostline.sources.scratch import Buckets, materialize, temporary_tables
 from frostline.sources.topics import FileTopic
 from frostline.streaming.feed import Feed
 from tests.helpers import celsius, messages_of, moment, payload, readings_of, tuples
@@ -33,6 +33,18 @@ def test_a_failed_block_leaves_its_tables_and_claims_no_later_ones(spark, stored
     assert stored_tables() == ["evidence", "later"]
 
 
+def test_tables_in_equal_buckets_join_without_a_shuffle(spark, stored_tables, without_broadcasts):
+    listed, buckets = spark.catalog.listTables(), Buckets("id", 3)
+    with temporary_tables():
+        evens = materialize(spark.range(0, 20, 2), "evens", buckets=buckets)
+        triples = materialize(spark.range(0, 20, 3), "triples", buckets=buckets)
+        both = evens.join(triples, "id")
+        assert sorted(tuples(both)) == [(0,), (6,), (12,), (18,)]
+        assert "Exchange" not in both._jdf.queryExecution().executedPlan().toString()
+        assert spark.catalog.listTables() == listed
+    assert stored_tables() == []
+
+
 def test_a_delivery_and_a_merge_leave_nothing_behind(spark, database, stored_tables, tmp_path):
     readings = readings_of(spark, [celsius("t", 0, 1.0), celsius("t", 600, 2.0)])
     assert land(readings, str(tmp_path / "delivered")) == 2
