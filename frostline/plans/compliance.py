@@ -1,4 +1,8 @@
-"""The whole cold-chain job: did each warehouse stay in range, and was it watched, day by day?"""
+"""The whole cold-chain job: did each warehouse stay in range, and was it watched, day by day?
+
+A run derives only the days whose inputs have changed; see ``freshness``. A new reading changes its
+own day, a change of the registry all days from its own on, and a new registry export every day.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -6,43 +10,62 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.functions.instants import DAY, MICROS, as_timestamp, epoch_micros, floor_to
+from frostline.functions.instants import (
+    DAY,
+    MICROS,
+    as_day,
+    as_timestamp,
+    epoch_micros,
+    epoch_second,
+    floor_to,
+)
 from frostline.model import REPORTING_INTERVAL_SECONDS, TEMPERATURE
 from frostline.operators.joins import join_lookup
 from frostline.operators.ordered import join_as_of
 from frostline.operators.selection import placements, temperatures
+from frostline.plans import freshness
 from frostline.plans.registry import effective_changes
-from frostline.plans.star import FACT_READINGS
-from frostline.sources.database import Table
+from frostline.plans.star import HOURLY_SUMMARY
+from frostline.sources.database import Database, Table, is_in_partitions
 from frostline.sources.scratch import materialize, temporary_tables
 from frostline.streaming.feed import Feed
 from frostline.streaming.ingestion import ingest_readings
 from frostline.streaming.replay import Replay
 
 CURATED_TEMPERATURES = Table(
-    "curated_temperatures", "One temperature per sensor and instant, where the sensor was then"
+    "curated_temperatures",
+    "One temperature per sensor and instant, where the sensor was then",
+    "location STRING, sensor_id STRING, measured_at TIMESTAMP_NTZ, value DOUBLE, day DATE",
+    partition_by=("day",),
 )
 DAILY_COMPLIANCE = Table(
     "daily_compliance", "Whether each location stayed in range and was watched throughout each day"
 )
+COMPLIANCE_INPUTS = Table(
+    "daily_compliance_inputs",
+    "Digests of the inputs from which each day of the compliance report was derived",
+    freshness.DIGEST_COLUMNS,
+)
+
+_POINT = ("sensor_id", "second", "value")
 
 
 def pool_points(sources: Sequence[DataFrame]) -> DataFrame:
-    """Per ``sensor_id`` and ``second``, the greatest temperature of the first source with one."""
+    """Per ``sensor_id`` and ``second``, the greatest ``value`` of the first source with one."""
     ranked = (
-        temperatures(source).select("sensor_id", "second", F.lit(-rank).alias("priority"), "value")
+        source.select(*_POINT, F.lit(-rank).alias("priority"))
         for rank, source in enumerate(sources)
     )
     best = F.max(F.struct("priority", "value"))["value"].alias("value")
     return reduce(DataFrame.union, ranked).groupBy("sensor_id", "second").agg(best)
 
 
-def place_points(points: DataFrame, sensors: DataFrame, changes: DataFrame) -> DataFrame:
+def place_points(points: DataFrame, sensors: DataFrame, events: DataFrame) -> DataFrame:
     """Each point at its ``location`` of that moment, if its sensor was a temperature sensor then.
 
-    The latest change up to that moment says where; before the first, every place in the registry.
+    ``events`` are the registry's effective changes. The latest up to that moment says where;
+    before the first, every place in the registry.
     """
-    events = materialize(effective_changes(changes), "sensor-changes")
     probes = points.withColumn("at", F.col("second") * MICROS)
     placed = join_as_of(probes, events, ["sensor_id"], "at", floor_to(F.col("at"), DAY * MICROS))
     is_logged = F.col("latest").isNotNull()
@@ -94,21 +117,78 @@ def judge_days(curated: DataFrame) -> DataFrame:
     )
 
 
-@temporary_tables()
 def run_compliance_job(
     feed: Feed, exports: Sequence[DataFrame], sensors: DataFrame, changes: DataFrame
-) -> None:
-    """Appends the topic's new messages, then rebuilds the curated temperatures and the report.
+) -> list[str]:
+    """Appends the topic's new messages, then refreshes the report; returns the days derived."""
+    ingest_readings(feed)
+    return refresh_report(feed.database, exports, sensors, changes)
+
 
-    Where sources disagree, ``exports`` count in their order, and the topic last. Everything is
-    derived anew, because a back-dated change of the registry can move any stored point. Retired
-    readings have no points any more, so keep the report of a day before retiring it.
+@temporary_tables()
+def refresh_report(
+    database: Database, exports: Sequence[DataFrame], sensors: DataFrame, changes: DataFrame
+) -> list[str]:
+    """Derives the curated temperatures and the report of the stale days, and returns those days.
+
+    Where sources disagree, ``exports`` count in their order, and the stored readings last. On a day
+    with retired readings the curated points stand in for those, so retiring changes no verdict.
+    After a failure, the next run derives the same days again.
     """
-    ingest_readings(feed)
-    database = feed.database
-    points = materialize(pool_points([*exports, database.read(FACT_READINGS)]), "points")
-    database.replace(CURATED_TEMPERATURES, place_points(points, sensors, changes))
-    database.replace(DAILY_COMPLIANCE, judge_days(database.read(CURATED_TEMPERATURES)))
+    events = materialize(effective_changes(changes), "sensor-changes")
+    history = freshness.SegmentDays.update(database)
+    digests = materialize(_input_digests(history, exports, sensors, events), "digests")
+    with freshness.stale_days(database, COMPLIANCE_INPUTS, digests) as days:
+        if days:
+            sources = [_points_on(rows, days) for rows in (*exports, history.readings_of(days))]
+            sources[-1] = _with_retired(database, sources[-1], days)
+            points = materialize(pool_points(sources), "points")
+            _replace_days(database, place_points(points, sensors, events), days)
+    return days
+
+
+def _input_digests(
+    history: freshness.SegmentDays,
+    exports: Sequence[DataFrame],
+    sensors: DataFrame,
+    events: DataFrame,
+) -> DataFrame:
+    readings = {"topic": history.digests} | {
+        f"export {rank}": freshness.temperature_digests(export)
+        for rank, export in enumerate(exports)
+    }
+    changed_on = as_day(F.floor(F.col("at") / MICROS)).alias("day")
+    registry = {
+        "registry": placements(sensors).agg(freshness.digest("sensor_id", "location")),
+        "changes": events.groupBy(changed_on).agg(freshness.digest(*events.columns)),
+    }
+    return freshness.list_inputs(daily=readings, lasting=registry)
+
+
+def _points_on(readings: DataFrame, days: Sequence[str]) -> DataFrame:
+    dated = temperatures(readings).withColumn("day", as_day(F.col("second")))
+    # Valid timestamps sort as text, and a bound on the text lets Parquet skip the older files.
+    is_wanted = (F.col("timestamp") >= min(days)) & is_in_partitions(CURATED_TEMPERATURES, days)
+    return dated.where(is_wanted).select(*_POINT)
+
+
+def _with_retired(database: Database, points: DataFrame, days: Sequence[str]) -> DataFrame:
+    retired = set(days).intersection(database.partitions(HOURLY_SUMMARY))
+    if not retired or not database.is_partitioned(CURATED_TEMPERATURES):
+        return points
+    curated = database.read(CURATED_TEMPERATURES)
+    curated = curated.where(is_in_partitions(CURATED_TEMPERATURES, retired))
+    return points.union(curated.select("sensor_id", epoch_second(F.col("measured_at")), "value"))
+
+
+def _replace_days(database: Database, curated: DataFrame, days: Sequence[str]) -> None:
+    curated = curated.withColumn("day", F.col("measured_at").cast("date")).hint("rebalance", "day")
+    database.commit(database.stage_partitions(CURATED_TEMPERATURES, curated, emptied=days))
+    is_stale = is_in_partitions(CURATED_TEMPERATURES, days)
+    report = judge_days(database.read(CURATED_TEMPERATURES).where(is_stale))
+    if database.exists(DAILY_COMPLIANCE):
+        report = report.union(database.read(DAILY_COMPLIANCE).where(~is_stale))
+    database.replace(DAILY_COMPLIANCE, report)
 
 
 def daily_compliance_report(spark: SparkSession, data_dir: str) -> DataFrame:
