@@ -103,8 +103,10 @@ def _store_bucketed(rows: DataFrame, folder: str, compression: str, buckets: Buc
     external table is listed just long enough to be opened."""
     spark, name = rows.sparkSession, f"frostline_{uuid.uuid4().hex}"
     layout = (min(buckets.count, int(spark.conf.get(_MAX_BUCKETS))), buckets.column)
-    writer = rows.repartition(*layout).write.bucketBy(*layout)
-    writer.saveAsTable(name, "parquet", path=folder, compression=compression)
+    empty = rows.limit(0).write.bucketBy(*layout)
+    empty.saveAsTable(name, "parquet", path=folder, compression=compression)
+    # An insert is a plain write, of which ``releasing_shuffles`` frees the shuffle files.
+    rows.repartition(*layout).write.insertInto(name)
     stored = spark.table(name).select("*")
     spark.sql(f"DROP TABLE {name}")
     return stored
