@@ -27,6 +27,7 @@ from frostline.plans import freshness
 from frostline.plans.registry import effective_changes
 from frostline.plans.star import HOURLY_SUMMARY
 from frostline.sources.database import Database, Table, is_in_partitions
+from frostline.sources.reports import literal_table
 from frostline.sources.scratch import materialize, temporary_tables
 from frostline.streaming.feed import Feed
 from frostline.streaming.ingestion import ingest_readings
@@ -39,7 +40,10 @@ CURATED_TEMPERATURES = Table(
     partition_by=("day",),
 )
 DAILY_COMPLIANCE = Table(
-    "daily_compliance", "Whether each location stayed in range and was watched throughout each day"
+    "daily_compliance",
+    "Whether each location stayed in range and was watched throughout each day",
+    "location STRING, day DATE, point_count BIGINT, min_temperature DOUBLE, "
+    "max_temperature DOUBLE, covered_slots BIGINT, breach_slots BIGINT, verdict STRING",
 )
 COMPLIANCE_INPUTS = Table(
     "daily_compliance_inputs",
@@ -135,6 +139,8 @@ def refresh_report(
     with retired readings the curated points stand in for those, so retiring changes no verdict.
     After a failure, the next run derives the same days again.
     """
+    for table in (CURATED_TEMPERATURES, DAILY_COMPLIANCE):
+        database.create(table)
     events = materialize(effective_changes(changes), "sensor-changes")
     history = freshness.SegmentDays.update(database)
     digests = materialize(_input_digests(history, exports, sensors, events), "digests")
@@ -153,7 +159,9 @@ def _input_digests(
     sensors: DataFrame,
     events: DataFrame,
 ) -> DataFrame:
-    readings = {"topic": history.digests} | {
+    retired = zip(history.database.partitions(HOURLY_SUMMARY))
+    retired = literal_table(events.sparkSession, "day STRING", retired)
+    readings = {"topic": history.digests, "retired": retired.select(F.col("day").cast("date"))} | {
         f"export {rank}": freshness.temperature_digests(export)
         for rank, export in enumerate(exports)
     }
@@ -186,9 +194,8 @@ def _replace_days(database: Database, curated: DataFrame, days: Sequence[str]) -
     database.commit(database.stage_partitions(CURATED_TEMPERATURES, curated, emptied=days))
     is_stale = is_in_partitions(CURATED_TEMPERATURES, days)
     report = judge_days(database.read(CURATED_TEMPERATURES).where(is_stale))
-    if database.exists(DAILY_COMPLIANCE):
-        report = report.union(database.read(DAILY_COMPLIANCE).where(~is_stale))
-    database.replace(DAILY_COMPLIANCE, report)
+    staying = database.read(DAILY_COMPLIANCE).where(~is_stale)
+    database.replace(DAILY_COMPLIANCE, staying.unionByName(report))
 
 
 def daily_compliance_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from frostline.functions.instants import as_day
 from frostline.operators.selection import temperatures
 from frostline.plans.segments import SEGMENT, SEGMENTED_READINGS, rows_in
-from frostline.plans.star import HOURLY_SUMMARY
 from frostline.sources.database import TABLE_ID, Database, Table, is_in_partitions, partitions_in
 
 DIGEST_COLUMNS = "input STRING, lasting BOOLEAN, day DATE, digest DECIMAL(38, 0)"
@@ -112,9 +111,7 @@ def stale_days(database: Database, ledger: Table, digests: DataFrame) -> Iterato
 
     stale = {day for lasting, day, differs in found if differs and not lasting}
     if starts := [day for lasting, day, differs in found if differs and lasting]:
-        filled = {day for lasting, day, _ in found if not lasting}
-        filled.update(database.partitions(HOURLY_SUMMARY))
-        stale.update(day for day in filled if day >= min(starts))
+        stale.update(day for lasting, day, _ in found if not lasting and day >= min(starts))
     days = sorted(stale.union(database.properties(ledger).get(_UNFINISHED, "").split()))
     if days:
         database.set_property(ledger, _UNFINISHED, " ".join(days))

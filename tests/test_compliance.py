@@ -117,3 +117,9 @@ def test_a_full_refresh_trusts_no_digest_of_the_earlier_table(spark, feed, tmp_p
         run.topic.store(messages_of(spark, [(0, 0, moment(0), payload(reading))]))
         compliance.run_compliance_job(run, *site.inputs())
     assert site.report() == {("A", 26): (1, 2.0)}
+
+
+def test_without_readings_the_report_is_empty(spark, database):
+    store_readings(database, readings_of(spark, []))
+    site = Site(database)
+    assert site.refresh() == [] and site.report() == {}
