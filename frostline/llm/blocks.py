@@ -4,7 +4,8 @@ The corpus is stored once as blocks of a few megabytes. In one pass each block g
 distinct keys and sends them, one packed parcel per shard of the key space, through a shuffle.
 A shard answers all its parcels at once, and the next pass joins the answers back to their blocks.
 A key is sent once per block at most, so that no frequent key can swamp a shard, and neither the
-keys nor the answers ever have to fit on one machine.
+keys nor the answers ever have to fit on one machine. Blocks and answers are stored in the same
+buckets, so each is shuffled once, however many passes read it.
 
 Shards grow in number with the blocks, and a parcel from each to each would shrink to single keys.
 So nobody sends more than ``MAX_FAN`` parcels. Beyond that they go through relays, each of which
@@ -15,6 +16,7 @@ return the same way, and every hop moves a number of parcels in proportion to th
 import io
 from collections.abc import Callable, Generator, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -25,11 +27,18 @@ from pyspark.sql import functions as F
 
 from frostline.llm.arrays import binary_array, binary_parts, number_distinct, offsets_of
 from frostline.llm.texts import slices
-from frostline.sources.scratch import materialize, releasing_shuffles, temporary_tables
+from frostline.sources.scratch import (
+    Buckets,
+    materialize,
+    releasing_shuffles,
+    task_count,
+    temporary_tables,
+)
 
 BLOCK_BYTES = 4 << 20
 # With fewer shards than this, a further hop costs more than the small parcels do.
 MAX_FAN = 4096
+_BLOCKS_PER_BUCKET = 16
 _ADDRESS = "block long, topic long, shard long"
 _REPLIES = f"{_ADDRESS}, answers binary, found long"
 
@@ -64,6 +73,7 @@ class Blocks:
     """
 
     stored: DataFrame
+    buckets: Buckets
     fan: int
     hops: int
     answers: tuple[DataFrame, ...] = ()
@@ -89,11 +99,15 @@ class Blocks:
                     block += 1
 
         made = rows.mapInArrow(make, "block long, size long, found long, content binary")
-        stored = materialize(made, "blocks", compression="none")
-        size = stored.agg(F.sum("size")).first()[0] or 0
-        shards = size // block_bytes + 1
+        with releasing_shuffles(rows.sparkSession), temporary_tables() as keep:
+            made = materialize(made, "encoded", compression="none")
+            size, blocks = made.agg(F.sum("size"), F.count("*")).first()
+            shards = (size or 0) // block_bytes + 1
+            tasks = min(blocks, task_count(rows.sparkSession))
+            buckets = Buckets("block", max(tasks, shards // _BLOCKS_PER_BUCKET + 1))
+            stored = keep(made, "blocks", "none", buckets)
         hops = next(hops for hops in count(1) if MAX_FAN**hops >= shards)
-        return cls(stored, next(fan for fan in count(1) if fan**hops >= shards), hops)
+        return cls(stored, buckets, next(fan for fan in count(1) if fan**hops >= shards), hops)
 
     def ask(self, dialogue: Dialogue, details: Mapping[str, type], *answer: Answer) -> "Blocks":
         """Sends the dialogue's next questions, one for each ``answer``, and stores the replies.
@@ -110,7 +124,8 @@ class Blocks:
 
         with releasing_shuffles(self.stored.sparkSession), temporary_tables() as keep:
             replies = post.replies(self._visit(dialogue, send, post.schema))
-            return replace(self, answers=(*self.answers, keep(replies, "answers", "zstd")))
+            answers = keep(replies, "answers", "zstd", self.buckets)
+        return replace(self, answers=(*self.answers, answers))
 
     @property
     def found(self) -> int:
@@ -149,13 +164,14 @@ class Blocks:
         blocks = self.stored.select("block", "content")
         if not passes:
             return blocks.mapInArrow(visit_unanswered, schema)
-        first, *later = (
-            answers.drop("found").withColumn("turn", F.lit(turn))
+        # Spark carries buckets through a union only by a column that no table name qualifies.
+        to = F.col("block").alias("to")
+        turns = (
+            answers.select(to, "topic", "shard", "answers", F.lit(turn).alias("turn"))
             for turn, answers in enumerate(self.answers)
         )
-        for answers in later:
-            first = first.union(answers)
-        return blocks.groupBy("block").cogroup(first.groupBy("block")).applyInArrow(visit, schema)
+        mail = reduce(DataFrame.union, turns)
+        return blocks.groupBy("block").cogroup(mail.groupBy("to")).applyInArrow(visit, schema)
 
 
 @dataclass(frozen=True)

@@ -38,3 +38,24 @@ def test_four_times_the_blocks_send_no_more_than_four_times_the_parcels(spark, m
         assert_same_rows(answered.distinct(), totals.items())
         assert asked.found == len(totals)
     assert [*map(len, relayed.values())] == [1, 2] and max(relayed[36]) <= 4 * relayed[9][0] <= 320
+
+
+def test_a_later_pass_shuffles_neither_blocks_nor_earlier_answers(spark):
+    def encode(rows):
+        return {"keys": rows["id"].to_numpy().astype(np.uint64)}, 0
+
+    def dialogue(block):
+        columns = {"id": block["keys"].astype(np.int64)}
+        ones = {"weights": np.ones(len(block["keys"]), np.int64)}
+        for modulus in (2, 3, 5):
+            question = Question(block["keys"] % np.uint64(modulus), lambda: ones)
+            (columns[f"alike_{modulus}"],) = yield [question]
+        return pa.table(columns)
+
+    rows = spark.range(300, numPartitions=3).selectExpr("id", "binary('123456') AS text")
+    asked = Blocks.store(rows, encode, block_bytes=150)
+    for _ in range(3):
+        asked = asked.ask(dialogue, {"weights": int}, add_up)
+    result = asked.conclude(dialogue, "id long, alike_2 long, alike_3 long, alike_5 long")
+    assert_same_rows(result, [(number, 150, 100, 60) for number in range(300)])
+    assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()
