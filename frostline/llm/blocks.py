@@ -264,13 +264,18 @@ def _addressed(
     return pa.table({"block": senders, **address, "answers": answers, "found": found})
 
 
-def add_up(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, int]:
+def add_up(
+    keys: np.ndarray, weights: np.ndarray, if_alone: int | None = None
+) -> tuple[np.ndarray, int]:
     """The answer that gives each key the sum of its weights in all blocks, and finds the number
-    of distinct keys whose sum is positive."""
+    of distinct keys whose sum is positive. A key sent only once gets ``if_alone``, if given."""
     numbers, first = number_distinct(keys)
     totals = np.zeros(len(first), np.int64)
     np.add.at(totals, numbers, integers(weights))
-    return totals[numbers], int(np.count_nonzero(totals > 0))
+    found = int(np.count_nonzero(totals > 0))
+    if if_alone is not None:
+        totals[np.bincount(numbers) == 1] = if_alone
+    return totals[numbers], found
 
 
 def integers(packed: np.ndarray) -> np.ndarray:

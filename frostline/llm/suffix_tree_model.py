@@ -10,7 +10,8 @@ turn, some bits better than its parent's does. That sum estimates the context's
 Kullback-Leibler divergence between the two, without the optimism of sparse counts. The test also
 picks the blend. A word is scored in the longest kept context that precedes it.
 
-All counts cover the whole training set and stay spread over the cluster; see ``blocks``.
+All counts cover the whole training set and stay spread over the cluster; see ``blocks``. What only
+one block has, no other can extend, so that block counts the longer grams without asking.
 """
 
 from dataclasses import dataclass
@@ -33,6 +34,8 @@ BLENDS = np.array([0.05, 0.25, 0.6, 0.95])
 _PARTS_PER_BIT = 1024
 # No word holds a space, so this stands for the end of a text and the start of the next.
 _BOUNDARY = b" "
+# The answer for a gram that no other block has, in training or not.
+_ONLY_HERE = -1
 _RESULT = (
     "doc_id long, trained_on boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double, n_in_context long"
@@ -70,10 +73,11 @@ def score_with_suffix_tree(
     )
     blocks = Blocks.store(rows, _encode, block_bytes)
     tree = partial(_Tree, max_depth, min_count, min_gain_bits, blocks.found)
-    blocks = blocks.ask(tree(0).dialogue, {"weights": int}, add_up)
+    count = partial(add_up, if_alone=_ONLY_HERE)
+    blocks = blocks.ask(tree(0).dialogue, {"weights": int}, count)
     tree = tree(blocks.found)
     for _ in range(max_depth + 1):
-        blocks = blocks.ask(tree.dialogue, {"weights": int}, add_up, tree.test_contexts)
+        blocks = blocks.ask(tree.dialogue, {"weights": int}, count, tree.test_contexts)
     return blocks.conclude(tree.dialogue, _RESULT)
 
 
@@ -104,11 +108,13 @@ class _Level:
 
     ``at`` gives each token's gram, or -1 where its context is no candidate. ``probability`` is the
     token's in that context, and ``left_out`` the same without one occurrence of the gram.
+    ``is_shared`` is false for the grams that are known to be in no other block.
     """
 
     at: np.ndarray
     keys: np.ndarray
     local_counts: np.ndarray
+    is_shared: np.ndarray
     counts: np.ndarray | None = None
     probability: np.ndarray | None = None
     left_out: np.ndarray | None = None
@@ -118,6 +124,18 @@ class _Level:
     parent: np.ndarray | None = None
     is_kept: np.ndarray | None = None
 
+    def question(self) -> Question:
+        """Asks for the counts of the grams that other blocks may have too."""
+        asked = self.is_shared
+        return Question(self.keys[asked], lambda: {"weights": self.local_counts[asked]})
+
+    def learn(self, answers: np.ndarray) -> None:
+        """Takes in the answers to that question."""
+        totals = np.full(len(self.keys), _ONLY_HERE)
+        totals[self.is_shared] = answers
+        self.is_shared = totals != _ONLY_HERE
+        self.counts = np.where(self.is_shared, totals, self.local_counts)
+
 
 @dataclass(frozen=True)
 class _Tree:
@@ -133,8 +151,10 @@ class _Tree:
         tokens = block["token_bytes"].T.copy().view(np.uint32).reshape(-1).astype(np.int32)
         offsets, is_train = offsets_of(block["sizes"]), np.repeat(block["train"], block["sizes"])
         hashes = block["hashes"]
-        root = _Level(tokens, hashes, np.bincount(tokens[is_train], minlength=len(hashes)))
-        (root.counts,) = yield [Question(hashes, lambda: {"weights": root.local_counts})]
+        local_counts = np.bincount(tokens[is_train], minlength=len(hashes))
+        root = _Level(tokens, hashes, local_counts, np.ones(len(hashes), bool))
+        (counts,) = yield [root.question()]
+        root.learn(counts)
         total = self.train_tokens + 0.5 * (self.vocabulary_size + 1)
         root.probability = (root.counts + 0.5) / total
         root.left_out = np.maximum(root.counts - 0.5, 0.5) / max(total - 1, 0.5)
@@ -144,10 +164,11 @@ class _Tree:
             tested, upper = levels[-1], levels[-2] if depth > 1 else None
             grown = self._grow(tested, root, depth, offsets, is_train)
             contexts, member = _distinct_contexts(tested, upper)
-            grown.counts, verdicts = yield [
-                Question(grown.keys, lambda: {"weights": grown.local_counts}),
+            counts, verdicts = yield [
+                grown.question(),
                 Question(contexts, lambda: {"weights": _gains(tested, upper, member)}),
             ]
+            grown.learn(counts)
             if upper is not None:
                 _blend(tested, upper, np.r_[0, BLENDS][verdicts][member])
             levels.append(grown)
@@ -176,7 +197,9 @@ class _Tree:
         at[places] = numbers
         keys = scramble(scramble(upper.keys[before[first]]) + root.keys[root.at[first]])
         local_counts = np.bincount(numbers[is_train[places]], minlength=len(first))
-        return _Level(at, keys, local_counts, context=before[first], parent=upper.at[first])
+        context, parent = before[first], upper.at[first]
+        is_shared = upper.is_shared[context] & upper.is_shared[parent]
+        return _Level(at, keys, local_counts, is_shared, context=context, parent=parent)
 
     def _scores(self, block: Arrays, levels: list[_Level], offsets: np.ndarray) -> pa.Table:
         root = levels[0]

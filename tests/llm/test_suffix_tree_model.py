@@ -111,3 +111,10 @@ def test_without_training_rows_every_score_is_zero(spark, texts):
 
 def test_the_job_copes_with_an_empty_table(spark, tmp_path):
     assert suffix_tree_scores(spark, corpus_folder(tmp_path, [])).isEmpty()
+
+
+def test_grams_of_a_single_block_count_like_any_others(spark):
+    # Each text fills a block. The first two share words, though only one of them is trained on.
+    texts = [(0, "a b c a b d " * 40), (1, "a b c a b e " * 40), (2, "x y z x y a " * 40)]
+    scores = score_with_suffix_tree(documents(spark, texts), F.col("doc_id") != 1, 3, 5, 4, 400)
+    assert_same_rows(scores, by_brute_force(texts, lambda i: i != 1, 3, 5, 4))
