@@ -7,6 +7,10 @@ as in a segment tree: at most 14 per level. A point looks into one bin per level
 interval around it exactly once. Only the two narrow bins at an interval's ends can hold a point
 that is not in it.
 
+Where intervals crowd, their pairs grow with the square of their number. What is wanted of them is
+mostly a total per interval, or just whether it has a partner, and both follow from running sums
+along the bounds without forming any pair.
+
 Bounds are integers, and an interval holds its start but not its end. Rows with a null key, a null
 bound or an empty interval match nothing. The sides must share no column name but the keys.
 """
@@ -18,11 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions.instants import floor_to
+from frostline.operators.joins import join_lookup
+from frostline.operators.ordered import with_running_sums
 from frostline.operators.tiles import join_tiled
 from frostline.sources.scratch import materialize
 
 _FAN_BITS = 3
 _BIN = ["_level", "_bin"]
+# Running sums are taken over so many of the narrowest bins at a time.
+_BINS_PER_BUCKET = 128
 
 
 class Span(NamedTuple):
@@ -48,15 +56,110 @@ def join_overlapping(
     left_span: Span,
     right_span: Span,
     width: int,
+    how: str = "inner",
 ) -> DataFrame:
     """Every pair of rows with equal ``keys`` whose intervals overlap, once.
 
     ``width``, that of the narrowest bins, affects only the speed; take the length of a short
     interval. Of two overlapping intervals one starts within the other, which makes this two joins
     of points to intervals. Equal starts are left to the first.
+
+    ``how`` is inner, left, left_semi or left_anti. The last two form no pairs.
     """
-    left = materialize(left.where(left_span.is_filled), "intervals")
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"an interval join cannot be '{how}'")
+    left = materialize(left, "intervals")
     right = materialize(right.where(right_span.is_filled), "intervals")
+    others = (right, keys, left_span, right_span, width)
+    if how == "inner":
+        return _pairs(left.where(left_span.is_filled), *others)
+    counted = with_overlap_totals(left, *others, name="_overlaps")
+    has_partner = F.col("_overlaps.count") > 0
+    kept = counted.where(has_partner if how == "left_semi" else ~has_partner).drop("_overlaps")
+    if how != "left":
+        return kept
+    pairs = _pairs(left.where(left_span.is_filled), *others)
+    return pairs.unionByName(kept, allowMissingColumns=True)
+
+
+def with_overlap_totals(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_span: Span,
+    right_span: Span,
+    width: int,
+    name: str = "overlaps",
+) -> DataFrame:
+    """Adds to every left row the struct ``name``: the ``count`` of right intervals with its
+    ``keys`` that overlap it, and the total ``length`` that they share with it. Both are 0 if none.
+
+    The count is of those begun before its end, less those ended by its start. The length is all
+    that the right intervals cover up to its end, less that up to its start. The cost is linear in
+    the rows, and a task sorts at most one row per position of a bucket, however crowded the key.
+
+    ``width`` is as for :func:`join_overlapping`. Here the sides may share column names, and may be
+    the same table. Both are read several times, so store what is costly to derive.
+    """
+    if width < 1:
+        raise ValueError("the bins need a positive width")
+    bounds = _bounds(left, keys, left_span, 0).union(_bounds(right, keys, right_span, 1))
+    sums = materialize(_sums_at_asked_bounds(bounds, keys, width), "interval-sums")
+    rows = left
+    for bound, side in zip(left_span, ("_first", "_last")):
+        lookup = sums.withColumnsRenamed({"_at": bound, "_sums": side})
+        rows = join_lookup(rows, lookup, [*keys, bound], "left")
+
+    def between(at_start: str, at_end: str) -> Column:
+        difference = F.col("_last")[at_end] - F.col("_first")[at_start]
+        return F.coalesce(F.when(left_span.is_filled, difference.cast("long")), F.lit(0))
+
+    count, length = between("ended", "begun_before"), between("covered", "covered")
+    totals = F.struct(count.alias("count"), length.alias("length"))
+    return rows.select(*left.columns, totals.alias(name))
+
+
+def _bounds(intervals: DataFrame, keys: Sequence[str], span: Span, weight: int) -> DataFrame:
+    """Both bounds of each interval. Those of weight 0 only ask for the sums at their place."""
+    places = F.array(*span).cast("array<long>")
+    return (
+        intervals.where(span.is_filled)
+        .select(*keys, F.posexplode(places).alias("_is_end", "_at"))
+        .withColumn("_weight", F.lit(weight))
+    )
+
+
+def _sums_at_asked_bounds(bounds: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    # Positions times counts can pass 64 bits, even where their differences do not.
+    position, weight = F.col("_at").cast("decimal(38, 0)"), F.col("_weight")
+    moment = position * (F.col("_begun") - F.col("_ended"))
+    steps = bounds.groupBy(*keys, "_at").agg(
+        F.sum(weight * (1 - F.col("_is_end"))).alias("_begun"),
+        F.sum(weight * F.col("_is_end")).alias("_ended"),
+        F.bool_or(weight == 0).alias("_is_asked"),
+    )
+    steps = steps.withColumns({"_begun_here": F.col("_begun"), "_moment": moment})
+    bucket = floor_to(F.col("_at"), width * _BINS_PER_BUCKET)
+    sums = F.struct(
+        (F.col("_begun") - F.col("_begun_here")).alias("begun_before"),
+        F.col("_ended").alias("ended"),
+        (moment - F.col("_moment")).alias("covered"),
+    )
+    return (
+        with_running_sums(steps, keys, "_at", bucket, ["_begun", "_ended", "_moment"])
+        .where("_is_asked")
+        .select(*keys, "_at", sums.alias("_sums"))
+    )
+
+
+def _pairs(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_span: Span,
+    right_span: Span,
+    width: int,
+) -> DataFrame:
     left_later = join_containing(left, right, keys, left_span.start, right_span, width)
     right_later = join_containing(right, left, keys, right_span.start, left_span, width)
     is_later = F.col(right_span.start) > F.col(left_span.start)

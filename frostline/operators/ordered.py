@@ -63,6 +63,27 @@ def with_previous(
     )
 
 
+def with_running_sums(
+    rows: DataFrame, keys: Sequence[str], at: str, bucket: Column, columns: Sequence[str]
+) -> DataFrame:
+    """Replaces each of ``columns`` by its sum over the series, up to and including the row.
+
+    Rows must be unique per key and ``at``. Each bucket starts from the total of the earlier ones.
+    """
+    own = rows.withColumn(BUCKET, bucket)
+    earlier = preceding(Window.partitionBy(*keys).orderBy(BUCKET))
+    totals = own.groupBy(*keys, BUCKET).agg(*(F.sum(name).alias(name) for name in columns))
+    carried = totals.withColumns({name: F.sum(name).over(earlier) for name in columns})
+    inside = running(Window.partitionBy(*keys, BUCKET).orderBy(IS_OWN, at))
+    return (
+        own.withColumn(IS_OWN, F.lit(True))
+        .unionByName(carried.withColumn(IS_OWN, F.lit(False)), allowMissingColumns=True)
+        .withColumns({name: F.sum(name).over(inside) for name in columns})
+        .where(IS_OWN)
+        .drop(BUCKET, IS_OWN)
+    )
+
+
 def join_as_of(
     probes: DataFrame, events: DataFrame, keys: Sequence[str], at: str, bucket: Column
 ) -> DataFrame:
