@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from frostline.analytics.outages import unconfirmed_excursions
 from frostline.operators import intervals, tiles
-from frostline.operators.intervals import Span, join_containing, join_overlapping
+from frostline.operators.intervals import (
+    Span,
+    join_containing,
+    join_overlapping,
+    with_overlap_totals,
+)
 from frostline.sources.reports import literal_table
 from tests.helpers import assert_same_rows, celsius, humid, moment, readings_of, sensors_of
 
@@ -109,3 +114,39 @@ def test_an_excursion_meets_only_outages_of_other_thermometers_in_its_location(s
             ("A", "warm", moment(5_000), moment(5_600), *outage, 600),
         ],
     )
+
+
+def shared_lengths(row, others):
+    """What each of ``others`` that overlaps ``row`` has in common with it."""
+    alike = [other for other in others if None not in row + other and row[0] == other[0]]
+    lengths = (min(row[2], other[2]) - max(row[1], other[1]) for other in alike)
+    return [length for length in lengths if length > 0]
+
+
+@pytest.mark.parametrize("width", [1, 10**6])
+def test_overlap_totals_are_those_of_all_pairs(spark, width):
+    left, right = spans(1), spans(2)
+    sides = table_of(spark, LEFT, left), table_of(spark, RIGHT, right)
+    totals = with_overlap_totals(*sides, ["key"], LEFT, RIGHT, width)
+    shared = (shared_lengths(row, right) for row in left)
+    expected = [(*row, len(lengths), sum(lengths)) for row, lengths in zip(left, shared)]
+    assert_same_rows(totals.select("key", *LEFT, "overlaps.*"), expected)
+
+
+@pytest.mark.parametrize(("how", "has_partner"), [("left_semi", True), ("left_anti", False)])
+def test_semi_and_anti_joins_keep_rows_by_whether_they_overlap(spark, how, has_partner):
+    left, right = spans(1), spans(2)[:12]
+    sides = table_of(spark, LEFT, left), table_of(spark, RIGHT, right)
+    expected = [row for row in left if bool(shared_lengths(row, right)) == has_partner]
+    assert len(expected) > 5
+    assert_same_rows(join_overlapping(*sides, ["key"], LEFT, RIGHT, 7, how), expected)
+
+
+def test_a_left_join_keeps_intervals_that_only_touch_or_have_no_bounds(spark):
+    left = table_of(spark, LEFT, [("k", 0, 5), ("k", 5, 9), ("k", None, 9), (None, 0, 5)])
+    right = table_of(spark, RIGHT, [("k", 1, 2), ("k", 4, 5)])
+    joined = join_overlapping(left, right, ["key"], LEFT, RIGHT, 4, "left")
+    alone = [("k", 5, 9, None, None), ("k", None, 9, None, None), (None, 0, 5, None, None)]
+    assert_same_rows(joined, [("k", 0, 5, 1, 2), ("k", 0, 5, 4, 5), *alone])
+    with pytest.raises(ValueError, match="cannot be 'full'"):
+        join_overlapping(left, right, ["key"], LEFT, RIGHT, 4, "full")
