@@ -21,10 +21,15 @@ _temporary: ContextVar[_Folders | None] = ContextVar("temporary", default=None)
 
 
 class Buckets(NamedTuple):
-    """A layout by the hash of one column. Tables that share it are joined without a shuffle."""
+    """A layout by the hash of one column. Tables that share it are joined without a shuffle.
+
+    Rows are gathered by a shuffle into one file per bucket. Where each task holds few values of
+    the column, turn ``gather`` off: every task then writes its own file for each bucket it meets.
+    """
 
     column: str
     count: int
+    gather: bool = True
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,7 +61,7 @@ def materialize(
 
     This cuts the lineage in a way that survives lost executors, and gives Spark the real size
     to plan later joins with. Inside :func:`temporary_tables` the rows last as long as the block.
-    With ``buckets`` they are shuffled once, into one file per bucket.
+    With ``buckets`` they are stored in that layout.
     """
     return _store(_temporary.get(), rows, purpose, compression, buckets)
 
@@ -106,7 +111,7 @@ def _store_bucketed(rows: DataFrame, folder: str, compression: str, buckets: Buc
     empty = rows.limit(0).write.bucketBy(*layout)
     empty.saveAsTable(name, "parquet", path=folder, compression=compression)
     # An insert is a plain write, of which ``releasing_shuffles`` frees the shuffle files.
-    rows.repartition(*layout).write.insertInto(name)
+    (rows.repartition(*layout) if buckets.gather else rows).write.insertInto(name)
     stored = spark.table(name).select("*")
     spark.sql(f"DROP TABLE {name}")
     return stored

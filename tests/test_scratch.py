@@ -45,6 +45,19 @@ def test_tables_in_equal_buckets_join_without_a_shuffle(spark, stored_tables, wi
     assert stored_tables() == []
 
 
+def test_rows_that_are_not_gathered_keep_their_buckets(spark, stored_tables, without_broadcasts):
+    buckets = Buckets("id", 3)
+    with temporary_tables():
+        evens = spark.range(0, 20, 2, numPartitions=5)
+        evens = materialize(evens, "evens", buckets=buckets._replace(gather=False))
+        triples = materialize(spark.range(0, 20, 3), "triples", buckets=buckets)
+        both = evens.join(triples, "id")
+        assert len(evens.inputFiles()) >= 5 and len(triples.inputFiles()) <= 4
+        assert sorted(tuples(both)) == [(0,), (6,), (12,), (18,)]
+        assert "Exchange" not in both._jdf.queryExecution().executedPlan().toString()
+    assert stored_tables() == []
+
+
 def test_a_delivery_and_a_merge_leave_nothing_behind(spark, database, stored_tables, tmp_path):
     readings = readings_of(spark, [celsius("t", 0, 1.0), celsius("t", 600, 2.0)])
     assert land(readings, str(tmp_path / "delivered")) == 2
