@@ -49,6 +49,26 @@ def number_distinct(values: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarr
     return numbers, np.flatnonzero(run_heads(np.maximum.accumulate(numbers)))
 
 
+def number_ascending(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``number_distinct`` for unsigned 64-bit keys, but numbers them in ascending order.
+
+    Each position rides below its key's leading bits through one plain sort, which is over twice as
+    fast as a hash table. Only keys that differ in none of those bits need a second sort.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    packed = keys << np.uint64(64 - int(keys.max(initial=1)).bit_length()) & ~low
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = (packed & low).view(np.int64)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = keys[order]
+    heads, numbers = run_heads(ordered), np.empty(len(keys), np.int64)
+    numbers[order] = np.cumsum(heads) - 1
+    return numbers, order[heads]
+
+
 def least_per(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     """The smallest integer among ``values`` for each of ``count`` groups."""
     least = np.full(count, np.iinfo(np.int64).max)

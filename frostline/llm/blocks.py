@@ -4,8 +4,10 @@ The corpus is stored once as blocks of a few megabytes. In one pass each block g
 distinct keys and sends them, one packed parcel per shard of the key space, through a shuffle.
 A shard answers all its parcels at once, and the next pass joins the answers back to their blocks.
 A key is sent once per block at most, so that no frequent key can swamp a shard, and neither the
-keys nor the answers ever have to fit on one machine. Blocks and answers are stored in the same
-buckets, so each is shuffled once, however many passes read it.
+keys nor the answers ever have to fit on one machine. A task stores its blocks on shelves of a few,
+and their answers join them in the same buckets. So no block is ever shuffled, and an answer once,
+however many passes read it. A pass may go in waves, each for some of the shards, so that only a
+part of its parcels is on disk at a time.
 
 Shards grow in number with the blocks, and a parcel from each to each would shrink to single keys.
 So nobody sends more than ``MAX_FAN`` parcels. Beyond that they go through relays, each of which
@@ -16,7 +18,7 @@ return the same way, and every hop moves a number of parcels in proportion to th
 import io
 from collections.abc import Callable, Generator, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -25,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.llm.arrays import binary_array, binary_parts, number_distinct, offsets_of
+from frostline.llm.arrays import binary_array, binary_parts, number_ascending, offsets_of
 from frostline.llm.texts import slices
 from frostline.sources.scratch import (
     Buckets,
@@ -38,6 +40,7 @@ from frostline.sources.scratch import (
 BLOCK_BYTES = 4 << 20
 # With fewer shards than this, a further hop costs more than the small parcels do.
 MAX_FAN = 4096
+_BLOCKS_PER_SHELF = 4
 _BLOCKS_PER_BUCKET = 16
 _ADDRESS = "block long, topic long, shard long"
 _REPLIES = f"{_ADDRESS}, answers binary, found long"
@@ -70,13 +73,14 @@ class Blocks:
     """A stored corpus, and the answers that its blocks have got so far.
 
     A key reaches its shard in ``hops`` steps, each of which chooses among ``fan`` receivers.
+    ``answers`` has a table for each wave of each pass.
     """
 
     stored: DataFrame
     buckets: Buckets
     fan: int
     hops: int
-    answers: tuple[DataFrame, ...] = ()
+    answers: tuple[tuple[DataFrame, ...], ...] = ()
 
     @classmethod
     def store(
@@ -93,44 +97,48 @@ class Blocks:
             for batch in batches:
                 for part in slices(batch["text"], block_bytes):
                     arrays, found = encode(batch[part])
-                    size = batch["text"][part].nbytes
-                    row = {"block": block, "size": size, "found": found, "content": _freeze(arrays)}
+                    row = {"block": block, "found": found, "content": _freeze(arrays)}
                     yield pa.RecordBatch.from_pylist([row])
                     block += 1
 
-        made = rows.mapInArrow(make, "block long, size long, found long, content binary")
-        with releasing_shuffles(rows.sparkSession), temporary_tables() as keep:
-            made = materialize(made, "encoded", compression="none")
-            size, blocks = made.agg(F.sum("size"), F.count("*")).first()
-            shards = (size or 0) // block_bytes + 1
-            tasks = min(blocks, task_count(rows.sparkSession))
-            buckets = Buckets("block", max(tasks, shards // _BLOCKS_PER_BUCKET + 1))
-            stored = keep(made, "blocks", "none", buckets)
+        (size,) = rows.agg(F.sum(F.octet_length("text"))).first()
+        shards = (size or 0) // block_bytes + 1
+        tasks = min(shards, task_count(rows.sparkSession))
+        buckets = Buckets("shelf", max(tasks, shards // _BLOCKS_PER_BUCKET + 1))
+        made = _shelved(rows.mapInArrow(make, "block long, found long, content binary"))
+        stored = materialize(made, "blocks", "none", buckets._replace(gather=False))
         hops = next(hops for hops in count(1) if MAX_FAN**hops >= shards)
         return cls(stored, buckets, next(fan for fan in count(1) if fan**hops >= shards), hops)
 
-    def ask(self, dialogue: Dialogue, details: Mapping[str, type], *answer: Answer) -> "Blocks":
+    def ask(
+        self, dialogue: Dialogue, details: Mapping[str, type], *answer: Answer, waves: int = 1
+    ) -> "Blocks":
         """Sends the dialogue's next questions, one for each ``answer``, and stores the replies.
 
-        ``details`` says of each whether it is an ``int`` or a row of ``bytes`` per key.
+        ``details`` says of each whether it is an ``int`` or a row of ``bytes`` per key. The
+        answers are the same for any number of ``waves``; each wave visits all blocks once more.
         """
-        post = _Post(self.fan, self.hops, details, answer)
+        post, waves = _Post(self.fan, self.hops, details, answer), min(waves, self.fan)
 
-        def send(block: int, questions: Sequence[Question]) -> pa.Table:
-            return pa.concat_tables(
+        def send(wave: int, block: int, questions: Sequence[Question]) -> pa.Table:
+            parcels = pa.concat_tables(
                 post.parcels(block, topic, {"keys": question.keys} | question.details())
                 for topic, question in enumerate(questions)
             )
+            return parcels.filter(parcels["shard"].to_numpy() % waves == wave)
 
-        with releasing_shuffles(self.stored.sparkSession), temporary_tables() as keep:
-            replies = post.replies(self._visit(dialogue, send, post.schema))
-            answers = keep(replies, "answers", "zstd", self.buckets)
-        return replace(self, answers=(*self.answers, answers))
+        def answers_of(wave: int) -> DataFrame:
+            with releasing_shuffles(self.stored.sparkSession), temporary_tables() as keep:
+                replies = post.replies(self._visit(dialogue, partial(send, wave), post.schema))
+                return keep(_shelved(replies), "answers", "zstd", self.buckets)
+
+        return replace(self, answers=(*self.answers, tuple(map(answers_of, range(waves)))))
 
     @property
     def found(self) -> int:
         """The sum of the numbers that came with the latest answers, or else with the blocks."""
-        return (self.stored, *self.answers)[-1].agg(F.sum("found")).first()[0] or 0
+        latest = self.answers[-1] if self.answers else [self.stored]
+        return reduce(DataFrame.union, latest).agg(F.sum("found")).first()[0] or 0
 
     def conclude(self, dialogue: Dialogue, schema: str) -> DataFrame:
         """What the dialogue returns for each block, once all its questions are answered."""
@@ -161,17 +169,28 @@ class Blocks:
                 for row in range(len(batch)):
                     yield from visit(batch[row : row + 1], None).to_batches()
 
-        blocks = self.stored.select("block", "content")
+        def visit_shelf(shelf: pa.Table, mail: pa.Table) -> pa.Table:
+            return pa.concat_tables(
+                visit(shelf[row : row + 1], mail.filter(mail["block"].to_numpy() == block))
+                for row, block in enumerate(shelf["block"].to_numpy())
+            )
+
+        blocks = self.stored.select("shelf", "block", "content")
         if not passes:
             return blocks.mapInArrow(visit_unanswered, schema)
         # Spark carries buckets through a union only by a column that no table name qualifies.
-        to = F.col("block").alias("to")
+        to = F.col("shelf").alias("to")
         turns = (
-            answers.select(to, "topic", "shard", "answers", F.lit(turn).alias("turn"))
-            for turn, answers in enumerate(self.answers)
+            answers.select(to, "block", "topic", "shard", "answers", F.lit(turn).alias("turn"))
+            for turn, waves in enumerate(self.answers)
+            for answers in waves
         )
         mail = reduce(DataFrame.union, turns)
-        return blocks.groupBy("block").cogroup(mail.groupBy("to")).applyInArrow(visit, schema)
+        return blocks.groupBy("shelf").cogroup(mail.groupBy("to")).applyInArrow(visit_shelf, schema)
+
+
+def _shelved(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("shelf", F.expr(f"block div {_BLOCKS_PER_SHELF}"))
 
 
 @dataclass(frozen=True)
@@ -269,7 +288,7 @@ def add_up(
 ) -> tuple[np.ndarray, int]:
     """The answer that gives each key the sum of its weights in all blocks, and finds the number
     of distinct keys whose sum is positive. A key sent only once gets ``if_alone``, if given."""
-    numbers, first = number_distinct(keys)
+    numbers, first = number_ascending(keys)
     totals = np.zeros(len(first), np.int64)
     np.add.at(totals, numbers, integers(weights))
     found = int(np.count_nonzero(totals > 0))

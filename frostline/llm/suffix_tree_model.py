@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm.arrays import group_sums, number_distinct, offsets_of, scramble
+from frostline.llm.arrays import group_sums, number_ascending, offsets_of, scramble
 from frostline.llm.blocks import BLOCK_BYTES, Arrays, Blocks, Question, Talk, add_up, integers
 from frostline.llm.corpus import is_held_out, read_table
 from frostline.llm.texts import Words, utf8
@@ -49,6 +49,7 @@ def score_with_suffix_tree(
     min_count: int = 20,
     min_gain_bits: float = 8.0,
     block_bytes: int = BLOCK_BYTES,
+    waves: int = 2,
 ) -> DataFrame:
     """Learns a tree from the rows where ``learn_from`` is true, and scores every ``text``.
 
@@ -63,9 +64,14 @@ def score_with_suffix_tree(
     often as they occur, and other columns are ignored. Without training rows every score is 0. An
     empty table gives no rows. A task holds one whole text at least, and up to 100 times its size
     beside it.
+
+    The grams of a level, up to one per token, are counted in so many ``waves``. More of them need
+    less scratch space and more time, and give the same result.
     """
     if min_count < 2:
         raise ValueError("min_count must be at least 2, to leave one occurrence out")
+    if waves < 1:
+        raise ValueError("waves must be at least 1")
     rows = docs.select(
         F.col("doc_id").cast("long"),
         F.coalesce(learn_from, F.lit(False)).alias("train"),
@@ -76,8 +82,9 @@ def score_with_suffix_tree(
     count = partial(add_up, if_alone=_ONLY_HERE)
     blocks = blocks.ask(tree(0).dialogue, {"weights": int}, count)
     tree = tree(blocks.found)
-    for _ in range(max_depth + 1):
-        blocks = blocks.ask(tree.dialogue, {"weights": int}, count, tree.test_contexts)
+    # The last pass has no grams left to count, and only tests the deepest contexts.
+    for parts in [waves] * max_depth + [1]:
+        blocks = blocks.ask(tree.dialogue, {"weights": int}, count, tree.test_contexts, waves=parts)
     return blocks.conclude(tree.dialogue, _RESULT)
 
 
@@ -176,7 +183,7 @@ class _Tree:
 
     def test_contexts(self, keys: np.ndarray, gains: np.ndarray) -> tuple[np.ndarray, int]:
         """The divergence test: each context's best blend, numbered from 1, or 0 if it fails."""
-        numbers, first = number_distinct(keys)
+        numbers, first = number_ascending(keys)
         totals = np.zeros((len(BLENDS), len(first)), np.int64)
         for total, parts in zip(totals, integers(gains).reshape(-1, len(BLENDS)).T):
             np.add.at(total, numbers, parts)
@@ -192,7 +199,8 @@ class _Tree:
             before[offsets[:-1]] = -1
         is_frequent = np.r_[upper.counts >= self.min_count, False] & (depth <= self.max_depth)
         places = np.flatnonzero(is_frequent[before])
-        numbers, first = number_distinct(before[places].astype(np.int64) << 32 | root.at[places])
+        grams = before[places].astype(np.int64) * len(root.keys) + root.at[places]
+        numbers, first = number_ascending(grams.view(np.uint64))
         at, first = np.full(len(before), -1, np.int32), places[first]
         at[places] = numbers
         keys = scramble(scramble(upper.keys[before[first]]) + root.keys[root.at[first]])

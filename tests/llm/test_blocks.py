@@ -4,8 +4,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from frostline.llm import blocks
+from frostline.llm.arrays import number_ascending
 from frostline.llm.blocks import Blocks, Question, add_up
 from frostline.sources.scratch import materialize
 from tests.helpers import assert_same_rows
@@ -20,8 +24,8 @@ def test_four_times_the_blocks_send_no_more_than_four_times_the_parcels(spark, m
         (totals,) = yield [Question(keys, lambda: {"weights": counts})]
         return pa.table({"key": keys.astype(np.int64), "total": totals})
 
-    def counting(rows, purpose, compression):
-        stored = materialize(rows, purpose, compression)
+    def counting(rows, purpose, compression, buckets=None):
+        stored = materialize(rows, purpose, compression, buckets)
         if purpose == "relayed":
             relayed[size].append(stored.count())
         return stored
@@ -59,3 +63,31 @@ def test_a_later_pass_shuffles_neither_blocks_nor_earlier_answers(spark):
     result = asked.conclude(dialogue, "id long, alike_2 long, alike_3 long, alike_5 long")
     assert_same_rows(result, [(number, 150, 100, 60) for number in range(300)])
     assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(("fan", "waves", "tables"), [(4096, 3, 3), (3, 2, 2), (2, 5, 2)])
+def test_waves_share_the_shards_and_give_the_same_answers(spark, monkeypatch, fan, waves, tables):
+    def encode(rows):
+        return {"keys": rows["key"].to_numpy().astype(np.uint64)}, 0
+
+    def dialogue(block):
+        keys, counts = np.unique(block["keys"], return_counts=True)
+        (totals,) = yield [Question(keys, lambda: {"weights": counts})]
+        return pa.table({"key": keys.astype(np.int64), "total": totals})
+
+    monkeypatch.setattr(blocks, "MAX_FAN", fan)
+    rows = spark.range(300, numPartitions=2).selectExpr("id % 97 AS key", "binary('1234') AS text")
+    asked = Blocks.store(rows, encode, 160).ask(dialogue, {"weights": int}, add_up, waves=waves)
+    totals = Counter(number % 97 for number in range(300))
+    assert_same_rows(asked.conclude(dialogue, "key long, total long").distinct(), totals.items())
+    shards = [{row.shard for row in wave.select("shard").collect()} for wave in asked.answers[0]]
+    assert shards == [set(range(wave, asked.fan, tables)) for wave in range(tables)]
+    assert asked.found == 97
+
+
+@given(st.lists(st.integers(0, 5) | st.integers(2**64 - 6, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+def test_keys_are_numbered_in_ascending_order_however_close_they_are(values):
+    numbers, first = number_ascending(np.array(values, np.uint64))
+    distinct = sorted(set(values))
+    assert numbers.tolist() == [distinct.index(value) for value in values]
+    assert first.tolist() == [values.index(value) for value in distinct]
