@@ -85,22 +85,34 @@ def with_running_sums(
 
 
 def join_as_of(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], at: str, bucket: Column
+    probes: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    bucket: Column,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Adds to each probe ``latest``, a struct of its series' last event at or before ``at``.
 
     It is null if there is no such event. Events must be unique per key and ``at``. Both inputs
-    are merged into one sorted series, so no probe is ever paired with several events.
+    are merged into one sorted series, so no probe is ever paired with several events. A caller
+    that knows how many probes there are can say over how many ``tasks`` that sort is spread.
     """
     event = F.struct(*(name for name in events.columns if name not in keys))
-    merged = probes.unionByName(
-        events.select(*keys, at, event.alias("_event")), allowMissingColumns=True
-    )
     is_probe = F.col("_event").isNull()
+    own = probes.withColumn(BUCKET, bucket)
+    # Carrying a struct needs a sort, in which one probe stands for all those of its bucket.
+    stand_ins = own.groupBy(*keys, BUCKET).agg(F.min(at).alias(at)).drop(BUCKET)
+    marks = events.select(*keys, at, event.alias("_event")).unionByName(
+        stand_ins, allowMissingColumns=True
+    )
+    known = with_carry(marks, keys, bucket, rank=F.when(~is_probe, F.col(at))).where(~is_probe)
+    merged = own.unionByName(known.drop(IS_OWN), allowMissingColumns=True)
+    if tasks:
+        merged = merged.repartition(tasks, *keys, BUCKET)
     inside = running(Window.partitionBy(*keys, BUCKET).orderBy(at, is_probe))
     return (
-        with_carry(merged, keys, bucket, rank=F.when(~is_probe, F.col(at)))
-        .withColumn("latest", F.last("_event", ignorenulls=True).over(inside))
+        merged.withColumn("latest", F.last("_event", ignorenulls=True).over(inside))
         .where(is_probe)
         .select(*probes.columns, "latest")
     )

@@ -3,8 +3,10 @@
 from dataclasses import dataclass, field, replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from frostline.model import SENSOR_CHANGE_SCHEMA
+from frostline.operators import joins
 from frostline.plans import compliance, freshness
 from frostline.plans.compliance import CURATED_TEMPERATURES, DAILY_COMPLIANCE
 from frostline.plans.retention import retire_readings
@@ -123,3 +125,17 @@ def test_without_readings_the_report_is_empty(spark, database):
     store_readings(database, readings_of(spark, []))
     site = Site(database)
     assert site.refresh() == [] and site.report() == {}
+
+
+def test_a_busy_day_is_sorted_and_written_in_tasks_of_bounded_rows(spark, database, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    sensors = [(f"t{number}", f"place {number}", "temperature") for number in range(14)]
+    busy = [celsius(name, 600 * slot, 1.0) for name, *_ in sensors for slot in range(144)]
+    store_readings(database, readings_of(spark, [*busy, celsius("t0", DAY, 11.0)]))
+    changes = literal_table(spark, SENSOR_CHANGE_SCHEMA)
+    compliance.refresh_report(database, [], sensors_of(spark, sensors), changes)
+
+    files = database.read(CURATED_TEMPERATURES).groupBy(F.input_file_name()).count()
+    assert max(count for _, count in files.collect()) < 150
+    verdicts = database.read(DAILY_COMPLIANCE).groupBy("verdict", "point_count").count()
+    assert sorted(tuples(verdicts)) == [("breach", 1, 1), ("compliant", 144, 14)]
