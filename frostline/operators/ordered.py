@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 IS_OWN = "_is_own"
+_RUN_COLUMNS = ("state", "first_at", "last_at", "next_at", "row_count", "least", "greatest")
 
 
 def running(window: WindowSpec) -> WindowSpec:
@@ -136,24 +137,8 @@ def find_runs(
     """
     value = F.lit(None).cast("double") if value is None else value
     keep = F.lit(True) if keep is None else keep
-    inside = Window.partitionBy(*keys, BUCKET).orderBy(at)
-    single_rows = rows.select(
-        *keys,
-        bucket.alias(BUCKET),
-        state.alias("state"),
-        F.col(at),
-        value.alias("least"),
-        value.alias("greatest"),
-    ).withColumns(
-        {
-            "first_at": F.col(at),
-            "last_at": F.col(at),
-            "next_at": F.lead(at).over(inside),
-            "row_count": F.lit(1),
-            "_continues": F.lag("state").over(inside) == F.col("state"),
-        }
-    )
-    pieces = _merge_pieces(single_rows, [*keys, BUCKET], inside)
+    rows = rows.select(*keys, bucket.alias(BUCKET), at, state.alias("state"), value.alias("_value"))
+    pieces = _pieces(rows, keys, at)
 
     # Only the first and last piece of a bucket can join up with another bucket's. They meet in
     # the series' null lane, while the pieces between them stay in their own bucket's lane.
@@ -173,6 +158,42 @@ def find_runs(
     return _merge_pieces(laned, [*keys, "_lane"], across).where(keep).drop("_lane", "_piece")
 
 
+def _pieces(rows: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
+    """The runs within each bucket, numbered as ``_piece``.
+
+    A run's last row reads all it needs from running windows, which share one sort. An aggregate
+    would hold a hash entry for every run of its task, and most runs may be single rows.
+    """
+    inside = Window.partitionBy(*keys, BUCKET).orderBy(at)
+    so_far, starts, value = running(inside), F.col("_starts"), F.col("_value")
+    same_before = F.lag("state").over(inside) == F.col("state")
+    same_after = F.lead("state").over(inside) == F.col("state")
+    marked = rows.withColumns(
+        {
+            "_starts": ~F.coalesce(same_before, F.lit(False)),
+            "_ends": ~F.coalesce(same_after, F.lit(False)),
+            "_row": F.row_number().over(inside),
+            "next_at": F.lead(at).over(inside),
+        }
+    )
+    numbered = marked.withColumns(
+        {
+            "_piece": F.count_if(starts).over(so_far),
+            "first_at": F.max(F.when(starts, F.col(at))).over(so_far),
+            "row_count": F.col("_row") - F.max(F.when(starts, F.col("_row"))).over(so_far) + 1,
+        }
+    )
+    # Led by the run's number, a struct of the current run beats those of all earlier ones.
+    least = F.min(F.struct(-F.col("_piece"), value.isNull(), value)).over(so_far)
+    greatest = F.max(F.struct("_piece", value)).over(so_far)
+    return (
+        numbered.withColumns({"least": least["_value"], "greatest": greatest["_value"]})
+        .where("_ends")
+        .withColumn("last_at", F.col(at))
+        .select(*keys, BUCKET, "_piece", *_RUN_COLUMNS)
+    )
+
+
 def _merge_pieces(pieces: DataFrame, group: Sequence[str], order: WindowSpec) -> DataFrame:
     """Merges each piece of a run into the one before if ``_continues``; numbers the results."""
     starts = ~F.coalesce("_continues", F.lit(False))

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import statistics
 from collections import defaultdict
 from itertools import groupby
@@ -158,6 +159,31 @@ def test_runs_are_whole_however_many_buckets_they_span(spark, min_rows):
     assert_same_rows(found.select(*columns), expected)
 
 
+def test_runs_have_their_extremes_without_an_aggregate_over_all_rows(spark):
+    values = [3.0, None, -1.0, None, None, 9.0, 8.0, 2.0, None, 5.0, -7.0, 4.0]
+    rows = [("k", at, *pair) for at, pair in enumerate(zip("aaabbccaaaab", values, strict=True))]
+    found = find_runs(
+        literal_table(spark, "key STRING, at INT, state STRING, value DOUBLE", rows),
+        ["key"],
+        "at",
+        bucket=floor_to(F.col("at"), 9),
+        state=F.col("state"),
+        value=F.col("value"),
+    )
+    assert_same_rows(
+        found.select("first_at", "row_count", "least", "greatest"),
+        [
+            (0, 3, -1.0, 3.0),
+            (3, 2, None, None),
+            (5, 2, 8.0, 9.0),
+            (7, 4, -7.0, 5.0),
+            (11, 1, 4.0, 4.0),
+        ],
+    )
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"Aggregate \[key#\d+, (\w+)", plan) == ["_lane"]
+
+
 def test_a_long_span_holds_a_session_together(spark):
     spans = [("k", 0, 100), ("k", 10, 20), ("k", 105, 106), ("k", 112, 112)]
     rows = literal_table(spark, "key STRING, first_at INT, last_at INT", spans)
