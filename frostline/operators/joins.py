@@ -6,7 +6,7 @@ has already flattened the skew. This module is for those that must keep every ro
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, NumericType
 
@@ -37,9 +37,14 @@ def join_lookup(
     return join_salted(facts, lookup, keys, how, _sampled_loads(facts, keys), row_hash(facts))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes that the session allows a broadcast; not positive if it allows none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def can_broadcast(lookup: DataFrame) -> bool:
     """Whether the rows, uncompressed, are within the session's limit for a broadcast."""
-    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = broadcast_limit(lookup.sparkSession)
     if limit <= 0:
         return False
     row_bytes = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_OVERHEAD_BYTES * len(lookup.columns))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions.values import is_filled
 from frostline.model import READING_COLUMNS, READING_SCHEMA
-from frostline.operators.joins import can_broadcast, join_lookup
+from frostline.operators.sieve import Sieve
 from frostline.plans import segments
 from frostline.sources.database import Database, Table, partitions_in
 from frostline.sources.exports import Exports
@@ -50,9 +50,9 @@ def merge_export(database: Database, export: DataFrame, export_name: str) -> lis
     """Merges an export into the stored readings: each of its ids replaces all rows with that id.
 
     Rows without an id go to ``rejected_readings`` under ``export_name``. Only the stored ids are
-    searched, and only the files that hold a replaced id are written anew. The readings change in
-    one step at the very end, and merging the same export again changes neither table. Returns the
-    folders released.
+    searched, only the rows that may be replaced are shuffled, and only the files that hold a
+    replaced id are written anew. The readings change in one step at the very end, and merging the
+    same export again changes neither table. Returns the folders released.
     """
     rejected = export.where(~is_filled(F.col("reading_id")))
     database.create(REJECTED_READINGS)
@@ -62,17 +62,10 @@ def merge_export(database: Database, export: DataFrame, export_name: str) -> lis
 
     released, table = segments.lay_out(database), segments.SEGMENTED_READINGS
     incoming = materialize(best_row_per_id(export).drop("copies"), "incoming-readings")
-    ids = incoming.select("reading_id")
-    are_few = can_broadcast(ids)
-
-    def by_id(rows: DataFrame, how: str) -> DataFrame:
-        if are_few:
-            return rows.join(F.broadcast(ids), "reading_id", how)
-        return join_lookup(rows, ids, ["reading_id"], how)
-
+    by_id = Sieve.of(incoming.select("reading_id"))
     stored_ids = database.read(table).select("reading_id", segments.SEGMENT)
-    if touched := partitions_in(by_id(stored_ids, "left_semi"), table):
-        staying = by_id(segments.rows_in(database, touched), "left_anti")
+    if touched := partitions_in(by_id.matching(stored_ids), table):
+        staying = by_id.others(segments.rows_in(database, touched))
         incoming = staying.unionByName(incoming, allowMissingColumns=True)
     return released + segments.swap_segments(database, "merge", incoming, touched)
 
