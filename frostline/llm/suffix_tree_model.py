@@ -34,6 +34,8 @@ BLENDS = np.array([0.05, 0.25, 0.6, 0.95])
 _PARTS_PER_BIT = 1024
 # No word holds a space, so this stands for the end of a text and the start of the next.
 _BOUNDARY = b" "
+# Nor does any hold a line break, which parts the words of a stored vocabulary.
+_SEPARATOR = b"\n"
 # The answer for a gram that no other block has, in training or not.
 _ONLY_HERE = -1
 _RESULT = (
@@ -90,18 +92,26 @@ def score_with_suffix_tree(
 
 def _encode(rows: pa.RecordBatch) -> tuple[Arrays, int]:
     """A block as numbers into its own vocabulary, frequent words first so that they pack well, and
-    its number of training tokens."""
+    its number of training tokens.
+
+    Blocks are on disk through all passes, so they hold nothing that can be worked out. The
+    vocabulary is kept as text, which compresses where hashes would not. The words that occur once
+    come last in it, in their order of appearance, so a zero is enough to stand for the next one.
+    """
     words = Words.of(rows["text"].cast(pa.binary()))
     distinct = words.strings(lower=True).dictionary_encode()
     numbers = np.insert(distinct.indices.to_numpy() + 1, words.offsets[1:], 0)
-    vocabulary = [_BOUNDARY, *distinct.dictionary.to_pylist()]
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, vocabulary), np.uint64, len(vocabulary))
-    by_frequency = np.argsort(-np.bincount(numbers), kind="stable")
-    tokens = np.argsort(by_frequency).astype(np.uint32)[numbers]
+    vocabulary = pa.concat_arrays([pa.array([_BOUNDARY]), distinct.dictionary.cast(pa.binary())])
+    counts = np.bincount(numbers)
+    # The boundary is listed first but appears last, so it never counts as occurring once.
+    counts[0] += 1
+    by_frequency = np.argsort(-counts, kind="stable")
+    tokens = np.where(counts > 1, np.argsort(by_frequency) + 1, 0).astype(np.uint32)[numbers]
+    listed = _SEPARATOR.join(vocabulary.take(by_frequency).to_pylist())
     train, sizes = rows["train"].to_numpy(zero_copy_only=False), words.counts + 1
     return {
         "token_bytes": tokens.view(np.uint8).reshape(-1, 4).T.copy(),
-        "hashes": hashes[by_frequency],
+        "vocabulary": np.frombuffer(listed, np.uint8),
         "sizes": sizes,
         "train": train,
         "ids": rows["doc_id"].fill_null(0).to_numpy(),
@@ -109,6 +119,16 @@ def _encode(rows: pa.RecordBatch) -> tuple[Arrays, int]:
     }, int(sizes[train].sum())
 
 
+def _decode(block: Arrays) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's number in the block's vocabulary, and the hash of each word in that."""
+    vocabulary = block["vocabulary"].tobytes().split(_SEPARATOR)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, vocabulary), np.uint64, len(vocabulary))
+    tokens = block["token_bytes"].T.copy().view(np.int32).reshape(-1) - 1
+    once = np.flatnonzero(tokens < 0)
+    tokens[once] = np.arange(len(hashes) - len(once), len(hashes))
+    return tokens, hashes
+
+
 @dataclass
 class _Level:
     """A block's distinct grams of one depth: a context and the token after it.
@@ -155,9 +175,8 @@ class _Tree:
     def dialogue(self, block: Arrays) -> Talk:
         """Asks for the word counts, and then per level for its counts together with the gains of
         the level above."""
-        tokens = block["token_bytes"].T.copy().view(np.uint32).reshape(-1).astype(np.int32)
+        tokens, hashes = _decode(block)
         offsets, is_train = offsets_of(block["sizes"]), np.repeat(block["train"], block["sizes"])
-        hashes = block["hashes"]
         local_counts = np.bincount(tokens[is_train], minlength=len(hashes))
         root = _Level(tokens, hashes, local_counts, np.ones(len(hashes), bool))
         (counts,) = yield [root.question()]

@@ -4,10 +4,12 @@ import random
 from collections import Counter, defaultdict
 from math import log2, log10
 
+import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from frostline.llm import blocks
+from frostline.llm import blocks, suffix_tree_model
 from frostline.llm.suffix_tree_model import BLENDS, score_with_suffix_tree, suffix_tree_scores
 from tests.helpers import assert_same_rows, tuples
 from tests.llm.corpora import corpus_folder, documents, lower_ascii, odd_texts, words_of
@@ -118,3 +120,22 @@ def test_grams_of_a_single_block_count_like_any_others(spark):
     texts = [(0, "a b c a b d " * 40), (1, "a b c a b e " * 40), (2, "x y z x y a " * 40)]
     scores = score_with_suffix_tree(documents(spark, texts), F.col("doc_id") != 1, 3, 5, 4, 400)
     assert_same_rows(scores, by_brute_force(texts, lambda i: i != 1, 3, 5, 4))
+
+
+def encoded(texts):
+    ids = list(range(len(texts)))
+    rows = pa.record_batch({"doc_id": ids, "train": [True] * len(texts), "text": texts})
+    return suffix_tree_model._encode(rows)[0]
+
+
+def test_a_stored_block_takes_less_room_than_the_hashes_of_its_words():
+    words = [b"word%d" % number for number in range(20_000)]
+    random.Random(1).shuffle(words)
+    assert len(blocks._freeze(encoded([b" ".join(words)]))) < 4 * len(words)
+
+
+@pytest.mark.parametrize("texts", [[b""], [b"a b c"], [b"a B\nb \x00 c", b"", b"d c\te \xff"]])
+def test_a_stored_block_gives_back_every_token(texts):
+    tokens, hashes = suffix_tree_model._decode(encoded(texts))
+    words = [word for text in texts for word in (*text.lower().split(), END.encode())]
+    assert hashes[tokens].tolist() == [xxhash.xxh64_intdigest(word) for word in words]
