@@ -5,7 +5,6 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +62,7 @@ def materialize(
     to plan later joins with. Inside :func:`temporary_tables` the rows last as long as the block.
     With ``buckets`` they are stored in that layout.
     """
-    return _store(_temporary.get(), rows, purpose, compression, buckets)
+    return _store(rows, _temporary.get(), purpose, compression, buckets)
 
 
 @contextmanager
@@ -76,7 +75,7 @@ def temporary_tables() -> Iterator[Callable[..., DataFrame]]:
     outer, made = _temporary.get(), []
     token = _temporary.set(made)
     try:
-        yield partial(_store, outer)
+        yield lambda rows, *arguments, **options: _store(rows, outer, *arguments, **options)
     finally:
         _temporary.reset(token)
     for spark, folder in made:
@@ -85,8 +84,8 @@ def temporary_tables() -> Iterator[Callable[..., DataFrame]]:
 
 
 def _store(
-    made: _Folders | None,
     rows: DataFrame,
+    made: _Folders | None,
     purpose: str,
     compression: str = "snappy",
     buckets: Buckets | None = None,
